@@ -1,0 +1,87 @@
+"""The sparse matrix of one Arrow batch of documents, as tasks see it."""
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def _row_of_each_item(lists: pa.Array) -> np.ndarray:
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(lists)), lengths)
+
+
+def positions_in(vocabulary: pa.Array, terms: pa.Array) -> np.ndarray:
+    """Each term's index in the vocabulary, or -1."""
+    return pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy()
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """The non-zero cells of a matrix, ordered by row and then by column."""
+
+    num_rows: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def count_terms(cls, term_lists: pa.Array, vocabulary: pa.Array) -> "SparseRows":
+        """Count the vocabulary's terms in each list of terms."""
+        columns = positions_in(vocabulary, term_lists.flatten())
+        width = max(len(vocabulary), 1)
+        cells = (_row_of_each_item(term_lists) * width + columns)[columns >= 0]
+        cells, counts = np.unique(cells, return_counts=True)
+        return cls(len(term_lists), cells // width, cells % width, counts.astype(np.float64))
+
+    @classmethod
+    def from_entries(cls, entry_lists: pa.Array) -> "SparseRows":
+        """Read lists of ``(column, value)`` structs that are sorted by column."""
+        columns, values = (field.to_numpy() for field in entry_lists.flatten().flatten())
+        return cls(len(entry_lists), _row_of_each_item(entry_lists), columns, values.astype(float))
+
+    def renumbered(self, new_columns: np.ndarray) -> "SparseRows":
+        """Move every column to its new number, dropping those whose new number is -1."""
+        columns = new_columns[self.columns]
+        kept = columns >= 0
+        return SparseRows(self.num_rows, self.rows[kept], columns[kept], self.values[kept])
+
+    def row_sums(self, per_cell: np.ndarray) -> np.ndarray:
+        """Add up a number per cell along each row."""
+        return np.bincount(self.rows, per_cell, self.num_rows).astype(np.float64, copy=False)
+
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a dense vector."""
+        return self.row_sums(self.values * weights[self.columns])
+
+    def tfidf(self, idf: np.ndarray) -> "SparseRows":
+        """Weigh counts by ``idf`` and scale each row to length 1. A zero row stays zero."""
+        raw = self.values * idf[self.columns]
+        lengths = np.sqrt(self.row_sums(raw * raw))
+        return replace(self, values=raw / np.where(lengths > 0, lengths, 1.0)[self.rows])
+
+    def with_dense_columns(self, first_column: int, block: np.ndarray) -> "SparseRows":
+        """Append a dense block to the right."""
+        rows, columns = np.nonzero(block)
+        all_rows = np.concatenate([self.rows, rows])
+        order = np.argsort(all_rows, kind="stable")
+        return SparseRows(
+            self.num_rows,
+            all_rows[order],
+            np.concatenate([self.columns, columns + first_column])[order],
+            np.concatenate([self.values, block[rows, columns]])[order],
+        )
+
+    def as_vectors(self, width: int) -> pa.StructArray:
+        """The rows in the Arrow layout of Spark ML's sparse vectors."""
+        offsets = pa.array(np.searchsorted(self.rows, np.arange(self.num_rows + 1)), pa.int32())
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(np.zeros(self.num_rows, np.int8)),
+                pa.array(np.full(self.num_rows, width, np.int32)),
+                pa.ListArray.from_arrays(offsets, pa.array(self.columns, pa.int32())),
+                pa.ListArray.from_arrays(offsets, pa.array(self.values, pa.float64())),
+            ],
+            ["type", "size", "indices", "values"],
+        )

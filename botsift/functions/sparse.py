@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def _row_of_each_item(lists: pa.Array) -> np.ndarray:
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(lists)), lengths)
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    """The length of each list. Null counts as empty."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
 def positions_in(vocabulary: pa.Array, terms: pa.Array) -> np.ndarray:
@@ -27,19 +27,17 @@ class SparseRows:
     values: np.ndarray
 
     @classmethod
-    def count_terms(cls, term_lists: pa.Array, vocabulary: pa.Array) -> "SparseRows":
-        """Count the vocabulary's terms in each list of terms."""
-        columns = positions_in(vocabulary, term_lists.flatten())
-        width = max(len(vocabulary), 1)
-        cells = (_row_of_each_item(term_lists) * width + columns)[columns >= 0]
-        cells, counts = np.unique(cells, return_counts=True)
-        return cls(len(term_lists), cells // width, cells % width, counts.astype(np.float64))
+    def count(cls, num_rows: int, rows: np.ndarray, columns: np.ndarray) -> "SparseRows":
+        """Count how often each cell is named."""
+        cells, counts = np.unique(rows << 32 | columns, return_counts=True)
+        return cls(num_rows, cells >> 32, cells & 0xFFFFFFFF, counts)
 
     @classmethod
     def from_entries(cls, entry_lists: pa.Array) -> "SparseRows":
         """Read lists of ``(column, value)`` structs that are sorted by column."""
+        rows = np.repeat(np.arange(len(entry_lists)), list_lengths(entry_lists))
         columns, values = (field.to_numpy() for field in entry_lists.flatten().flatten())
-        return cls(len(entry_lists), _row_of_each_item(entry_lists), columns, values.astype(float))
+        return cls(len(entry_lists), rows, columns, values)
 
     def renumbered(self, new_columns: np.ndarray) -> "SparseRows":
         """Move every column to its new number, dropping those whose new number is -1."""
@@ -73,15 +71,20 @@ class SparseRows:
             np.concatenate([self.values, block[rows, columns]])[order],
         )
 
+    def as_lists(self, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+        """A list of structs for each row, from fields that have a value for each cell."""
+        return self._by_row(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
     def as_vectors(self, width: int) -> pa.StructArray:
         """The rows in the Arrow layout of Spark ML's sparse vectors."""
-        offsets = pa.array(np.searchsorted(self.rows, np.arange(self.num_rows + 1)), pa.int32())
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(np.zeros(self.num_rows, np.int8)),
-                pa.array(np.full(self.num_rows, width, np.int32)),
-                pa.ListArray.from_arrays(offsets, pa.array(self.columns, pa.int32())),
-                pa.ListArray.from_arrays(offsets, pa.array(self.values, pa.float64())),
-            ],
-            ["type", "size", "indices", "values"],
-        )
+        fields = {
+            "type": np.zeros(self.num_rows, np.int8),
+            "size": np.full(self.num_rows, width, np.int32),
+            "indices": self._by_row(pa.array(self.columns, pa.int32())),
+            "values": self._by_row(pa.array(self.values, pa.float64())),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    def _by_row(self, per_cell: pa.Array) -> pa.ListArray:
+        offsets = np.searchsorted(self.rows, np.arange(self.num_rows + 1))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), per_cell)

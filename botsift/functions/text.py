@@ -1,59 +1,26 @@
-"""From text to tokens and terms."""
-
-from functools import reduce
+"""From text to tokens."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from botsift.functions.parsing import with_value
-from botsift.settings import NgramRange
-
 # A token is a maximal run of two or more Unicode letters, numbers or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
+def _lowered(text: Column) -> Column:
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
 def tokenize(text: Column) -> Column:
     """The lower-cased tokens of a text. Null counts as empty."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(_lowered(text), F.lit(TOKEN_PATTERN), 0)
+
+
+def has_tokens(text: Column) -> Column:
+    """Whether ``tokenize`` would find anything."""
+    return _lowered(text).rlike(TOKEN_PATTERN)
 
 
 def last_items(items: Column, count: int) -> Column:
     """The last ``count`` items of an array, or all of a shorter one."""
     return F.slice(items, F.greatest(F.size(items) - count + 1, F.lit(1)), F.lit(count))
-
-
-def _runs_of(tokens: Column, length: int) -> Column:
-    if length == 1:
-        return tokens
-    count = F.greatest(F.size(tokens) - length + 1, F.lit(0))
-    shifted = [F.slice(tokens, F.lit(start), count) for start in range(1, length + 1)]
-    return reduce(
-        lambda runs, following: F.zip_with(runs, following, lambda a, b: F.concat_ws(" ", a, b)),
-        shifted,
-    )
-
-
-def ngrams(tokens: Column, ngram_range: NgramRange, lead_in: Column | None = None) -> Column:
-    """Every run of adjacent tokens with a length in the range, joined by spaces.
-
-    ``lead_in`` holds the tokens that came just before. A run may start there, but must end in
-    ``tokens``, so the terms of consecutive messages add up to the terms of their joined text.
-    """
-    low, high = ngram_range
-
-    def reach(length: int) -> Column:
-        if lead_in is None or length == 1:
-            return tokens
-        return F.concat(last_items(lead_in, length - 1), tokens)
-
-    return F.concat(*[_runs_of(reach(length), length) for length in range(low, high + 1)])
-
-
-def terms_of(text: Column, ngram_range: NgramRange) -> Column:
-    """The terms of one text on its own."""
-    return with_value(tokenize(text), lambda tokens: ngrams(tokens, ngram_range))
-
-
-def term_length(term: Column) -> Column:
-    """The number of tokens in a term."""
-    return F.size(F.split(term, " "))

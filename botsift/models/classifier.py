@@ -1,6 +1,6 @@
 """A fitted text classifier, small enough to travel to every task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -9,9 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsift.functions.text import terms_of
+from botsift.functions.sparse import SparseRows, positions_in
 from botsift.models.kernel import RadialKernel
-from botsift.models.sparse import SparseRows, positions_in
 from botsift.schemas import INTERCEPT
 from botsift.settings import WORDS_AND_PAIRS, NgramRange
 
@@ -78,42 +77,37 @@ class Classifier:
 
     def margin_of_silence(self) -> float:
         """The margin of a text without known terms."""
-        nothing = pa.array([[]], pa.list_(self.terms.type))
-        return float(self.margins(SparseRows.count_terms(nothing, self.terms))[0])
+        nothing = np.empty(0, np.int64)
+        return float(self.margins(SparseRows.count(1, nothing, nothing))[0])
 
-    def margin_of_text(self, text: Column) -> Column:
-        """The margin of each text on its own. It needs no shuffle, so it also works on streams."""
-
-        def margin(term_lists: pa.Array) -> pa.Array:
-            return pa.array(self.margins(SparseRows.count_terms(term_lists, self.terms)))
-
-        return F.arrow_udf(margin, "double")(terms_of(text, self.ngram_range))
-
-    def margin_of_entries(self, entries: Column, numbered_terms: pa.Array) -> Column:
-        """The margin of each list of term counts, whose columns refer to ``numbered_terms``."""
-        own_columns = positions_in(self.terms, numbered_terms)
+    def margin(self, entries: Column, vocabulary: pa.Array | None = None) -> Column:
+        """The margin of each row's entries, which may be numbered by a larger ``vocabulary``."""
+        own_columns = positions_in(self.terms, self.terms if vocabulary is None else vocabulary)
+        weights = replace(self, terms=pa.array([], pa.string()))
 
         def margin(entry_lists: pa.Array) -> pa.Array:
             counts = SparseRows.from_entries(entry_lists).renumbered(own_columns)
-            return pa.array(self.margins(counts))
+            return pa.array(weights.margins(counts))
 
         return F.arrow_udf(margin, "double")(entries)
 
 
-def margins_of_text(classifiers: Sequence[Classifier], text: Column) -> Column:
-    """An array with the text's margin under each classifier. The text is tokenised once."""
-    lengths = [length for classifier in classifiers for length in classifier.ngram_range]
-    terms = pc.unique(pa.concat_arrays([classifier.terms for classifier in classifiers])).sort()
-    columns = [positions_in(classifier.terms, terms) for classifier in classifiers]
+def joint_vocabulary(vocabularies: Sequence[pa.Array]) -> pa.Array:
+    """All terms of several vocabularies, in code point order."""
+    return pc.unique(pa.concat_arrays(vocabularies)).sort()
+
+
+def margins_by_name(models: Mapping[str, Classifier], entries: Column, vocabulary: pa.Array) -> Column:
+    """A map from each model's name to its margin, for entries numbered by a joint vocabulary."""
+    numbered = [(model, positions_in(model.terms, vocabulary)) for model in models.values()]
 
-    def margins(term_lists: pa.Array) -> pa.Array:
-        counts = SparseRows.count_terms(term_lists, terms)
-        pairs = zip(classifiers, columns, strict=True)
-        table = np.column_stack([each.margins(counts.renumbered(own)) for each, own in pairs])
-        offsets = np.arange(0, table.size + 1, len(classifiers), dtype=np.int32)
+    def margins(entry_lists: pa.Array) -> pa.Array:
+        counts = SparseRows.from_entries(entry_lists)
+        table = np.column_stack([model.margins(counts.renumbered(own)) for model, own in numbered])
+        offsets = np.arange(0, table.size + 1, len(numbered), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, table.ravel())
 
-    return F.arrow_udf(margins, "array<double>")(terms_of(text, (min(lengths), max(lengths))))
+    return F.map_from_arrays(F.lit(list(models)), F.arrow_udf(margins, "array<double>")(entries))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from botsift.models.sparse import SparseRows
+from botsift.functions.sparse import SparseRows
 
 _CELLS_PER_STEP = 50_000
 _SMALLEST_EIGENVALUE = 1e-8

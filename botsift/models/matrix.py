@@ -4,18 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsift.errors import UntrainableError
-from botsift.models.classifier import Classifier
-from botsift.operators.documents import term_counts
+from botsift.models.classifier import Classifier, joint_vocabulary
+from botsift.operators.documents import Documents
 from botsift.operators.labels import class_indicators
-from botsift.operators.scoring import count_vectors
 from botsift.operators.splits import ClassSizes, class_sizes
 from botsift.operators.vocabulary import fit_vocabularies
-from botsift.session import cached
+from botsift.schemas import DIALOG_ORDER
 from botsift.settings import Features
 from botsift.sources.corpus import Corpus
 from botsift.sources.storage import materialize
@@ -40,7 +38,7 @@ class TrainingData:
     def with_margins(self, classifier: Classifier, where: Column | None = None) -> DataFrame:
         """The rows of the matrix, all by default, with their ``margin`` in place of the entries."""
         rows = self.matrix if where is None else self.matrix.where(where)
-        margin = classifier.margin_of_entries(F.col("entries"), self.matrix_terms)
+        margin = classifier.margin(F.col("entries"), self.matrix_terms)
         return rows.withColumn("margin", margin).drop("entries")
 
 
@@ -64,15 +62,16 @@ def prepare_training_data(
     )
     lengths = [length for _, features in selections for length in features.ngram_range]
     all_lengths = (min(lengths), max(lengths))
-    with cached(term_counts(messages, keys, ngram_range=all_lengths, speakers=speakers)) as counts:
-        vocabularies = fit_vocabularies(counts, corpora)
-        terms = pc.unique(pa.concat_tables(vocabularies)["term"]).sort()
-        distinct = examples.groupBy(examples.columns).agg(
-            F.count("*").alias("copies"),
-            *[F.sum(indicator).alias(name) for name, indicator in class_indicators().items()],
-        )
-        vectors = count_vectors(counts, keys, terms).drop("num_messages")
-        matrix = materialize(distinct.join(vectors, list(keys)), "matrix")
+    documents = Documents.of_speakers(messages, keys, DIALOG_ORDER, all_lengths, speakers).written()
+    vocabularies = fit_vocabularies(documents.term_counts(), corpora)
+
+    terms = joint_vocabulary([each["term"].combine_chunks() for each in vocabularies])
+    distinct = examples.groupBy(examples.columns).agg(
+        F.count("*").alias("copies"),
+        *[F.sum(indicator).alias(name) for name, indicator in class_indicators().items()],
+    )
+    vectors = documents.vectors(terms).select(*keys, "entries")
+    matrix = materialize(distinct.join(vectors, list(keys)), "matrix")
     return [
         TrainingData(matrix, terms, keys, member, size, features, vocabulary)
         for (member, features), size, vocabulary in zip(selections, sizes, vocabularies, strict=True)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from botsift import settings
 from botsift.errors import ModelUnavailableError
 from botsift.functions.numeric import total
+from botsift.functions.sparse import SparseRows
 from botsift.functions.text import TOKEN_PATTERN
 from botsift.models.classifier import Classifier, Model, OversizedModel
 from botsift.models.kernel import RadialKernel
-from botsift.models.sparse import SparseRows
 from botsift.schemas import INTERCEPT
 from botsift.session import local_frame
 from botsift.sources import storage

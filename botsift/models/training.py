@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from botsift.functions.sparse import SparseRows, positions_in
 from botsift.models.classifier import Classifier
 from botsift.models.kernel import RadialKernel, scale_gamma
 from botsift.models.matrix import TrainingData
-from botsift.models.sparse import SparseRows, positions_in
 from botsift.operators.calibration import Curve, fit_curves
 from botsift.operators.splits import fold_of
 from botsift.session import cached, concurrently, union_all

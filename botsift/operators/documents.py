@@ -1,20 +1,43 @@
 """A speaker's document: everything they said in one dialog, in order and joined by spaces."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsift.functions.text import ngrams, tokenize
-from botsift.operators.ordering import BLOCK, Ordering, in_order
-from botsift.operators.skew import salted_join
+from botsift.functions.terms import Passage
+from botsift.functions.text import has_tokens, tokenize
+from botsift.operators.ordering import GROUP_SIZE, PLACE, place_hot_rows
+from botsift.operators.skew import SplitGroups, max_group_rows, salted_join, split_groups
 from botsift.schemas import DIALOG_ORDER, INTERCEPT, SPEAKER
 from botsift.settings import WORDS_AND_PAIRS, NgramRange
+from botsift.sources.storage import materialize
 
+_MESSAGES_PER_PASSAGE = 2_000
 
-def _joined(order: Sequence[str], text: str) -> Column:
-    pieces = F.collect_list(F.struct(*dict.fromkeys([*order, text])))
-    return F.array_join(F.sort_array(pieces)[text], " ").alias("text_concat")
+
+def _joined(order: Sequence[str], where: Column | None = None) -> Column:
+    piece = F.struct(*dict.fromkeys([*order, "text"]))
+    pieces = F.collect_list(piece if where is None else F.when(where, piece))
+    return F.array_join(F.sort_array(pieces)["text"], " ")
+
+
+def _split(
+    messages: DataFrame, keys: Sequence[str], order: Sequence[str], speakers: DataFrame | None
+) -> SplitGroups:
+    return split_groups(messages.select(*dict.fromkeys([*keys, *order, "text"])), keys, speakers)
+
+
+def _whole_documents(groups: SplitGroups, order: Sequence[str]) -> DataFrame:
+    return groups.ordinary.groupBy(*groups.keys).agg(
+        F.count("*").alias("num_messages"), _joined(order).alias("text")
+    )
+
+
+def _passage_of(place: Column, rows: DataFrame) -> Column:
+    return F.floor((place - 1) / min(_MESSAGES_PER_PASSAGE, max_group_rows(rows.sparkSession)))
 
 
 def concatenate(
@@ -22,22 +45,18 @@ def concatenate(
 ) -> DataFrame:
     """Each speaker's ``num_messages`` and their document as the single string ``text_concat``.
 
-    Hot speakers are sorted and joined block by block, but in the end a document is one value and
-    must fit Spark's 2 GB limit. Features and scores never build it; they use ``term_counts``.
+    Hot speakers are sorted and joined piece by piece, but in the end a document is one value and
+    must fit Spark's 2 GB limit. Features and scores never need that value; they use ``Documents``.
     """
-
-    def join_texts(part: DataFrame, ordering: Ordering) -> DataFrame:
-        pieces = part.groupBy(*ordering.unit).agg(
-            F.count("*").alias("num_messages"), _joined(order, "text")
-        )
-        if not ordering.in_blocks:
-            return pieces
-        return pieces.groupBy(*keys).agg(
-            F.sum("num_messages").alias("num_messages"), _joined([BLOCK], "text_concat")
-        )
-
-    needed = messages.select(*dict.fromkeys([*keys, *order, "text"]))
-    return in_order(needed, keys, order, join_texts)
+    groups = _split(messages, keys, order, None)
+    documents = _whole_documents(groups, order)
+    if groups.hot is not None:
+        placed = place_hot_rows(groups, order)
+        passages = placed.groupBy(
+            *keys, GROUP_SIZE, _passage_of(F.col(PLACE), placed).alias("passage")
+        ).agg(_joined([PLACE]).alias("text"))
+        documents = documents.union(passages.groupBy(*keys, GROUP_SIZE).agg(_joined(["passage"])))
+    return documents.withColumnRenamed("text", "text_concat")
 
 
 def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -54,44 +73,84 @@ def requested_documents(documents: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def with_terms(messages: DataFrame, ordering: Ordering, ngram_range: NgramRange) -> DataFrame:
-    """Add the ``terms`` of the speaker's document that end in each message.
-
-    Every message also gets the term ``INTERCEPT``. It keeps speakers without words in sight, counts
-    their messages, and finds a model's intercept when terms are joined to weights.
-    """
-    tokens = messages.withColumn("_tokens", tokenize(F.col("text")))
-    lead_in = None
-    if ngram_range[1] > 1:
-        # Shuffling first moves only the text, not its tokens as well.
-        tokens = messages.repartition(*ordering.unit).withColumn("_tokens", tokenize(F.col("text")))
-        tokens = ordering.preceding_items(tokens, "_tokens", ngram_range[1] - 1, "_lead_in")
-        lead_in = F.col("_lead_in")
-    terms = F.concat(F.array(F.lit(INTERCEPT)), ngrams(F.col("_tokens"), ngram_range, lead_in))
-    return tokens.withColumn("terms", terms).drop("_tokens", "_lead_in")
-
-
-def term_counts(
-    messages: DataFrame,
-    keys: Sequence[str] = SPEAKER,
-    order: Sequence[str] = DIALOG_ORDER,
-    ngram_range: NgramRange = WORDS_AND_PAIRS,
-    speakers: DataFrame | None = None,
-) -> DataFrame:
-    """A row per speaker and ``term`` of their document, with its ``term_count``.
+@dataclass(frozen=True)
+class Documents:
+    """Documents of any length, in a form from which their terms can be counted.
 
-    The documents are never assembled, so they can be of any length. ``speakers``, with one row per
-    key, limits the count to those speakers and adds its other columns to their rows. Each speaker
-    also has a row for ``INTERCEPT`` (see ``with_terms``), which ``real_terms`` removes.
+    An ordinary document is one row of ``whole``. That of a hot speaker is spread over many rows of
+    ``passages``, each with the ``lead_in`` that terms across its start need. The ``keys`` identify
+    a document and end with its ``num_messages``.
     """
 
-    def count(part: DataFrame, ordering: Ordering) -> DataFrame:
-        terms = with_terms(part, ordering, ngram_range)
-        occurrences = terms.select(*ordering.keys, F.explode_outer("terms").alias("term"))
-        return occurrences.groupBy(*ordering.keys, "term").agg(F.count("*").alias("term_count"))
-
-    needed = messages.select(*dict.fromkeys([*keys, *order, "text"]))
-    return in_order(needed, keys, order, count, groups=speakers)
+    keys: tuple[str, ...]
+    ngram_range: NgramRange
+    whole: DataFrame
+    passages: DataFrame | None = None
+
+    @classmethod
+    def of_speakers(
+        cls,
+        messages: DataFrame,
+        keys: Sequence[str] = SPEAKER,
+        order: Sequence[str] = DIALOG_ORDER,
+        ngram_range: NgramRange = WORDS_AND_PAIRS,
+        speakers: DataFrame | None = None,
+    ) -> "Documents":
+        """Group messages into documents.
+
+        ``speakers``, with one row per key, keeps only those speakers and adds its other columns.
+        """
+        groups = _split(messages, keys, order, speakers)
+        documents = cls((*groups.keys, "num_messages"), ngram_range, _whole_documents(groups, order))
+        if groups.hot is None:
+            return documents
+
+        # Messages without tokens are sorted to the front, where they change no term. The last n - 1
+        # messages before a passage then hold at least the n - 1 tokens of its lead-in.
+        wordy = replace(groups, hot=groups.hot.withColumn("_wordy", has_tokens(F.col("text"))))
+        placed = place_hot_rows(wordy, ["_wordy", *order])
+        own = _passage_of(F.col(PLACE), placed)
+        furthest = _passage_of(F.col(PLACE) + ngram_range[1] - 1, placed)
+        passages = (
+            placed.withColumn("passage", F.explode(F.sequence(own, furthest)))
+            .groupBy(*groups.keys, F.col(GROUP_SIZE).alias("num_messages"), "passage")
+            .agg(
+                _joined([PLACE], F.col("passage") == own).alias("text"),
+                _joined([PLACE], F.col("passage") > own).alias("lead_in"),
+            )
+        )
+        return replace(documents, passages=passages.drop("passage"))
+
+    def written(self) -> "Documents":
+        """The same documents from scratch tables, for jobs that read them more than once."""
+        passages = None if self.passages is None else materialize(self.passages, "passages")
+        return replace(self, whole=materialize(self.whole, "documents"), passages=passages)
+
+    def term_counts(self) -> DataFrame:
+        """A row per document and ``term`` with its ``term_count``, and one for ``INTERCEPT``."""
+        bag = Passage.of_text().bag(self.ngram_range)
+        counts = self.whole.select(*self.keys, F.inline_outer(bag))
+        if self.passages is None:
+            return counts
+        return counts.union(self._add_up_passages(_led_in_passage().bag(self.ngram_range), "term"))
+
+    def vectors(self, vocabulary: pa.Array) -> DataFrame:
+        """A row per document with its ``entries``, which are never more than the vocabulary's."""
+        entries = Passage.of_text().entries(vocabulary, self.ngram_range)
+        vectors = self.whole.select(*self.keys, entries.alias("entries"))
+        if self.passages is None:
+            return vectors
+        sums = self._add_up_passages(_led_in_passage().entries(vocabulary, self.ngram_range), "column")
+        entry = F.when(F.col("column").isNotNull(), F.struct("column", "term_count"))
+        return vectors.union(sums.groupBy(*self.keys).agg(F.sort_array(F.collect_list(entry))))
+
+    def _add_up_passages(self, counts: Column, term: str) -> DataFrame:
+        partial = self.passages.select(*self.keys, F.inline_outer(counts))
+        return partial.groupBy(*self.keys, term).agg(F.sum("term_count").alias("term_count"))
+
+
+def _led_in_passage() -> Passage:
+    return Passage(tokenize(F.col("text")), tokenize(F.col("lead_in")))
 
 
 def real_terms(counts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from botsift.functions.numeric import at_least
 from botsift.functions.parsing import as_integer, as_number
+from botsift.operators.skew import salted_join
 from botsift.schemas import SPEAKER
 from botsift.settings import Consensus
 
@@ -81,4 +82,4 @@ def class_counts(labels: DataFrame, keys: Sequence[str] = SPEAKER) -> DataFrame:
 
 def of_speakers(labels: DataFrame, messages: DataFrame, keys: Sequence[str] = SPEAKER) -> DataFrame:
     """The labels of participants who said something."""
-    return labels.join(messages.select(*keys).distinct(), list(keys), "left_semi")
+    return salted_join(labels, messages.select(*keys).distinct(), keys, "left_semi")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsift.functions.numeric import is_flagged, total, utc_day, utc_hour
-from botsift.functions.text import terms_of
+from botsift.functions.terms import Passage
 from botsift.models.classifier import Model
 from botsift.operators.metrics import tie_level
 from botsift.operators.quantiles import approximate_percentiles
 from botsift.operators.scoring import score_documents, score_texts, weights_table
-from botsift.schemas import LOG_ORDER, PROBABILITY
+from botsift.schemas import INTERCEPT, LOG_ORDER, PROBABILITY
 
 # Sketches of 2^14 buckets have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -35,7 +35,7 @@ def verdicts(log: DataFrame, model: Model) -> DataFrame:
 
 
 def daily_disagreement(log: DataFrame, champion: Model, challenger: Model) -> DataFrame:
-    """Per day, how differently two models judge the same messages."""
+    """Per day, how differently two models score the same messages."""
     scored = score_texts(score_texts(_by_day(log), champion, "champion"), challenger, "challenger")
     first, second = F.col("champion"), F.col("challenger")
     return scored.groupBy("day").agg(
@@ -50,14 +50,17 @@ def daily_disagreement(log: DataFrame, champion: Model, challenger: Model) -> Da
 
 def daily_coverage(log: DataFrame, model: Model) -> DataFrame:
     """Per day, the share of term occurrences that the model knows, and the messages it cannot see."""
-    terms = F.explode_outer(terms_of(F.col("text"), model.ngram_range)).alias("term")
-    known = weights_table(log.sparkSession, model).select("term", "idf")
+    terms = F.inline_outer(Passage.of_text().bag(model.ngram_range))
+    occurrences = F.when(F.col("term") != INTERCEPT, F.col("term_count"))
     messages = (
         _by_day(log)
         .select("day", "id", terms)
-        .join(known, "term", "left")
+        .join(weights_table(log.sparkSession, model), "term", "left")
         .groupBy("day", "id")
-        .agg(F.count("term").alias("num_terms"), F.count("idf").alias("known_terms"))
+        .agg(
+            total(occurrences).alias("num_terms"),
+            total(F.when(F.col("idf").isNotNull(), occurrences)).alias("known_terms"),
+        )
     )
     return messages.groupBy("day").agg(
         F.count("*").alias("num_messages"),

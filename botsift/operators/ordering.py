@@ -1,10 +1,11 @@
 """Ordered computations within groups of any size.
 
 A window sends each group to a single task, which one runaway dialog would overwhelm. Here ordinary
-groups do use plain windows, while hot groups are range-partitioned into consecutive blocks. Windows
-then run inside each block, and a summary row per block carries the result on to the next.
+groups do use plain windows, while hot groups are sorted across the cluster and cut into consecutive
+blocks. Windows then run inside each block, and a summary row per block carries their result on.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,10 +13,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from botsift.functions.text import last_items
-from botsift.operators.skew import find_hot_groups, max_group_rows
+from botsift.operators.skew import SERIAL, SplitGroups, split_groups, with_serials
 from botsift.sources.storage import materialize
 
 BLOCK = "_block"
+PLACE = "_place"
+GROUP_SIZE = "_group_size"
+
+# Blocks reach tasks by hashing, which evens out only if there are several for each.
+_BLOCKS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -31,6 +37,10 @@ class Ordering:
         """The columns that identify a set of rows small enough for one task."""
         return (*self.keys, BLOCK) if self.in_blocks else self.keys
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Write costly rows before passing them on, where the methods below would read them twice."""
+        return materialize(rows, "blocks") if self.in_blocks else rows
+
     def running_sums(
         self, rows: DataFrame, sums: dict[str, Column], within: Sequence[str] = ()
     ) -> DataFrame:
@@ -51,20 +61,21 @@ class Ordering:
 
     def preceding_items(self, rows: DataFrame, items: str, count: int, name: str) -> DataFrame:
         """Add the last ``count`` strings that earlier rows hold in the array column ``items``."""
-        has_items = F.size(items) > 0
-        rows = rows.withColumn("_tail", F.when(has_items, last_items(F.col(items), count)))
+        rows = rows.withColumn("_tail", _tail_of(F.col(items), count))
         local = rows.withColumn(name, _earlier_tails(self._window(), count))
         if self.in_blocks:
-            backwards = Window.partitionBy(*self.unit).orderBy(*map(F.desc, self.order))
-            closing = rows.where(has_items).withColumn("_back", F.row_number().over(backwards))
-            tails = F.sort_array(F.collect_list(F.struct("_back", "_tail")), asc=False)["_tail"]
-            blocks = closing.where(F.col("_back") <= count).groupBy(*self.unit)
-            blocks = blocks.agg(F.flatten(tails).alias("_tail"))
-            blocks = blocks.withColumn("_carry", _earlier_tails(self._across_blocks(), count))
-            local = _join_carry(local, blocks, self.unit)
-            local = local.withColumn(name, F.concat(F.coalesce("_carry", _no_strings()), name))
+            carry = _earlier_tails(self._across_blocks(), count)
+            blocks = self._block_tails(rows, count).withColumn("_carry", carry)
+            local = _join_carry(local, blocks, self.unit).withColumn(name, F.concat("_carry", name))
         return local.withColumn(name, last_items(F.col(name), count)).drop("_tail", "_carry")
 
+    def _block_tails(self, rows: DataFrame, count: int) -> DataFrame:
+        backwards = Window.partitionBy(*self.unit).orderBy(F.isnull("_tail"), *map(F.desc, self.order))
+        closing = rows.withColumn("_back", F.row_number().over(backwards)).where(F.col("_back") <= count)
+        tails = F.sort_array(F.collect_list(F.struct("_back", "_tail")), asc=False)["_tail"]
+        tail = _tail_of(F.flatten(F.array_compact(tails)), count)
+        return closing.groupBy(*self.unit).agg(tail.alias("_tail"))
+
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.unit, *within).orderBy(*self.order)
 
@@ -72,13 +83,14 @@ class Ordering:
         return Window.partitionBy(*self.keys, *within).orderBy(BLOCK)
 
 
-def _no_strings() -> Column:
-    return F.array().cast("array<string>")
+def _tail_of(items: Column, count: int) -> Column:
+    return F.when(F.size(items) > 0, last_items(items, count))
 
 
 def _earlier_tails(window: WindowSpec, count: int) -> Column:
     lags = [F.expr(f"lag(_tail, {back}) IGNORE NULLS") for back in range(count, 0, -1)]
-    return F.concat(*[F.coalesce(lag.over(window), _no_strings()) for lag in lags])
+    nothing = F.array().cast("array<string>")
+    return F.concat(*[F.coalesce(lag.over(window), nothing) for lag in lags])
 
 
 def _join_carry(rows: DataFrame, blocks: DataFrame, unit: Sequence[str]) -> DataFrame:
@@ -87,53 +99,50 @@ def _join_carry(rows: DataFrame, blocks: DataFrame, unit: Sequence[str]) -> Data
     return rows.join(carries, F.struct(*unit) == F.col("_unit"), "left").drop("_unit")
 
 
+def place_hot_rows(groups: SplitGroups, order: Sequence[str]) -> DataFrame:
+    """Sort the hot rows across the cluster, adding each one's ``PLACE`` from 1 and ``GROUP_SIZE``."""
+    keys, sort_keys = groups.keys, [*groups.keys, *order]
+    ranges = with_serials(groups.hot).repartitionByRange(groups.sizes.pieces, *sort_keys, SERIAL)
+    in_sequence = ranges.drop(SERIAL).sortWithinPartitions(sort_keys)
+    numbered = {BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
+    written = materialize(in_sequence.withColumns(numbered), "sorted")
+
+    # Ranges are contiguous, so there are fewer of these rows than hot groups and ranges together.
+    spans = written.groupBy(*keys, BLOCK).agg(F.min(PLACE).alias("first"), F.count("*").alias("size"))
+    group = Window.partitionBy(*keys)
+    earlier = F.sum("size").over(group.orderBy(BLOCK)) - F.col("size")
+    carry = F.struct(
+        (earlier + 1 - F.col("first")).alias("shift"), F.sum("size").over(group).alias("size")
+    )
+    placed = _join_carry(written, F.broadcast(spans.withColumn("_carry", carry)), [*keys, BLOCK])
+    return placed.withColumns(
+        {PLACE: F.col(PLACE) + F.col("_carry.shift"), GROUP_SIZE: F.col("_carry.size")}
+    ).drop(BLOCK, "_carry")
+
+
 def in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    transform: Callable[[DataFrame, Ordering], DataFrame],
-    groups: DataFrame | None = None,
-    num_rows: int | None = None,
+    groups: SplitGroups, order: Sequence[str], transform: Callable[[DataFrame, Ordering], DataFrame]
 ) -> DataFrame:
-    """Apply ``transform`` to the ordinary groups and to the blocks of the hot ones, and unite them.
-
-    ``groups``, with one row per key, restricts the work to those groups; its other columns become
-    part of the key. ``num_rows``, if known, can save the search for hot groups.
-    """
-    fits_one_task = num_rows is not None and num_rows <= max_group_rows(rows.sparkSession)
-    hot = None if fits_one_task else find_hot_groups(rows, keys)
-    extra = [] if groups is None else [column for column in groups.columns if column not in keys]
-    full_keys, order = (*keys, *extra), tuple(order)
-
-    ordinary = rows if hot is None else rows.where(~hot.contains)
-    if groups is not None:
-        ordinary = ordinary.join(groups, list(keys))
-    result = transform(ordinary, Ordering(full_keys, order, in_blocks=False))
-    if hot is None:
+    """Apply ``transform`` to the ordinary groups and to the blocks of the hot ones, and unite them."""
+    result = transform(groups.ordinary, Ordering(groups.keys, tuple(order), in_blocks=False))
+    if groups.hot is None:
         return result
+    block_rows = math.ceil(groups.sizes.rows / (_BLOCKS_PER_TASK * groups.sizes.pieces)) + 1
+    blocks = place_hot_rows(groups, order).withColumn(BLOCK, F.floor(F.col(PLACE) / block_rows))
+    ordering = Ordering(groups.keys, tuple(order), in_blocks=True)
+    return result.unionByName(transform(blocks.drop(PLACE, GROUP_SIZE), ordering).drop(BLOCK))
 
-    large = rows.where(hot.contains)
-    if groups is not None:
-        # One row for each of at most MAX_HOT_GROUPS keys.
-        large = large.join(F.broadcast(groups.where(hot.contains)), list(keys))
-    # The last range key separates identical rows. Writing the blocks fixes their sampled bounds.
-    large = large.withColumn("_spread", F.monotonically_increasing_id())
-    large = large.repartitionByRange(hot.pieces, *keys, *order, "_spread").drop("_spread")
-    blocks = materialize(large.withColumn(BLOCK, F.spark_partition_id()), "blocks")
-    in_blocks = transform(blocks, Ordering(full_keys, order, in_blocks=True))
-    return result.unionByName(in_blocks.drop(BLOCK))
-
-
-def number_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    num_rows: int | None = None,
-) -> DataFrame:
+
+def number_groups(groups: SplitGroups, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1, in ascending order of the ``order`` columns."""
+    place = F.row_number().over(Window.partitionBy(*groups.keys).orderBy(*order))
+    numbered = groups.ordinary.withColumn(name, place.cast("bigint"))
+    if groups.hot is None:
+        return numbered
+    placed = place_hot_rows(groups, order).withColumnRenamed(PLACE, name)
+    return numbered.unionByName(placed.drop(GROUP_SIZE))
 
-    def number(part: DataFrame, ordering: Ordering) -> DataFrame:
-        return ordering.running_sums(part, {name: F.lit(1)})
 
-    return in_order(rows, keys, order, number, num_rows=num_rows)
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """``number_groups`` for the groups of rows with equal ``keys``."""
+    return number_groups(split_groups(rows, keys), order, name)

@@ -3,14 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsift.operators.ordering import Ordering, in_order, number_rows
+from botsift.operators.ordering import number_groups, number_rows
 from botsift.operators.runs import ACTIVE, FINISHED, best_runs, contenders_with_losses, param
+from botsift.operators.skew import split_groups
 
 CHAMPION = "champion"
 CHALLENGER = "challenger"
 PRODUCTION_STAGE = "Production"
 NO_STAGE = "None"
 
+TOO_FEW_RUNS = "too_few_runs"
+NO_VERSION = "no_version"
+SKIP_REASONS = (TOO_FEW_RUNS, NO_VERSION)
+
 # The aliases that can select the served version, in order of preference.
 SERVING_ALIASES = (CHAMPION, "production", CHALLENGER)
 _REASONS = (*SERVING_ALIASES, "stage", "latest")
@@ -46,11 +51,10 @@ def next_versions(
     """Registry rows for new models (``name``, ``run_id``, ``source``), numbered in ``turn``."""
     taken = versions.select("name", "version").union(models.select("name", F.lit(0)))
     latest = taken.groupBy("name").agg(F.max("version").alias("latest"))
-
-    def number(part: DataFrame, ordering: Ordering) -> DataFrame:
-        return ordering.running_sums(part, {"place": F.lit(1)})
-
-    return in_order(models, ["name"], ["turn", "run_id"], number, latest, num_models).select(
+    numbered = number_groups(
+        split_groups(models, ["name"], latest, num_models), ["turn", "run_id"], "place"
+    )
+    return numbered.select(
         "name",
         (F.col("latest") + F.col("place")).alias("version"),
         "run_id",
@@ -142,8 +146,8 @@ def promotions(runs: DataFrame, points: DataFrame, versions: DataFrame) -> DataF
         )
     )
     outcome = (
-        F.when(F.col("second_run_id").isNull(), "too_few_runs")
-        .when(F.col(CHAMPION).isNull() | F.col(CHALLENGER).isNull(), "no_version")
+        F.when(F.col("second_run_id").isNull(), TOO_FEW_RUNS)
+        .when(F.col(CHAMPION).isNull() | F.col(CHALLENGER).isNull(), NO_VERSION)
         .otherwise("promoted")
     )
     return pairs.withColumn("outcome", outcome)

@@ -1,22 +1,25 @@
-"""Applying models to single texts, whole documents and growing conversations."""
+"""Applying models to single texts, whole documents and growing conversations.
 
-from collections.abc import Callable, Sequence
+A model that was small enough to load goes to the data, and scoring shuffles nothing. A larger one
+is joined to the documents' terms instead, with the same results.
+"""
+
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.errors import BotsiftError
 from botsift.functions.numeric import is_flagged, sigmoid, total
-from botsift.functions.text import terms_of
-from botsift.models.classifier import Classifier, Model, margins_of_text
+from botsift.functions.terms import Passage
+from botsift.functions.text import tokenize
+from botsift.models.classifier import Classifier, Model, joint_vocabulary, margins_by_name
 from botsift.models.store import all_models_if_small
-from botsift.operators.documents import term_counts, with_terms
+from botsift.operators.documents import Documents
 from botsift.operators.ordering import Ordering, in_order
-from botsift.operators.skew import salted_join
+from botsift.operators.skew import salted_join, split_groups
 from botsift.schemas import DIALOG_ORDER, INTERCEPT, LOG_ORDER, PROBABILITY, SPEAKER
-from botsift.settings import BOT_THRESHOLD, WORDS_AND_PAIRS, NgramRange
+from botsift.settings import BOT_THRESHOLD, NgramRange
 
 
 def _is_intercept() -> Column:
@@ -44,51 +47,35 @@ def _unit_dot(dot: Column, squared_length: Column) -> Column:
     return F.zeroifnull(F.try_divide(dot, F.sqrt(squared_length)))
 
 
-def _num_messages() -> Column:
-    return F.sum(F.when(_is_intercept(), F.col("term_count"))).alias("num_messages")
-
-
-def _linear_margins(counts: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _margins_by_join(documents: Documents, weights: DataFrame, *by: str) -> DataFrame:
     raw = F.col("term_count") * F.col("idf")
     intercept = F.sum(F.when(_is_intercept(), F.col("coef")))
     margin = intercept + _unit_dot(F.sum(raw * F.col("coef")), F.sum(raw * raw))
-    return counts.join(weights, "term").groupBy(*keys).agg(margin.alias("margin"), _num_messages())
-
+    known = documents.term_counts().join(_with_intercept_rows(weights, by), "term")
+    return known.groupBy(*documents.keys, *by).agg(margin.alias("margin"))
 
-def _document_columns(counts: DataFrame) -> list[str]:
-    return [column for column in counts.columns if column not in ("term", "term_count")]
 
+def margins(documents: Documents, model: Model) -> DataFrame:
+    """Each document's ``margin``."""
+    if not isinstance(model, Classifier):
+        return _margins_by_join(documents, model.weights)
+    margin = model.margin(F.col("entries")).alias("margin")
+    return documents.vectors(model.terms).select(*documents.keys, margin)
 
-def count_vectors(counts: DataFrame, keys: Sequence[str], terms: pa.Array) -> DataFrame:
-    """A row per document with its ``entries``: the position in ``terms`` and count of known terms.
-
-    A row is never longer than the vocabulary, whatever the length of the document.
-    """
-    numbered = pa.table(
-        {
-            "term": pa.concat_arrays([pa.array([INTERCEPT], terms.type), terms]),
-            "column": np.arange(-1, len(terms), dtype=np.int32),
-        }
-    )
-    entry = F.when(F.col("column") >= 0, F.struct("column", "term_count"))
-    return (
-        counts.join(F.broadcast(counts.sparkSession.createDataFrame(numbered)), "term")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), _num_messages())
-    )
 
-
-def _margins(counts: DataFrame, model: Model) -> DataFrame:
-    keys = _document_columns(counts)
-    if model.kernel:
-        margin = model.margin_of_entries(F.col("entries"), model.terms)
-        return count_vectors(counts, keys, model.terms).withColumn("margin", margin).drop("entries")
-    return _linear_margins(counts, weights_table(counts.sparkSession, model), keys)
+def margins_of_all_models(documents: Documents, weights: DataFrame) -> DataFrame:
+    """Each document's ``margin`` under every ``source`` of a weights table, in one pass."""
+    models = all_models_if_small(weights)
+    if not models:
+        return _margins_by_join(documents, weights, "source")
+    vocabulary = joint_vocabulary([model.terms for model in models.values()])
+    by_source = F.explode(margins_by_name(models, F.col("entries"), vocabulary))
+    return documents.vectors(vocabulary).select(*documents.keys, by_source.alias("source", "margin"))
 
 
-def with_probability(margins: DataFrame, name: str = PROBABILITY) -> DataFrame:
+def with_probability(rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
     """Replace the column ``margin`` with the probability that it stands for."""
-    return margins.withColumn(name, sigmoid(F.col("margin"))).drop("margin")
+    return rows.withColumn(name, sigmoid(F.col("margin"))).drop("margin")
 
 
 def with_label(scored: DataFrame, threshold: float = BOT_THRESHOLD) -> DataFrame:
@@ -104,17 +91,8 @@ def score_documents(
     speakers: DataFrame | None = None,
 ) -> DataFrame:
     """Each speaker's ``num_messages`` and the probability for their whole document."""
-    counts = term_counts(messages, keys, order, model.ngram_range, speakers)
-    return with_probability(_margins(counts, model))
-
-
-def margins_of_all_models(counts: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each document's ``margin`` under every ``source`` of a weights table, in one pass.
-
-    The table is not broadcast by hint. Spark does so itself when its measured size allows.
-    """
-    complete = _with_intercept_rows(weights, ["source"])
-    return _linear_margins(counts, complete, [*_document_columns(counts), "source"])
+    documents = Documents.of_speakers(messages, keys, order, model.ngram_range, speakers)
+    return with_probability(margins(documents, model))
 
 
 def score_requests(
@@ -127,37 +105,26 @@ def score_requests(
     return answered.withColumn(PROBABILITY, F.coalesce(PROBABILITY, silence))
 
 
-def _join_text_margins(
-    rows: DataFrame, ngram_range: NgramRange, margins_of: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Score texts without holding a model in memory: each distinct text becomes a document."""
-    if rows.isStreaming:
-        raise BotsiftError("a model that is too large to broadcast cannot score a stream")
-    keyed = rows.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
-    terms = F.concat(F.array(F.lit(INTERCEPT)), terms_of(F.col("text"), ngram_range))
-    occurrences = keyed.dropDuplicates(["_digest"]).select("_digest", F.explode(terms).alias("term"))
-    counts = occurrences.groupBy("_digest", "term").agg(F.count("*").alias("term_count"))
-    return salted_join(keyed, margins_of(counts).drop("num_messages"), ["_digest"]).drop("_digest")
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def as_documents(distinct_texts: DataFrame, ngram_range: NgramRange) -> Documents:
+    """Treat each row's ``text``, which no other row has, as a document."""
+    keyed = _with_digest(distinct_texts)
+    return Documents(tuple(keyed.drop("text").columns), ngram_range, keyed)
 
 
 def score_texts(rows: DataFrame, model: Model, name: str = PROBABILITY) -> DataFrame:
     """Add the probability for each row's ``text`` on its own."""
     if isinstance(model, Classifier):
-        return rows.withColumn(name, sigmoid(model.margin_of_text(F.col("text"))))
-    margins = _join_text_margins(rows, model.ngram_range, lambda counts: _margins(counts, model))
-    return with_probability(margins, name)
-
-
-def text_margins_of_all_models(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    """Repeat each row for every ``source`` of a weights table, with the ``margin`` of its text."""
-    models = all_models_if_small(weights)
-    if not models:
-        return _join_text_margins(
-            rows, WORDS_AND_PAIRS, lambda counts: margins_of_all_models(counts, weights)
-        )
-    margins = margins_of_text(list(models.values()), F.col("text"))
-    by_source = F.map_from_arrays(F.lit(list(models)), margins)
-    return rows.select("*", F.explode(by_source).alias("source", "margin"))
+        entries = Passage.of_text().entries(model.terms, model.ngram_range)
+        return rows.withColumn(name, sigmoid(model.margin(entries)))
+    if rows.isStreaming:
+        raise BotsiftError("a model that is too large to broadcast cannot score a stream")
+    texts = as_documents(rows.select("text").fillna("").distinct(), model.ngram_range)
+    scores = with_probability(margins(texts, model), name)
+    return salted_join(_with_digest(rows), scores, ["_digest"]).drop("_digest")
 
 
 def score_distinct_texts(rows: DataFrame, model: Model) -> DataFrame:
@@ -182,20 +149,25 @@ def score_contexts(
     if model.kernel:
         raise BotsiftError("scoring after every message needs a linear model")
     weights = weights_table(messages.sparkSession, model)
+    reach = max(model.ngram_range[1] - 1, 1)
 
     def accumulate(part: DataFrame, ordering: Ordering) -> DataFrame:
+        # Shuffling first moves only the text, which is smaller than its tokens.
+        tokens = part.repartition(*ordering.unit).withColumn("tokens", tokenize(F.col("text")))
+        led_in = ordering.preceding_items(tokens, "tokens", reach, "lead_in")
+        bag = Passage(F.col("tokens"), F.col("lead_in")).bag(model.ngram_range)
         message = [*ordering.unit, *order]
-        terms = with_terms(part, ordering, model.ngram_range)
-        known = terms.select(*message, F.explode_outer("terms").alias("term")).join(weights, "term")
-        seen = ordering.running_sums(known, {"nth": F.lit(1)}, within=["term"])
-        # The nth occurrence of a term takes its squared count from (n-1)^2 to n^2.
-        steps = seen.groupBy(message).agg(
-            F.sum(F.col("idf") * F.col("coef")).alias("dot"),
-            F.sum((2 * F.col("nth") - 1) * F.col("idf") * F.col("idf")).alias("square"),
+        known = led_in.select(*message, F.inline_outer(bag)).join(weights, "term")
+
+        added, idf = F.col("term_count"), F.col("idf")
+        counted = ordering.running_sums(ordering.reusable(known), {"so_far": added}, within=["term"])
+        steps = counted.groupBy(message).agg(
+            F.sum(added * idf * F.col("coef")).alias("dot"),
+            F.sum(idf * idf * added * (2 * F.col("so_far") - added)).alias("square"),
         )
         sums = {"dot": F.col("dot"), "square": F.col("square"), "num_messages": F.lit(1)}
-        return ordering.running_sums(steps, sums)
+        return ordering.running_sums(ordering.reusable(steps), sums)
 
-    totals = in_order(messages.select(*keys, *order, "text"), keys, order, accumulate)
+    totals = in_order(split_groups(messages.select(*keys, *order, "text"), keys), order, accumulate)
     margin = model.intercept + _unit_dot(F.col("dot"), F.col("square"))
     return totals.withColumn(PROBABILITY, sigmoid(margin)).drop("dot", "square")

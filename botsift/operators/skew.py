@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, and joining in spite of them."""
+"""Finding the groups that are too large for one task, and joining and sorting in spite of them."""
 
 import math
 from collections.abc import Sequence
@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.settings import SEED
+from botsift.sources.storage import estimated_bytes, materialize
 
 GROUP_ROWS_SETTING = "spark.botsift.maxGroupRows"
 
 # At most this many groups are treated as hot. Any other holds under 1/10,000 of the rows.
 MAX_HOT_GROUPS = 10_000
 
+SERIAL = "_serial"
+
 _SAMPLED_ROWS_PER_FULL_GROUP = 50
+_TYPICAL_ROW_BYTES = 100
 _PIECES_PER_PARTITION = 4
 
 
@@ -25,9 +29,10 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """A test for membership in a hot group, and the number of pieces to cut their rows into."""
+    """A test for being in a hot group, the estimated rows that pass it, and the tasks they need."""
 
     contains: Column
+    rows: int
     pieces: int
 
 
@@ -38,6 +43,8 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """
     spark = rows.sparkSession
     limit = max_group_rows(spark)
+    if estimated_bytes(rows) <= limit * _TYPICAL_ROW_BYTES:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_FULL_GROUP / limit)
     key_hash = f"xxhash64({', '.join(['0', *keys])})"
     sampled = rows.select(*keys).sample(fraction, SEED)
@@ -48,24 +55,80 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
         return None
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = _PIECES_PER_PARTITION * max(partitions, spark.sparkContext.defaultParallelism)
-    needed = 2 * math.ceil(sum(group.seen for group in hot) / fraction / limit)
+    hot_rows = math.ceil(sum(group.seen for group in hot) / fraction)
+    pieces = min(2 * math.ceil(hot_rows / limit), most)
     hashes = ", ".join(f"{group.key_hash}L" for group in hot)
-    return HotGroups(F.expr(f"{key_hash} IN ({hashes})"), min(needed, most))
+    return HotGroups(F.expr(f"{key_hash} IN ({hashes})"), hot_rows, pieces)
+
+
+@dataclass(frozen=True)
+class SplitGroups:
+    """Rows divided into those of ordinary groups and, if there are any, those of hot groups."""
+
+    keys: tuple[str, ...]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    sizes: HotGroups | None = None
+
+
+def split_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    groups: DataFrame | None = None,
+    num_rows: int | None = None,
+) -> SplitGroups:
+    """Separate the hot groups from the others.
+
+    ``groups``, with one row per key, keeps only those groups; its other columns become part of the
+    key. ``num_rows``, if known, can save the search for hot groups.
+    """
+    fits_one_task = num_rows is not None and num_rows <= max_group_rows(rows.sparkSession)
+    found = None if fits_one_task else find_hot_groups(rows, keys)
+    ordinary = rows.where(~found.contains) if found else rows
+    hot = rows.where(found.contains) if found else None
+    if groups is None:
+        return SplitGroups(tuple(keys), ordinary, hot, found)
+    if found:
+        # One row for each of at most MAX_HOT_GROUPS keys.
+        hot = hot.join(F.broadcast(groups.where(found.contains)), list(keys))
+    all_keys = tuple(dict.fromkeys([*keys, *groups.columns]))
+    return SplitGroups(all_keys, ordinary.join(groups, list(keys)), hot, found)
+
+
+def with_serials(rows: DataFrame) -> DataFrame:
+    """Give each row a ``SERIAL`` number, by which even identical rows can be sent to several tasks.
+
+    The numbers are written down first. A retried task could otherwise number its rows differently,
+    and a shuffle on them would then lose some rows and double others.
+    """
+    return materialize(rows.withColumn(SERIAL, F.monotonically_increasing_id()), "hot-rows")
+
+
+def _with_hot_serials(groups: SplitGroups) -> DataFrame:
+    ordinary = groups.ordinary.withColumn(SERIAL, F.lit(0))
+    return ordinary if groups.hot is None else ordinary.unionByName(with_serials(groups.hot))
 
 
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join that spreads the hot keys of ``rows`` over many tasks.
+    """An inner, left or left semi join that spreads the hot keys of ``rows`` over many tasks.
 
     Adaptive execution splits skewed joins only when both sides come straight from a shuffle, which
     is not so when ``other`` is an aggregate. Here hot rows get a salt, and their partners are
     repeated once for each salt.
     """
-    hot = find_hot_groups(rows, keys)
-    if hot is None:
+    groups = split_groups(rows, keys)
+    if groups.hot is None:
         return rows.join(other, list(keys), how)
-    pieces = F.when(hot.contains, hot.pieces).otherwise(1)
-    salted = rows.withColumn("_salt", F.floor(F.rand(SEED) * pieces).cast("int"))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    pieces = groups.sizes.pieces
+    salted = _with_hot_serials(groups).withColumn("_salt", F.pmod(SERIAL, F.lit(pieces)))
+    last_salt = F.when(groups.sizes.contains, pieces - 1).otherwise(0)
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.drop(SERIAL).join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def sorted_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows across partitions. A value with very many copies may span several of them."""
+    ranges = _with_hot_serials(split_groups(rows, order)).repartitionByRange(*order, SERIAL)
+    return ranges.drop(SERIAL).sortWithinPartitions(*order)

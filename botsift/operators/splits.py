@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsift.operators.ordering import Ordering, in_order, number_rows
+from botsift.operators.ordering import Ordering, in_order, number_groups
+from botsift.operators.skew import split_groups
 from botsift.schemas import SPEAKER
 from botsift.settings import SEED
 
@@ -74,15 +75,16 @@ def stratified_splits(
     *sizes, everything = sorted(subset_sizes(examples, [*subsets.values(), F.lit(True)]).collect())
     identity = [*keys, "is_bot"]
     others = [column for column in examples.columns if column not in identity]
-    copies = number_rows(examples, identity, others or identity, "_copy", everything.num_rows)
+    repeats = split_groups(examples, identity, num_rows=everything.num_rows)
+    copies = number_groups(repeats, others or identity, "_copy")
     drawn = copies.withColumn("_draw", F.xxhash64(F.lit(seed), *identity, "_copy"))
 
     def rank(part: DataFrame, ordering: Ordering) -> DataFrame:
         steps = {name: F.when(member, 1).otherwise(0) for name, member in subsets.items()}
         return ordering.running_sums(part, steps)
 
-    order = ["_draw", *keys, "_copy"]
-    ranked = in_order(drawn, ["is_bot"], order, rank, num_rows=everything.num_rows)
+    classes = split_groups(drawn, ["is_bot"], num_rows=everything.num_rows)
+    ranked = in_order(classes, ["_draw", *keys, "_copy"], rank)
     sides = {
         name: F.when(member, F.when(F.col(name) <= _quota(size), "val").otherwise("train"))
         for (name, member), size in zip(subsets.items(), sizes, strict=True)

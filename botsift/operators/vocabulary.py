@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsift.errors import UntrainableError
-from botsift.functions.text import term_length
-from botsift.operators.documents import real_terms
+from botsift.functions.sparse import SparseRows
+from botsift.operators.documents import Documents, real_terms
 from botsift.schemas import INTERCEPT
 from botsift.session import cached, concurrently
 from botsift.settings import Features
@@ -31,9 +31,8 @@ def _choose(statistics: DataFrame, copies: str, features: Features) -> pa.Table:
         F.col(f"{copies}_documents").alias("doc_freq"),
         F.col(f"{copies}_occurrences").alias("total_count"),
     )
-    qualifies = (F.col("doc_freq") >= max(features.min_df, 1)) & term_length(F.col("term")).between(
-        *features.ngram_range
-    )
+    has_wanted_length = F.size(F.split("term", " ")).between(*features.ngram_range)
+    qualifies = (F.col("doc_freq") >= max(features.min_df, 1)) & has_wanted_length
     # Every document holds the intercept term, so its row comes along as the document count.
     candidates = own.where(qualifies | (F.col("term") == INTERCEPT))
     chosen = _most_frequent(candidates, "total_count", features.max_features + 1).toArrow()
@@ -69,22 +68,16 @@ def fit_vocabularies(counts: DataFrame, corpora: Sequence[tuple[str, Features]])
         return concurrently(counts.sparkSession, lambda each: _choose(statistics, *each), corpora)
 
 
-def tfidf_weights(counts: DataFrame, keys: Sequence[str], vocabulary: pa.Table) -> DataFrame:
+def tfidf_weights(documents: Documents, vocabulary: pa.Table) -> DataFrame:
     """A row per document and known term, with its ``weight`` in the document's unit vector."""
-    known = counts.sparkSession.createDataFrame(vocabulary.select(["term", "term_index", "idf"]))
-    raw = (F.col("term_count") * F.col("idf")).alias("raw")
-    # However long a document is, its list has at most one entry per vocabulary term.
-    vectors = (
-        counts.join(F.broadcast(known), "term")
-        .groupBy(*keys)
-        .agg(
-            F.collect_list(F.struct("term", "term_index", raw)).alias("entries"),
-            F.sqrt(F.sum(raw * raw)).alias("length"),
-        )
-    )
-    entries = vectors.select(*keys, "length", F.inline("entries"))
-    weight = (F.col("raw") / F.col("length")).alias("weight")
-    return entries.select(*keys, "term", "term_index", weight)
+    terms, idf = vocabulary["term"].combine_chunks(), vocabulary["idf"].to_numpy()
+
+    def weigh(entry_lists: pa.Array) -> pa.Array:
+        unit = SparseRows.from_entries(entry_lists).tfidf(idf)
+        return unit.as_lists(term=terms.take(unit.columns), term_index=unit.columns, weight=unit.values)
+
+    weights = F.arrow_udf(weigh, "array<struct<term: string, term_index: int, weight: double>>")
+    return documents.vectors(terms).select(*documents.keys, F.inline(weights("entries")))
 
 
 def _summarize_partition(batches: Iterator[pa.RecordBatch], counters: int) -> pa.Table | None:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from botsift.models.serving import load_alias
 from botsift.operators import metrics, scoring
 from botsift.operators.calibration import calibration_report
-from botsift.operators.documents import term_counts
+from botsift.operators.documents import Documents
 from botsift.operators.labels import class_counts
 from botsift.operators.skew import salted_join
 from botsift.schemas import PROBABILITY, SPEAKER
 from botsift.session import union_all
+from botsift.settings import WORDS_AND_PAIRS
 from botsift.sources.corpus import TableCorpus
 from botsift.sources.storage import materialize
 from botsift.sources.tables import read_table
@@ -19,8 +20,8 @@ from botsift.sources.tracking import TrackingStore
 
 def _margins_of_stored_models(spark: SparkSession, data: str) -> DataFrame:
     corpus = TableCorpus(spark, data)
-    counts = term_counts(corpus.messages("train"), speakers=class_counts(corpus.labels()))
-    margins = scoring.margins_of_all_models(counts, read_table(spark, data, "model_weights"))
+    labelled = Documents.of_speakers(corpus.messages("train"), speakers=class_counts(corpus.labels()))
+    margins = scoring.margins_of_all_models(labelled, read_table(spark, data, "model_weights"))
     return margins.select("source", "margin", "bots", "humans")
 
 
@@ -81,6 +82,7 @@ def roc_auc_approx(spark: SparkSession, data: str, tolerance: float = 0.002) ->
     labelled = class_counts(read_table(spark, data, "train_labels"))
     messages = salted_join(TableCorpus(spark, data).messages("train"), labelled, SPEAKER)
     texts = messages.groupBy("text").agg(F.sum("bots").alias("bots"), F.sum("humans").alias("humans"))
-    margins = scoring.text_margins_of_all_models(texts, read_table(spark, data, "model_weights"))
+    documents = scoring.as_documents(texts, WORDS_AND_PAIRS)
+    margins = scoring.margins_of_all_models(documents, read_table(spark, data, "model_weights"))
     estimates = metrics.approximate_roc_auc(scoring.with_probability(margins), ["source"], tolerance)
     return estimates.withColumnsRenamed({"bots": "num_bot_messages", "humans": "num_human_messages"})

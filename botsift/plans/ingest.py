@@ -1,6 +1,7 @@
 """Getting datasets in: inspecting raw files, loading bundles into stores and taking snapshots."""
 
 import logging
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from botsift.settings import Consensus
 from botsift.sources import datasets
 from botsift.sources.archives import member_report, members_of
 from botsift.sources.collections import CollectionFolder, DocumentStore
+from botsift.sources.corpus import BundleCorpus, Corpus, SnapshotCorpus, TableCorpus
 from botsift.sources.csv_files import read_csv_files
 from botsift.sources.database import Database
 from botsift.sources.dialog_json import messages_of_document, read_dialog_files, with_message_columns
@@ -142,25 +144,32 @@ def dataset_load(
         destinations = [(kind, name) for kind in wanted if kind != "objects" for name in tables]
         return dict(zip(destinations, concurrently(spark, load, destinations), strict=True))
 
-    objects, others = concurrently(spark, lambda load: load(), [load_objects, load_tables])
+    objects, others = concurrently(spark, operator.call, [load_objects, load_tables])
     measured = datasets.measure_tables(objects | others, ["target", "table_name"])
     return measured.select("target", "table_name", *_SIZES)
 
 
-def load_into_store(
-    spark: SparkSession, data: str, store: Database | DocumentStore, out: str | None = None
-) -> DataFrame:
+def load_into_store(store: Database | DocumentStore, data: str, out: str | None = None) -> DataFrame:
     """Replace the five tables of a database or document store with those of the sound bundles.
 
     The result measures what the store holds afterwards.
     """
+    spark = store.spark
     records = checked_bundle_records(read_files(spark, data), results_folder(spark, out))
     concurrently(spark, lambda table: store.write(*table), datasets.to_tables(records).items())
-    return _measure(_read_store(spark, store)).select("table_name", *_SIZES)
+    return _measure(_read_store(store)).select("table_name", *_SIZES)
+
 
+def dataset_load_sql(
+    spark: SparkSession, data: str, url: str, out: str | None = None, connections: int = 8
+) -> DataFrame:
+    """Replace the five tables of the database at a JDBC URL with those of the sound bundles."""
+    return load_into_store(Database(spark, url, connections), data, out)
 
-def _read_store(spark: SparkSession, store: Database | DocumentStore) -> dict[str, DataFrame]:
-    return dict(zip(DATASET_FILES, concurrently(spark, store.read, DATASET_FILES), strict=True))
+
+def _read_store(store: Database | DocumentStore) -> dict[str, DataFrame]:
+    tables = concurrently(store.spark, store.read, DATASET_FILES)
+    return dict(zip(DATASET_FILES, tables, strict=True))
 
 
 def _write_snapshot(tables: Mapping[str, DataFrame], results: ParquetFolder) -> dict[str, DataFrame]:
@@ -197,8 +206,23 @@ def snapshot_from_collections(spark: SparkSession, data: str, out: str | None =
     return _measure(written).join(columns, "table_name").select("table_name", *_SIZES, "column_names")
 
 
-def snapshot_from_store(
-    spark: SparkSession, store: Database | DocumentStore, out: str | None = None
-) -> DataFrame:
+def snapshot_from_store(store: Database | DocumentStore, out: str | None = None) -> DataFrame:
     """Overwrite five Parquet tables under ``out`` with those of a database or document store."""
-    return _measure(_write_snapshot(_read_store(spark, store), results_folder(spark, out)))
+    return _measure(_write_snapshot(_read_store(store), results_folder(store.spark, out)))
+
+
+def snapshot_from_sql(spark: SparkSession, url: str, out: str, connections: int = 8) -> DataFrame:
+    """Overwrite five Parquet tables under ``out`` with those of the database at a JDBC URL."""
+    return snapshot_from_store(Database(spark, url, connections), out)
+
+
+def open_corpus(source: str, data: str, reports: ParquetFolder) -> Corpus:
+    """The corpus that a folder holds as 'bundles', as flat 'tables' or as a 'snapshot'."""
+    spark = reports.spark
+    if source == "bundles":
+        return BundleCorpus(checked_bundle_records(read_files(spark, data), reports))
+    if source == "tables":
+        return TableCorpus(spark, data)
+    if source == "snapshot":
+        return SnapshotCorpus(ParquetFolder(spark, data))
+    raise ValueError(f"source must be 'bundles', 'tables' or 'snapshot', not {source!r}")

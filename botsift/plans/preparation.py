@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.operators import documents, messages, splits
+from botsift.operators.documents import Documents
 from botsift.operators.vocabulary import approximate_vocabulary, fit_vocabularies, tfidf_weights
 from botsift.schemas import DATASET_SPEAKER, SPEAKER
 from botsift.settings import SEED, WORDS_AND_PAIRS, Consensus, Features, NgramRange
@@ -68,40 +69,44 @@ def ngram_counts(
 ) -> DataFrame:
     """How often each word and word pair occurs in each participant's document."""
     cleaned = messages.normalize(read_table(spark, data, "dialog_messages"))
-    counts = documents.term_counts(cleaned, DATASET_SPEAKER, ngram_range=ngram_range)
-    return documents.real_terms(counts)
+    counts = Documents.of_speakers(cleaned, DATASET_SPEAKER, ngram_range=ngram_range).term_counts()
+    return documents.real_terms(counts).drop("num_messages")
 
 
-def _training_counts(spark: SparkSession, data: str, features: Features) -> DataFrame:
-    speakers = TableCorpus(spark, data).labels().groupBy(*SPEAKER).agg(F.count("*").alias("copies"))
-    train = TableCorpus(spark, data).messages("train")
-    return documents.term_counts(train, ngram_range=features.ngram_range, speakers=speakers)
+def _training_documents(spark: SparkSession, data: str, features: Features) -> Documents:
+    corpus = TableCorpus(spark, data)
+    labelled = corpus.labels().groupBy(*SPEAKER).agg(F.count("*").alias("copies"))
+    train = corpus.messages("train")
+    return Documents.of_speakers(train, ngram_range=features.ngram_range, speakers=labelled)
 
 
-def _fit_vocabulary(counts: DataFrame, features: Features) -> pa.Table:
-    return fit_vocabularies(counts, [("copies", features)])[0]
+def _fit_vocabulary(training: Documents, features: Features) -> pa.Table:
+    return fit_vocabularies(training.term_counts(), [("copies", features)])[0]
 
 
 def vocabulary(spark: SparkSession, data: str, features: Features = Features()) -> DataFrame:
     """The most frequent terms of the training set, with their index and idf."""
-    return spark.createDataFrame(_fit_vocabulary(_training_counts(spark, data, features), features))
+    training = _training_documents(spark, data, features)
+    return spark.createDataFrame(_fit_vocabulary(training, features))
 
 
 def vocabulary_approx(spark: SparkSession, data: str, features: Features = Features()) -> DataFrame:
     """Nearly the same terms as ``vocabulary``, without shuffling every rare word pair."""
-    return approximate_vocabulary(_training_counts(spark, data, features), "copies", features)
+    counts = _training_documents(spark, data, features).term_counts()
+    return approximate_vocabulary(counts, "copies", features)
 
 
 def tfidf(spark: SparkSession, data: str, features: Features = Features()) -> DataFrame:
     """The unit-length TF-IDF vectors of the training documents, a row per known term."""
-    counts = _training_counts(spark, data, features)
-    return tfidf_weights(counts, SPEAKER, _fit_vocabulary(counts, features)).drop("term_index")
+    training = _training_documents(spark, data, features).written()
+    weights = tfidf_weights(training, _fit_vocabulary(training, features))
+    return weights.select(*SPEAKER, "term", "weight")
 
 
 def tfidf_requests(spark: SparkSession, data: str, features: Features = Features()) -> DataFrame:
     """The vectors of the documents that await scoring, under the training set's vocabulary."""
-    fitted = _fit_vocabulary(_training_counts(spark, data, features), features)
-    requested = read_table(spark, data, "score_requests").select(*SPEAKER).distinct()
-    test = TableCorpus(spark, data).messages("test")
-    counts = documents.term_counts(test, ngram_range=features.ngram_range, speakers=requested)
-    return tfidf_weights(counts, SPEAKER, fitted)
+    corpus = TableCorpus(spark, data)
+    fitted = _fit_vocabulary(_training_documents(spark, data, features), features)
+    test, requested = corpus.messages("test"), corpus.requests().select(*SPEAKER).distinct()
+    unseen = Documents.of_speakers(test, ngram_range=features.ngram_range, speakers=requested)
+    return tfidf_weights(unseen, fitted).drop("num_messages")

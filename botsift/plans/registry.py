@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.errors import ModelUnavailableError, UnknownExperimentError
@@ -69,8 +69,13 @@ def promote_models(
     if runs.isEmpty():
         raise UnknownExperimentError(f"no run belongs to the experiment {experiment!r}")
     decisions = registry.promotions(runs, tracking.metrics.read(), tracking.versions.read())
-    decisions = materialize(decisions, "promotions")
+    skipped = Observation()
+    counts = [F.count_if(F.col("outcome") == why).alias(why) for why in registry.SKIP_REASONS]
+    decisions = materialize(decisions.observe(skipped, *counts), "promotions")
     tracking.aliases.write(registry.promoted_aliases(decisions))
+    for outcome, classes in skipped.get.items():
+        if classes:
+            logger.warning("%d model classes were not promoted: %s", classes, outcome)
     return registry.promotion_report(decisions, tracking.aliases.read())
 
 

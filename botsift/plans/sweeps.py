@@ -14,12 +14,14 @@ from botsift.operators import registry, runs
 from botsift.operators.labels import has_consensus
 from botsift.operators.metrics import METRICS
 from botsift.operators.splits import stratified_splits, subset_sizes
+from botsift.plans.ingest import open_corpus
 from botsift.plans.registry import load_serving_model, promote_models
 from botsift.plans.training import evaluate_sides
 from botsift.session import concurrently, local_frame
 from botsift.settings import EXPERIMENT, Cell, Consensus, Features, Grid
 from botsift.sources.corpus import Corpus, TableCorpus
 from botsift.sources.storage import materialize
+from botsift.sources.tables import ParquetFolder
 from botsift.sources.tracking import TrackingStore
 from botsift.streaming.answers import read_versioned_predictions, start_predictions
 from botsift.streaming.running import StreamOptions, output_folder
@@ -170,9 +172,15 @@ def sweep_run(
     features: Features = Features(),
     experiment: str = EXPERIMENT,
     name: str = "sweep",
+    source: str = "tables",
 ) -> DataFrame:
-    """Run the grid's selected cells on the flat tables; see ``run_sweep``."""
-    corpus, tracking = TableCorpus(spark, data), TrackingStore(spark, data, store)
+    """For each selected cell of the grid: filter labels, split, fit, evaluate, log and register.
+
+    Running it again with the same ``store`` and ``name`` resumes it. ``source`` may also be
+    'bundles' or 'snapshot'.
+    """
+    tracking = TrackingStore(spark, data, store)
+    corpus = open_corpus(source, data, ParquetFolder(spark, f"{tracking.folder}/sweeps/{name}"))
     return run_sweep(corpus, tracking, grid.selected(features), experiment, name)
 
 

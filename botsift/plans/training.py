@@ -1,7 +1,7 @@
 """Training single classifiers, and the job that goes from labels to a submission."""
 
+import operator
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,12 @@ from botsift.operators.metrics import METRICS, classification_report
 from botsift.operators.scoring import score_requests, with_probability
 from botsift.operators.skew import salted_join
 from botsift.operators.splits import fold_of, stratified_splits
-from botsift.plans.ingest import checked_bundle_records
+from botsift.plans.ingest import open_corpus
 from botsift.schemas import PROBABILITY
 from botsift.session import concurrently, local_frame, union_all
 from botsift.settings import EXPERIMENT, SEED, Consensus, Features, Learner, NgramRange
-from botsift.sources.corpus import BundleCorpus, Corpus, SnapshotCorpus, TableCorpus
+from botsift.sources.corpus import Corpus, TableCorpus
 from botsift.sources.csv_files import write_submission
-from botsift.sources.files import read_files
 from botsift.sources.storage import materialize
 from botsift.sources.tables import ParquetFolder
 from botsift.sources.tracking import Run, TrackingStore
@@ -161,74 +160,61 @@ def logreg_settings_search(
     return local_frame(spark, rows, schema)
 
 
-def _train_and_submit(
-    corpus: Corpus,
-    tracking: TrackingStore,
-    run: Run,
-    consensus: Consensus,
-    learner: Learner,
-    features: Features,
+def _submit(corpus: Corpus, model: Classifier, run: Run, artifacts: ParquetFolder) -> DataFrame:
+    scored = score_requests(corpus.requests(), corpus.messages("test"), model, corpus.keys)
+    scores = scored.select(*corpus.origin, "id", F.col(PROBABILITY).alias("is_bot"))
+    written = artifacts.publish("scores", scores)
+    run.tags["submission"] = f"{artifacts.folder}/submission.csv"
+    write_submission(written, run.tags["submission"])
+    return written
+
+
+def fit_predict(
+    spark: SparkSession,
+    data: str,
+    store: str | None = None,
+    consensus: Consensus = Consensus(),
+    learner: Learner = Learner(),
+    features: Features = Features(),
+    experiment: str = EXPERIMENT,
+    source: str = "bundles",
 ) -> DataFrame:
-    """Evaluate on a hold-out, refit on everything, score the requests, then log and register."""
-    spark = tracking.spark
+    """From raw bundles to a submission: evaluate on a hold-out, refit on all labels and score.
+
+    The run records its params and ten metrics. Its artifacts are ``submission.csv`` and the refitted
+    model, which becomes the next version of 'model'. ``source`` may also be 'tables' or 'snapshot'.
+    """
+    tracking = TrackingStore(spark, data, store)
+    params = consensus.as_params() | learner.as_params() | features.as_params()
+    run = tracking.start_run(experiment, f"tfidf_{learner.model_class}", params)
+    artifacts = ParquetFolder(spark, run.artifact_uri)
+    corpus = open_corpus(source, data, artifacts)
     examples = _split_examples(corpus, consensus)
     selections = [(_on_train_side(), features), (F.lit(True), features)]
-    held_out, everything = prepare_training_data(corpus, examples, selections)
+    train_side, everything = prepare_training_data(corpus, examples, selections)
 
     def evaluate() -> dict:
-        return evaluate_sides(held_out, fit_model(held_out, learner))
+        return evaluate_sides(train_side, fit_model(train_side, learner))
 
     def refit_and_submit() -> DataFrame:
         model = fit_model(everything, learner)
         save_model(spark, model, run.model_folder)
-        scored = score_requests(corpus.requests(), corpus.messages("test"), model, corpus.keys)
-        scores = scored.select(*corpus.origin, "id", F.col(PROBABILITY).alias("is_bot"))
-        scores = ParquetFolder(spark, run.artifact_uri).publish("scores", scores)
-        run.tags["submission"] = f"{run.artifact_uri}/submission.csv"
-        write_submission(scores, run.tags["submission"])
-        return scores
-
-    metrics, scores = concurrently(spark, lambda step: step(), [evaluate, refit_and_submit])
-    tracking.log([replace(run, metrics=metrics)])
+        return _submit(corpus, model, run, artifacts)
+
+    run.metrics, scores = concurrently(spark, operator.call, [evaluate, refit_and_submit])
+    tracking.log([run])
     register_model(tracking, SINGLE_FIT_MODEL, run.model_folder, run.run_id)
     return scores
 
 
-def train_and_submit(
+def fit_predict_tables(
     spark: SparkSession,
     data: str,
-    source: str,
     store: str | None = None,
     consensus: Consensus = Consensus(),
     learner: Learner = Learner(),
     features: Features = Features(),
     experiment: str = EXPERIMENT,
 ) -> DataFrame:
-    """Train on the 'bundles', 'tables' or 'snapshot' in ``data`` and return each request's score.
-
-    The run records its params and ten metrics from a hold-out. Its artifacts are the model, refitted
-    on all labels and registered as the next version of 'model', and ``submission.csv``.
-    """
-    tracking = TrackingStore(spark, data, store)
-    params = consensus.as_params() | learner.as_params() | features.as_params()
-    run = tracking.start_run(experiment, f"tfidf_{learner.model_class}", params)
-    if source == "bundles":
-        artifacts = ParquetFolder(spark, run.artifact_uri)
-        corpus = BundleCorpus(checked_bundle_records(read_files(spark, data), artifacts))
-    elif source == "tables":
-        corpus = TableCorpus(spark, data)
-    elif source == "snapshot":
-        corpus = SnapshotCorpus(ParquetFolder(spark, data))
-    else:
-        raise ValueError(f"source must be 'bundles', 'tables' or 'snapshot', not {source!r}")
-    return _train_and_submit(corpus, tracking, run, consensus, learner, features)
-
-
-def fit_predict(spark: SparkSession, data: str, **settings) -> DataFrame:
-    """From raw bundles to a submission. ``settings`` are those of ``train_and_submit``."""
-    return train_and_submit(spark, data, "bundles", **settings)
-
-
-def fit_predict_tables(spark: SparkSession, data: str, **settings) -> DataFrame:
-    """From the flat tables to a submission. ``settings`` are those of ``train_and_submit``."""
-    return train_and_submit(spark, data, "tables", **settings)
+    """From the flat tables to a submission, in the steps of ``fit_predict``."""
+    return fit_predict(spark, data, store, consensus, learner, features, experiment, "tables")

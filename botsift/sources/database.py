@@ -6,14 +6,16 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext, supp
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from botsift.errors import BotsiftError
 from botsift.sources.tables import SORT_COLUMNS
 
 URL_SETTING = "spark.botsift.jdbc.url"
 ROWS_PER_BATCH = 10_000
+_LOAD_ATTEMPTS = 3
 
 # An evenly spread number added to every row, so that reads can be split whatever the keys are.
 SLOT = "load_slot"
@@ -33,8 +35,17 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Drop the table, recreate it with the types of ``rows`` and insert them."""
-        self._insert(name, rows, "overwrite")
+        """Drop the table, recreate it with the types of ``rows`` and insert them.
+
+        An executor that is lost just after its commit makes Spark insert its rows again. So the
+        rows are counted afterwards, and such a load is repeated.
+        """
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._insert(name, rows, "overwrite")
+            if self._one_row("COUNT(*) AS num_rows", name)[0] == expected:
+                return
+        raise BotsiftError(f"table {name} does not hold the {expected} rows that were loaded")
 
     def append_sorted(self, name: str, rows: DataFrame, table_options: str = "") -> None:
         """Create the table if it is missing, then insert the rows in key order.
@@ -66,6 +77,9 @@ class Database:
             fetchsize=ROWS_PER_BATCH,
         )
 
+    def _one_row(self, aggregates: str, name: str) -> Row:
+        return self._reader(f"(SELECT {aggregates} FROM {_identifier(name)}) summary").load().first()
+
     def _spans(self, name: str, columns: list[str]) -> list[tuple[str, int, int]]:
         if not columns:
             return []
@@ -74,7 +88,7 @@ class Database:
             for place, column in enumerate(columns)
             for function in ("MIN", "MAX")
         )
-        found = self._reader(f"(SELECT {extremes} FROM {_identifier(name)}) spans").load().first()
+        found = self._one_row(extremes, name)
         spans = zip(columns, found[0::2], found[1::2], strict=True)
         return [(column, low, high) for column, low, high in spans if low is not None]
 

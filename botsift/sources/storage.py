@@ -86,6 +86,11 @@ def scratch_scope(spark: SparkSession):
         file_system.delete(location, True)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a result's size. It is huge where nothing is known."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives the loss of any executor."""
     spark = rows.sparkSession

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from botsift import schemas
+from botsift.operators.skew import sorted_evenly
 from botsift.sources import storage
 
 SORT_COLUMNS = ("dialog_id", "message", "ID")
@@ -79,12 +80,7 @@ class SortedFolder:
         if storage.matching_paths(self.spark, f"{path}/part-00000*"):
             rows = _with_types_of(rows, self.read(name))
         order = [column for column in SORT_COLUMNS if column in rows.columns]
-        if order:
-            # The last range key lets even identical rows spread over several files.
-            ranged = rows.withColumn("_spread", F.monotonically_increasing_id())
-            ranged = ranged.repartitionByRange(*order, "_spread").drop("_spread")
-            rows = ranged.sortWithinPartitions(*order)
-        rows.write.mode("append").parquet(path)
+        (sorted_evenly(rows, order) if order else rows).write.mode("append").parquet(path)
 
     def read(self, name: str) -> DataFrame:
         """Read every load of a table."""

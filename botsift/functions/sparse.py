@@ -1,8 +1,10 @@
 """The sparse matrix of one Arrow batch of documents, as tasks see it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -39,6 +41,15 @@ class SparseRows:
         columns, values = (field.to_numpy() for field in entry_lists.flatten().flatten())
         return cls(len(entry_lists), rows, columns, values)
 
+    @classmethod
+    def merge(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
+        """Combine matrices of the same rows that have no cell in common."""
+        rows = np.concatenate([part.rows for part in parts])
+        columns = np.concatenate([part.columns for part in parts])
+        values = np.concatenate([part.values for part in parts])
+        order = np.argsort(rows << 32 | columns)
+        return cls(parts[0].num_rows, rows[order], columns[order], values[order])
+
     def renumbered(self, new_columns: np.ndarray) -> "SparseRows":
         """Move every column to its new number, dropping those whose new number is -1."""
         columns = new_columns[self.columns]
@@ -53,24 +64,19 @@ class SparseRows:
         """The product with a dense vector."""
         return self.row_sums(self.values * weights[self.columns])
 
+    def fingerprints(self) -> np.ndarray:
+        """A 64-bit hash of each row, for values between 0 and 1."""
+        cells = self.columns.astype(np.int64) << 32 | np.rint(self.values * 2**30).astype(np.int64)
+        hashes = np.zeros(self.num_rows, np.uint64)
+        np.add.at(hashes, self.rows, pd.util.hash_array(cells))
+        return hashes.view(np.int64)
+
     def tfidf(self, idf: np.ndarray) -> "SparseRows":
         """Weigh counts by ``idf`` and scale each row to length 1. A zero row stays zero."""
         raw = self.values * idf[self.columns]
         lengths = np.sqrt(self.row_sums(raw * raw))
         return replace(self, values=raw / np.where(lengths > 0, lengths, 1.0)[self.rows])
 
-    def with_dense_columns(self, first_column: int, block: np.ndarray) -> "SparseRows":
-        """Append a dense block to the right."""
-        rows, columns = np.nonzero(block)
-        all_rows = np.concatenate([self.rows, rows])
-        order = np.argsort(all_rows, kind="stable")
-        return SparseRows(
-            self.num_rows,
-            all_rows[order],
-            np.concatenate([self.columns, columns + first_column])[order],
-            np.concatenate([self.values, block[rows, columns]])[order],
-        )
-
     def as_lists(self, **fields: np.ndarray | pa.Array) -> pa.ListArray:
         """A list of structs for each row, from fields that have a value for each cell."""
         return self._by_row(pa.StructArray.from_arrays(list(fields.values()), list(fields)))

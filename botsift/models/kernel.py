@@ -2,23 +2,24 @@
 
 With ``g(x) = exp(-gamma |x|^2)`` and ``s = 2 gamma x.z``, the kernel is
 
-    exp(-gamma |x - z|^2) = g(x) g(z) (1 + s) + g(x) g(z) (exp(s) - 1 - s).
+    exp(-gamma |x - z|^2) = g(x) g(z) (1 + s + s^2 / 2 + ...).
 
-The first part has exact features that are as sparse as ``x``. On text it carries most of the signal,
-and a few hundred landmarks could not span it. Only the second, non-linear part is approximated, by
-the Nystrom method (Williams and Seeger, 2001). A linear classifier on these features then trains in
-time proportional to the number of documents, where the exact one compares all pairs of them.
+Each power of ``s`` is an inner product of products of coordinates (Cotter, Keshet and Srebro, 2011).
+Different texts share few terms, so ``s`` is small and the series converges fast. The first power is
+kept for all terms, and the second for the terms that are common enough to occur together. Only for
+equal texts is the rest large, so the most repeated ones each get a feature that supplies it exactly.
+
+A linear classifier on these sparse features trains in time proportional to the number of documents,
+where the exact one compares all pairs of them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 from botsift.functions.sparse import SparseRows
 
-_CELLS_PER_STEP = 50_000
-_SMALLEST_EIGENVALUE = 1e-8
-
 
 def scale_gamma(num_rows: int, num_terms: int, cell_sum: float, square_sum: float) -> float:
     """One over the number of terms times the variance of all matrix cells, zeros included."""
@@ -29,61 +30,57 @@ def scale_gamma(num_rows: int, num_terms: int, cell_sum: float, square_sum: floa
 
 @dataclass(frozen=True)
 class RadialKernel:
-    """The feature map, defined by ``gamma``, some landmark documents and their whitening matrix."""
+    """The feature map for ``gamma``.
 
-    gamma: float
-    landmarks: SparseRows
-    whitening: np.ndarray
+    ``paired`` holds the columns of the terms whose products are features, and ``remembered`` the
+    fingerprints of the texts that have a feature of their own. Both are sorted.
+    """
 
-    @classmethod
-    def around(cls, landmarks: SparseRows, gamma: float) -> "RadialKernel":
-        """The map that reproduces the kernel exactly wherever one side is a landmark."""
-        unfinished = cls(gamma, landmarks, np.empty(0))
-        eigenvalues, eigenvectors = np.linalg.eigh(unfinished._nonlinear_part(landmarks))
-        kept = eigenvalues > _SMALLEST_EIGENVALUE
-        return replace(unfinished, whitening=eigenvectors[:, kept] / np.sqrt(eigenvalues[kept]))
+    gamma: float
+    paired: np.ndarray
+    remembered: np.ndarray
 
     @property
     def num_extra_features(self) -> int:
-        """How many features follow those of the terms."""
-        return 1 + self.whitening.shape[1]
+        """How many features follow those of the terms: a constant, the texts and the pairs."""
+        return 1 + len(self.remembered) + len(self.paired) * (len(self.paired) + 1) // 2
 
     def features(self, vectors: SparseRows, num_terms: int) -> SparseRows:
         """Map TF-IDF vectors to the features that a linear classifier is fitted on."""
-        damping = self._damping(vectors)
-        scale = np.sqrt(2 * self.gamma) * damping[vectors.rows]
-        extra = np.column_stack([damping, self._nonlinear_part(vectors) @ self.whitening])
-        return replace(vectors, values=vectors.values * scale).with_dense_columns(num_terms, extra)
+        return SparseRows.merge(list(self._parts(vectors, num_terms)))
 
     def dot(self, vectors: SparseRows, coef: np.ndarray, extra_coef: np.ndarray) -> np.ndarray:
-        """The product of ``features`` with coefficients, without building the features."""
-        linear = np.sqrt(2 * self.gamma) * vectors.dot(coef) + extra_coef[0]
-        per_landmark = self._nonlinear_part(vectors) * (self.whitening @ extra_coef[1:])
-        return self._damping(vectors) * linear + per_landmark.sum(axis=1)
-
-    def _exponent(self, vectors: SparseRows) -> np.ndarray:
-        return -self.gamma * vectors.row_sums(vectors.values**2)
-
-    def _damping(self, vectors: SparseRows) -> np.ndarray:
-        return np.exp(self._exponent(vectors))
-
-    def _nonlinear_part(self, vectors: SparseRows) -> np.ndarray:
-        s = 2 * self.gamma * _products(vectors, self.landmarks)
-        exponent = self._exponent(vectors)[:, None] + self._exponent(self.landmarks)
-        return np.exp(exponent + s) - np.exp(exponent) * (1 + s)
-
-
-def _products(vectors: SparseRows, landmarks: SparseRows) -> np.ndarray:
-    """Inner products of every vector with every landmark, touching only the terms they share."""
-    by_term = np.argsort(landmarks.columns, kind="stable")
-    terms, owners, values = (a[by_term] for a in (landmarks.columns, landmarks.rows, landmarks.values))
-    products = np.zeros(vectors.num_rows * landmarks.num_rows)
-    for start in range(0, len(vectors.values), _CELLS_PER_STEP):
-        columns = vectors.columns[start : start + _CELLS_PER_STEP]
-        first = np.searchsorted(terms, columns, "left")
-        matches = np.searchsorted(terms, columns, "right") - first
-        own = start + np.repeat(np.arange(len(columns)), matches)
-        other = np.arange(len(own)) + np.repeat(first - (np.cumsum(matches) - matches), matches)
-        cells = vectors.rows[own] * landmarks.num_rows + owners[other]
-        np.add.at(products, cells, vectors.values[own] * values[other])
-    return products.reshape(vectors.num_rows, landmarks.num_rows)
+        """The product of ``features`` with coefficients, without holding all features at once."""
+        all_coef = np.append(coef, extra_coef)
+        return sum(part.dot(all_coef) for part in self._parts(vectors, len(coef)))
+
+    def _parts(self, vectors: SparseRows, num_terms: int) -> Iterator[SparseRows]:
+        missing = np.ones(vectors.num_rows)
+        for part in self._series(vectors, num_terms):
+            missing -= part.row_sums(part.values**2)
+            yield part
+        fingerprints = vectors.fingerprints()
+        rows = np.flatnonzero(np.isin(fingerprints, self.remembered) & (missing > 0))
+        columns = num_terms + 1 + np.searchsorted(self.remembered, fingerprints[rows])
+        yield SparseRows(vectors.num_rows, rows, columns, np.sqrt(missing[rows]))
+
+    def _series(self, vectors: SparseRows, num_terms: int) -> Iterator[SparseRows]:
+        size, first_pair = vectors.num_rows, num_terms + 1 + len(self.remembered)
+        damping = np.exp(-self.gamma * vectors.row_sums(vectors.values**2))
+        scaled = np.sqrt(2 * self.gamma) * vectors.values
+        yield SparseRows(size, np.arange(size), np.full(size, num_terms), damping)
+        yield replace(vectors, values=damping[vectors.rows] * scaled)
+
+        is_paired = np.isin(vectors.columns, self.paired)
+        rows, values = vectors.rows[is_paired], scaled[is_paired]
+        slots = np.searchsorted(self.paired, vectors.columns[is_paired])
+        row_ends = np.searchsorted(rows, rows, "right")
+        # Every cell meets itself, then its right neighbour, and so on to the end of its row.
+        left = right = np.arange(len(rows))
+        factor = np.sqrt(0.5)
+        while len(left):
+            pair = slots[right] * (slots[right] + 1) // 2 + slots[left]
+            products = factor * damping[rows[left]] * values[left] * values[right]
+            yield SparseRows(size, rows[left], first_pair + pair, products)
+            has_more = right + 1 < row_ends[left]
+            left, right, factor = left[has_more], right[has_more] + 1, 1.0

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from botsift import settings
 from botsift.errors import ModelUnavailableError
 from botsift.functions.numeric import total
-from botsift.functions.sparse import SparseRows
 from botsift.functions.text import TOKEN_PATTERN
 from botsift.models.classifier import Classifier, Model, OversizedModel
 from botsift.models.kernel import RadialKernel
@@ -20,32 +19,26 @@ _MAX_MODELS_IN_MEMORY = 32
 
 WEIGHTS_SCHEMA = "term string, idf double, coef double"
 _SETTINGS_SCHEMA = (
-    "token_pattern string, ngram_range array<int>, kernel struct<gamma: double, "
-    "coef: array<double>, whitening: array<array<double>>, "
-    "rows: array<int>, columns: array<int>, values: array<double>>"
+    "token_pattern string, ngram_range array<int>, "
+    "kernel struct<gamma: double, paired: array<int>, remembered: array<bigint>, coef: array<double>>"
 )
 
 
 def _kernel_record(model: Model) -> dict | None:
-    kernel = model.kernel
-    if kernel is None:
+    if model.kernel is None:
         return None
     return {
-        "gamma": kernel.gamma,
+        "gamma": model.kernel.gamma,
+        "paired": model.kernel.paired.tolist(),
+        "remembered": model.kernel.remembered.tolist(),
         "coef": model.kernel_coef.tolist(),
-        "whitening": kernel.whitening.tolist(),
-        "rows": kernel.landmarks.rows.tolist(),
-        "columns": kernel.landmarks.columns.tolist(),
-        "values": kernel.landmarks.values.tolist(),
     }
 
 
 def _kernel_fields(record: Row | None) -> dict:
     if record is None:
         return {}
-    whitening = np.array(record.whitening)
-    cells = np.array(record.rows, int), np.array(record.columns, int), np.array(record.values)
-    kernel = RadialKernel(record.gamma, SparseRows(len(whitening), *cells), whitening)
+    kernel = RadialKernel(record.gamma, np.array(record.paired), np.array(record.remembered))
     return {"kernel": kernel, "kernel_coef": np.array(record.coef)}
 
 

@@ -29,6 +29,9 @@ from botsift.settings import SEED, Learner
 # Every optimiser step is a job over all partitions, so each should hold a worthwhile amount.
 _CELLS_PER_PARTITION = 4_000_000
 
+# Kernel features can be far more numerous than the entries they come from.
+_ROWS_PER_STEP = 500
+
 # Convergence tolerances. The hinge loss is flat near its minimum, so a loose one loses little.
 _LOGISTIC_TOLERANCE = 1e-7
 _HINGE_TOLERANCE = 1e-2
@@ -52,27 +55,34 @@ class _Featurizer:
     def tfidf(self, entry_lists: pa.Array) -> SparseRows:
         return SparseRows.from_entries(entry_lists).renumbered(self.own_columns).tfidf(self.idf)
 
+    def vectors(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = self.tfidf(batch["entries"])
+        if self.kernel:
+            rows = self.kernel.features(rows, len(self.idf))
+        return batch.drop_columns("entries").append_column("features", rows.as_vectors(self.width))
+
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = self.tfidf(batch["entries"])
-            if self.kernel:
-                rows = self.kernel.features(rows, len(self.idf))
-            yield batch.drop_columns("entries").append_column("features", rows.as_vectors(self.width))
+            for start in range(0, batch.num_rows, _ROWS_PER_STEP):
+                yield self.vectors(batch.slice(start, _ROWS_PER_STEP))
 
 
-def _fit_kernel(data: TrainingData, featurizer: _Featurizer, num_landmarks: int) -> RadialKernel:
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = featurizer.tfidf(batch["entries"])
-            repeated = batch["copies"].to_numpy()[vectors.rows] * vectors.values
-            yield pa.record_batch({"cells": [repeated.sum()], "squares": [repeated @ vectors.values]})
+def _fit_kernel(data: TrainingData, featurizer: _Featurizer, learner: Learner) -> RadialKernel:
+    def describe(entry_lists: pa.Array) -> pa.Array:
+        rows = featurizer.tfidf(entry_lists)
+        fields = [rows.fingerprints(), rows.row_sums(rows.values), rows.row_sums(rows.values**2)]
+        return pa.StructArray.from_arrays(fields, ["fingerprint", "cells", "squares"])
 
-    training = data.matrix.where(data.is_training)
-    sums = training.select("entries", "copies").mapInArrow(moments, "cells double, squares double")
-    gamma = scale_gamma(data.sizes.rows, len(featurizer.idf), *sums.groupBy().sum().first())
-    drawn = training.orderBy(F.xxhash64(F.lit("landmark"), *data.keys)).limit(num_landmarks)
-    entries = drawn.select("entries").toArrow()["entries"].combine_chunks()
-    return RadialKernel.around(featurizer.tfidf(entries), gamma)
+    description = F.arrow_udf(describe, "fingerprint bigint, cells double, squares double")
+    training, copies = data.matrix.where(data.is_training), F.col("copies")
+    with cached(training.select(copies, description("entries").alias("row"))) as rows:
+        sums = rows.agg(F.sum(copies * F.col("row.cells")), F.sum(copies * F.col("row.squares")))
+        gamma = scale_gamma(data.sizes.rows, len(featurizer.idf), *sums.first())
+        texts = rows.groupBy("row.fingerprint").agg(F.sum(copies).alias("copies"))
+        most_repeated = texts.orderBy(copies.desc(), "fingerprint").limit(learner.remembered_texts)
+        remembered = most_repeated.toArrow()["fingerprint"].to_numpy()
+    common_first = np.argsort(-data.vocabulary["doc_freq"].to_numpy(), kind="stable")
+    return RadialKernel(gamma, np.sort(common_first[: learner.paired_terms]), np.sort(remembered))
 
 
 class _Problem:
@@ -84,7 +94,7 @@ class _Problem:
         own_columns = positions_in(self.terms, data.matrix_terms)
         featurizer = _Featurizer(own_columns, data.vocabulary["idf"].to_numpy())
         if learner.model_class == "svc" and learner.kernel == "rbf":
-            featurizer = replace(featurizer, kernel=_fit_kernel(data, featurizer, learner.landmarks))
+            featurizer = replace(featurizer, kernel=_fit_kernel(data, featurizer, learner))
         self.featurizer = featurizer
 
         balanced = learner.class_weight == "balanced"
@@ -101,9 +111,7 @@ class _Problem:
         )
         schema = StructType([*rows.drop("entries").schema, StructField("features", VectorUDT())])
         with cached(rows.mapInArrow(self.featurizer, schema)) as vectors:
-            vectors.count()
-            dense_cells = self.data.sizes.rows * (self.featurizer.width - len(self.terms))
-            cells = self.data.vocabulary["doc_freq"].to_numpy().sum() + dense_cells
+            cells = vectors.agg(F.sum(F.size(F.unwrap_udt("features")["values"]) + 1)).first()[0]
             yield vectors.coalesce(math.ceil(cells / _CELLS_PER_PARTITION))
 
     def _ballast(self, vectors: DataFrame) -> DataFrame:

@@ -75,7 +75,11 @@ class Features:
 
 @dataclass(frozen=True)
 class Learner:
-    """Which classifier is fitted. The last three settings apply to ``svc`` only."""
+    """Which classifier is fitted.
+
+    The last four settings apply to ``svc`` only. ``paired_terms`` and ``remembered_texts`` bound the
+    size of the radial kernel's approximation (see ``models.kernel``).
+    """
 
     model_class: str = "logreg"
     c: float = 1.0
@@ -83,7 +87,8 @@ class Learner:
     class_weight: str = "balanced"
     solver: str = "lbfgs"
     kernel: str = "rbf"
-    landmarks: int = 128
+    paired_terms: int = 128
+    remembered_texts: int = 20_000
     calibration_folds: int = 5
 
     def __post_init__(self) -> None:

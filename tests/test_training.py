@@ -80,6 +80,7 @@ def test_calibrated_svc_is_as_good_as_the_exact_kernel(spark, data, training_set
 
     assert gammas == pytest.approx([gamma])
     assert exact.roc_auc(val.margin, val.is_bot) > exact.roc_auc(exact_margins, val.is_bot) - 0.02
+    assert np.corrcoef(val.margin, exact_margins)[0, 1] > 0.99
     assert (rows.groupby("text_concat").margin.nunique() == 1).all()
     log_odds = np.log(rows.is_bot_probability / (1 - rows.is_bot_probability))
     assert np.corrcoef(log_odds, rows.margin)[0, 1] == pytest.approx(1)
@@ -107,21 +108,26 @@ def test_radial_kernel_learns_what_a_linear_one_cannot(spark, tmp_path):
     assert val_auc("rbf") > 0.99 and val_auc("linear") < 0.7
 
 
-def test_kernel_features_are_exact_against_landmarks():
-    generator = np.random.default_rng(5)
-    x = generator.random((30, 12)) * (generator.random((30, 12)) < 0.3)
-    x[3] = 0
-
-    def sparse(dense):
-        return SparseRows(len(dense), *np.nonzero(dense), dense[np.nonzero(dense)])
-
-    kernel = RadialKernel.around(sparse(x[:10]), 0.7)
-    mapped = kernel.features(sparse(x), 12)
-    features = np.zeros((30, 12 + kernel.num_extra_features))
+@pytest.mark.parametrize("num_paired", [5, 40])
+def test_kernel_features_give_the_start_of_the_kernel_series(num_paired):
+    generator, gamma = np.random.default_rng(5), 0.7
+    x = generator.random((30, 40)) * (generator.random((30, 40)) < 0.2) / 4
+    x[3], x[20] = 0, x[0]
+    vectors = SparseRows(len(x), *np.nonzero(x), x[np.nonzero(x)])
+    paired = np.sort(generator.permutation(40)[:num_paired])
+    kernel = RadialKernel(gamma, paired, np.unique(vectors.fingerprints()[:10]))
+    mapped = kernel.features(vectors, 40)
+    features = np.zeros((30, 40 + kernel.num_extra_features))
     features[mapped.rows, mapped.columns] = mapped.values
-    np.testing.assert_allclose(features @ features[:10].T, exact.radial_kernel(x, x[:10], 0.7))
+
+    s, paired_s = (2 * gamma * part @ part.T for part in (x, x[:, kernel.paired]))
+    share_of_series = (1 + s + paired_s**2 / 2) / np.exp(s)
+    expected = exact.radial_kernel(x, x, gamma) * share_of_series
+    remembered = [*range(10), 20]
+    expected[remembered, remembered] = expected[0, 20] = expected[20, 0] = 1
+    np.testing.assert_allclose(features @ features.T, expected)
     coef = generator.normal(size=features.shape[1])
-    np.testing.assert_allclose(kernel.dot(sparse(x), coef[:12], coef[12:]), features @ coef)
+    np.testing.assert_allclose(kernel.dot(vectors, coef[:40], coef[40:]), features @ coef)
 
 
 @pytest.mark.parametrize(("texts", "labels"), [(["hi hi"] * 2, [1, 1]), (["one", "two"], [0, 1])])

@@ -1,5 +1,7 @@
 """Strict readings of text as numbers, UUIDs and JSON. What does not fit gives null."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,25 +58,40 @@ def is_filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def json_object(text: Column, value_type: str = "string") -> Column:
-    """Exactly one complete JSON object, as a map to ``value_type``.
+def _whole_json(text: Column, data_type: str, marker: Column, is_marker: Callable) -> Column:
+    """Parse exactly one complete JSON value.
 
     Spark's parsers stop after the first value and ignore what follows it. So the text is put into
     a list, followed by a marker that the text cannot predict, and accepted only if that marker
     comes back as the second and last item.
     """
-    marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"'), marker, F.lit('":null}]}'))
-    schema = f"items array<map<string,{value_type}>>, damaged string"
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(","), marker, F.lit("]}"))
+    schema = f"items array<{data_type}>, damaged string"
 
     def unwrap(parsed: Column) -> Column:
         items = parsed["items"]
-        whole = (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), marker)
-        return F.when(parsed["damaged"].isNull() & whole, F.get(items, 0))
+        whole = parsed["damaged"].isNull() & (F.size(items) == 2) & is_marker(F.get(items, 1))
+        return F.when(whole, F.get(items, 0))
 
     return with_value(F.from_json(wrapped, schema, _STRICT_JSON), unwrap)
 
 
+def json_object(text: Column, value_type: str = "string") -> Column:
+    """Exactly one JSON object, as a map from its field names to ``value_type``."""
+    secret = F.xxhash64(text).cast("string")
+    marker = F.concat(F.lit('{"'), secret, F.lit('":null}'))
+    data_type = f"map<string,{value_type}>"
+    return _whole_json(text, data_type, marker, lambda item: F.map_contains_key(item, secret))
+
+
+def json_fields(text: Column, names: Sequence[str]) -> Column:
+    """Exactly one JSON object, as a struct with a variant for each of the named fields."""
+    secret = F.xxhash64(text).cast("string")
+    marker = F.concat(F.lit('{"_marker":"'), secret, F.lit('"}'))
+    data_type = f"struct<{', '.join(f'{name}: variant' for name in names)}, _marker: string>"
+    return _whole_json(text, data_type, marker, lambda item: item["_marker"] == secret)
+
+
 def json_string(value: Column) -> Column:
     """The text of a variant that is a JSON string. Numbers, lists and the like give null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -88,7 +105,7 @@ def json_integer(value: Column) -> Column:
     return F.when(kind == "STRING", as_integer(value)).when(is_whole, number.try_cast("int"))
 
 
-def with_value(value: Column, use) -> Column:
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often the function ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 

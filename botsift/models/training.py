@@ -22,6 +22,7 @@ from botsift.models.classifier import Classifier
 from botsift.models.kernel import RadialKernel, scale_gamma
 from botsift.models.matrix import TrainingData
 from botsift.operators.calibration import Curve, fit_curves
+from botsift.operators.skew import top_rows
 from botsift.operators.splits import fold_of
 from botsift.session import cached, concurrently, union_all
 from botsift.settings import SEED, Learner
@@ -79,7 +80,7 @@ def _fit_kernel(data: TrainingData, featurizer: _Featurizer, learner: Learner) -
         sums = rows.agg(F.sum(copies * F.col("row.cells")), F.sum(copies * F.col("row.squares")))
         gamma = scale_gamma(data.sizes.rows, len(featurizer.idf), *sums.first())
         texts = rows.groupBy("row.fingerprint").agg(F.sum(copies).alias("copies"))
-        most_repeated = texts.orderBy(copies.desc(), "fingerprint").limit(learner.remembered_texts)
+        most_repeated = top_rows(texts, [copies.desc(), "fingerprint"], learner.remembered_texts)
         remembered = most_repeated.toArrow()["fingerprint"].to_numpy()
     common_first = np.argsort(-data.vocabulary["doc_freq"].to_numpy(), kind="stable")
     return RadialKernel(gamma, np.sort(common_first[: learner.paired_terms]), np.sort(remembered))

@@ -10,8 +10,8 @@ from botsift.functions.parsing import (
     as_uuid4,
     derived_uuid4,
     evaluated_once,
+    json_fields,
     json_integer,
-    json_object,
     json_string,
 )
 from botsift.models.classifier import Model
@@ -38,7 +38,7 @@ def validate(requests: DataFrame, required: tuple[str, ...] = MESSAGE_FIELDS) ->
     field that is missing or malformed. Ids come back in lower case with hyphens. Only a rejected
     request keeps its body.
     """
-    parsed = requests.withColumn("_body", evaluated_once(json_object(F.col("body"), "variant")))
+    parsed = requests.withColumn("_body", evaluated_once(json_fields(F.col("body"), required)))
     fields = F.struct(*[_READERS[name](F.col("_body")[name]).alias(name) for name in required])
     reason = F.when(F.col("_body").isNull(), "json")
     for name in required:

@@ -20,6 +20,7 @@ SERIAL = "_serial"
 _SAMPLED_ROWS_PER_FULL_GROUP = 50
 _TYPICAL_ROW_BYTES = 100
 _PIECES_PER_PARTITION = 4
+_MAX_TOP_PARTITIONS = 200
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -27,6 +28,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, "50000"))
 
 
+def _num_partitions(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """A test for being in a hot group, the estimated rows that pass it, and the tasks they need."""
@@ -53,10 +59,8 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     hot = largest.limit(MAX_HOT_GROUPS).collect()
     if not hot:
         return None
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = _PIECES_PER_PARTITION * max(partitions, spark.sparkContext.defaultParallelism)
     hot_rows = math.ceil(sum(group.seen for group in hot) / fraction)
-    pieces = min(2 * math.ceil(hot_rows / limit), most)
+    pieces = min(2 * math.ceil(hot_rows / limit), _PIECES_PER_PARTITION * _num_partitions(spark))
     hashes = ", ".join(f"{group.key_hash}L" for group in hot)
     return HotGroups(F.expr(f"{key_hash} IN ({hashes})"), hot_rows, pieces)
 
@@ -132,3 +136,13 @@ def sorted_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows across partitions. A value with very many copies may span several of them."""
     ranges = _with_hot_serials(split_groups(rows, order)).repartitionByRange(*order, SERIAL)
     return ranges.drop(SERIAL).sortWithinPartitions(*order)
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows, for limits in the tens of thousands.
+
+    Spark merges that many rows from every partition in one place, so the partitions are capped.
+    """
+    if _num_partitions(rows.sparkSession) > _MAX_TOP_PARTITIONS:
+        rows = rows.repartition(_MAX_TOP_PARTITIONS)
+    return rows.orderBy(*order).limit(limit)

@@ -11,19 +11,11 @@ from pyspark.sql import functions as F
 from botsift.errors import UntrainableError
 from botsift.functions.sparse import SparseRows
 from botsift.operators.documents import Documents, real_terms
+from botsift.operators.skew import top_rows
 from botsift.schemas import INTERCEPT
 from botsift.session import cached, concurrently
 from botsift.settings import Features
 
-# A top-k merges k rows from every partition in one place, so the partitions are capped first.
-_MAX_TOP_K_PARTITIONS = 128
-
-
-def _most_frequent(terms: DataFrame, count: str, limit: int) -> DataFrame:
-    if int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions")) > 2 * _MAX_TOP_K_PARTITIONS:
-        terms = terms.repartition(_MAX_TOP_K_PARTITIONS, "term")
-    return terms.orderBy(F.col("term") != INTERCEPT, F.desc(count), "term").limit(limit)
-
 
 def _choose(statistics: DataFrame, copies: str, features: Features) -> pa.Table:
     own = statistics.select(
@@ -35,7 +27,8 @@ def _choose(statistics: DataFrame, copies: str, features: Features) -> pa.Table:
     qualifies = (F.col("doc_freq") >= max(features.min_df, 1)) & has_wanted_length
     # Every document holds the intercept term, so its row comes along as the document count.
     candidates = own.where(qualifies | (F.col("term") == INTERCEPT))
-    chosen = _most_frequent(candidates, "total_count", features.max_features + 1).toArrow()
+    order = [F.col("term") != INTERCEPT, F.desc("total_count"), "term"]
+    chosen = top_rows(candidates, order, features.max_features + 1).toArrow()
     is_intercept = pc.equal(chosen["term"], INTERCEPT)
     terms = chosen.filter(pc.invert(is_intercept)).sort_by("term")
     if terms.num_rows == 0:
@@ -129,4 +122,4 @@ def approximate_vocabulary(
         )
         .where(F.col("approx_doc_freq") >= features.min_df)
     )
-    return _most_frequent(estimates, "approx_total_count", features.max_features)
+    return top_rows(estimates, [F.desc("approx_total_count"), "term"], features.max_features)

@@ -81,8 +81,9 @@ def roc_auc_approx(spark: SparkSession, data: str, tolerance: float = 0.002) ->
     """Each stored model's ROC AUC over all labelled single messages, within ``tolerance``."""
     labelled = class_counts(read_table(spark, data, "train_labels"))
     messages = salted_join(TableCorpus(spark, data).messages("train"), labelled, SPEAKER)
-    texts = messages.groupBy("text").agg(F.sum("bots").alias("bots"), F.sum("humans").alias("humans"))
-    documents = scoring.as_documents(texts, WORDS_AND_PAIRS)
-    margins = scoring.margins_of_all_models(documents, read_table(spark, data, "model_weights"))
-    estimates = metrics.approximate_roc_auc(scoring.with_probability(margins), ["source"], tolerance)
-    return estimates.withColumnsRenamed({"bots": "num_bot_messages", "humans": "num_human_messages"})
+    texts = messages.groupBy("text").agg(*[F.sum(name).alias(name) for name in ("bots", "humans")])
+    weights = read_table(spark, data, "model_weights")
+    margins = scoring.margins_of_all_models(scoring.as_documents(texts, WORDS_AND_PAIRS), weights)
+    found = metrics.approximate_roc_auc(scoring.with_probability(margins), ["source"], tolerance)
+    every_source = weights.select("source").distinct().join(found, "source", "left").fillna(0)
+    return every_source.toDF("source", "num_bot_messages", "num_human_messages", "approx_roc_auc")

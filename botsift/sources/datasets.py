@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from botsift.errors import BotsiftError
 from botsift.functions.numeric import total
-from botsift.functions.parsing import as_text, evaluated_once, is_filled, json_object
+from botsift.functions.parsing import as_text, evaluated_once, json_object
 from botsift.schemas import CSV_TABLES, DATASET_FILES, DIALOG_TABLES
 from botsift.session import local_frame, union_all
 from botsift.sources.archives import members_of
 from botsift.sources.csv_files import read_csv_files, records_of
 from botsift.sources.dialog_json import messages_of_document, read_dialog_files
+from botsift.sources.files import lines_of
 from botsift.sources.tables import quoted
 
 BUNDLE_PATHS = r"^bundles/[^/]*\.zip\z"
@@ -127,9 +128,7 @@ def export_records(files: DataFrame) -> DataFrame:
     """
     exports = files_matching(files, rf"^collections/[^/]*/({'|'.join(DATASET_FILES)})\.jsonl\z")
     text = F.ltrim(F.make_valid_utf8(F.col("content").cast("string")), F.lit("\ufeff"))
-    lines = exports.select("path", F.posexplode(F.split(text, "\n")).alias("place", "line"))
-    # Lines are independent, so those of one large export are parsed by many tasks.
-    lines = lines.where(is_filled(F.col("line"))).hint("rebalance")
+    lines = lines_of(exports.select("path", text.alias("text")))
     parsed = lines.withColumn("document", evaluated_once(json_object(F.col("line"))))
     unreadable = F.col("document").isNull()
     return parsed.select(
@@ -137,7 +136,7 @@ def export_records(files: DataFrame) -> DataFrame:
         F.when(~unreadable, _table_of_file()).alias("table_name"),
         F.map_filter("document", lambda name, _: name != "_id").alias("fields"),
         F.when(unreadable, "unreadable").alias("status"),
-        F.when(unreadable, F.col("place") + 1).alias("line_no"),
+        F.when(unreadable, F.col("line_no")).alias("line_no"),
         F.when(unreadable, F.col("line")).alias("line"),
     )
 

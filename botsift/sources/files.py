@@ -9,6 +9,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsift.functions.parsing import is_filled
 from botsift.sources import storage
 from botsift.sources.tables import read_optional_table
 
@@ -28,6 +29,16 @@ def read_files(spark: SparkSession, data: str, table: str = "dataset_files") ->
     return read_folder(spark, data) if packed is None else packed
 
 
+def lines_of(texts: DataFrame) -> DataFrame:
+    """The ``line`` and ``line_no`` of every non-blank line of each file's ``text``.
+
+    The lines are redistributed, so that those of one large file are parsed by many tasks.
+    """
+    lines = texts.select("path", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    filled = lines.where(is_filled(F.col("line")))
+    return filled.select("path", (F.col("place") + 1).alias("line_no"), "line").hint("rebalance")
+
+
 def _open_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if uri.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")

@@ -3,9 +3,12 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from botsift.errors import BotsiftError
@@ -15,38 +18,39 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+def _locate(context: SparkContext, path: str):
+    """Hadoop's file system and path objects, for which PySpark has no wrappers."""
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(spark.sparkContext, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in the absolute form, with a scheme, that Spark reports for files it reads."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(spark.sparkContext, path)
     return file_system.makeQualified(location).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = _locate(spark.sparkContext, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(spark.sparkContext, path)
     file_system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(spark.sparkContext, path)
     file_system.create(location, False).close()
 
 
@@ -61,28 +65,32 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under the shared checkpoint folder. It is removed when Spark exits."""
-    name = f"botsift-{purpose}-{uuid.uuid4().hex}"
-    if _scope.get():
-        return f"{_scope.get()}/{name}"
-    folder = f"{_shared_folder(spark)}/{name}"
-    file_system, location = _locate(spark, folder)
+@cache
+def _scratch_root(context: SparkContext, shared_folder: str) -> str:
+    """A new folder of this application's own, which is removed when Spark exits."""
+    folder = f"{shared_folder}/botsift-{uuid.uuid4().hex}"
+    file_system, location = _locate(context, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder under the shared checkpoint folder. It lasts as long as the session."""
+    parent = _scope.get() or _scratch_root(spark.sparkContext, _shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession):
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, as endless streams must."""
-    folder = f"{_shared_folder(spark)}/botsift-scope-{uuid.uuid4().hex}"
+    folder = scratch_folder(spark, "scope")
     token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        file_system, location = _locate(spark, folder)
+        file_system, location = _locate(spark.sparkContext, folder)
         file_system.delete(location, True)
 
 

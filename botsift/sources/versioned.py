@@ -66,19 +66,18 @@ class VersionedTable:
         commits = self._commits()
         if label and any(commit.label == label for commit in commits):
             return
-        copies_initial = not commits and self.initial is not None
-        compacts = self.keys and len(_since_last_full(commits)) > _MAX_PENDING_UPSERTS
-        if copies_initial or compacts:
-            self._commit(self._combine(self._rows(commits), rows), commits, "full", label)
-        else:
-            self._commit(rows, commits, "part", label)
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
+        if not commits and self.initial is not None:
+            self.replace(self.initial)
+        elif self.keys and len(_since_last_full(commits)[1:]) > _MAX_PENDING_UPSERTS:
+            self.replace(self._rows(commits))
+        self._commit(rows, "part", label)
+
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, self._commits(), "full", label)
+        self._commit(rows, "full", "")
 
-    def _commit(self, rows: DataFrame, commits: list[_Commit], kind: str, label: str) -> None:
-        number = commits[-1].number + 1 if commits else 1
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+        number = max((commit.number for commit in self._commits()), default=0) + 1
         path = f"{self.folder}/{number:010d}_{kind}_{uuid.uuid4().hex[:8]}_{label}"
         (rows.withColumn("_commit", F.lit(number)) if self.keys else rows).write.parquet(path)
         storage.touch(self.spark, f"{path}/{_MARKER}")

@@ -68,6 +68,10 @@ def test_reason_names_the_first_failing_check(spark):
         None: "json",
         f"[{body(1)}]": "json",
         body(1)[:-1]: "json",
+        body(1) + body(2): "json",
+        body(1)[:-1] + ', "extra": [1,}': "json",
+        body(1)[:-1] + r', "extra": "\q"}': "json",
+        body(1)[:-1] + ', "text": 5}': "text",
         changed(text=5, id="x"): "text",
         changed(text=None): "text",
         changed(text=["hi"]): "text",

@@ -141,9 +141,11 @@ def test_labelled_write_happens_once(spark, tmp_path):
     assert_same_rows(table.read(before="two"), [("one", 1)])
 
 
-def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark, tmp_path, monkeypatch):
+def test_scope_removes_only_its_own_scratch_tables(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "_shared_folder", lambda _: str(tmp_path))
     Path(tmp_path, "not ours").touch()
+    storage.materialize(spark.range(3), "outside")
+    before = set(tmp_path.rglob("*"))
     with storage.scratch_scope(spark):
-        assert str(tmp_path) in storage.materialize(spark.range(3), "test").inputFiles()[0]
-    assert [path.name for path in tmp_path.iterdir()] == ["not ours"]
+        assert str(tmp_path) in storage.materialize(spark.range(3), "inside").inputFiles()[0]
+    assert set(tmp_path.rglob("*")) == before

@@ -97,7 +97,9 @@ def joint_vocabulary(vocabularies: Sequence[pa.Array]) -> pa.Array:
     return pc.unique(pa.concat_arrays(vocabularies)).sort()
 
 
-def margins_by_name(models: Mapping[str, Classifier], entries: Column, vocabulary: pa.Array) -> Column:
+def margins_by_name(
+    models: Mapping[str, Classifier], entries: Column, vocabulary: pa.Array
+) -> Column:
     """A map from each model's name to its margin, for entries numbered by a joint vocabulary."""
     numbered = [(model, positions_in(model.terms, vocabulary)) for model in models.values()]
 

@@ -4,10 +4,11 @@ With ``g(x) = exp(-gamma |x|^2)`` and ``s = 2 gamma x.z``, the kernel is
 
     exp(-gamma |x - z|^2) = g(x) g(z) (1 + s + s^2 / 2 + ...).
 
-Each power of ``s`` is an inner product of products of coordinates (Cotter, Keshet and Srebro, 2011).
-Different texts share few terms, so ``s`` is small and the series converges fast. The first power is
-kept for all terms, and the second for the terms that are common enough to occur together. Only for
-equal texts is the rest large, so the most repeated ones each get a feature that supplies it exactly.
+Each power of ``s`` is an inner product of products of coordinates (Cotter, Keshet and Srebro,
+2011). Different texts share few terms, so ``s`` is small and the series converges fast. The first
+power is kept for all terms, and the second for the terms that are common enough to occur together.
+Only for equal texts is the rest large, so the most repeated ones each get a feature that supplies
+it exactly.
 
 A linear classifier on these sparse features trains in time proportional to the number of documents,
 where the exact one compares all pairs of them.

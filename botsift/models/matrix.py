@@ -16,7 +16,7 @@ from botsift.operators.vocabulary import fit_vocabularies
 from botsift.schemas import DIALOG_ORDER
 from botsift.settings import Features
 from botsift.sources.corpus import Corpus
-from botsift.sources.storage import materialize
+from botsift.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,11 @@ class TrainingData:
     features: Features
     vocabulary: pa.Table
 
+    @property
+    def terms(self) -> pa.Array:
+        """The terms of this fit's own vocabulary."""
+        return self.vocabulary["term"].combine_chunks()
+
     def with_margins(self, classifier: Classifier, where: Column | None = None) -> DataFrame:
         """The rows of the matrix, all by default, with their ``margin`` in place of the entries."""
         rows = self.matrix if where is None else self.matrix.where(where)
@@ -72,7 +77,8 @@ def prepare_training_data(
     )
     vectors = documents.vectors(terms).select(*keys, "entries")
     matrix = materialize(distinct.join(vectors, list(keys)), "matrix")
+    fits = zip(selections, sizes, vocabularies, strict=True)
     return [
         TrainingData(matrix, terms, keys, member, size, features, vocabulary)
-        for (member, features), size, vocabulary in zip(selections, sizes, vocabularies, strict=True)
+        for (member, features), size, vocabulary in fits
     ]

@@ -5,7 +5,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from botsift import settings
+from botsift import settings, storage
 from botsift.errors import ModelUnavailableError
 from botsift.functions.numeric import total
 from botsift.functions.text import TOKEN_PATTERN
@@ -13,14 +13,13 @@ from botsift.models.classifier import Classifier, Model, OversizedModel
 from botsift.models.kernel import RadialKernel
 from botsift.schemas import INTERCEPT
 from botsift.session import local_frame
-from botsift.sources import storage
 
 _MAX_MODELS_IN_MEMORY = 32
 
 WEIGHTS_SCHEMA = "term string, idf double, coef double"
 _SETTINGS_SCHEMA = (
-    "token_pattern string, ngram_range array<int>, "
-    "kernel struct<gamma: double, paired: array<int>, remembered: array<bigint>, coef: array<double>>"
+    "token_pattern string, ngram_range array<int>, kernel struct<gamma: double, "
+    "paired: array<int>, remembered: array<bigint>, coef: array<double>>"
 )
 
 

@@ -1,6 +1,12 @@
 """Fitting logistic and support-vector classifiers with Spark ML.
 
-Both minimise ``|coef|^2 / 2 + C * sum(weight * loss)``, with a free intercept and unscaled features.
+Both minimise ``|coef|^2 / 2 + C * sum(weight * loss)``, with a free intercept and unscaled
+features.
+
+Spark's ``LinearSVC`` stalls at the kink of the hinge loss, up to 3% above the minimum. So the kink
+is smoothed to ``log(1 + exp(k (1 - y z))) / k`` for a large sharpness ``k`` (Zhang, Jin, Yang and
+Hauptmann, 2003). That is a logistic loss on ``k z`` with the offset ``-k y``, which
+``LogisticRegression`` fits when the offset is one more feature whose coefficient is held at 1.
 """
 
 import math
@@ -10,10 +16,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Matrices, VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -25,17 +31,17 @@ from botsift.operators.calibration import Curve, fit_curves
 from botsift.operators.skew import top_rows
 from botsift.operators.splits import fold_of
 from botsift.session import cached, concurrently, union_all
-from botsift.settings import SEED, Learner
+from botsift.settings import Learner
 
 # Every optimiser step is a job over all partitions, so each should hold a worthwhile amount.
-_CELLS_PER_PARTITION = 4_000_000
+_CELLS_PER_PARTITION = 1_500_000
 
 # Kernel features can be far more numerous than the entries they come from.
 _ROWS_PER_STEP = 500
 
-# Convergence tolerances. The hinge loss is flat near its minimum, so a loose one loses little.
-_LOGISTIC_TOLERANCE = 1e-7
-_HINGE_TOLERANCE = 1e-2
+# Kernel features only approximate the objective, so they need not be fitted as precisely.
+_SHARPNESS = {"linear": 300.0, "rbf": 30.0}
+_TOLERANCES = {"logreg": 1e-8, "linear": 1e-5, "rbf": 1e-2}
 
 _BALLAST_VALUE = 1e6
 _BALLAST_VARIANCE_PER_PENALTY = 10
@@ -48,18 +54,27 @@ class _Featurizer:
     own_columns: np.ndarray
     idf: np.ndarray
     kernel: RadialKernel | None = None
+    sharpness: float | None = None
 
     @property
-    def width(self) -> int:
+    def num_features(self) -> int:
         return len(self.idf) + (self.kernel.num_extra_features if self.kernel else 0)
 
+    @property
+    def width(self) -> int:
+        return self.num_features + (1 if self.sharpness else 0)
+
     def tfidf(self, entry_lists: pa.Array) -> SparseRows:
         return SparseRows.from_entries(entry_lists).renumbered(self.own_columns).tfidf(self.idf)
 
     def vectors(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = self.tfidf(batch["entries"])
+        rows, size = self.tfidf(batch["entries"]), batch.num_rows
         if self.kernel:
             rows = self.kernel.features(rows, len(self.idf))
+        if self.sharpness:
+            offsets = self.sharpness * (1 - 2 * batch["label"].to_numpy())
+            last_column = np.full(size, self.num_features)
+            rows = SparseRows.merge([rows, SparseRows(size, np.arange(size), last_column, offsets)])
         return batch.drop_columns("entries").append_column("features", rows.as_vectors(self.width))
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,9 +83,9 @@ class _Featurizer:
                 yield self.vectors(batch.slice(start, _ROWS_PER_STEP))
 
 
-def _fit_kernel(data: TrainingData, featurizer: _Featurizer, learner: Learner) -> RadialKernel:
+def _fit_kernel(data: TrainingData, plain: _Featurizer, learner: Learner) -> RadialKernel:
     def describe(entry_lists: pa.Array) -> pa.Array:
-        rows = featurizer.tfidf(entry_lists)
+        rows = plain.tfidf(entry_lists)
         fields = [rows.fingerprints(), rows.row_sums(rows.values), rows.row_sums(rows.values**2)]
         return pa.StructArray.from_arrays(fields, ["fingerprint", "cells", "squares"])
 
@@ -78,7 +93,7 @@ def _fit_kernel(data: TrainingData, featurizer: _Featurizer, learner: Learner) -
     training, copies = data.matrix.where(data.is_training), F.col("copies")
     with cached(training.select(copies, description("entries").alias("row"))) as rows:
         sums = rows.agg(F.sum(copies * F.col("row.cells")), F.sum(copies * F.col("row.squares")))
-        gamma = scale_gamma(data.sizes.rows, len(featurizer.idf), *sums.first())
+        gamma = scale_gamma(data.sizes.rows, len(plain.idf), *sums.first())
         texts = rows.groupBy("row.fingerprint").agg(F.sum(copies).alias("copies"))
         most_repeated = top_rows(texts, [copies.desc(), "fingerprint"], learner.remembered_texts)
         remembered = most_repeated.toArrow()["fingerprint"].to_numpy()
@@ -86,36 +101,65 @@ def _fit_kernel(data: TrainingData, featurizer: _Featurizer, learner: Learner) -
     return RadialKernel(gamma, np.sort(common_first[: learner.paired_terms]), np.sort(remembered))
 
 
+def _fit_featurizer(data: TrainingData, learner: Learner) -> _Featurizer:
+    own_columns = positions_in(data.terms, data.matrix_terms)
+    plain = _Featurizer(own_columns, data.vocabulary["idf"].to_numpy())
+    if learner.model_class == "logreg":
+        return plain
+    kernel = _fit_kernel(data, plain, learner) if learner.kernel == "rbf" else None
+    return replace(plain, kernel=kernel, sharpness=_SHARPNESS[learner.kernel])
+
+
+def _fold(data: TrainingData, learner: Learner) -> Column:
+    return fold_of(data.keys, learner.calibration_folds)
+
+
+@dataclass(frozen=True)
 class _Problem:
-    """The weighted feature vectors of a training set, and how to fit classifiers to them."""
-
-    def __init__(self, data: TrainingData, learner: Learner):
-        self.data, self.learner = data, learner
-        self.terms = data.vocabulary["term"].combine_chunks()
-        own_columns = positions_in(self.terms, data.matrix_terms)
-        featurizer = _Featurizer(own_columns, data.vocabulary["idf"].to_numpy())
-        if learner.model_class == "svc" and learner.kernel == "rbf":
-            featurizer = replace(featurizer, kernel=_fit_kernel(data, featurizer, learner))
-        self.featurizer = featurizer
-
-        balanced = learner.class_weight == "balanced"
-        self.weight = F.col("copies") * (data.sizes.balanced_weight() if balanced else F.lit(1.0))
-        self.fold = fold_of(data.keys, learner.calibration_folds, SEED)
-
-    @contextmanager
-    def vectors(self) -> Iterator[DataFrame]:
-        rows = self.data.matrix.where(self.data.is_training).select(
-            F.col("is_bot").cast("double").alias("label"),
-            self.weight.alias("weight"),
-            self.fold.alias("fold"),
-            "entries",
+    """The cached feature vectors of a training set, to which classifiers can be fitted."""
+
+    data: TrainingData
+    learner: Learner
+    featurizer: _Featurizer
+    vectors: DataFrame
+    fold_weights: dict[int, float]
+    partitions: int
+
+    def solve(self, without_fold: int | None = None) -> Classifier:
+        folds = [fold for fold in self.fold_weights if fold != without_fold]
+        rows = self.vectors.where(F.col("fold").isin(folds)).drop("fold").union(self._ballast())
+        estimator = self._estimator(sum(self.fold_weights[fold] for fold in folds) or 1.0)
+        fitted = estimator.fit(rows.coalesce(self.partitions))
+
+        featurizer, scale = self.featurizer, self.featurizer.sharpness or 1.0
+        all_coef = fitted.coefficients.toArray()[: featurizer.num_features] / scale
+        coef, kernel_coef = np.split(all_coef, [len(featurizer.idf)])
+        return Classifier(
+            self.data.terms,
+            featurizer.idf,
+            coef,
+            fitted.intercept / scale,
+            self.data.features.ngram_range,
+            featurizer.kernel,
+            kernel_coef,
         )
-        schema = StructType([*rows.drop("entries").schema, StructField("features", VectorUDT())])
-        with cached(rows.mapInArrow(self.featurizer, schema)) as vectors:
-            cells = vectors.agg(F.sum(F.size(F.unwrap_udt("features")["values"]) + 1)).first()[0]
-            yield vectors.coalesce(math.ceil(cells / _CELLS_PER_PARTITION))
 
-    def _ballast(self, vectors: DataFrame) -> DataFrame:
+    def _estimator(self, total_weight: float) -> LogisticRegression:
+        learner, sharpness = self.learner, self.featurizer.sharpness
+        estimator = LogisticRegression(
+            regParam=1 / (learner.c * total_weight * (sharpness or 1.0)),
+            maxIter=learner.max_iter,
+            tol=_TOLERANCES[learner.kernel if sharpness else "logreg"],
+            standardization=False,
+            weightCol="weight",
+        )
+        if sharpness:
+            free, width = np.full(self.featurizer.num_features, np.inf), self.featurizer.width
+            estimator.setLowerBoundsOnCoefficients(Matrices.dense(1, width, np.append(-free, 1)))
+            estimator.setUpperBoundsOnCoefficients(Matrices.dense(1, width, np.append(free, 1)))
+        return estimator
+
+    def _ballast(self) -> DataFrame:
         """One almost weightless row that puts a floor under the variance of every feature.
 
         Spark ML optimises features divided by their deviation, even with standardization off. Rare
@@ -124,41 +168,36 @@ class _Problem:
         """
         weight = _BALLAST_VARIANCE_PER_PENALTY / self.learner.c / _BALLAST_VALUE**2
         values = F.array_repeat(F.lit(_BALLAST_VALUE), self.featurizer.width)
-        return vectors.sparkSession.range(0, 1, 1, 1).select(
+        return self.vectors.sparkSession.range(0, 1, 1, 1).select(
             F.lit(1.0).alias("label"),
             F.lit(weight).alias("weight"),
             array_to_vector(values).alias("features"),
         )
 
-    def solve(self, vectors: DataFrame, total_weight: float) -> Classifier:
-        logistic = self.learner.model_class == "logreg"
-        estimator = (LogisticRegression if logistic else LinearSVC)(
-            regParam=1 / (self.learner.c * total_weight),
-            maxIter=self.learner.max_iter,
-            tol=_LOGISTIC_TOLERANCE if logistic else _HINGE_TOLERANCE,
-            standardization=False,
-            weightCol="weight",
-        )
-        partitions = vectors.rdd.getNumPartitions()
-        rows = vectors.drop("fold").unionByName(self._ballast(vectors)).coalesce(partitions)
-        fitted = estimator.fit(rows)
-        coef, kernel_coef = np.split(fitted.coefficients.toArray(), [len(self.terms)])
-        return Classifier(
-            self.terms,
-            self.featurizer.idf,
-            coef,
-            fitted.intercept,
-            self.data.features.ngram_range,
-            self.featurizer.kernel,
-            kernel_coef,
-        )
+
+@contextmanager
+def _problem(data: TrainingData, learner: Learner) -> Iterator[_Problem]:
+    featurizer = _fit_featurizer(data, learner)
+    class_weight = data.sizes.balanced_weight() if learner.class_weight == "balanced" else 1.0
+    rows = data.matrix.where(data.is_training).select(
+        F.col("is_bot").cast("double").alias("label"),
+        (F.col("copies") * class_weight).alias("weight"),
+        _fold(data, learner).alias("fold"),
+        "entries",
+    )
+    schema = StructType([*rows.drop("entries").schema, StructField("features", VectorUDT())])
+    with cached(rows.mapInArrow(featurizer, schema)) as vectors:
+        cells = F.sum(F.size(F.unwrap_udt("features")["values"]) + 1).alias("cells")
+        folds = vectors.groupBy("fold").agg(F.sum("weight").alias("weight"), cells).collect()
+        partitions = math.ceil(sum(each.cells for each in folds) / _CELLS_PER_PARTITION)
+        weights = {each.fold: each.weight for each in folds}
+        yield _Problem(data, learner, featurizer, vectors, weights, partitions)
 
 
 def fit_classifier(data: TrainingData, learner: Learner = Learner()) -> Classifier:
     """Fit one classifier. A support-vector margin is not yet a log-odds; see ``fit_calibrated``."""
-    problem = _Problem(data, learner)
-    with problem.vectors() as vectors:
-        return problem.solve(vectors, data.sizes.rows)
+    with _problem(data, learner) as problem:
+        return problem.solve()
 
 
 def fit_calibrated(data: TrainingData, learner: Learner) -> tuple[Classifier, Curve]:
@@ -166,21 +205,12 @@ def fit_calibrated(data: TrainingData, learner: Learner) -> tuple[Classifier, Cu
 
     The curve is learnt from margins that each row gets from a classifier fitted without its fold.
     """
-    problem = _Problem(data, learner)
-    training = data.matrix.where(data.is_training)
-    fold_weights = dict(training.groupBy(problem.fold).agg(F.sum(problem.weight)).collect())
-
-    with problem.vectors() as vectors:
-
-        def without(fold: int) -> Classifier:
-            weight = max(data.sizes.rows - fold_weights.get(fold, 0.0), 1.0)
-            return problem.solve(vectors.where(F.col("fold") != fold), weight)
-
-        whole, *partial = concurrently(training.sparkSession, without, [-1, *fold_weights])
-
+    with _problem(data, learner) as problem:
+        folds = list(problem.fold_weights)
+        whole, *partial = concurrently(data.matrix.sparkSession, problem.solve, [None, *folds])
     unseen = union_all(
-        data.with_margins(classifier, data.is_training & (problem.fold == fold))
-        for fold, classifier in zip(fold_weights, partial, strict=True)
+        data.with_margins(classifier, data.is_training & (_fold(data, learner) == fold))
+        for fold, classifier in zip(folds, partial, strict=True)
     )
     with cached(unseen.select(F.lit(0).alias("curve"), "margin", "bots", "humans")) as cases:
         return whole, fit_curves(cases, "curve")[0]

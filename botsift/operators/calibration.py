@@ -41,7 +41,8 @@ class _Search:
         self.best_loss = math.inf
 
     def parameters(self) -> list[float]:
-        return [*map(float, self.point), self.centre, self.width, self.bot_target, self.human_target]
+        slope, offset = self.point.tolist()
+        return [slope, offset, self.centre, self.width, self.bot_target, self.human_target]
 
     def advance(self, sums: Row) -> None:
         if sums.loss > self.best_loss * (1 + 1e-12):

@@ -13,7 +13,7 @@ from botsift.operators.ordering import GROUP_SIZE, PLACE, place_hot_rows
 from botsift.operators.skew import SplitGroups, max_group_rows, salted_join, split_groups
 from botsift.schemas import DIALOG_ORDER, INTERCEPT, SPEAKER
 from botsift.settings import WORDS_AND_PAIRS, NgramRange
-from botsift.sources.storage import materialize
+from botsift.storage import materialize
 
 _MESSAGES_PER_PASSAGE = 2_000
 
@@ -101,7 +101,8 @@ class Documents:
         ``speakers``, with one row per key, keeps only those speakers and adds its other columns.
         """
         groups = _split(messages, keys, order, speakers)
-        documents = cls((*groups.keys, "num_messages"), ngram_range, _whole_documents(groups, order))
+        whole = _whole_documents(groups, order)
+        documents = cls((*groups.keys, "num_messages"), ngram_range, whole)
         if groups.hot is None:
             return documents
 
@@ -140,7 +141,8 @@ class Documents:
         vectors = self.whole.select(*self.keys, entries.alias("entries"))
         if self.passages is None:
             return vectors
-        sums = self._add_up_passages(_led_in_passage().entries(vocabulary, self.ngram_range), "column")
+        partial = _led_in_passage().entries(vocabulary, self.ngram_range)
+        sums = self._add_up_passages(partial, "column")
         entry = F.when(F.col("column").isNotNull(), F.struct("column", "term_count"))
         return vectors.union(sums.groupBy(*self.keys).agg(F.sort_array(F.collect_list(entry))))
 

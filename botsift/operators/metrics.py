@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from botsift.functions.numeric import is_flagged, surprise, total
 from botsift.schemas import PROBABILITY
 from botsift.settings import BOT_THRESHOLD
-from botsift.sources.storage import materialize
+from botsift.storage import materialize
 
 METRICS = ("num_dialogs", "logloss", "accuracy", "roc_auc", "f1")
 
@@ -116,7 +116,8 @@ def approximate_roc_auc(cases: DataFrame, by: Sequence[str], tolerance: float =
     """``bots``, ``humans`` and an ``approx_roc_auc`` per group that is proven within ``tolerance``.
 
     Scores are counted in 10,000 bins, so a task shuffles at most that many rows per group. Only
-    pairs inside a bin of unequal scores can be misjudged. If they could matter, finer bins are used.
+    pairs inside a bin of unequal scores can be misjudged. If they could matter, finer bins are
+    used.
     """
     exact_level = tie_level(F.col(PROBABILITY))
     is_mixed = F.min(exact_level) < F.max(exact_level)

@@ -49,7 +49,7 @@ def daily_disagreement(log: DataFrame, champion: Model, challenger: Model) -> Da
 
 
 def daily_coverage(log: DataFrame, model: Model) -> DataFrame:
-    """Per day, the share of term occurrences that the model knows, and the messages it cannot see."""
+    """Per day, the share of terms that the model knows, and the messages where it knows none."""
     terms = F.inline_outer(Passage.of_text().bag(model.ngram_range))
     occurrences = F.when(F.col("term") != INTERCEPT, F.col("term_count"))
     messages = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from botsift.functions.text import last_items
 from botsift.operators.skew import SERIAL, SplitGroups, split_groups, with_serials
-from botsift.sources.storage import materialize
+from botsift.storage import materialize
 
 BLOCK = "_block"
 PLACE = "_place"
@@ -38,7 +38,7 @@ class Ordering:
         return (*self.keys, BLOCK) if self.in_blocks else self.keys
 
     def reusable(self, rows: DataFrame) -> DataFrame:
-        """Write costly rows before passing them on, where the methods below would read them twice."""
+        """Write costly rows down if the methods below would otherwise compute them twice."""
         return materialize(rows, "blocks") if self.in_blocks else rows
 
     def running_sums(
@@ -70,8 +70,9 @@ class Ordering:
         return local.withColumn(name, last_items(F.col(name), count)).drop("_tail", "_carry")
 
     def _block_tails(self, rows: DataFrame, count: int) -> DataFrame:
-        backwards = Window.partitionBy(*self.unit).orderBy(F.isnull("_tail"), *map(F.desc, self.order))
-        closing = rows.withColumn("_back", F.row_number().over(backwards)).where(F.col("_back") <= count)
+        backwards = [F.isnull("_tail"), *map(F.desc, self.order)]
+        back = F.row_number().over(Window.partitionBy(*self.unit).orderBy(backwards))
+        closing = rows.withColumn("_back", back).where(F.col("_back") <= count)
         tails = F.sort_array(F.collect_list(F.struct("_back", "_tail")), asc=False)["_tail"]
         tail = _tail_of(F.flatten(F.array_compact(tails)), count)
         return closing.groupBy(*self.unit).agg(tail.alias("_tail"))
@@ -100,7 +101,7 @@ def _join_carry(rows: DataFrame, blocks: DataFrame, unit: Sequence[str]) -> Data
 
 
 def place_hot_rows(groups: SplitGroups, order: Sequence[str]) -> DataFrame:
-    """Sort the hot rows across the cluster, adding each one's ``PLACE`` from 1 and ``GROUP_SIZE``."""
+    """Sort the hot rows across the cluster, adding their ``PLACE`` from 1 and ``GROUP_SIZE``."""
     keys, sort_keys = groups.keys, [*groups.keys, *order]
     ranges = with_serials(groups.hot).repartitionByRange(groups.sizes.pieces, *sort_keys, SERIAL)
     in_sequence = ranges.drop(SERIAL).sortWithinPartitions(sort_keys)
@@ -108,7 +109,9 @@ def place_hot_rows(groups: SplitGroups, order: Sequence[str]) -> DataFrame:
     written = materialize(in_sequence.withColumns(numbered), "sorted")
 
     # Ranges are contiguous, so there are fewer of these rows than hot groups and ranges together.
-    spans = written.groupBy(*keys, BLOCK).agg(F.min(PLACE).alias("first"), F.count("*").alias("size"))
+    spans = written.groupBy(*keys, BLOCK).agg(
+        F.min(PLACE).alias("first"), F.count("*").alias("size")
+    )
     group = Window.partitionBy(*keys)
     earlier = F.sum("size").over(group.orderBy(BLOCK)) - F.col("size")
     carry = F.struct(
@@ -123,7 +126,7 @@ def place_hot_rows(groups: SplitGroups, order: Sequence[str]) -> DataFrame:
 def in_order(
     groups: SplitGroups, order: Sequence[str], transform: Callable[[DataFrame, Ordering], DataFrame]
 ) -> DataFrame:
-    """Apply ``transform`` to the ordinary groups and to the blocks of the hot ones, and unite them."""
+    """Unite what ``transform`` makes of the ordinary groups and of the hot groups' blocks."""
     result = transform(groups.ordinary, Ordering(groups.keys, tuple(order), in_blocks=False))
     if groups.hot is None:
         return result

@@ -67,7 +67,7 @@ def next_versions(
 def unregistered_models(
     runs: DataFrame, versions: DataFrame, turn: Column | None = None
 ) -> DataFrame:
-    """The models of finished, active runs that have no version; by default in order of finishing."""
+    """The models of finished, active runs without a version, by default in order of ending."""
     if turn is None:
         turn = F.struct(F.col("end_time").isNull().alias("open"), "end_time")
     done = runs.where((F.col("status") == FINISHED) & (F.col("lifecycle_stage") == ACTIVE))

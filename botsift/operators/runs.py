@@ -59,7 +59,9 @@ def best_runs(
     The newer run wins a tie. Each task keeps only its own best before the shuffle, so a group may
     hold any share of the runs.
     """
-    ranking = Window.partitionBy(*by).orderBy(F.asc_nulls_last(LOSS), F.desc("start_time"), "run_id")
+    ranking = Window.partitionBy(*by).orderBy(
+        F.asc_nulls_last(LOSS), F.desc("start_time"), "run_id"
+    )
     return runs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= limit)
 
 

@@ -70,7 +70,8 @@ def margins_of_all_models(documents: Documents, weights: DataFrame) -> DataFrame
         return _margins_by_join(documents, weights, "source")
     vocabulary = joint_vocabulary([model.terms for model in models.values()])
     by_source = F.explode(margins_by_name(models, F.col("entries"), vocabulary))
-    return documents.vectors(vocabulary).select(*documents.keys, by_source.alias("source", "margin"))
+    vectors = documents.vectors(vocabulary)
+    return vectors.select(*documents.keys, by_source.alias("source", "margin"))
 
 
 def with_probability(rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
@@ -160,7 +161,9 @@ def score_contexts(
         known = led_in.select(*message, F.inline_outer(bag)).join(weights, "term")
 
         added, idf = F.col("term_count"), F.col("idf")
-        counted = ordering.running_sums(ordering.reusable(known), {"so_far": added}, within=["term"])
+        counted = ordering.running_sums(
+            ordering.reusable(known), {"so_far": added}, within=["term"]
+        )
         steps = counted.groupBy(message).agg(
             F.sum(added * idf * F.col("coef")).alias("dot"),
             F.sum(idf * idf * added * (2 * F.col("so_far") - added)).alias("square"),

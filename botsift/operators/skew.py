@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.settings import SEED
-from botsift.sources.storage import estimated_bytes, materialize
+from botsift.storage import estimated_bytes, materialize
 
 GROUP_ROWS_SETTING = "spark.botsift.maxGroupRows"
 

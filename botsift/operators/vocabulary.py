@@ -67,7 +67,9 @@ def tfidf_weights(documents: Documents, vocabulary: pa.Table) -> DataFrame:
 
     def weigh(entry_lists: pa.Array) -> pa.Array:
         unit = SparseRows.from_entries(entry_lists).tfidf(idf)
-        return unit.as_lists(term=terms.take(unit.columns), term_index=unit.columns, weight=unit.values)
+        return unit.as_lists(
+            term=terms.take(unit.columns), term_index=unit.columns, weight=unit.values
+        )
 
     weights = F.arrow_udf(weigh, "array<struct<term: string, term_index: int, weight: double>>")
     return documents.vectors(terms).select(*documents.keys, F.inline(weights("entries")))

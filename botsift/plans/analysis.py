@@ -86,7 +86,9 @@ def dialog_stats(spark: SparkSession, data: str) -> DataFrame:
     return analysis.dialog_stats(_messages(spark, data), _labels(spark, data))
 
 
-def long_dialogs(spark: SparkSession, data: str, more_than: int = analysis.LONG_DIALOG) -> DataFrame:
+def long_dialogs(
+    spark: SparkSession, data: str, more_than: int = analysis.LONG_DIALOG
+) -> DataFrame:
     """The statistics of the dialogs that are long enough to count in the corpus summary."""
     return analysis.long_dialogs(dialog_stats(spark, data), more_than).drop("is_long")
 

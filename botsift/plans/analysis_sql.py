@@ -43,7 +43,8 @@ GROUP BY more_than
 """
 
 LABEL_COVERAGE = f"""
-WITH said AS (SELECT dialog_id, participant_index, count(*) AS m FROM ({_TRAIN_MESSAGES}) GROUP BY ALL),
+WITH said AS (
+    SELECT dialog_id, participant_index, count(*) AS m FROM ({_TRAIN_MESSAGES}) GROUP BY ALL),
 labelled AS (
     SELECT dialog_id, participant_index, count(*) AS l, count(DISTINCT is_bot) AS classes
     FROM train_labels WHERE dialog_id IS NOT NULL AND participant_index IS NOT NULL GROUP BY ALL)

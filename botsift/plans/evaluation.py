@@ -13,14 +13,16 @@ from botsift.schemas import PROBABILITY, SPEAKER
 from botsift.session import union_all
 from botsift.settings import WORDS_AND_PAIRS
 from botsift.sources.corpus import TableCorpus
-from botsift.sources.storage import materialize
 from botsift.sources.tables import read_table
 from botsift.sources.tracking import TrackingStore
+from botsift.storage import materialize
 
 
 def _margins_of_stored_models(spark: SparkSession, data: str) -> DataFrame:
     corpus = TableCorpus(spark, data)
-    labelled = Documents.of_speakers(corpus.messages("train"), speakers=class_counts(corpus.labels()))
+    labelled = Documents.of_speakers(
+        corpus.messages("train"), speakers=class_counts(corpus.labels())
+    )
     margins = scoring.margins_of_all_models(labelled, read_table(spark, data, "model_weights"))
     return margins.select("source", "margin", "bots", "humans")
 

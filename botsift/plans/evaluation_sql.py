@@ -23,7 +23,8 @@ def _metrics(cases: str, by: str, size: str) -> str:
                count(*) FILTER ((p >= 0.5) <> (is_bot = 1)) AS wrong
         FROM ranked GROUP BY {by})
     SELECT {by}, n AS {size}, logloss, accuracy,
-           if(bots IN (0, n), 0, (rank_sum - bots * (bots + 1) / 2) / (bots * (n - bots))) AS roc_auc,
+           if(bots IN (0, n), 0, (rank_sum - bots * (bots + 1) / 2) / (bots * (n - bots)))
+               AS roc_auc,
            if(bots IN (0, n), 0, 2 * tp / (2 * tp + wrong)) AS f1
     FROM sums
     """
@@ -50,7 +51,8 @@ WITH judged AS (
     SELECT threshold_pct::INTEGER AS threshold_pct, is_bot, p >= threshold_pct / 100 AS flagged
     FROM range(101) thresholds(threshold_pct) LEFT JOIN ({_SCORED_BY_CHAMPION}) ON true)
 SELECT threshold_pct,
-       count(*) FILTER (flagged AND is_bot = 1) AS tp, count(*) FILTER (flagged AND is_bot = 0) AS fp,
+       count(*) FILTER (flagged AND is_bot = 1) AS tp,
+       count(*) FILTER (flagged AND is_bot = 0) AS fp,
        count(*) FILTER (NOT flagged AND is_bot = 1) AS fn,
        count(*) FILTER (NOT flagged AND is_bot = 0) AS tn,
        (tp + tn) / nullif(count(is_bot), 0) AS accuracy,
@@ -68,19 +70,19 @@ METRICS_BY_GRAIN = _metrics(
     means AS (SELECT dialog_id, participant_index, avg(p) AS p FROM singles GROUP BY ALL),
     labels AS (SELECT dialog_id, participant_index, is_bot FROM ({TRAINING_SET}))
     SELECT 'document' AS grain, is_bot, p FROM ({_SCORED_BY_CHAMPION})
-    UNION ALL SELECT 'message', is_bot, p FROM labels JOIN singles USING (dialog_id, participant_index)
-    UNION ALL SELECT 'mean', is_bot, p FROM labels JOIN means USING (dialog_id, participant_index)
+    UNION ALL
+    SELECT 'message', is_bot, p FROM labels JOIN singles USING (dialog_id, participant_index)
+    UNION ALL
+    SELECT 'mean', is_bot, p FROM labels JOIN means USING (dialog_id, participant_index)
     """,
     "grain",
     "num_cases",
 )
 
+_CLASSED_MESSAGES = f"""
+SELECT is_bot, coalesce(text, '') AS text FROM ({LABELLED_MESSAGES}) WHERE is_bot IN (0, 1)
+"""
+
 METRICS_OF_SINGLE_MESSAGES = _metrics(
-    scored(
-        f"SELECT is_bot, coalesce(text, '') AS text FROM ({LABELLED_MESSAGES}) WHERE is_bot IN (0, 1)",
-        "text",
-        ALL_MODELS,
-    ),
-    "source",
-    "num_messages",
+    scored(_CLASSED_MESSAGES, "text", ALL_MODELS), "source", "num_messages"
 )

@@ -18,10 +18,14 @@ from botsift.sources.collections import CollectionFolder, DocumentStore
 from botsift.sources.corpus import BundleCorpus, Corpus, SnapshotCorpus, TableCorpus
 from botsift.sources.csv_files import read_csv_files
 from botsift.sources.database import Database
-from botsift.sources.dialog_json import messages_of_document, read_dialog_files, with_message_columns
+from botsift.sources.dialog_json import (
+    messages_of_document,
+    read_dialog_files,
+    with_message_columns,
+)
 from botsift.sources.files import read_files, read_folder, write_folder
-from botsift.sources.storage import materialize
 from botsift.sources.tables import ParquetFolder, SortedFolder, results_folder
+from botsift.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -72,8 +76,10 @@ def json_auto_scan(spark: SparkSession, data: str, out: str | None = None) -> Da
 
     Files that fit neither are listed in ``unreadable_files`` under ``out``.
     """
-    rows = materialize(read_dialog_files(_files(spark, data, r"^objects/[^/]*/[^/]*\.json\z")), "json")
-    results_folder(spark, out).write("unreadable_files", rows.where("layout IS NULL").select("path"))
+    files = _files(spark, data, r"^objects/[^/]*/[^/]*\.json\z")
+    rows = materialize(read_dialog_files(files), "dialogs")
+    unreadable = rows.where(F.col("layout").isNull()).select("path")
+    results_folder(spark, out).write("unreadable_files", unreadable)
     return with_message_columns(rows)
 
 
@@ -90,7 +96,9 @@ def csv_scan(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def consensus_filter(spark: SparkSession, data: str, consensus: Consensus = Consensus()) -> DataFrame:
+def consensus_filter(
+    spark: SparkSession, data: str, consensus: Consensus = Consensus()
+) -> DataFrame:
     """The labels in the loose label files that have enough votes and agreement."""
     records = read_csv_files(_files(spark, data, r"^objects/[^/]*/ytrain\.csv\z"))
     kept = labels_from_records(records, consensus).where(has_consensus(consensus))
@@ -109,7 +117,7 @@ def checked_bundle_records(
 def dataset_load(
     spark: SparkSession, data: str, out: str | None = None, target: str = "all"
 ) -> DataFrame:
-    """Load the sound bundles into one target under ``out``, or into all, and measure what they hold.
+    """Load the sound bundles into one or all targets under ``out``, and measure what they hold.
 
     ``objects`` gets the members unchanged, in a folder per bundle; ``sorted`` appends to ordered
     Parquet tables; ``collections`` replaces document collections. A failed write fails the job.
@@ -149,7 +157,9 @@ def dataset_load(
     return measured.select("target", "table_name", *_SIZES)
 
 
-def load_into_store(store: Database | DocumentStore, data: str, out: str | None = None) -> DataFrame:
+def load_into_store(
+    store: Database | DocumentStore, data: str, out: str | None = None
+) -> DataFrame:
     """Replace the five tables of a database or document store with those of the sound bundles.
 
     The result measures what the store holds afterwards.
@@ -172,7 +182,9 @@ def _read_store(store: Database | DocumentStore) -> dict[str, DataFrame]:
     return dict(zip(DATASET_FILES, tables, strict=True))
 
 
-def _write_snapshot(tables: Mapping[str, DataFrame], results: ParquetFolder) -> dict[str, DataFrame]:
+def _write_snapshot(
+    tables: Mapping[str, DataFrame], results: ParquetFolder
+) -> dict[str, DataFrame]:
     def write(name: str) -> DataFrame:
         logger.info("%s: %d rows in %s", name, results.write(name, tables[name]), results.folder)
         return results.read(name)
@@ -203,7 +215,7 @@ def snapshot_from_collections(spark: SparkSession, data: str, out: str | None =
     written = _write_snapshot(datasets.to_tables(records, keep_path=False), results)
     names = [(name, ",".join(datasets.field_names(rows))) for name, rows in written.items()]
     columns = local_frame(spark, names, "table_name string, column_names string")
-    return _measure(written).join(columns, "table_name").select("table_name", *_SIZES, "column_names")
+    return _measure(written).select("table_name", *_SIZES).join(columns, "table_name")
 
 
 def snapshot_from_store(store: Database | DocumentStore, out: str | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from botsift.operators.vocabulary import approximate_vocabulary, fit_vocabularie
 from botsift.schemas import DATASET_SPEAKER, SPEAKER
 from botsift.settings import SEED, WORDS_AND_PAIRS, Consensus, Features, NgramRange
 from botsift.sources.corpus import TableCorpus
-from botsift.sources.storage import materialize
 from botsift.sources.tables import read_table, results_folder
+from botsift.storage import materialize
 
 
 def normalize_messages(

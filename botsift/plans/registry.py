@@ -10,8 +10,8 @@ from botsift.models.serving import choose_serving_version, load_source, set_alia
 from botsift.operators import registry
 from botsift.session import local_frame
 from botsift.settings import EXPERIMENT
-from botsift.sources.storage import materialize
 from botsift.sources.tracking import TrackingStore
+from botsift.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def register_versions(spark: SparkSession, data: str | None, store: str | None =
 def resolve_model_versions(
     spark: SparkSession, data: str | None, store: str | None = None
 ) -> DataFrame:
-    """The version that each model would be served with, and the order in which models are chosen."""
+    """The version that each model would be served with, and the order of choosing models."""
     tracking = TrackingStore(spark, data, store)
     resolved = registry.resolve_versions(tracking.versions.read(), tracking.aliases.read())
     return registry.rank_for_serving(resolved.drop("source")).drop("priority")
@@ -88,7 +88,8 @@ def load_serving_model(
 ) -> DataFrame:
     """What a service does at its start: choose a version, make it champion if need be, and load it.
 
-    The one row says what was chosen. Its ``num_terms`` and ``intercept`` are null if loading failed.
+    The one row says what was chosen. Its ``num_terms`` and ``intercept`` are null if loading
+    failed.
     """
     tracking = TrackingStore(spark, data, store)
     choice = choose_serving_version(tracking, name)

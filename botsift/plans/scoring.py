@@ -13,9 +13,9 @@ from botsift.schemas import DATASET_SPEAKER, PROBABILITY
 from botsift.settings import BOT_THRESHOLD, DEFAULT_MODEL
 from botsift.sources.corpus import TableCorpus
 from botsift.sources.csv_files import read_submission, write_submission
-from botsift.sources.storage import materialize
 from botsift.sources.tables import read_table, results_folder
 from botsift.sources.tracking import TrackingStore
+from botsift.storage import materialize
 
 
 def predict_proba(
@@ -55,7 +55,8 @@ def champion_submission(
     name: str = DEFAULT_MODEL,
 ) -> DataFrame:
     """Score all requests with a champion, write ``out/submission.csv`` and read it back."""
-    corpus, model = TableCorpus(spark, data), load_alias(TrackingStore(spark, data, store), name).model
+    corpus = TableCorpus(spark, data)
+    model = load_alias(TrackingStore(spark, data, store), name).model
     scored = scoring.score_requests(corpus.requests(), corpus.messages("test"), model)
     # Sorting reads its input twice, so the scores are written first.
     scores = materialize(scored.select("id", F.col(PROBABILITY).alias("is_bot")), "scores")

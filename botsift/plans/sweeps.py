@@ -20,9 +20,9 @@ from botsift.plans.training import evaluate_sides
 from botsift.session import concurrently, local_frame
 from botsift.settings import EXPERIMENT, Cell, Consensus, Features, Grid
 from botsift.sources.corpus import Corpus, TableCorpus
-from botsift.sources.storage import materialize
 from botsift.sources.tables import ParquetFolder
 from botsift.sources.tracking import TrackingStore
+from botsift.storage import materialize
 from botsift.streaming.answers import read_versioned_predictions, start_predictions
 from botsift.streaming.running import StreamOptions, output_folder
 

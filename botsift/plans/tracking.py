@@ -34,7 +34,9 @@ def run_store_metrics(spark: SparkSession, data: str, out: str | None = None) ->
     Torn lines go to ``malformed_metric_lines`` under ``out``.
     """
     files = _files(spark, data)
-    results_folder(spark, out).write("malformed_metric_lines", run_store.malformed_metric_lines(files))
+    results_folder(spark, out).write(
+        "malformed_metric_lines", run_store.malformed_metric_lines(files)
+    )
     return run_store.metric_points(files)
 
 
@@ -44,7 +46,7 @@ def run_store_registry(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _merge(table: VersionedTable, imported: DataFrame) -> tuple[int, int, int, int]:
-    """Upsert into a table with keys, or add the unseen rows to one without, and count the effect."""
+    """Upsert into a table with keys, or add unseen rows to one without, and count the effect."""
     before = table.read()
     keys = list(table.keys or before.columns)
     stored = before.select(keys).distinct().withColumn("_known", F.lit(True))

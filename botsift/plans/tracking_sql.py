@@ -76,9 +76,11 @@ def _import_counts(table: str, imported: str, keys: str) -> str:
     SELECT *, rows_before + inserted AS rows_after FROM (
         SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_before,
                (SELECT count(*) FROM (
-                   SELECT {keys} FROM ({imported}) EXCEPT SELECT {keys} FROM {table})) AS inserted,
+                   SELECT {keys} FROM ({imported}) EXCEPT SELECT {keys} FROM {table}
+               )) AS inserted,
                (SELECT count(*) FROM (
-                   SELECT {keys} FROM ({imported}) INTERSECT SELECT {keys} FROM {table})) AS matched)
+                   SELECT {keys} FROM ({imported}) INTERSECT SELECT {keys} FROM {table}
+               )) AS matched)
     """
 
 

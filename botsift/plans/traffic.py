@@ -12,9 +12,9 @@ from botsift.schemas import PROBABILITY, SPEAKER
 from botsift.session import concurrently
 from botsift.settings import DEFAULT_MODEL
 from botsift.sources.message_log import open_log
-from botsift.sources.storage import materialize
 from botsift.sources.tables import read_table, results_folder
 from botsift.sources.tracking import TrackingStore
+from botsift.storage import materialize
 
 
 def _log(spark: SparkSession, data: str) -> DataFrame:

@@ -48,7 +48,8 @@ WITH hashed AS (
     SELECT *, md5('prediction/' || request_no || '/' || id) AS digest
     FROM ({scored(VALID_REQUESTS, "text", SERVING_VERSION)}))
 SELECT request_no, (digest[:12] || '4' || digest[14:16] || '8' || digest[18:])::UUID::VARCHAR AS id,
-       hashed.id AS message_id, dialog_id, participant_index, p AS is_bot_probability, true AS scored
+       hashed.id AS message_id, dialog_id, participant_index, p AS is_bot_probability,
+       true AS scored
 FROM hashed
 """
 
@@ -85,7 +86,8 @@ SELECT id, count(*) OVER (PARTITION BY text) AS copies, p AS is_bot_probability
 _CONTEXTS = """
 SELECT id, dialog_id, participant_index, count(*) OVER so_far AS num_messages,
        string_agg(text, ' ') OVER so_far AS context
-FROM message_log WINDOW so_far AS (PARTITION BY dialog_id, participant_index ORDER BY created_at, id)
+FROM message_log
+WINDOW so_far AS (PARTITION BY dialog_id, participant_index ORDER BY created_at, id)
 """
 
 CONTEXT_SCORES = f"""

@@ -22,9 +22,9 @@ from botsift.session import concurrently, local_frame, union_all
 from botsift.settings import EXPERIMENT, SEED, Consensus, Features, Learner, NgramRange
 from botsift.sources.corpus import Corpus, TableCorpus
 from botsift.sources.csv_files import write_submission
-from botsift.sources.storage import materialize
 from botsift.sources.tables import ParquetFolder
 from botsift.sources.tracking import Run, TrackingStore
+from botsift.storage import materialize
 
 SINGLE_FIT_MODEL = "model"
 
@@ -52,7 +52,9 @@ def evaluate_sides(training: TrainingData, model: Classifier, split: str = "spli
     return {f"{side[split]}_{metric}": side[metric] for side in sides for metric in METRICS}
 
 
-def _coefficients(spark: SparkSession, data: str, learner: Learner, features: Features) -> DataFrame:
+def _coefficients(
+    spark: SparkSession, data: str, learner: Learner, features: Features
+) -> DataFrame:
     corpus = TableCorpus(spark, data)
     (training,) = prepare_training_data(corpus, _examples(corpus), [(F.lit(True), features)])
     return spark.createDataFrame(fit_classifier(training, learner).to_weights())
@@ -80,7 +82,10 @@ def _held_out(spark: SparkSession, data: str, features: Features) -> tuple[DataF
 
 
 def svc_train(
-    spark: SparkSession, data: str, learner: Learner = Learner("svc"), features: Features = Features()
+    spark: SparkSession,
+    data: str,
+    learner: Learner = Learner("svc"),
+    features: Features = Features(),
 ) -> DataFrame:
     """Each training row's margin under a radial-kernel classifier fitted on the train side."""
     examples, training = _held_out(spark, data, features)
@@ -88,7 +93,10 @@ def svc_train(
 
 
 def svc_calibrate(
-    spark: SparkSession, data: str, learner: Learner = Learner("svc"), features: Features = Features()
+    spark: SparkSession,
+    data: str,
+    learner: Learner = Learner("svc"),
+    features: Features = Features(),
 ) -> DataFrame:
     """The margins of ``svc_train`` with probabilities, calibrated on out-of-fold margins."""
     examples, training = _held_out(spark, data, features)
@@ -100,7 +108,11 @@ def svc_calibrate(
 
 
 def logreg_cross_validate(
-    spark: SparkSession, data: str, folds: int = 5, seed: int = SEED, features: Features = Features()
+    spark: SparkSession,
+    data: str,
+    folds: int = 5,
+    seed: int = SEED,
+    features: Features = Features(),
 ) -> DataFrame:
     """Score every training row with a model, vocabulary included, that never saw its dialog."""
     corpus = TableCorpus(spark, data)
@@ -181,8 +193,9 @@ def fit_predict(
 ) -> DataFrame:
     """From raw bundles to a submission: evaluate on a hold-out, refit on all labels and score.
 
-    The run records its params and ten metrics. Its artifacts are ``submission.csv`` and the refitted
-    model, which becomes the next version of 'model'. ``source`` may also be 'tables' or 'snapshot'.
+    The run records its params and ten metrics. Its artifacts are ``submission.csv`` and the
+    refitted model, which becomes the next version of 'model'. ``source`` may also be 'tables' or
+    'snapshot'.
     """
     tracking = TrackingStore(spark, data, store)
     params = consensus.as_params() | learner.as_params() | features.as_params()

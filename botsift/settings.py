@@ -77,8 +77,8 @@ class Features:
 class Learner:
     """Which classifier is fitted.
 
-    The last four settings apply to ``svc`` only. ``paired_terms`` and ``remembered_texts`` bound the
-    size of the radial kernel's approximation (see ``models.kernel``).
+    The last four settings apply to ``svc`` only. ``paired_terms`` and ``remembered_texts`` bound
+    the size of the radial kernel's approximation (see ``models.kernel``).
     """
 
     model_class: str = "logreg"

@@ -78,7 +78,9 @@ class Database:
         )
 
     def _one_row(self, aggregates: str, name: str) -> Row:
-        return self._reader(f"(SELECT {aggregates} FROM {_identifier(name)}) summary").load().first()
+        return self._reader(
+            f"(SELECT {aggregates} FROM {_identifier(name)}) summary"
+        ).load().first()
 
     def _spans(self, name: str, columns: list[str]) -> list[tuple[str, int, int]]:
         if not columns:

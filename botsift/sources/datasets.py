@@ -80,7 +80,9 @@ def bundle_records(files: DataFrame, tables: Sequence[str] = tuple(DATASET_FILES
 
     def records_of_table(table: str) -> Column:
         if table in DIALOG_TABLES:
-            return F.transform(f"dialogs.{table}", lambda each: _record(table, each["fields"], each))
+            return F.transform(
+                f"dialogs.{table}", lambda each: _record(table, each["fields"], each)
+            )
         return F.transform(table, lambda fields: _record(table, fields))
 
     bundles = _checked_bundles(files).withColumns(
@@ -204,7 +206,9 @@ def _widen(records: DataFrame, own_columns: Sequence[str], types: Mapping[str, s
     return records.select(*own_columns, *columns)
 
 
-def to_tables(records: DataFrame, keep_path: bool = True, typed: bool = True) -> dict[str, DataFrame]:
+def to_tables(
+    records: DataFrame, keep_path: bool = True, typed: bool = True
+) -> dict[str, DataFrame]:
     """The five flat tables, with a column for every field that any of their records has.
 
     Nothing is cleaned: a column is numeric only if that loses nothing, and never unless ``typed``.

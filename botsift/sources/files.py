@@ -9,15 +9,21 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsift import storage
 from botsift.functions.parsing import is_filled
-from botsift.sources import storage
 from botsift.sources.tables import read_optional_table
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder on any Hadoop file system, with its path relative to the folder."""
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    relative = F.substr("path", F.lit(len(storage.qualified(spark, folder).rstrip("/")) + 2))
+    return relative_to(folder, files)
+
+
+def relative_to(folder: str, files: DataFrame) -> DataFrame:
+    """Rows of Spark's binary file source, with their paths made relative to a folder."""
+    root = storage.qualified(files.sparkSession, folder).rstrip("/")
+    relative = F.substr("path", F.lit(len(root) + 2))
     return files.select(
         relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content"
     )
@@ -46,7 +52,7 @@ def _open_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def write_folder(files: DataFrame, folder: str) -> None:
-    """Write each row as a file below ``folder``, from the executors. A retried task rewrites them."""
+    """Write each row as a file below ``folder``, from the executors. Retries are harmless."""
     storage.make_folder(files.sparkSession, folder)
     root_uri = storage.qualified(files.sparkSession, folder)
 

@@ -36,7 +36,9 @@ def _meta(key: str) -> Column:
     """The value on the ``key: value`` line of a meta file, unquoted. A bare null is null."""
 
     def decode(value: Column) -> Column:
-        unquoted = F.replace(F.substr(value, F.lit(2), F.length(value) - 2), F.lit("''"), F.lit("'"))
+        unquoted = F.replace(
+            F.substr(value, F.lit(2), F.length(value) - 2), F.lit("''"), F.lit("'")
+        )
         return F.when(value.rlike(r"(?s)^'.*'\z"), unquoted).when(value != "null", value)
 
     found = F.regexp_extract_all("content", F.lit(rf"(?dm)^{key}: (.*?)\r?$"), 1)
@@ -102,7 +104,9 @@ def runs(files: DataFrame) -> DataFrame:
         entry = F.when(F.col("kind") == kind, F.struct("entry", "content"))
         return F.map_from_entries(F.sort_array(F.collect_list(entry))).alias(f"{kind}s")
 
-    maps = _run_files(files, "param", "tag").groupBy(RUN).agg(entries_of("param"), entries_of("tag"))
+    maps = _run_files(files, "param", "tag").groupBy(RUN).agg(
+        entries_of("param"), entries_of("tag")
+    )
     copy = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("experiment_id")))
     headers = _run_headers(files).withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
     no_entries = F.create_map().cast("map<string,string>")

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from botsift import schemas
+from botsift import schemas, storage
 from botsift.operators.skew import sorted_evenly
-from botsift.sources import storage
 
 SORT_COLUMNS = ("dialog_id", "message", "ID")
 

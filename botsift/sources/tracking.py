@@ -10,10 +10,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift import schemas
+from botsift import schemas, storage
 from botsift.operators.runs import ACTIVE, FINISHED
 from botsift.session import local_frame
-from botsift.sources import storage
 from botsift.sources.tables import read_optional_table
 from botsift.sources.versioned import VersionedTable
 

@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from botsift import storage
 from botsift.session import local_frame
-from botsift.sources import storage
 
 _MARKER = "_COMMITTED"
 _MAX_PENDING_UPSERTS = 32
@@ -91,8 +91,10 @@ class VersionedTable:
         return commits
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
+        if not commits and self.initial is not None:
+            return self.initial
         if not commits:
-            return local_frame(self.spark, [], self.schema) if self.initial is None else self.initial
+            return local_frame(self.spark, [], self.schema)
         first, *later = _since_last_full(commits)
         stored = self._scan([first]).drop("_commit")
         if not later:

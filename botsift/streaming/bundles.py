@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botsift.session import concurrently, union_all
 from botsift.sources import datasets
-from botsift.sources.storage import materialize
 from botsift.sources.versioned import VersionedTable
+from botsift.storage import materialize
 from botsift.streaming.running import StreamOptions, output_folder
 
 _ROW_COUNTS = {
@@ -39,7 +39,9 @@ def start_bundle_ingest(
     def apply(batch: DataFrame, label: str) -> None:
         records = materialize(datasets.bundle_records(batch), "bundles")
         tables = datasets.to_tables(records, typed=False)
-        concurrently(spark, lambda name: _table(spark, out, name).write(tables[name], label), tables)
+        concurrently(
+            spark, lambda name: _table(spark, out, name).write(tables[name], label), tables
+        )
         _statuses(spark, out).write(datasets.notes(records), label)
 
     return options.start_batches(files, apply, out, "bundles")
@@ -56,7 +58,8 @@ def read_ingest_report(spark: SparkSession, out: str) -> DataFrame:
         read_ingested(spark, out, name).select("path", F.lit(1).alias(column))
         for name, column in _ROW_COUNTS.items()
     ]
-    counts = union_all(rows).groupBy("path").agg(*[F.count(c).alias(c) for c in _ROW_COUNTS.values()])
+    per_table = [F.count(column).alias(column) for column in _ROW_COUNTS.values()]
+    counts = union_all(rows).groupBy("path").agg(*per_table)
     return _statuses(spark, out).read().join(counts, "path", "left").fillna(0)
 
 
@@ -65,5 +68,5 @@ def stream_bundle_ingest(
 ) -> DataFrame:
     """Follow the dataset files, load their bundles and report on every bundle seen so far."""
     out = output_folder(spark, out)
-    start_bundle_ingest(options.read(spark, data, "dataset_files"), out, options).awaitTermination()
+    start_bundle_ingest(options.read_bundles(spark, data), out, options).awaitTermination()
     return read_ingest_report(spark, out)

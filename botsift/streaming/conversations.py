@@ -15,9 +15,9 @@ from botsift.operators.message_log import LOG_COLUMNS, new_messages
 from botsift.operators.scoring import score_documents
 from botsift.schemas import LOG_ORDER, PROBABILITY, SPEAKER
 from botsift.sources.message_log import open_log
-from botsift.sources.storage import materialize
 from botsift.sources.tracking import TrackingStore
 from botsift.sources.versioned import VersionedTable
+from botsift.storage import materialize
 from botsift.streaming.running import StreamOptions, output_folder
 
 

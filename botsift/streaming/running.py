@@ -4,10 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from botsift import schemas
-from botsift.sources import storage
+from botsift import schemas, storage
+from botsift.sources.files import relative_to
 from botsift.sources.tables import table_path
 
 
@@ -29,11 +29,19 @@ class StreamOptions:
 
     def read(self, spark: SparkSession, data: str, name: str) -> DataFrame:
         """An input table as a stream, to which every new Parquet file in its folder adds rows."""
-        reader = spark.readStream.schema(schemas.TABLES[name])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source refuses a path to a single file, but not a pattern that matches one.
-        return reader.parquet(table_path(data, f"{{{name}}}"))
+        return self._reader(spark, schemas.TABLES[name]).parquet(table_path(data, f"{{{name}}}"))
+
+    def read_bundles(self, spark: SparkSession, data: str) -> DataFrame:
+        """The ``dataset_files`` table as a stream or, without it, the files in ``data/bundles``."""
+        if storage.exists(spark, table_path(data, "dataset_files")):
+            return self.read(spark, data, "dataset_files")
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return relative_to(data, self._reader(spark, schema).load(f"{data}/bundles", "binaryFile"))
+
+    def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return spark.readStream.schema(schema).options(**limit)
 
     def start(self, writer: DataStreamWriter, out: str, name: str) -> StreamingQuery:
         """Start a query, or resume it from its checkpoint under ``out``."""

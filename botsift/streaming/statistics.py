@@ -9,10 +9,10 @@ from botsift.operators import analysis, monitoring
 from botsift.operators import runs as run_rules
 from botsift.operators.messages import of_dataset
 from botsift.operators.requests import validate
-from botsift.sources.storage import materialize
 from botsift.sources.tables import read_table
 from botsift.sources.tracking import TrackingStore
 from botsift.sources.versioned import VersionedTable
+from botsift.storage import materialize
 from botsift.streaming.running import StreamOptions, output_folder
 
 _CONTEST = ["experiment_id", "model_class"]
@@ -43,7 +43,8 @@ def start_hourly_bot_rate(
 
 def _dialogs_table(spark: SparkSession, out: str) -> VersionedTable:
     schema = (
-        "dialog_id string, num_messages bigint, num_chars bigint, num_punctuated bigint, has_bot int"
+        "dialog_id string, num_messages bigint, num_chars bigint, "
+        "num_punctuated bigint, has_bot int"
     )
     return VersionedTable(spark, f"{out}/dialog_totals", schema, ("dialog_id",))
 
@@ -81,7 +82,9 @@ def start_dialog_stats(
 
 def best_runs_table(spark: SparkSession, out: str) -> VersionedTable:
     """The leading runs of each experiment and model class."""
-    schema = "experiment_id string, model_class string, place int, run_id string, val_logloss double"
+    schema = (
+        "experiment_id string, model_class string, place int, run_id string, val_logloss double"
+    )
     return VersionedTable(spark, f"{out}/best_runs", schema, (*_CONTEST, "place"))
 
 
@@ -122,7 +125,7 @@ def stream_hourly_bot_rate(
     store: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Follow the incoming requests and return, per hour, rejections and the share of likely bots."""
+    """Follow the incoming requests and return each hour's rejections and share of likely bots."""
     out, requests = output_folder(spark, out), options.read(spark, data, "incoming_messages")
     model = load_serving(TrackingStore(spark, data, store)).model
     start_hourly_bot_rate(requests, model, out, options).awaitTermination()

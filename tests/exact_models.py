@@ -57,7 +57,7 @@ def logistic_probabilities(texts, labels, unseen_texts) -> np.ndarray:
 
 
 def support_vectors(gram: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Signed multipliers by pairwise dual ascent, and the dual value: a floor under the objective."""
+    """Signed multipliers by pairwise ascent, and the dual value: a floor under the objective."""
     signs, limits = 2.0 * labels - 1, balanced(labels)
     low, high = np.minimum(0, signs * limits), np.maximum(0, signs * limits)
     multipliers, slopes = np.zeros(len(labels)), signs.copy()

@@ -66,7 +66,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Compare two results as multisets, allowing for floating-point noise."""
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected, strict=False):
-        assert all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True)), (got, wanted)
+        pairs = zip(got, wanted, strict=True)
+        assert all(_close(*pair, tolerance) for pair in pairs), (got, wanted)
     assert len(actual) == len(expected)
 
 

@@ -34,7 +34,9 @@ def test_long_means_more_than_five_labelled_pairs(spark, tmp_path):
     messages += said("partly", "abcde") + said("partly", "f", participant="1")
     labels = [label(dialog, 0) for dialog in ("five", "six", "partly", "doubled", "doubled")]
     data = deliver(tmp_path, dialog_messages=messages, train_labels=labels)
-    assert_same_rows(analysis.long_dialogs(spark, data).select("dialog_id"), [("six",), ("doubled",)])
+    assert_same_rows(
+        analysis.long_dialogs(spark, data).select("dialog_id"), [("six",), ("doubled",)]
+    )
 
 
 def test_summary_of_nothing_is_zeros_and_nulls(spark, tmp_path):

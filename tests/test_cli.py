@@ -34,6 +34,10 @@ def test_load_snapshot_analyze_train_and_serve(spark, small_data, tmp_path):
         cli.main(command.split())
     assert spark.read.parquet(f"{tmp_path}/summary").first().num_dialogs > 0
     served = spark.read.parquet(f"{tmp_path}/served").first()
-    assert (served.model_uri, served.champion_set, served.num_terms) == ("models:/model/1", True, 50)
+    assert (served.model_uri, served.champion_set, served.num_terms) == (
+        "models:/model/1",
+        True,
+        50,
+    )
     (run,) = TrackingStore(spark, folder=str(store)).runs.read().collect()
     assert run.params["model_params.C"] == "2.0"

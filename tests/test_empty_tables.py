@@ -37,7 +37,9 @@ ROWS_WITHOUT_INPUT = {
 
 @pytest.fixture(scope="module")
 def empty(small_data, tmp_path_factory):
-    tables = {name: sample_table(small_data, name) if name in MODEL_TABLES else [] for name in TABLES}
+    tables = {
+        name: sample_table(small_data, name) if name in MODEL_TABLES else [] for name in TABLES
+    }
     return deliver(tmp_path_factory.mktemp("empty"), **tables)
 
 

@@ -17,10 +17,10 @@ from botsift.sources.corpus import TableCorpus
 from botsift.sources.tables import ParquetFolder
 from tests.support import assert_same_rows, count_terms, deliver, frame, rows_of, run_sql
 
-ODD_TEXTS = [
-    *("", " ", None, "a", "I ? !", "😀😀", "x_y 42", "Red FOX", "red-hen's", "fox\nred", "Привет, МИР"),
-    *("café noir", "İİ", "ΟΔΟΣ ΟΔΟΣ.", "𐐀𐐁 𐐀", "(intercept)", "one two three four five"),
-]
+WORDLESS = ["", " ", None, "a", "I ? !", "😀😀"]
+PLAIN = ["x_y 42", "Red FOX", "red-hen's", "fox\nred", "Привет, МИР"]
+TRICKY = ["cafe\u0301 noir", "İİ", "ΟΔΟΣ ΟΔΟΣ.", "𐐀𐐁 𐐀", "(intercept)", "one two three four five"]
+ODD_TEXTS = WORDLESS + PLAIN + TRICKY
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,9 @@ def odd_dialogs():
         (dialog, "train", draw.randrange(40), 0, draw.choice(["0", "00"]), draw.choice(ODD_TEXTS))
         for dialog in ["long"] * 90 + ["short", "brief", "brief"]
     ]
-    return rows + [("mute", "train", 0, 0, "0", "?")] * 9 + [("echo", "train", 0, 0, "0", "ha")] * 20
+    return rows + [("mute", "train", 0, 0, "0", "?")] * 9 + [
+        ("echo", "train", 0, 0, "0", "ha")
+    ] * 20
 
 
 def joined_texts(rows):
@@ -54,7 +56,9 @@ def test_terms_are_those_of_the_joined_text(spark, odd_dialogs, any_group_size,
         for dialog, text in joined_texts(odd_dialogs).items()
         for term, count in count_terms(text, ngram_range).items()
     ]
-    assert_same_rows(documents.real_terms(counts).select("dialog_id", "term", "term_count"), expected)
+    assert_same_rows(
+        documents.real_terms(counts).select("dialog_id", "term", "term_count"), expected
+    )
 
 
 def test_unusable_participants_are_quarantined(spark, tmp_path):

@@ -31,7 +31,9 @@ DIALOGS = {
 MEMBERS = {
     "train.json": json.dumps(DIALOGS, indent=1),
     "test.json": "{}",
-    "ytrain.csv": '\ufeffis_bot,remark,dialog_id,participant_index\r\n1,"x\r\n""y""",007,0\r\n\r\n0,,"",z',
+    "ytrain.csv": (
+        '\ufeffis_bot,remark,dialog_id,participant_index\r\n1,"x\r\n""y""",007,0\r\n\r\n0,,"",z'
+    ),
     "ytest.csv": "dialog_id,participant_index,ID\n",
     "sample_submission.csv": "ID,is_bot\n 001,0.5\n 001,0.5\nshort\n",
 }
@@ -52,16 +54,20 @@ ODD_FILES = {
     "objects/b/test.json": f"{LINE}\n{LINE[:-1]}",
     "objects/c/train.json": '{"dialog_id": [{"text": "a dialog with an odd name"}]}',
     "objects/c/test.json": '{"dialog_id": 5}',
-    "objects/c/ytrain.csv": "dialog_id,votes_count,n_votes,consensus\na,9,,1\nb,0,1,0.8\nc,1,1,NaN\n",
+    "objects/c/ytrain.csv": (
+        "dialog_id,votes_count,n_votes,consensus\na,9,,1\nb,0,1,0.8\nc,1,1,NaN\n"
+    ),
     "objects/c/ytest.csv": "",
-    "collections/a/train.jsonl": f'{{"_id": {{"$oid": "1"}}, "text": 12, "n": 1}}\n\n[1]\n{LINE[:9]}',
+    "collections/a/train.jsonl": '{"_id": {"$oid": "1"}, "text": 12, "n": 1}\n\n[1]\n{"dialog_',
     "collections/b/train.jsonl": '{"dialog_id": "d", "n": "01", "N": null}',
 }
 
 
 @pytest.fixture(scope="module")
 def odd_files(tmp_path_factory):
-    rows = [(path, at(0), c if isinstance(c, bytes) else c.encode()) for path, c in ODD_FILES.items()]
+    rows = [
+        (path, at(0), c if isinstance(c, bytes) else c.encode()) for path, c in ODD_FILES.items()
+    ]
     return deliver(tmp_path_factory.mktemp("files"), dataset_files=rows)
 
 
@@ -102,7 +108,9 @@ def test_dialog_json_scan(spark, files):
 
 
 def test_json_auto_scan(spark, files, tmp_path):
-    read = {path: plain.any_layout(c) for path, c in plain.files_of(files, "objects/*.json").items()}
+    read = {
+        path: plain.any_layout(c) for path, c in plain.files_of(files, "objects/*.json").items()
+    }
     expected = [
         (path, layout, *plain.message_columns(message))
         for path, (layout, messages) in read.items()
@@ -136,7 +144,9 @@ def test_consensus_filter(spark, files):
 
 @pytest.mark.parametrize(("missing_votes", "kept"), [("pass", 2), ("one", 0)])
 def test_files_without_votes(spark, odd_files, missing_votes, kept):
-    assert ingest.consensus_filter(spark, odd_files, Consensus(2, 0.8, missing_votes)).count() == kept
+    assert ingest.consensus_filter(
+        spark, odd_files, Consensus(2, 0.8, missing_votes)
+    ).count() == kept
 
 
 def test_all_targets_hold_the_sound_bundles(spark, files):
@@ -151,7 +161,9 @@ def test_objects_are_copied_unchanged_and_can_be_snapshotted(spark, odd_files, t
         assert (tmp_path / "objects" / "good one" / name).read_bytes() == content.encode()
     assert not (tmp_path / "sorted").exists()
     assert ParquetFolder(spark, str(tmp_path)).read("rejected_bundles").count() == 8
-    assert_same_rows(ingest.snapshot_from_objects(spark, str(tmp_path)), plain.bundle_sizes(odd_files))
+    assert_same_rows(
+        ingest.snapshot_from_objects(spark, str(tmp_path)), plain.bundle_sizes(odd_files)
+    )
 
 
 def test_sorted_target_appends_and_keeps_every_field(spark, odd_files, tmp_path):
@@ -214,4 +226,6 @@ def test_snapshot_from_collections(spark, files, tmp_path):
 
 def test_mixed_types_lose_no_values(spark, odd_files, tmp_path):
     ingest.snapshot_from_collections(spark, odd_files, str(tmp_path))
-    assert_same_rows(ParquetFolder(spark, str(tmp_path)).read("train").select("n"), [("1",), ("01",)])
+    assert_same_rows(
+        ParquetFolder(spark, str(tmp_path)).read("train").select("n"), [("1",), ("01",)]
+    )

@@ -92,5 +92,7 @@ def test_stored_models_are_recalibrated(spark, data):
         margins, labels = own.margin.to_numpy(), own.is_bot.to_numpy()
         offset = math.log(row.base_probability / (1 - row.base_probability))
         assert_stationary(margins, labels, row.slope, offset)
-        losses = [np.logaddexp(0, z * (1 - 2 * labels)) for z in (margins, row.slope * margins + offset)]
+        losses = [
+            np.logaddexp(0, z * (1 - 2 * labels)) for z in (margins, row.slope * margins + offset)
+        ]
         assert [row.logloss_before, row.logloss_after] == pytest.approx(np.mean(losses, axis=1))

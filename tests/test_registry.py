@@ -29,13 +29,17 @@ def test_latest_point_goes_by_step_then_time_then_value(spark, tmp_path):
     points = [loss("r", 0.1, 0, 9), loss("r", 0.9, 1, 1), *[loss("r", 0.5, 1, 2)] * 2]
     points += [loss("nan", 7.0), loss("nan", math.nan), loss("nan", math.nan)]
     latest = tracking.latest_run_metrics(spark, deliver(tmp_path, run_metrics=points))
-    assert_same_rows(latest.select("run_id", "value", "num_points"), [("r", 0.5, 3), ("nan", math.nan, 2)])
+    assert_same_rows(
+        latest.select("run_id", "value", "num_points"), [("r", 0.5, 3), ("nan", math.nan, 2)]
+    )
 
 
 def test_leaderboard_puts_numbers_before_nan_before_nothing(spark, tmp_path):
     runs = [run("none"), run("nan"), run("old"), run("new", start=5), run("gone", stage="deleted")]
     points = [loss("nan", math.nan), loss("old", 0.4), loss("new", 0.4), loss("gone", 0.1)]
-    board = tracking.run_leaderboard(spark, deliver(tmp_path, experiment_runs=runs, run_metrics=points))
+    board = tracking.run_leaderboard(
+        spark, deliver(tmp_path, experiment_runs=runs, run_metrics=points)
+    )
     assert [row.run_id for row in board.orderBy("place").collect()] == ["new", "old", "nan", "none"]
 
 
@@ -48,7 +52,11 @@ def contest(tmp_path):
         run_metrics=[loss(f"a{n}", 0.5) for n in range(1, 11)],
         model_versions=[version("model-a", n, f"a{n}") for n in range(1, 11)]
         + [version("model-c", 1, "c1")],
-        model_aliases=[("model-a", "champion", 1), ("model-a", "mine", 2), ("model-c", "champion", 9)],
+        model_aliases=[
+            ("model-a", "champion", 1),
+            ("model-a", "mine", 2),
+            ("model-c", "champion", 9),
+        ],
     )
 
 
@@ -73,7 +81,13 @@ def test_unknown_experiment_is_an_error(spark, contest):
 
 
 def test_new_versions_follow_the_highest_and_are_added_once(spark, tmp_path):
-    runs = [run("open", end=None), run("late", end=9), run("early"), run("has"), run("bad", status=4)]
+    runs = [
+        run("open", end=None),
+        run("late", end=9),
+        run("early"),
+        run("has"),
+        run("bad", status=4),
+    ]
     data = deliver(
         tmp_path,
         experiment_runs=[*runs, run("single", None)],
@@ -93,7 +107,9 @@ def five_ways(tmp_path):
     """One model for each way of choosing a version."""
     names = ["champion", "production", "challenger", "stage", "latest"]
     versions = [version(name, number) for name in names for number in (1, 2, 3, 10)]
-    versions += [version(name, 4, stage="Production") for name in names[:4]] + [version("stage", 11)]
+    versions += [version(name, 4, stage="Production") for name in names[:4]] + [
+        version("stage", 11)
+    ]
     aliases = [(name, alias, 1 + n) for n, alias in enumerate(names[:3]) for name in names[: n + 1]]
     aliases += [("production", "champion", 99), ("latest", "Champion", 1), ("gone", "champion", 50)]
     weights = [("models:/champion-1", "hi", 1.0, 1.0)]
@@ -131,7 +147,9 @@ def test_service_start(spark, five_ways, tmp_path):
         start(name="gone")
 
 
-@pytest.mark.parametrize(("name", "alias"), [("production", "champion"), ("champion", "challenger")])
+@pytest.mark.parametrize(
+    ("name", "alias"), [("production", "champion"), ("champion", "challenger")]
+)
 def test_dead_alias_or_missing_weights_is_an_error(spark, five_ways, name, alias):
     with pytest.raises(ModelUnavailableError):
         load_alias(TrackingStore(spark, five_ways), name, alias)

@@ -14,17 +14,25 @@ NOW = int(at(0).timestamp() * 1000)
 
 FILES = {
     "7/meta.yaml": "experiment_id: '7'\nname: 'it''s: new'\n",
-    f"7/{DONE}/meta.yaml": f"run_name: 'null'\nstatus: 3\nstart_time: {NOW}\nend_time: {NOW + 60_000}\n",
+    f"7/{DONE}/meta.yaml": (
+        f"run_name: 'null'\nstatus: 3\nstart_time: {NOW}\nend_time: {NOW + 60_000}\n"
+    ),
     f"7/{DONE}/params/model_params.C": "1.0",
     f"7/{DONE}/tags/notes/long": " two\nlines\n",
-    f"7/{DONE}/metrics/val/loss": f"{NOW} 5e-1 0\n{NOW} 0.5 0\n\n{NOW} nan 1\n{NOW} 0.4\n{NOW}  1 2",
+    f"7/{DONE}/metrics/val/loss": (
+        f"{NOW} 5e-1 0\n{NOW} 0.5 0\n\n{NOW} nan 1\n{NOW} 0.4\n{NOW}  1 2"
+    ),
     f"7/{DONE}/outputs/m-1/meta.yaml": "status: 1\n",
-    f"8/{OPEN}/meta.yaml": f"status: soon\nstart_time: {10**18}\nend_time: null\n  run_name: inner\n",
+    f"8/{OPEN}/meta.yaml": (
+        f"status: soon\nstart_time: {10**18}\nend_time: null\n  run_name: inner\n"
+    ),
     f"7/{ORPHAN}/params/lost": "1",
     f"7/{ORPHAN}/metrics/lost": f"{NOW} 1 0",
     f".trash/7/{ORPHAN}/meta.yaml": "status: 3\n",
     "7/models/m-1/meta.yaml": "status: 2\n",
-    "models/m/version-10/meta.yaml": f"current_stage: None\nrun_id: null\ncreation_timestamp: {NOW}\n",
+    "models/m/version-10/meta.yaml": (
+        f"current_stage: None\nrun_id: null\ncreation_timestamp: {NOW}\n"
+    ),
     "models/m/version-02/meta.yaml": "current_stage: None\n",
     "models/m/aliases/champion": "10\n",
     "models/m/aliases/Best": " 10",
@@ -96,5 +104,9 @@ def test_import_replaces_known_rows_and_can_be_repeated(spark, tmp_path):
     assert again.where("inserted > 0 OR rows_after <> rows_before").isEmpty()
     tables = TrackingStore(spark, folder=store)
     done = tables.runs.read().where(f"run_id = '{DONE}'").first()
-    assert (done.status, done.params, list(done.tags)) == (3, {"model_params.C": "1.0"}, ["notes/long"])
+    assert (done.status, done.params, list(done.tags)) == (
+        3,
+        {"model_params.C": "1.0"},
+        ["notes/long"],
+    )
     assert tables.aliases.read().where("alias = 'champion'").first().version == 10

@@ -22,7 +22,17 @@ WEIGHTS = {
     "мир hello hello": (4.0, -0.7),
     "weightless": (0.0, 5.0),
 }
-TEXTS = ["", "?", "HELLO", "hello, Мир!", "мир", "a b", "unknown words", "weightless", "hello " * 50]
+TEXTS = [
+    "",
+    "?",
+    "HELLO",
+    "hello, Мир!",
+    "мир",
+    "a b",
+    "unknown words",
+    "weightless",
+    "hello " * 50,
+]
 
 
 def model_of(spark, weights, ngram_range=(1, 3)):
@@ -70,7 +80,8 @@ def test_contexts_equal_rescoring_from_the_start(spark, model, log, any_group_si
 
     scored = scoring.score_contexts(frame(spark, "message_log", log[::-1]), model)
     assert_same_rows(
-        scored.select("id", PROBABILITY), [(row[0], expected(so_far(n))) for n, row in enumerate(log)]
+        scored.select("id", PROBABILITY),
+        [(row[0], expected(so_far(n))) for n, row in enumerate(log)],
     )
 
 
@@ -92,7 +103,9 @@ def test_model_may_lack_an_intercept_or_terms(spark, weights):
 
 def test_one_half_counts_as_a_bot_and_ties_go_to_the_lower_index(spark):
     rows = [(f"m{index}", "", "d", index, at(0)) for index in (3, -1, 2)]
-    verdicts = monitoring.verdicts(frame(spark, "message_log", rows), model_of(spark, {"hi": (1, 1)}))
+    verdicts = monitoring.verdicts(
+        frame(spark, "message_log", rows), model_of(spark, {"hi": (1, 1)})
+    )
     assert_same_rows(verdicts, [("d", 3, 3, 3, -1, 0.5)])
 
 

@@ -14,7 +14,9 @@ SCHEMA = "dialog_id string, participant_index int, is_bot int"
 
 
 def examples(spark, bots, humans):
-    return local_frame(spark, [(f"d{n:05}", 0, int(n < bots)) for n in range(bots + humans)], SCHEMA)
+    return local_frame(
+        spark, [(f"d{n:05}", 0, int(n < bots)) for n in range(bots + humans)], SCHEMA
+    )
 
 
 def held_out(split, column="split"):
@@ -29,7 +31,13 @@ def test_holdout_size(spark, size, val_rows):
 
 @pytest.mark.parametrize(
     ("bots", "humans", "expected"),
-    [(523, 1049, {1: 53, 0: 105}), (1, 9, {0: 3}), (2, 8, {1: 1, 0: 2}), (10, 0, {1: 3}), (0, 0, {})],
+    [
+        (523, 1049, {1: 53, 0: 105}),
+        (1, 9, {0: 3}),
+        (2, 8, {1: 1, 0: 2}),
+        (10, 0, {1: 3}),
+        (0, 0, {}),
+    ],
 )
 def test_classes_get_their_share_by_largest_remainder(spark, bots, humans, expected):
     assert held_out(splits.stratified_splits(examples(spark, bots, humans))) == expected

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from botsift import storage
 from botsift.session import local_frame
-from botsift.sources import storage, versioned
+from botsift.sources import versioned
 from botsift.sources.collections import CollectionFolder, DocumentStore
 from botsift.sources.csv_files import read_submission, write_submission
 from botsift.sources.database import Database, embedded_database
@@ -17,7 +18,18 @@ from botsift.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, frame
 
 # Made-up values that tend to get lost in files and databases.
-AWKWARD = [None, "", " padded ", "007", 'a,"b"', "line\nbreak", "cr\r\nlf", "back\\slash", "я😀", "#1"]
+AWKWARD = [
+    None,
+    "",
+    " padded ",
+    "007",
+    'a,"b"',
+    "line\nbreak",
+    "cr\r\nlf",
+    "back\\slash",
+    "я😀",
+    "#1",
+]
 
 
 @pytest.fixture
@@ -89,7 +101,9 @@ def test_foreign_table_is_read_whole_despite_null_keys(spark):
 
 def test_load_with_doubled_rows_is_repeated(spark, messages, monkeypatch):
     insert, loads = Database._insert, iter([messages.union(messages), messages])
-    monkeypatch.setattr(Database, "_insert", lambda db, name, _, how: insert(db, name, next(loads), how))
+    monkeypatch.setattr(
+        Database, "_insert", lambda db, name, _, how: insert(db, name, next(loads), how)
+    )
     with embedded_database(spark) as database:
         database.write("m", messages)
         assert_same_rows(database.read("m"), messages)
@@ -97,7 +111,9 @@ def test_load_with_doubled_rows_is_repeated(spark, messages, monkeypatch):
 
 def test_submission_is_ordered_standard_csv(spark, tmp_path, any_group_size):
     scores = [(each, n / 7) for n, each in enumerate(AWKWARD + ["same"] * 30)]
-    write_submission(local_frame(spark, [("stale", 0.0)], "id string, is_bot double"), str(tmp_path))
+    write_submission(
+        local_frame(spark, [("stale", 0.0)], "id string, is_bot double"), str(tmp_path)
+    )
     write_submission(local_frame(spark, scores, "id string, is_bot double"), str(tmp_path))
     assert_same_rows(read_submission(spark, str(tmp_path)), [(i or None, p) for i, p in scores], 0)
     ids = []
@@ -120,7 +136,9 @@ def test_versioned_table_upserts_over_its_initial_rows(spark, tmp_path, monkeypa
     for value, key in enumerate("abacaba", start=1):
         table.write(local_frame(spark, [(key, value)], PAIRS))
         expected[key] = value
-        assert_same_rows(VersionedTable(spark, str(tmp_path), PAIRS, ("key",)).read(), expected.items())
+        assert_same_rows(
+            VersionedTable(spark, str(tmp_path), PAIRS, ("key",)).read(), expected.items()
+        )
     assert len(list(tmp_path.glob("*_full_*"))) == 2
 
 

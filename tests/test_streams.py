@@ -104,6 +104,14 @@ def test_bundles_are_never_half_loaded(spark, data, tmp_path, monkeypatch):
     assert_same_rows(run(), expected)
 
 
+def test_bundles_can_land_as_plain_files(spark, small_data, tmp_path):
+    (tmp_path / "bundles").mkdir()
+    for path, content in plain.files_of(small_data, "bundles/*.zip").items():
+        (tmp_path / path).write_bytes(content)
+    from_table = bundles.stream_bundle_ingest(spark, small_data)
+    assert_same_rows(bundles.stream_bundle_ingest(spark, str(tmp_path)), from_table)
+
+
 def test_invalid_requests_are_quarantined(spark, small_data, tmp_path):
     expected = run_sql(
         small_data,

@@ -14,10 +14,21 @@ from tests.support import assert_same_rows, at, body, deliver, rows_of, run_sql,
 
 @pytest.fixture
 def service(tmp_path):
-    bodies = [body(1, "old"), body(1, "edited"), body(2), body(2), body(2, participant=1), "{", None]
+    bodies = [
+        body(1, "old"),
+        body(1, "edited"),
+        body(2),
+        body(2),
+        body(2, participant=1),
+        "{",
+        None,
+    ]
     return deliver(
         tmp_path,
-        message_log=[(uuid_of(1), "old", uuid_of(1), 0, at(0)), (uuid_of(0), "b", uuid_of(2), 0, at(0))],
+        message_log=[
+            (uuid_of(1), "old", uuid_of(1), 0, at(0)),
+            (uuid_of(0), "b", uuid_of(2), 0, at(0)),
+        ],
         incoming_messages=[(n, at(100 - n), each) for n, each in enumerate(bodies)][::-1],
     )
 
@@ -68,7 +79,9 @@ def test_distinct_estimates_are_close(spark, data, days):
         dialogs, texts = ({message[name] for message in messages} for name in ("dialog_id", "text"))
         to_date |= texts
         assert estimates[day][0] == len(messages)
-        assert estimates[day][1:] == pytest.approx([len(dialogs), len(texts), len(to_date)], rel=0.03)
+        assert estimates[day][1:] == pytest.approx(
+            [len(dialogs), len(texts), len(to_date)], rel=0.03
+        )
 
 
 def test_score_percentiles_have_nearly_the_right_rank(spark, data, days):

@@ -30,7 +30,8 @@ def training_set(data):
 
 def with_texts(result, training_set):
     assert_same_rows(
-        result.select(*SPEAKER, "is_bot"), training_set[[*SPEAKER, "is_bot"]].itertuples(index=False)
+        result.select(*SPEAKER, "is_bot"),
+        training_set[[*SPEAKER, "is_bot"]].itertuples(index=False),
     )
     return result.toPandas().merge(training_set[[*SPEAKER, "text_concat"]].drop_duplicates())
 
@@ -53,8 +54,15 @@ def test_logistic_fit_reaches_the_exact_optimum(spark, data, training_set):
     np.testing.assert_allclose(fitted.odds_ratio, np.exp([intercept, *coef]), rtol=1e-3)
 
 
-def test_linear_svc_is_within_one_percent_of_the_minimum(spark, data, training_set):
-    texts, labels = training_set.text_concat, training_set.is_bot.to_numpy()
+@pytest.mark.parametrize("kind", ["sample", "separable", "one label repeated"])
+def test_linear_svc_is_within_one_percent_of_the_minimum(spark, training_set, tmp_path, kind):
+    texts, labels = training_set.text_concat.to_numpy(), training_set.is_bot.to_numpy()
+    if kind == "separable":
+        texts = texts + np.where(labels, " beep boop", " hi folks")
+    data = corpus_of(tmp_path, texts, labels)
+    if kind == "one label repeated":
+        deliver(data, train_labels=[("d0", 0, labels[0], 1, 1.0)] * 700)
+        texts, labels = np.append(texts, [texts[0]] * 700), np.append(labels, [labels[0]] * 700)
     x = exact.Vectorizer.fit(texts)(texts)
     intercept, *coef = training.linear_svc_train(spark, data).toPandas().coef
     hinge = np.maximum(0, 1 - (2 * labels - 1) * (x @ coef + intercept))
@@ -75,7 +83,9 @@ def test_calibrated_svc_is_as_good_as_the_exact_kernel(spark, data, training_set
     vectorize = exact.Vectorizer.fit(train.text_concat)
     x = vectorize(train.text_concat)
     gamma = 1 / (x.shape[1] * x.var())
-    multipliers, _ = exact.support_vectors(exact.radial_kernel(x, x, gamma), train.is_bot.to_numpy())
+    multipliers, _ = exact.support_vectors(
+        exact.radial_kernel(x, x, gamma), train.is_bot.to_numpy()
+    )
     exact_margins = exact.radial_kernel(vectorize(val.text_concat), x, gamma) @ multipliers
 
     assert gammas == pytest.approx([gamma])
@@ -176,7 +186,9 @@ def test_tables_to_submission(spark, small_data, tmp_path):
     assert_same_rows(submitted, scores.replace("", None, "id"), 0)
     newest = store.versions.read().where("name = 'model'").orderBy("version").tail(1)[0]
     assert newest.run_id == run.run_id
-    corpus, model = TableCorpus(spark, small_data), load_version(store, "model", newest.version).model
+    corpus, model = TableCorpus(spark, small_data), load_version(
+        store, "model", newest.version
+    ).model
     again = score_requests(corpus.requests(), corpus.messages("test"), model)
     assert_same_rows(again.select("id", "is_bot_probability"), scores, 0)
 
@@ -201,4 +213,6 @@ def test_bundles_to_submission(spark, data):
             requests.append((path, record["ID"], test.get(speaker, "")))
     paths, ids, texts = zip(*requests, strict=True)
     expected = exact.logistic_probabilities(*zip(*labelled, strict=True), texts)
-    assert_same_rows(training.fit_predict(spark, data), zip(paths, ids, expected, strict=True), 1e-3)
+    assert_same_rows(
+        training.fit_predict(spark, data), zip(paths, ids, expected, strict=True), 1e-3
+    )

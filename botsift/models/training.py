@@ -10,12 +10,15 @@ Hauptmann, 2003). That is a logistic loss on ``k z`` with the offset ``-k y``, w
 """
 
 import math
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices, VectorUDT
@@ -41,7 +44,13 @@ _ROWS_PER_STEP = 500
 
 # Kernel features only approximate the objective, so they need not be fitted as precisely.
 _SHARPNESS = {"linear": 300.0, "rbf": 30.0}
-_TOLERANCES = {"logreg": 1e-8, "linear": 1e-5, "rbf": 1e-2}
+_TOLERANCES = {"logreg": 5e-8, "linear": 1e-5, "rbf": 1e-2}
+
+# The classifiers of calibration folds only place a two-parameter curve, which settles early.
+_FOLD_ITERATIONS = {"linear": 100, "rbf": 15}
+
+_MAX_CONCURRENT_FITS = 8
+_HEAP_BYTES_PER_FIT = 400 * 2**20
 
 _BALLAST_VALUE = 1e6
 _BALLAST_VARIANCE_PER_PENALTY = 10
@@ -110,6 +119,13 @@ def _fit_featurizer(data: TrainingData, learner: Learner) -> _Featurizer:
     return replace(plain, kernel=kernel, sharpness=_SHARPNESS[learner.kernel])
 
 
+@cache
+def _fit_slots(context: SparkContext) -> threading.Semaphore:
+    """A limit on simultaneous optimisers, each of which holds a hundred dense vectors or so."""
+    affordable = context._jvm.java.lang.Runtime.getRuntime().maxMemory() // _HEAP_BYTES_PER_FIT
+    return threading.Semaphore(min(max(affordable, 1), _MAX_CONCURRENT_FITS))
+
+
 def _fold(data: TrainingData, learner: Learner) -> Column:
     return fold_of(data.keys, learner.calibration_folds)
 
@@ -129,7 +145,10 @@ class _Problem:
         folds = [fold for fold in self.fold_weights if fold != without_fold]
         rows = self.vectors.where(F.col("fold").isin(folds)).drop("fold").union(self._ballast())
         estimator = self._estimator(sum(self.fold_weights[fold] for fold in folds) or 1.0)
-        fitted = estimator.fit(rows.coalesce(self.partitions))
+        if without_fold is not None:
+            estimator.setMaxIter(min(self.learner.max_iter, _FOLD_ITERATIONS[self.learner.kernel]))
+        with _fit_slots(rows.sparkSession.sparkContext):
+            fitted = estimator.fit(rows.coalesce(self.partitions))
 
         featurizer, scale = self.featurizer, self.featurizer.sharpness or 1.0
         all_coef = fitted.coefficients.toArray()[: featurizer.num_features] / scale

@@ -51,7 +51,7 @@ def _share_of_pairs(pairs: str) -> Column:
     return F.when(_has_both_classes(), share).otherwise(0.0)
 
 
-def _with_pairs_won(levels: DataFrame, by: Sequence[str], decimals: int) -> DataFrame:
+def _with_pairs_won(levels: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add up the score levels of each group, counting the bot-human pairs that the bot ``won``.
 
     Pairs are counted first inside each range of levels and then between ranges. Both windows have a
@@ -65,7 +65,7 @@ def _with_pairs_won(levels: DataFrame, by: Sequence[str], decimals: int) -> Data
         rows = rows.withColumn("won", F.col("won") + F.col("bots") * beaten)
         return rows.groupBy(*group).agg(*sums, F.sum("won").alias("won"))
 
-    score_range = F.floor(F.col("level") * _SCORE_RANGES / 10**decimals)
+    score_range = F.floor(F.col("level") * _SCORE_RANGES / 10**TIE_DECIMALS)
     tied = levels.withColumns({"won": F.col("bots") * 0.5 * F.col("humans"), "range": score_range})
     return fold(fold(tied, [*by, "range"], "level"), by, "range")
 
@@ -88,7 +88,7 @@ def classification_report(
     )
     size = F.col("bots") + F.col("humans")
     return (
-        _with_pairs_won(levels, by, TIE_DECIMALS)
+        _with_pairs_won(levels, by)
         .where(size > 0)
         .select(
             *by,
@@ -112,21 +112,24 @@ def with_class_subsets(cases: DataFrame) -> DataFrame:
     )
 
 
-def approximate_roc_auc(cases: DataFrame, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:
+def approximate_roc_auc(
+    cases: DataFrame, by: Sequence[str], tolerance: float = 0.002, anchor: Column | float = 0.0
+) -> DataFrame:
     """``bots``, ``humans`` and an ``approx_roc_auc`` per group that is proven within ``tolerance``.
 
-    Scores are counted in 10,000 bins, so a task shuffles at most that many rows per group. Only
-    pairs inside a bin of unequal scores can be misjudged. If they could matter, finer bins are
-    used.
+    Scores are counted in bins of width 1/10,000, so a task shuffles few rows. Only pairs inside a
+    bin of unequal scores can be misjudged. If they could matter, a second pass is exact. To make
+    that rare, a probability that many cases share should be the ``anchor``: it gets its own bin.
     """
     exact_level = tie_level(F.col(PROBABILITY))
+    steps = (F.col(PROBABILITY) - anchor) * _SCORE_RANGES
     is_mixed = F.min(exact_level) < F.max(exact_level)
     doubtful = F.when(is_mixed, F.sum("bots") * 0.5 * F.sum("humans")).otherwise(0.0)
-    for decimals in (4, TIE_DECIMALS):
-        levels = cases.groupBy(*by, tie_level(F.col(PROBABILITY), decimals).alias("level")).agg(
+    for level in (F.floor(steps) + F.ceil(steps), exact_level):
+        levels = cases.groupBy(*by, level.alias("level")).agg(
             F.sum("bots").alias("bots"), F.sum("humans").alias("humans"), doubtful.alias("doubtful")
         )
-        groups = materialize(_with_pairs_won(levels, by, decimals), "auc")
+        groups = materialize(_with_pairs_won(levels, by), "auc")
         if groups.where(_share_of_pairs("doubtful") > tolerance).isEmpty():
             break
     return groups.select(*by, "bots", "humans", _share_of_pairs("won").alias("approx_roc_auc"))

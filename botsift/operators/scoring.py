@@ -26,14 +26,17 @@ def _is_intercept() -> Column:
     return F.col("term") == INTERCEPT
 
 
-def _with_intercept_rows(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Weights in which every model has exactly one intercept row, with an idf of 0."""
-    intercepts = weights.groupBy(*by).agg(
+def intercepts(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One intercept row for every model of a weights table, with an idf of 0."""
+    return weights.groupBy(*by).agg(
         F.lit(INTERCEPT).alias("term"),
         F.lit(0.0).alias("idf"),
         total(F.when(_is_intercept(), F.col("coef"))).alias("coef"),
     )
-    return weights.where(~_is_intercept()).unionByName(intercepts)
+
+
+def _with_intercept_rows(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return weights.where(~_is_intercept()).unionByName(intercepts(weights, by))
 
 
 def weights_table(spark: SparkSession, model: Model) -> DataFrame:

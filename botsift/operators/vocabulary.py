@@ -1,6 +1,7 @@
 """Choosing a vocabulary from term counts, and weighing documents by TF-IDF."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from botsift.operators.skew import top_rows
 from botsift.schemas import INTERCEPT
 from botsift.session import cached, concurrently
 from botsift.settings import Features
+from botsift.storage import materialize
 
 
 def _choose(statistics: DataFrame, copies: str, features: Features) -> pa.Table:
@@ -75,26 +77,31 @@ def tfidf_weights(documents: Documents, vocabulary: pa.Table) -> DataFrame:
     return documents.vectors(terms).select(*documents.keys, F.inline(weights("entries")))
 
 
-def _summarize_partition(batches: Iterator[pa.RecordBatch], counters: int) -> pa.Table | None:
-    """A Misra-Gries summary: every ``total_count`` is short by at most 1/counters of the input."""
+def _merge_counters(tables: list[pa.Table], counters: int) -> pa.Table:
+    """Add up the rows of each term and keep at most ``counters`` terms (Misra and Gries, 1982)."""
+    term, *sums = tables[0].column_names
+    grouped = pa.concat_tables(tables, promote_options="default").group_by(term, use_threads=False)
+    summed = grouped.aggregate([(name, "sum") for name in sums]).rename_columns([term, *sums])
+    if summed.num_rows <= counters:
+        return summed
+    credit = summed["credit"].to_numpy()
+    credit = credit - np.partition(credit, -counters - 1)[-counters - 1]
+    return summed.drop_columns("credit").append_column("credit", [credit]).filter(credit > 0)
 
-    def merged(tables: list[pa.Table]) -> pa.Table:
-        term, *sums = tables[0].column_names
-        grouped = pa.concat_tables(tables).group_by(term, use_threads=False)
-        summed = grouped.aggregate([(name, "sum") for name in sums]).rename_columns([term, *sums])
-        if summed.num_rows <= counters:
-            return summed
-        credit = summed["credit"].to_numpy()
-        credit = credit - np.partition(credit, -counters - 1)[-counters - 1]
-        return summed.drop_columns("credit").append_column("credit", [credit]).filter(credit > 0)
 
-    pending: list[pa.Table] = []
+def _frequent_terms(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+    """A task's frequent terms, and a row without a term for the occurrences that it forgot."""
+    pending, seen = [], 0
     for batch in batches:
-        columns = dict(zip(batch.column_names, batch.columns, strict=True))
-        pending.append(pa.table({**columns, "credit": batch["total_count"]}))
+        pending.append(pa.table(batch.append_column("credit", batch["total_count"])))
+        seen += batch["total_count"].to_numpy().sum()
         if sum(table.num_rows for table in pending) > 3 * counters:
-            pending = [merged(pending)]
-    return merged(pending).drop_columns("credit") if pending else None
+            pending = [_merge_counters(pending, counters)]
+    if pending:
+        kept = _merge_counters(pending, counters).drop_columns("credit")
+        forgotten = seen - kept["total_count"].to_numpy().sum()
+        yield from kept.to_batches()
+        yield pa.RecordBatch.from_pylist([{"total_count": forgotten}], kept.schema)
 
 
 def approximate_vocabulary(
@@ -106,22 +113,26 @@ def approximate_vocabulary(
     Estimates never exceed the truth, and fall short by at most all occurrences over ``counters``.
     """
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = _summarize_partition(batches, counters)
-        yield from [] if summary is None else summary.to_batches()
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("total_count", "doc_freq")]
+        return rows.groupBy("term").agg(*sums)
+
+    def most_frequent(rows: DataFrame) -> DataFrame:
+        return top_rows(rows, [F.desc("total_count"), "term"], features.max_features)
 
     weighted = real_terms(counts).select(
         "term",
         (F.col(copies) * F.col("term_count")).alias("total_count"),
         F.col(copies).cast("bigint").alias("doc_freq"),
     )
-    estimates = (
-        weighted.mapInArrow(summarize, "term string, total_count bigint, doc_freq bigint")
-        .groupBy("term")
-        .agg(
-            F.sum("total_count").alias("approx_total_count"),
-            F.sum("doc_freq").alias("approx_doc_freq"),
-        )
-        .where(F.col("approx_doc_freq") >= features.min_df)
-    )
-    return top_rows(estimates, [F.desc("approx_total_count"), "term"], features.max_features)
+    schema = "term string, total_count bigint, doc_freq bigint"
+    summaries = weighted.mapInArrow(partial(_frequent_terms, counters=counters), schema)
+    estimates = materialize(add_up(summaries), "terms")
+    is_shared = F.col("doc_freq") >= features.min_df
+    candidates = estimates.where(is_shared)
+    if not estimates.where(F.col("term").isNull() & (F.col("total_count") > 0)).isEmpty():
+        # A term may be frequent in one long document while its other documents were forgotten.
+        doubtful = F.broadcast(most_frequent(estimates.where(~is_shared)))
+        recounted = add_up(weighted.join(doubtful, "term", "left_semi"))
+        candidates = candidates.union(recounted.where(is_shared))
+    return most_frequent(candidates).toDF("term", "approx_total_count", "approx_doc_freq")

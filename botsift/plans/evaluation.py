@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsift.functions.numeric import sigmoid
 from botsift.models.serving import load_alias
 from botsift.operators import metrics, scoring
 from botsift.operators.calibration import calibration_report
@@ -86,6 +87,10 @@ def roc_auc_approx(spark: SparkSession, data: str, tolerance: float = 0.002) ->
     texts = messages.groupBy("text").agg(*[F.sum(name).alias(name) for name in ("bots", "humans")])
     weights = read_table(spark, data, "model_weights")
     margins = scoring.margins_of_all_models(scoring.as_documents(texts, WORDS_AND_PAIRS), weights)
-    found = metrics.approximate_roc_auc(scoring.with_probability(margins), ["source"], tolerance)
-    every_source = weights.select("source").distinct().join(found, "source", "left").fillna(0)
+    # All messages without a known term share one probability.
+    blind = sigmoid(F.col("coef")).alias("blind")
+    models = scoring.intercepts(weights, ["source"]).select("source", blind)
+    cases = scoring.with_probability(margins).join(models, "source")
+    found = metrics.approximate_roc_auc(cases, ["source"], tolerance, F.col("blind"))
+    every_source = models.select("source").join(found, "source", "left").fillna(0)
     return every_source.toDF("source", "num_bot_messages", "num_human_messages", "approx_roc_auc")

@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegralType
 
 from botsift.errors import BotsiftError
 from botsift.sources.tables import SORT_COLUMNS
+from botsift.storage import is_local
 
 URL_SETTING = "spark.botsift.jdbc.url"
 ROWS_PER_BATCH = 10_000
@@ -113,6 +114,8 @@ def _identifier(name: str) -> str:
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway in-memory Derby database for trials. Only a local session can reach it."""
+    if not is_local(spark):
+        raise BotsiftError(f"executors cannot reach an embedded database; set {URL_SETTING}")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     address = f"jdbc:derby:memory:botsift{uuid.uuid4().hex}"

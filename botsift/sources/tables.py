@@ -31,7 +31,7 @@ def read_optional_table(spark: SparkSession, folder: str | None, name: str) -> D
 def write_parquet(rows: DataFrame, path: str) -> int:
     """Replace the table at any file system URI and return its row count, in a single pass."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    storage.replacing(rows.observe(written, F.count("*").alias("rows")), path).parquet(path)
     return written.get["rows"]
 
 
@@ -53,7 +53,7 @@ class ParquetFolder:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return the written copy, so that ``rows`` is computed only once."""
         path = table_path(self.folder, name)
-        rows.write.mode("overwrite").parquet(path)
+        storage.replacing(rows, path).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -3,13 +3,13 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from botsift.errors import BotsiftError
 
@@ -36,10 +36,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    file_system, location = _locate(spark.sparkContext, pattern)
+    return file_system.globStatus(location) or []
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark.sparkContext, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -54,12 +58,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at ``path``, but refuses to clear anything else."""
+    spark = rows.sparkSession
+    file_system, location = _locate(spark.sparkContext, path)
+    visible, parts = (len(_glob(spark, f"{path}/{names}")) for names in ("[^_]*", "part-*"))
+    if file_system.isFile(location) or visible > parts:
+        raise BotsiftError(f"{path} holds something other than the part files of a result")
+    return rows.write.mode("overwrite")
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether Spark runs within one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise BotsiftError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="botsift-"))
     return context.getCheckpointDir()

@@ -72,7 +72,8 @@ def start_dialog_stats(
     dialogs = _dialogs_table(spark, out)
 
     def apply(batch: DataFrame, label: str) -> None:
-        added = analysis.dialog_totals(batch, labels)
+        own_labels = labels.join(batch.select("dialog_id").distinct(), "dialog_id", "left_semi")
+        added = materialize(analysis.dialog_totals(batch, own_labels), "totals")
         earlier = dialogs.read(before=label).join(added, "dialog_id", "left_semi")
         dialogs.write(analysis.add_up_totals(earlier.unionByName(added)), label)
         summary_table(spark, out).replace(analysis.summarize(read_dialog_stats(spark, out)))

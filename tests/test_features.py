@@ -125,3 +125,12 @@ def test_approximate_vocabulary_keeps_its_error_bound(spark, data):
         assert 0 <= truth[term][0] - doc_freq <= slack and 0 <= truth[term][1] - total <= slack
     frequent = {term for term, (doc_freq, _) in truth.items() if doc_freq > slack + 2}
     assert frequent and frequent <= {term for term, _, _ in estimates}
+
+
+def test_approximate_vocabulary_finds_a_frequent_term_whose_second_document_was_forgotten(spark):
+    crowd = [(f"term{n}", 5, 1) for n in range(3)] * 2
+    tasks = [[("echo", 1_000, 1)], [("echo", 1, 1), *crowd]]
+    schema = "term string, term_count bigint, copies bigint"
+    counts = spark.createDataFrame(spark.sparkContext.parallelize(tasks, 2).flatMap(list), schema)
+    chosen = rows_of(vocabulary.approximate_vocabulary(counts, "copies", counters=3))
+    assert ("echo", 1_001, 2) in chosen

@@ -67,6 +67,12 @@ def test_subsets_are_split_as_they_would_be_alone(spark, any_group_size):
     assert_same_rows(both.drop("all").dropna(), splits.stratified_splits(rows.where(some)))
 
 
+def test_folds_share_the_dialogs_about_evenly(spark, data):
+    dialogs = preparation.training_set(spark, data).select("dialog_id").distinct()
+    sizes = dict(dialogs.groupBy(splits.fold_of(["dialog_id"], 5)).count().collect())
+    assert all(0.14 < sizes[fold] / sum(sizes.values()) < 0.26 for fold in range(5))
+
+
 def test_split_job_returns_the_whole_training_set(spark, data):
     split = preparation.stratified_split(spark, data)
     expected = run_sql(data, preparation_sql.TRAINING_SET).drop_columns("text_concat")

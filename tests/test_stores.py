@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsift import storage
+from botsift.errors import BotsiftError
 from botsift.session import local_frame
 from botsift.sources import versioned
 from botsift.sources.collections import CollectionFolder, DocumentStore
@@ -44,6 +45,15 @@ def test_parquet_sink_replaces_and_counts(spark, messages, tmp_path):
     assert spark.read.parquet(str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden"])
+def test_only_earlier_results_are_replaced(messages, tmp_path, name):
+    (tmp_path / name).write_text("precious")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(BotsiftError):
+            write_parquet(messages, str(path))
+    assert (tmp_path / name).read_text() == "precious"
+
+
 def test_sorted_table_appends_ordered_files(spark, messages, tmp_path, any_group_size):
     folder = SortedFolder(spark, str(tmp_path))
     folder.write("m", messages)

@@ -14,6 +14,7 @@ from types import UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from botsift.errors import BotsiftError
 from botsift.plans import (
     analysis,
     evaluation,
@@ -48,7 +49,11 @@ _JOB_MODULES = (
     statistics,
     bundles,
 )
-_JOBS_WITHOUT_DATA_FOLDER = (analysis.analyze, ingest.snapshot_from_sql)
+_JOBS_WITHOUT_DATA_FOLDER = (
+    analysis.analyze,
+    ingest.snapshot_from_sql,
+    ingest.snapshot_from_documents,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -135,7 +140,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("botsift").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     started = time.perf_counter()
-    result = run(spark, options)
+    try:
+        result = run(spark, options)
+    except BotsiftError as error:
+        raise SystemExit(f"{options.job}: {error}") from error
     if options.save:
         logger.info("wrote %d rows to %s", write_parquet(result, options.save), options.save)
     else:

@@ -13,7 +13,6 @@ from botsift.schemas import SPEAKER
 from botsift.sources import datasets
 from botsift.sources.corpus import TableCorpus
 from botsift.sources.dialog_json import with_message_columns
-from botsift.sources.files import read_files
 from botsift.sources.tables import read_table, results_folder, table_path, write_parquet
 
 LENGTH_BOUNDS = (0, 2, 5, 10, 20, 50)
@@ -121,7 +120,7 @@ def bundle_corpus_summary(spark: SparkSession, data: str, out: str | None = None
     ``out`` receives ``rejected_bundles``, the flat ``train`` and ``ytrain``, and ``summaries``.
     """
     results = results_folder(spark, out)
-    records = checked_bundle_records(read_files(spark, data), results, ("train", "ytrain"))
+    records = checked_bundle_records(data, results, ("train", "ytrain"))
     flat_messages = with_message_columns(datasets.of_table(records, "train"))
     messages = results.publish("train", flat_messages.drop("status", "table_name"))
     fields = [F.col("fields")[name].alias(name) for name in (*SPEAKER, "is_bot")]

@@ -1,8 +1,11 @@
 """Getting datasets in: inspecting raw files, loading bundles into stores and taking snapshots."""
 
+import itertools
 import logging
 import operator
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from botsift.sources.archives import member_report, members_of
 from botsift.sources.collections import CollectionFolder, DocumentStore
 from botsift.sources.corpus import BundleCorpus, Corpus, SnapshotCorpus, TableCorpus
 from botsift.sources.csv_files import read_csv_files
-from botsift.sources.database import Database
+from botsift.sources.database import Database, SortedDatabase
 from botsift.sources.dialog_json import (
     messages_of_document,
     read_dialog_files,
@@ -29,12 +32,18 @@ from botsift.storage import materialize
 
 logger = logging.getLogger(__name__)
 
+Store = Database | DocumentStore
+
 TARGETS = ("objects", "sorted", "collections")
 _SIZES = ("num_rows", "num_dialogs", "text_chars")
 
 
-def _files(spark: SparkSession, data: str, pattern: str) -> DataFrame:
-    return datasets.files_matching(read_files(spark, data), pattern)
+def _bundles(spark: SparkSession, data: str) -> DataFrame:
+    return datasets.files_matching(read_files(spark, data, "bundles"), datasets.BUNDLE_PATHS)
+
+
+def _loose_files(spark: SparkSession, data: str, name: str) -> DataFrame:
+    return datasets.files_matching(read_files(spark, data, "objects"), rf"^objects/[^/]*/{name}\z")
 
 
 def _report_rejections(records: DataFrame, results: ParquetFolder, name: str) -> None:
@@ -49,18 +58,18 @@ def _measure(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def archive_scan(spark: SparkSession, data: str) -> DataFrame:
     """What each bundle really holds of the five files it should."""
-    return member_report(_files(spark, data, datasets.BUNDLE_PATHS), list(DATASET_FILES.values()))
+    return member_report(_bundles(spark, data), list(DATASET_FILES.values()))
 
 
 def bundle_status(spark: SparkSession, data: str) -> DataFrame:
     """Whether each bundle would be loaded, and if not, why. Nothing is written."""
-    return datasets.notes(datasets.bundle_records(read_files(spark, data), tables=()))
+    return datasets.notes(datasets.bundle_records(_bundles(spark, data), tables=()))
 
 
 def dialog_json_scan(spark: SparkSession, data: str) -> DataFrame:
     """A row per message of every readable dialog file in the bundles, sound or not."""
     names = [DATASET_FILES[table] for table in DIALOG_TABLES]
-    members = _files(spark, data, datasets.BUNDLE_PATHS).select(
+    members = _bundles(spark, data).select(
         "path", F.explode(members_of(F.col("content"), names)).alias("member", "content")
     )
     messages = members.select(
@@ -76,7 +85,7 @@ def json_auto_scan(spark: SparkSession, data: str, out: str | None = None) -> Da
 
     Files that fit neither are listed in ``unreadable_files`` under ``out``.
     """
-    files = _files(spark, data, r"^objects/[^/]*/[^/]*\.json\z")
+    files = _loose_files(spark, data, r"[^/]*\.json")
     rows = materialize(read_dialog_files(files), "dialogs")
     unreadable = rows.where(F.col("layout").isNull()).select("path")
     results_folder(spark, out).write("unreadable_files", unreadable)
@@ -86,7 +95,7 @@ def json_auto_scan(spark: SparkSession, data: str, out: str | None = None) -> Da
 def csv_scan(spark: SparkSession, data: str) -> DataFrame:
     """A row per record of the loose label, request and submission files, read by their headers."""
     fields = F.col("fields")
-    return read_csv_files(_files(spark, data, r"^objects/[^/]*/[^/]*\.csv\z")).select(
+    return read_csv_files(_loose_files(spark, data, r"[^/]*\.csv")).select(
         "path",
         "record_no",
         fields["ID"].alias("id"),
@@ -100,84 +109,108 @@ def consensus_filter(
     spark: SparkSession, data: str, consensus: Consensus = Consensus()
 ) -> DataFrame:
     """The labels in the loose label files that have enough votes and agreement."""
-    records = read_csv_files(_files(spark, data, r"^objects/[^/]*/ytrain\.csv\z"))
+    records = read_csv_files(_loose_files(spark, data, r"ytrain\.csv"))
     kept = labels_from_records(records, consensus).where(has_consensus(consensus))
     return kept.select("path", *SPEAKER, "is_bot", F.col("n_votes").alias("votes"), "agreement")
 
 
 def checked_bundle_records(
-    files: DataFrame, results: ParquetFolder, tables: tuple[str, ...] = tuple(DATASET_FILES)
+    data: str, results: ParquetFolder, tables: tuple[str, ...] = tuple(DATASET_FILES)
 ) -> DataFrame:
     """Unpack the bundles once, listing the unsound ones with a reason in ``rejected_bundles``."""
-    records = materialize(datasets.bundle_records(files, tables), "bundles")
+    records = materialize(datasets.bundle_records(_bundles(results.spark, data), tables), "bundles")
     _report_rejections(records, results, "rejected_bundles")
     return records
 
 
+def _load_objects(data: str, results: ParquetFolder) -> dict[tuple[str, str], DataFrame]:
+    write_folder(
+        datasets.bundle_members(_bundles(results.spark, data)), f"{results.folder}/objects"
+    )
+    stored = datasets.object_records(read_folder(results.spark, results.folder, "objects"))
+    tables = datasets.to_tables(materialize(stored, "objects"))
+    return {("objects", name): rows for name, rows in tables.items()}
+
+
+def _load_table(target: str, name: str, rows: DataFrame, results: ParquetFolder) -> DataFrame:
+    folder = f"{results.folder}/{target}"
+    if target == "sorted":
+        ordered = SortedFolder(results.spark, folder)
+        ordered.write(name, rows)
+        return ordered.read(name)
+    collections = CollectionFolder(results.spark, folder)
+    collections.write(name, rows)
+    return collections.read(name, rows.schema)
+
+
+def _load_tables(
+    data: str, results: ParquetFolder, targets: Sequence[str]
+) -> dict[tuple[str, str], DataFrame]:
+    tables = datasets.to_tables(checked_bundle_records(data, results))
+    places = list(itertools.product(targets, tables))
+    loaded = concurrently(
+        results.spark, lambda place: _load_table(*place, tables[place[1]], results), places
+    )
+    return dict(zip(places, loaded, strict=True))
+
+
 def dataset_load(
     spark: SparkSession, data: str, out: str | None = None, target: str = "all"
 ) -> DataFrame:
     """Load the sound bundles into one or all targets under ``out``, and measure what they hold.
 
     ``objects`` gets the members unchanged, in a folder per bundle; ``sorted`` appends to ordered
-    Parquet tables; ``collections`` replaces document collections. A failed write fails the job.
+    Parquet tables; ``collections`` replaces document collections. Unsound bundles are listed in
+    ``rejected_bundles``. A failed write fails the job.
     """
     if target not in (*TARGETS, "all"):
         raise ValueError(f"target must be 'all' or one of {TARGETS}, not {target!r}")
-    results, files = results_folder(spark, out), read_files(spark, data)
-    ordered = SortedFolder(spark, f"{results.folder}/sorted")
-    collections = CollectionFolder(spark, f"{results.folder}/collections")
+    results = results_folder(spark, out)
     wanted = TARGETS if target == "all" else (target,)
-
-    def load_objects() -> dict:
-        if "objects" not in wanted:
-            return {}
-        write_folder(datasets.bundle_members(files), f"{results.folder}/objects")
-        stored = read_folder(spark, f"{results.folder}/objects")
-        loose = stored.withColumn("path", F.concat(F.lit("objects/"), "path"))
-        tables = datasets.to_tables(materialize(datasets.object_records(loose), "objects"))
-        return {("objects", name): rows for name, rows in tables.items()}
-
-    def load_tables() -> dict:
-        tables = datasets.to_tables(checked_bundle_records(files, results))
-
-        def load(destination: tuple[str, str]) -> DataFrame:
-            kind, name = destination
-            if kind == "sorted":
-                ordered.write(name, tables[name])
-                return ordered.read(name)
-            collections.write(name, tables[name])
-            return collections.read(name, tables[name].schema)
-
-        destinations = [(kind, name) for kind in wanted if kind != "objects" for name in tables]
-        return dict(zip(destinations, concurrently(spark, load, destinations), strict=True))
-
-    objects, others = concurrently(spark, operator.call, [load_objects, load_tables])
-    measured = datasets.measure_tables(objects | others, ["target", "table_name"])
-    return measured.select("target", "table_name", *_SIZES)
+    loads = [partial(_load_tables, data, results, [each for each in wanted if each != "objects"])]
+    if "objects" in wanted:
+        loads.append(partial(_load_objects, data, results))
+    stored = ChainMap(*concurrently(spark, operator.call, loads))
+    return datasets.measure_tables(stored, ["target", "table_name"]).drop("null_cells")
+
+
+def load_into_store(store: Store, data: str, out: str | None = None) -> DataFrame:
+    """Write the five tables of the sound bundles to a store, and measure what it then holds."""
+    records = checked_bundle_records(data, results_folder(store.spark, out))
+    tables = datasets.to_tables(records)
+    concurrently(store.spark, lambda name: store.write(name, tables[name]), tables)
+    return _measure(_read_store(store)).select("table_name", *_SIZES)
 
 
-def load_into_store(
-    store: Database | DocumentStore, data: str, out: str | None = None
+def dataset_load_sql(
+    spark: SparkSession,
+    data: str,
+    url: str,
+    out: str | None = None,
+    connections: int = 8,
+    append: bool = False,
+    table_options: str = "",
 ) -> DataFrame:
-    """Replace the five tables of a database or document store with those of the sound bundles.
+    """Replace the five tables of the database at a JDBC URL with those of the sound bundles.
 
-    The result measures what the store holds afterwards.
+    With ``append``, rows are added in key order instead, and missing tables are created with
+    ``table_options``, such as 'ENGINE = MergeTree ORDER BY ({order})'.
     """
-    spark = store.spark
-    records = checked_bundle_records(read_files(spark, data), results_folder(spark, out))
-    concurrently(spark, lambda table: store.write(*table), datasets.to_tables(records).items())
-    return _measure(_read_store(store)).select("table_name", *_SIZES)
+    if append:
+        return load_into_store(
+            SortedDatabase(spark, url, connections, {}, table_options), data, out
+        )
+    return load_into_store(Database(spark, url, connections), data, out)
 
 
-def dataset_load_sql(
-    spark: SparkSession, data: str, url: str, out: str | None = None, connections: int = 8
+def dataset_load_documents(
+    spark: SparkSession, data: str, uri: str, database: str, out: str | None = None
 ) -> DataFrame:
-    """Replace the five tables of the database at a JDBC URL with those of the sound bundles."""
-    return load_into_store(Database(spark, url, connections), data, out)
+    """Replace five collections of a live document store with the tables of the sound bundles."""
+    return load_into_store(DocumentStore.at(spark, uri, database), data, out)
 
 
-def _read_store(store: Database | DocumentStore) -> dict[str, DataFrame]:
+def _read_store(store: Store) -> dict[str, DataFrame]:
     tables = concurrently(store.spark, store.read, DATASET_FILES)
     return dict(zip(DATASET_FILES, tables, strict=True))
 
@@ -198,7 +231,7 @@ def snapshot_from_objects(spark: SparkSession, data: str, out: str | None = None
     Dialog files that cannot be read are listed in ``unreadable_files``.
     """
     results = results_folder(spark, out)
-    records = materialize(datasets.object_records(read_files(spark, data)), "objects")
+    records = materialize(datasets.object_records(read_files(spark, data, "objects")), "objects")
     _report_rejections(records, results, "unreadable_files")
     written = _write_snapshot(datasets.to_tables(records), results)
     return _measure(written).select("table_name", *_SIZES)
@@ -210,7 +243,8 @@ def snapshot_from_collections(spark: SparkSession, data: str, out: str | None =
     Lines that are not JSON objects are kept in ``unreadable_lines``.
     """
     results = results_folder(spark, out)
-    records = materialize(datasets.export_records(read_files(spark, data)), "exports")
+    exports = read_files(spark, data, "collections")
+    records = materialize(datasets.export_records(exports), "exports")
     _report_rejections(records, results, "unreadable_lines")
     written = _write_snapshot(datasets.to_tables(records, keep_path=False), results)
     names = [(name, ",".join(datasets.field_names(rows))) for name, rows in written.items()]
@@ -218,7 +252,7 @@ def snapshot_from_collections(spark: SparkSession, data: str, out: str | None =
     return _measure(written).select("table_name", *_SIZES).join(columns, "table_name")
 
 
-def snapshot_from_store(store: Database | DocumentStore, out: str | None = None) -> DataFrame:
+def snapshot_from_store(store: Store, out: str | None = None) -> DataFrame:
     """Overwrite five Parquet tables under ``out`` with those of a database or document store."""
     return _measure(_write_snapshot(_read_store(store), results_folder(store.spark, out)))
 
@@ -228,11 +262,16 @@ def snapshot_from_sql(spark: SparkSession, url: str, out: str, connections: int
     return snapshot_from_store(Database(spark, url, connections), out)
 
 
+def snapshot_from_documents(spark: SparkSession, uri: str, database: str, out: str) -> DataFrame:
+    """Overwrite five Parquet tables under ``out`` with the collections of a live document store."""
+    return snapshot_from_store(DocumentStore.at(spark, uri, database), out)
+
+
 def open_corpus(source: str, data: str, reports: ParquetFolder) -> Corpus:
     """The corpus that a folder holds as 'bundles', as flat 'tables' or as a 'snapshot'."""
     spark = reports.spark
     if source == "bundles":
-        return BundleCorpus(checked_bundle_records(read_files(spark, data), reports))
+        return BundleCorpus(checked_bundle_records(data, reports))
     if source == "tables":
         return TableCorpus(spark, data)
     if source == "snapshot":

@@ -15,7 +15,7 @@ LEADERBOARD_SIZE = 20
 
 
 def _files(spark: SparkSession, data: str) -> DataFrame:
-    return read_files(spark, data, "tracking_files")
+    return read_files(spark, data, table="tracking_files")
 
 
 def run_store_scan(spark: SparkSession, data: str) -> DataFrame:
@@ -75,13 +75,15 @@ def run_store_import(spark: SparkSession, data: str, store: str | None = None) -
     return local_frame(spark, rows, schema)
 
 
-def latest_run_metrics(spark: SparkSession, data: str, store: str | None = None) -> DataFrame:
+def latest_run_metrics(
+    spark: SparkSession, data: str | None, store: str | None = None
+) -> DataFrame:
     """The current value of every run's metrics."""
     return runs.latest_metrics(TrackingStore(spark, data, store).metrics.read())
 
 
 def run_leaderboard(
-    spark: SparkSession, data: str, store: str | None = None, limit: int = LEADERBOARD_SIZE
+    spark: SparkSession, data: str | None, store: str | None = None, limit: int = LEADERBOARD_SIZE
 ) -> DataFrame:
     """The runs with the lowest validation loss, per experiment and model class."""
     tracking = TrackingStore(spark, data, store)
@@ -91,7 +93,7 @@ def run_leaderboard(
     )
 
 
-def sweep_results(spark: SparkSession, data: str, store: str | None = None) -> DataFrame:
+def sweep_results(spark: SparkSession, data: str | None, store: str | None = None) -> DataFrame:
     """Per sweep setting, over all logged runs: how often it finished, its loss and its duration."""
     tracking = TrackingStore(spark, data, store)
     return runs.settings_report(tracking.runs.read(), tracking.metrics.read())

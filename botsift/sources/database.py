@@ -48,16 +48,6 @@ class Database:
                 return
         raise BotsiftError(f"table {name} does not hold the {expected} rows that were loaded")
 
-    def append_sorted(self, name: str, rows: DataFrame, table_options: str = "") -> None:
-        """Create the table if it is missing, then insert the rows in key order.
-
-        ``table_options`` ends the CREATE TABLE statement, with ``{order}`` standing for the key
-        columns, as in ``ENGINE = MergeTree ORDER BY ({order})``.
-        """
-        order = [column for column in SORT_COLUMNS if column in rows.columns]
-        clause = table_options.format(order=", ".join(map(_identifier, order)))
-        self._insert(name, rows.sortWithinPartitions(*order) if order else rows, "append", clause)
-
     def read(self, name: str) -> DataFrame:
         """A whole table, read in ranges of the integer column that spans the most values."""
         reader = self._reader(_identifier(name))
@@ -107,6 +97,23 @@ class Database:
         ).save()
 
 
+@dataclass(frozen=True)
+class SortedDatabase(Database):
+    """A database whose tables only grow, such as a column store.
+
+    ``table_options`` ends each CREATE TABLE statement; ``{order}`` in it stands for the key
+    columns.
+    """
+
+    table_options: str = ""
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Create the table if it is missing, then insert the rows in key order, at least once."""
+        order = [column for column in SORT_COLUMNS if column in rows.columns]
+        clause = self.table_options.replace("{order}", ", ".join(map(_identifier, order)))
+        self._insert(name, rows.sortWithinPartitions(*order) if order else rows, "append", clause)
+
+
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

@@ -32,10 +32,8 @@ _TEXT_FIELDS = ("dialog_id", "ID", "text")
 
 
 def files_matching(files: DataFrame, pattern: str) -> DataFrame:
-    """The files whose path matches a regular expression that starts with ``^folder/``."""
-    folder = pattern[1 : pattern.index("/") + 1]
-    # The prefix test can skip Parquet row groups; the expression cannot.
-    return files.where(F.col("path").startswith(folder) & F.col("path").rlike(pattern))
+    """The files whose path matches a regular expression."""
+    return files.where(F.col("path").rlike(pattern))
 
 
 def _checked_bundles(files: DataFrame) -> DataFrame:

@@ -13,26 +13,36 @@ from botsift import storage
 from botsift.functions.parsing import is_filled
 from botsift.sources.tables import read_optional_table
 
+_BYTES_PER_TASK = 32 * 2**20
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder on any Hadoop file system, with its path relative to the folder."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return relative_to(folder, files)
+
+def read_folder(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
+    """The files below a folder, or only those ``within`` one subfolder, with relative paths."""
+    files = spark.read.format("binaryFile").load(f"{folder}/{within}", recursiveFileLookup=True)
+    # Spark starts a task for every few dozen files, however small they are.
+    needed = storage.estimated_bytes(files) // _BYTES_PER_TASK
+    return relative_to(folder, files).coalesce(max(needed, spark.sparkContext.defaultParallelism))
 
 
 def relative_to(folder: str, files: DataFrame) -> DataFrame:
     """Rows of Spark's binary file source, with their paths made relative to a folder."""
     root = storage.qualified(files.sparkSession, folder).rstrip("/")
-    relative = F.substr("path", F.lit(len(root) + 2))
+    # A filter on the metadata column skips files unopened. Its paths are percent-encoded.
+    absolute = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    relative = F.substr(absolute, F.lit(len(root) + 2))
     return files.select(
         relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content"
     )
 
 
-def read_files(spark: SparkSession, data: str, table: str = "dataset_files") -> DataFrame:
+def read_files(
+    spark: SparkSession, data: str, within: str = "", table: str = "dataset_files"
+) -> DataFrame:
     """The files packed in a table of the data folder or, without that table, the folder's own."""
     packed = read_optional_table(spark, data, table)
-    return read_folder(spark, data) if packed is None else packed
+    if packed is None:
+        return read_folder(spark, data, within)
+    return packed.where(F.col("path").startswith(f"{within}/")) if within else packed
 
 
 def lines_of(texts: DataFrame) -> DataFrame:

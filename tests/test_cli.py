@@ -41,3 +41,8 @@ def test_load_snapshot_analyze_train_and_serve(spark, small_data, tmp_path):
     )
     (run,) = TrackingStore(spark, folder=str(store)).runs.read().collect()
     assert run.params["model_params.C"] == "2.0"
+
+
+def test_expected_failure_is_a_short_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="promote-models: no run belongs"):
+        cli.main(["promote-models", "--store", str(tmp_path)])

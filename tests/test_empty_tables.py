@@ -8,7 +8,13 @@ from botsift.schemas import TABLES
 from tests.support import deliver, sample_table
 
 MODEL_TABLES = ("model_versions", "model_aliases", "model_weights")
-NEED_MORE_THAN_A_FOLDER = ("analyze", "dataset-load-sql", "snapshot-from-sql")
+NEED_MORE_THAN_A_FOLDER = (
+    "analyze",
+    "dataset-load-sql",
+    "dataset-load-documents",
+    "snapshot-from-sql",
+    "snapshot-from-documents",
+)
 NEED_A_VOCABULARY = ("vocabulary", "tfidf", "tfidf-requests", "sweep-run", "sweep-promote-serve")
 READ_ONLY_MODELS = ("latest-versions", "resolve-model-versions", "ensure-champion")
 

@@ -39,7 +39,7 @@ MEMBERS = {
 }
 LINE = '{"dialog_id": "d", "text": "hi"}'
 ODD_FILES = {
-    "bundles/good one.zip": zipped(MEMBERS | {"notes/train.json": "{"}),
+    "bundles/good one+50%.zip": zipped(MEMBERS | {"notes/train.json": "{"}),
     "bundles/stored.zip": zipped(MEMBERS, zipfile.ZIP_STORED),
     "bundles/flipped.zip": zipped(MEMBERS, zipfile.ZIP_STORED).replace(b"short", b"shirt"),
     "bundles/empty.zip": b"",
@@ -156,9 +156,9 @@ def test_all_targets_hold_the_sound_bundles(spark, files):
 
 def test_objects_are_copied_unchanged_and_can_be_snapshotted(spark, odd_files, tmp_path):
     ingest.dataset_load(spark, odd_files, str(tmp_path), "objects")
-    assert {path.name for path in (tmp_path / "objects").iterdir()} == {"good one", "stored"}
+    assert {path.name for path in (tmp_path / "objects").iterdir()} == {"good one+50%", "stored"}
     for name, content in MEMBERS.items():
-        assert (tmp_path / "objects" / "good one" / name).read_bytes() == content.encode()
+        assert (tmp_path / "objects" / "good one+50%" / name).read_bytes() == content.encode()
     assert not (tmp_path / "sorted").exists()
     assert ParquetFolder(spark, str(tmp_path)).read("rejected_bundles").count() == 8
     assert_same_rows(
@@ -190,6 +190,8 @@ def test_database_load_replaces_and_snapshots_exactly(spark, odd_files, tmp_path
         sizes = ingest.dataset_load_sql(spark, odd_files, database.url)
         assert_same_rows(sizes, plain.bundle_sizes(odd_files))
         ingest.snapshot_from_sql(spark, database.url, f"{tmp_path}/snapshot")
+        appended = ingest.dataset_load_sql(spark, odd_files, database.url, append=True)
+        assert appended.where("table_name = 'train'").first().num_rows == 24
     ingest.dataset_load(spark, odd_files, str(tmp_path), "sorted")
     for table in DATASET_FILES:
         assert_same_rows(

@@ -13,7 +13,7 @@ from botsift.session import local_frame
 from botsift.sources import versioned
 from botsift.sources.collections import CollectionFolder, DocumentStore
 from botsift.sources.csv_files import read_submission, write_submission
-from botsift.sources.database import Database, embedded_database
+from botsift.sources.database import Database, SortedDatabase, embedded_database
 from botsift.sources.tables import SortedFolder, write_parquet
 from botsift.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, frame
@@ -95,7 +95,7 @@ def test_database_replaces_appends_and_reads_in_parallel(spark, messages):
     with embedded_database(spark) as database:
         for _ in range(2):
             database.write("replaced", messages)
-            database.append_sorted("appended", messages)
+            SortedDatabase(spark, database.url).write("appended", messages)
         assert_same_rows(database.read("replaced"), messages)
         assert_same_rows(database.read("appended"), messages.union(messages))
         assert database.read("replaced").rdd.getNumPartitions() == database.connections

@@ -118,7 +118,7 @@ def checked_bundle_records(
     data: str, results: ParquetFolder, tables: tuple[str, ...] = tuple(DATASET_FILES)
 ) -> DataFrame:
     """Unpack the bundles once, listing the unsound ones with a reason in ``rejected_bundles``."""
-    records = materialize(datasets.bundle_records(_bundles(results.spark, data), tables), "bundles")
+    records = datasets.written(datasets.bundle_records(_bundles(results.spark, data), tables))
     _report_rejections(records, results, "rejected_bundles")
     return records
 
@@ -128,7 +128,7 @@ def _load_objects(data: str, results: ParquetFolder) -> dict[tuple[str, str], Da
         datasets.bundle_members(_bundles(results.spark, data)), f"{results.folder}/objects"
     )
     stored = datasets.object_records(read_folder(results.spark, results.folder, "objects"))
-    tables = datasets.to_tables(materialize(stored, "objects"))
+    tables = datasets.to_tables(datasets.written(stored))
     return {("objects", name): rows for name, rows in tables.items()}
 
 
@@ -231,7 +231,7 @@ def snapshot_from_objects(spark: SparkSession, data: str, out: str | None = None
     Dialog files that cannot be read are listed in ``unreadable_files``.
     """
     results = results_folder(spark, out)
-    records = materialize(datasets.object_records(read_files(spark, data, "objects")), "objects")
+    records = datasets.written(datasets.object_records(read_files(spark, data, "objects")))
     _report_rejections(records, results, "unreadable_files")
     written = _write_snapshot(datasets.to_tables(records), results)
     return _measure(written).select("table_name", *_SIZES)
@@ -244,7 +244,7 @@ def snapshot_from_collections(spark: SparkSession, data: str, out: str | None =
     """
     results = results_folder(spark, out)
     exports = read_files(spark, data, "collections")
-    records = materialize(datasets.export_records(exports), "exports")
+    records = datasets.written(datasets.export_records(exports))
     _report_rejections(records, results, "unreadable_lines")
     written = _write_snapshot(datasets.to_tables(records, keep_path=False), results)
     names = [(name, ",".join(datasets.field_names(rows))) for name, rows in written.items()]

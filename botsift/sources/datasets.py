@@ -7,7 +7,6 @@ knowing the columns; ``to_tables`` then finds the columns and their types.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from botsift.sources.csv_files import read_csv_files, records_of
 from botsift.sources.dialog_json import messages_of_document, read_dialog_files
 from botsift.sources.files import lines_of
 from botsift.sources.tables import quoted
+from botsift.storage import materialize
 
 BUNDLE_PATHS = r"^bundles/[^/]*\.zip\z"
 LOADED = "loaded"
@@ -100,8 +100,11 @@ def bundle_members(files: DataFrame) -> DataFrame:
     """The unchanged members of the sound bundles, as the files ``<bundle>/<member>``."""
     sound = _checked_bundles(files).where(F.col("status") == LOADED)
     members = sound.select("path", F.explode("members").alias("member", "content"))
-    batch = F.regexp_extract("path", r"(?s)^bundles/(.*)\.zip\z", 1)
-    return members.select(F.concat_ws("/", batch, "member").alias("path"), "content")
+    name = F.regexp_extract("path", r"(?s)^bundles/(.*)\.zip\z", 1)
+    # A name that Hadoop would hide or reject as a folder is spelt in hex.
+    is_plain = name.rlike(r"^[^._%:][^:]*\z")
+    folder = F.when(is_plain, name).otherwise(F.concat(F.lit("%"), F.hex(name)))
+    return members.select(F.concat_ws("/", folder, "member").alias("path"), "content")
 
 
 def _table_of_file() -> Column:
@@ -141,6 +144,11 @@ def export_records(files: DataFrame) -> DataFrame:
     )
 
 
+def written(records: DataFrame) -> DataFrame:
+    """The records from a scratch table, laid out so that each table's can be read on their own."""
+    return materialize(records, "records", partition_by="table_name")
+
+
 def of_table(records: DataFrame, table: str) -> DataFrame:
     """The records of one table."""
     return records.where(F.col("table_name") == table)
@@ -210,7 +218,7 @@ def to_tables(
     """The five flat tables, with a column for every field that any of their records has.
 
     Nothing is cleaned: a column is numeric only if that loses nothing, and never unless ``typed``.
-    ``records`` is read once here and once per table, so it should be written or cached.
+    ``records`` is read once here and once per table, so it should be ``written``.
     """
     kinds: dict[str, dict[str, set]] = {table: {} for table in DATASET_FILES}
     for field in _discover_fields(records):
@@ -240,13 +248,13 @@ def measure_tables(tables: Mapping[tuple[str, ...], DataFrame], by: Sequence[str
         def text_of(column: str) -> Column:
             return (F.col(column) if column in table.columns else F.lit(None)).cast("string")
 
-        nulls = [F.col(quoted(column)).isNull().cast("int") for column in table.columns]
+        nulls = [F.col(quoted(column)).isNull() for column in table.columns]
         return table.select(
             *[F.lit(value).alias(column) for column, value in zip(by, name, strict=True)],
             F.lit(1).alias("row"),
             text_of("dialog_id").alias("dialog_id"),
             F.length(text_of("text")).alias("chars"),
-            reduce(lambda left, right: left + right, nulls).alias("nulls"),
+            F.size(F.array_remove(F.array(*nulls), False)).alias("nulls"),
         )
 
     parts = [cells(name, table) for name, table in tables.items()]

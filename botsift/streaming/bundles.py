@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from botsift.session import concurrently, union_all
 from botsift.sources import datasets
 from botsift.sources.versioned import VersionedTable
-from botsift.storage import materialize
 from botsift.streaming.running import StreamOptions, output_folder
 
 _ROW_COUNTS = {
@@ -37,7 +36,7 @@ def start_bundle_ingest(
     spark = files.sparkSession
 
     def apply(batch: DataFrame, label: str) -> None:
-        records = materialize(datasets.bundle_records(batch), "bundles")
+        records = datasets.written(datasets.bundle_records(batch))
         tables = datasets.to_tables(records, typed=False)
         concurrently(
             spark, lambda name: _table(spark, out, name).write(tables[name], label), tables

@@ -166,6 +166,14 @@ def test_objects_are_copied_unchanged_and_can_be_snapshotted(spark, odd_files, t
     )
 
 
+def test_awkward_bundle_names_get_usable_folders(spark, tmp_path):
+    names = ["", "..", "_hidden", "12:30", "%5F", "a=b", "[*]"]
+    rows = [(f"bundles/{name}.zip", at(0), zipped(MEMBERS)) for name in names]
+    data = deliver(tmp_path, dataset_files=rows)
+    sizes = ingest.dataset_load(spark, data, target="objects")
+    assert_same_rows(sizes.drop("target"), plain.bundle_sizes(data))
+
+
 def test_sorted_target_appends_and_keeps_every_field(spark, odd_files, tmp_path):
     for _ in range(2):
         sizes = ingest.dataset_load(spark, odd_files, str(tmp_path), "sorted")

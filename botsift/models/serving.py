@@ -16,9 +16,6 @@ from botsift.sources.tracking import TrackingStore
 
 logger = logging.getLogger(__name__)
 
-# Sources that are names in another registry rather than folders.
-_LOGICAL_SOURCES = ("models:/", "runs:/")
-
 
 @dataclass(frozen=True)
 class ServedModel:
@@ -42,8 +39,6 @@ def load_source(store: TrackingStore, source: str) -> Model:
         model = model_from_weights(store.imported_weights.where(F.col("source") == source))
         if model is not None:
             return model
-    if source.startswith(_LOGICAL_SOURCES):
-        raise ModelUnavailableError(f"there are no weights for {source}")
     return load_model(store.spark, source)
 
 

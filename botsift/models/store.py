@@ -2,6 +2,8 @@
 
 import numpy as np
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,10 +85,17 @@ def all_models_if_small(weights: DataFrame) -> dict[str, Classifier] | None:
     }
 
 
+def _is_reachable(spark: SparkSession, path: str) -> bool:
+    try:
+        return storage.exists(spark, path)
+    except (Py4JJavaError, IllegalArgumentException):
+        return False
+
+
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Load what ``save_model`` wrote, from those files alone."""
-    if not storage.exists(spark, f"{folder}/settings"):
-        raise ModelUnavailableError(f"no saved model in {folder}")
+    if not _is_reachable(spark, f"{folder}/settings"):
+        raise ModelUnavailableError(f"no weights or saved model can be found for {folder}")
     saved = spark.read.schema(_SETTINGS_SCHEMA).parquet(f"{folder}/settings").first()
     if saved is None or saved.token_pattern != TOKEN_PATTERN:
         raise ModelUnavailableError(f"the model in {folder} is incomplete or has other tokens")

@@ -1,9 +1,9 @@
 """Parquet tables whose writes take effect completely or not at all."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +15,9 @@ from botsift.session import local_frame
 _MARKER = "_COMMITTED"
 _MAX_PENDING_UPSERTS = 32
 
+# Writes are grouped into subfolders, so that an old stream need not list all it ever wrote.
+_COMMITS_PER_PAGE = 100
+
 
 class _Commit(NamedTuple):
     number: int
@@ -23,9 +26,14 @@ class _Commit(NamedTuple):
     path: str
 
 
-def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with ``changes`` added, replacing the rows that have the same keys."""
-    return changes.unionByName(stored.join(changes, list(keys), "left_anti")).select(stored.columns)
+def _back_to_full(newest_first: Iterable[_Commit]) -> list[_Commit]:
+    """The commits that make up a table: the newest full one and all after it."""
+    needed = []
+    for commit in newest_first:
+        needed.append(commit)
+        if commit.is_full:
+            break
+    return needed
 
 
 @dataclass(frozen=True)
@@ -37,8 +45,8 @@ class VersionedTable:
     replaces the rows that have the same keys; without, it appends. Until the first write the table
     holds ``initial``, which that write copies.
 
-    A write may carry a ``label``, such as a stream's batch id. Repeating a labelled write does
-    nothing, which makes replayed batches harmless.
+    A write may carry a ``label``, such as a stream's batch id. Repeating a recent labelled write
+    does nothing, which makes a replayed batch harmless.
     """
 
     spark: SparkSession
@@ -48,28 +56,32 @@ class VersionedTable:
     initial: DataFrame | None = None
     extra_columns: bool = False
 
-    def read(self, before: str | None = None, only: Sequence[str] | None = None) -> DataFrame:
+    def read(self, before: str | None = None, only: Collection[str] | None = None) -> DataFrame:
         """The current rows.
 
-        ``before`` leaves out the write with that label and all later ones; ``only`` keeps just the
-        writes with the given labels.
+        ``before`` leaves out the recent write with that label and all later ones; ``only`` keeps
+        just the writes with the given labels.
         """
-        commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
-        return self._rows([commit for commit in commits if only is None or commit.label in only])
+        commits = self._newest_first()
+        if before and (replayed := self._find(before)):
+            commits = (commit for commit in commits if commit.number < replayed.number)
+        if only is not None:
+            commits = (commit for commit in commits if commit.label in only)
+        return self._rows(_back_to_full(commits))
 
-    def labels(self) -> list[str]:
-        """The labels of the completed writes, oldest first."""
-        return [commit.label for commit in self._commits()]
+    def labels(self) -> set[str]:
+        """The labels of all completed writes."""
+        return {commit.label for commit in self._newest_first()}
 
     def write(self, rows: DataFrame, label: str = "") -> None:
         """Upsert or append ``rows``. Only they are written, apart from an occasional compaction."""
-        commits = self._commits()
-        if label and any(commit.label == label for commit in commits):
+        if label and self._find(label):
             return
-        if not commits and self.initial is not None:
+        recent = _back_to_full(self._recent())
+        if not recent and self.initial is not None:
             self.replace(self.initial)
-        elif self.keys and len(_since_last_full(commits)[1:]) > _MAX_PENDING_UPSERTS:
-            self.replace(self._rows(commits))
+        elif self.keys and len(recent) - 1 > _MAX_PENDING_UPSERTS:
+            self.replace(self.read())
         self._commit(rows, "part", label)
 
     def replace(self, rows: DataFrame) -> None:
@@ -77,47 +89,42 @@ class VersionedTable:
         self._commit(rows, "full", "")
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((commit.number for commit in self._commits()), default=0) + 1
-        path = f"{self.folder}/{number:010d}_{kind}_{uuid.uuid4().hex[:8]}_{label}"
+        number = next((commit.number for commit in self._newest_first()), 0) + 1
+        page = f"{self.folder}/{number // _COMMITS_PER_PAGE:08d}"
+        path = f"{page}/{number:010d}_{kind}_{uuid.uuid4().hex[:8]}_{label}"
         (rows.withColumn("_commit", F.lit(number)) if self.keys else rows).write.parquet(path)
         storage.touch(self.spark, f"{path}/{_MARKER}")
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in storage.matching_paths(self.spark, f"{self.folder}/*/{_MARKER}"):
-            path = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _, label = path.rpartition("/")[2].split("_", 3)
-            commits.append(_Commit(int(number), kind == "full", label, path))
-        return commits
+    def _newest_first(self) -> Iterator[_Commit]:
+        for page in reversed(storage.matching_paths(self.spark, f"{self.folder}/[0-9]*")):
+            for marker in reversed(storage.matching_paths(self.spark, f"{page}/*/{_MARKER}")):
+                path = marker.removesuffix(f"/{_MARKER}")
+                number, kind, _, label = path.rpartition("/")[2].split("_", 3)
+                yield _Commit(int(number), kind == "full", label, path)
+
+    def _recent(self) -> Iterator[_Commit]:
+        return islice(self._newest_first(), _COMMITS_PER_PAGE)
+
+    def _find(self, label: str) -> _Commit | None:
+        return next((commit for commit in self._recent() if commit.label == label), None)
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
         if not commits and self.initial is not None:
             return self.initial
         if not commits:
             return local_frame(self.spark, [], self.schema)
-        first, *later = _since_last_full(commits)
-        stored = self._scan([first]).drop("_commit")
-        if not later:
-            return stored
-        changes = self._scan(later)
-        if self.keys and len(later) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = changes.where(F.col("_age") == 1)
-        return self._combine(stored, changes.drop("_commit", "_age"))
+        *later, first = commits
+        if not (self.keys and later):
+            return self._scan(commits).drop("_commit")
+        stored, changes = self._scan([first]), self._scan(later)
+        untouched = stored.join(changes, list(self.keys), "left_anti")
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return changes.unionByName(untouched).drop("_commit")
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         paths = [commit.path for commit in commits]
         if self.extra_columns:
             return self.spark.read.parquet(*paths, mergeSchema=True)
         return self.spark.read.schema(f"{self.schema}, _commit int").parquet(*paths)
-
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        if self.keys:
-            return upserted(stored, changes, self.keys)
-        return stored.unionByName(changes, allowMissingColumns=self.extra_columns)
-
-
-def _since_last_full(commits: list[_Commit]) -> list[_Commit]:
-    start = max((place for place, commit in enumerate(commits) if commit.is_full), default=0)
-    return commits[start:]

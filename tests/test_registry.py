@@ -5,7 +5,7 @@ import math
 import pytest
 
 from botsift.errors import ModelUnavailableError, UnknownExperimentError
-from botsift.models.serving import load_alias
+from botsift.models.serving import load_alias, load_source
 from botsift.plans import registry, tracking
 from botsift.sources.tracking import TrackingStore
 from tests.support import assert_same_rows, at, deliver, rows_of
@@ -153,3 +153,9 @@ def test_service_start(spark, five_ways, tmp_path):
 def test_dead_alias_or_missing_weights_is_an_error(spark, five_ways, name, alias):
     with pytest.raises(ModelUnavailableError):
         load_alias(TrackingStore(spark, five_ways), name, alias)
+
+
+@pytest.mark.parametrize("source", ["models:/m-1", "elsewhere://bucket/model", "a:b", "no/folder"])
+def test_source_that_is_no_readable_folder_is_unavailable(spark, source):
+    with pytest.raises(ModelUnavailableError):
+        load_source(TrackingStore(spark), source)

@@ -149,7 +149,7 @@ def test_versioned_table_upserts_over_its_initial_rows(spark, tmp_path, monkeypa
         assert_same_rows(
             VersionedTable(spark, str(tmp_path), PAIRS, ("key",)).read(), expected.items()
         )
-    assert len(list(tmp_path.glob("*_full_*"))) == 2
+    assert len(list(tmp_path.glob("*/*_full_*"))) == 2
 
 
 def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -161,7 +161,8 @@ def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [("0", 9)])
 
 
-def test_labelled_write_happens_once(spark, tmp_path):
+def test_labelled_write_happens_once_even_across_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_COMMITS_PER_PAGE", 2)
     table = VersionedTable(spark, str(tmp_path), PAIRS)
     for label in ("one", "two", "two"):
         table.write(local_frame(spark, [(label, 1)], PAIRS), label)

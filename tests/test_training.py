@@ -101,6 +101,28 @@ def test_calibrated_svc_is_as_good_as_the_exact_kernel(spark, data, training_set
     assert losses[0] < losses[1] - 0.1
 
 
+def test_curve_is_learnt_out_of_fold_and_held_out_rows_change_nothing(spark, tmp_path):
+    # Made-up texts with random labels. The classifier learns them by heart, but has nothing to
+    # say about a row that it has not seen.
+    draw = random.Random(8)
+    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(8)) for _ in range(500)]
+    labels = [draw.randrange(2) for _ in texts]
+
+    def calibrated(folder):
+        rows = training.svc_calibrate(spark, corpus_of(tmp_path / folder, texts, labels))
+        return rows.toPandas().set_index("dialog_id").sort_index()
+
+    first = calibrated("first")
+    train = first[first.split == "train"]
+    assert exact.roc_auc(train.margin, train.is_bot) > 0.99
+    assert train.is_bot_probability.between(0.25, 0.75).all()
+
+    for dialog in first.index[first.split == "val"]:
+        texts[int(dialog[1:])] = "something else entirely"
+    second = calibrated("second").loc[train.index]
+    np.testing.assert_allclose(second.is_bot_probability, train.is_bot_probability, atol=1e-4)
+
+
 def test_radial_kernel_learns_what_a_linear_one_cannot(spark, tmp_path):
     # Made-up texts in which a bot uses one marker word but not both.
     draw = random.Random(4)

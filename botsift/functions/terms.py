@@ -5,7 +5,9 @@ exploding every term in order to aggregate it again takes three times as long. S
 work on whole Arrow batches, with no Python per row.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,13 @@ from botsift.functions.text import tokenize
 from botsift.schemas import INTERCEPT
 from botsift.settings import NgramRange
 
-ENTRIES = "array<struct<column: int, term_count: bigint>>"
+# Working through a batch in steps bounds a task's memory, however long the texts are.
+_TOKENS_PER_STEP = 250_000
+
+
+def _steps(sizes: np.ndarray) -> list[slice]:
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _TOKENS_PER_STEP)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *starts, len(sizes)])]
 
 
 def _occurrences(
@@ -67,8 +75,12 @@ class Passage:
         """A text column on its own."""
         return cls(tokenize(F.col(text)))
 
-    def _apply(self, count, data_type: str) -> Column:
-        function = F.arrow_udf(count, data_type)
+    def _apply(self, count: Callable[[pa.Array, pa.Array], pa.Array], data_type: str) -> Column:
+        def count_terms(token_lists: pa.Array, lead_in_sizes: pa.Array) -> pa.Array:
+            steps = _steps(list_lengths(token_lists))
+            return pa.concat_arrays([count(token_lists[at], lead_in_sizes[at]) for at in steps])
+
+        function = F.arrow_udf(count_terms, data_type)
         if self.lead_in is None:
             return function(self.tokens, F.lit(0))
         return function(F.concat(self.lead_in, self.tokens), F.size(self.lead_in))
@@ -99,4 +111,4 @@ class Passage:
             counts = SparseRows.count(len(token_lists), rows[columns >= 0], columns[columns >= 0])
             return counts.as_lists(column=counts.columns.astype(np.int32), term_count=counts.values)
 
-        return self._apply(count, ENTRIES)
+        return self._apply(count, "array<struct<column: int, term_count: bigint>>")

@@ -16,7 +16,7 @@ from botsift.schemas import DATASET_FILES, DIALOG_TABLES, SPEAKER
 from botsift.session import concurrently, local_frame
 from botsift.settings import Consensus
 from botsift.sources import datasets
-from botsift.sources.archives import member_report, members_of
+from botsift.sources.archives import member_report, unpack
 from botsift.sources.collections import CollectionFolder, DocumentStore
 from botsift.sources.corpus import BundleCorpus, Corpus, SnapshotCorpus, TableCorpus
 from botsift.sources.csv_files import read_csv_files
@@ -69,9 +69,8 @@ def bundle_status(spark: SparkSession, data: str) -> DataFrame:
 def dialog_json_scan(spark: SparkSession, data: str) -> DataFrame:
     """A row per message of every readable dialog file in the bundles, sound or not."""
     names = [DATASET_FILES[table] for table in DIALOG_TABLES]
-    members = _bundles(spark, data).select(
-        "path", F.explode(members_of(F.col("content"), names)).alias("member", "content")
-    )
+    unpacked = unpack(_bundles(spark, data), names)
+    members = unpacked.select("path", F.explode("members").alias("member", "content"))
     messages = members.select(
         "path",
         F.substring_index("member", ".", 1).alias("dataset"),

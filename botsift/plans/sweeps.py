@@ -1,6 +1,7 @@
 """The sweep over label settings and model classes, and the cycle from sweep to serving."""
 
 import hashlib
+import logging
 import threading
 from collections.abc import Sequence
 
@@ -26,6 +27,8 @@ from botsift.storage import materialize
 from botsift.streaming.answers import read_versioned_predictions, start_predictions
 from botsift.streaming.running import StreamOptions, output_folder
 
+logger = logging.getLogger(__name__)
+
 _CELL_TAG = "sweep.cell"
 _KEY_TAG = "sweep.cell_key"
 
@@ -34,6 +37,7 @@ def _loosest(cells: Sequence[Cell]) -> Consensus:
     return Consensus(
         min(cell.consensus.min_votes for cell in cells),
         min(cell.consensus.min_agreement for cell in cells),
+        cells[0].consensus.missing_votes,
     )
 
 
@@ -113,6 +117,9 @@ class _Sweep:
         """Fit, evaluate, save and log the cells without a run. They share one term matrix."""
         done = {key for (key,) in self._finished_runs().select(F.col("tags")[_KEY_TAG]).collect()}
         pending = [cell for cell in self.cells if self._key(cell) not in done]
+        logger.info(
+            "sweep %s: %d cells done earlier, %d to fit", self.name, len(done), len(pending)
+        )
         if not pending:
             return
         split_of = {each: f"split_{place}" for place, each in enumerate(_label_settings(pending))}

@@ -16,7 +16,7 @@ from botsift.functions.numeric import total
 from botsift.functions.parsing import as_text, evaluated_once, json_object
 from botsift.schemas import CSV_TABLES, DATASET_FILES, DIALOG_TABLES
 from botsift.session import local_frame, union_all
-from botsift.sources.archives import members_of
+from botsift.sources.archives import unpack
 from botsift.sources.csv_files import read_csv_files, records_of
 from botsift.sources.dialog_json import messages_of_document, read_dialog_files
 from botsift.sources.files import lines_of
@@ -39,9 +39,7 @@ def files_matching(files: DataFrame, pattern: str) -> DataFrame:
 def _checked_bundles(files: DataFrame) -> DataFrame:
     names = list(DATASET_FILES.values())
     members = F.col("members")
-    unpacked = files_matching(files, BUNDLE_PATHS).select(
-        "path", members_of(F.col("content"), names).alias("members")
-    )
+    unpacked = unpack(files_matching(files, BUNDLE_PATHS), names)
     dialogs = F.struct(
         *[
             messages_of_document(as_text(members[DATASET_FILES[table]])).alias(table)

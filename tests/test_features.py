@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsift.errors import UntrainableError
+from botsift.functions import terms
 from botsift.operators import documents, messages, vocabulary
 from botsift.operators.documents import Documents
 from botsift.plans import preparation, preparation_sql
@@ -48,7 +49,10 @@ def test_documents_keep_every_message_in_order(spark, odd_dialogs, any_group_siz
 
 
 @pytest.mark.parametrize("ngram_range", [(1, 1), (1, 2), (2, 5)])
-def test_terms_are_those_of_the_joined_text(spark, odd_dialogs, any_group_size, ngram_range):
+def test_terms_are_those_of_the_joined_text(
+    spark, odd_dialogs, any_group_size, ngram_range, monkeypatch
+):
+    monkeypatch.setattr(terms, "_TOKENS_PER_STEP", 7)
     cleaned = messages.normalize(frame(spark, "dialog_messages", odd_dialogs))
     counts = Documents.of_speakers(cleaned, ngram_range=ngram_range).term_counts()
     expected = [
@@ -98,8 +102,8 @@ def test_tfidf_by_hand(spark):
 
 def test_ties_at_the_cut_go_to_the_first_code_point(spark):
     corpus = corpus_of(spark, ["zz zz 𐐨𐐨 ｆｆ яя"] * 2)
-    terms = fit(corpus, max_features=3, ngram_range=(1, 1))["term"].to_pylist()
-    assert terms == ["zz", "яя", "ｆｆ"]
+    chosen = fit(corpus, max_features=3, ngram_range=(1, 1))["term"].to_pylist()
+    assert chosen == ["zz", "яя", "ｆｆ"]
 
 
 def test_empty_vocabulary_is_an_error(spark):

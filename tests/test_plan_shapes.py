@@ -6,6 +6,8 @@ import pytest
 
 from botsift.plans import analysis, evaluation, ingest, scoring, tracking, traffic
 
+PYTHON_STEP = "(?:ArrowEvalPython|BatchEvalPython|MapInArrow)"
+
 
 @pytest.fixture
 def plan_of(spark, small_data, capsys):
@@ -33,13 +35,13 @@ def test_dialog_stats_never_joins_messages_and_reads_only_what_it_needs(plan_of)
 
 def test_documents_are_scored_with_one_shuffle_and_one_python_step(plan_of):
     plan = plan_of(scoring.predict_proba)
-    assert (steps(plan, "Exchange"), steps(plan, "ArrowEvalPython")) == (1, 1)
+    assert (steps(plan, "Exchange"), steps(plan, PYTHON_STEP)) == (1, 1)
 
 
 @pytest.mark.parametrize("job", [traffic.prediction_records, ingest.dialog_json_scan])
 def test_row_by_row_jobs_parse_once_and_do_not_shuffle(plan_of, job):
     plan = plan_of(job)
-    assert (steps(plan, "Exchange"), steps(plan, "ArrowEvalPython")) == (0, 1)
+    assert (steps(plan, "Exchange"), steps(plan, PYTHON_STEP)) == (0, 1)
     assert plan.count("from_json(") == 1
 
 

@@ -21,7 +21,9 @@ _STRICT_JSON = {
 def as_integer(text: Column, data_type: str = "int") -> Column:
     """ASCII digits with an optional sign and outer spaces, if they fit ``data_type``."""
     text = text.cast("string")
-    return F.when(text.rlike(rf"^ *{INTEGER} *\z"), text.try_cast(data_type))
+    # Nearly every participant is a single digit, which is much cheaper to test for.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_digit | text.rlike(rf"^ *{INTEGER} *\z"), text.try_cast(data_type))
 
 
 def as_number(text: Column) -> Column:

@@ -17,15 +17,15 @@ MAX_HOT_GROUPS = 10_000
 
 SERIAL = "_serial"
 
-_SAMPLED_ROWS_PER_FULL_GROUP = 50
+_SAMPLED_ROWS_PER_HOT_GROUP = 50
 _TYPICAL_ROW_BYTES = 100
 _PIECES_PER_PARTITION = 4
 _MAX_TOP_PARTITIONS = 200
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The size above which a group is spread over several tasks."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, "50000"))
+    """The size above which a group is always spread over several tasks."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, "500000"))
 
 
 def _num_partitions(spark: SparkSession) -> int:
@@ -45,23 +45,30 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """Estimate from a sample of the key columns which groups are hot, if any.
 
-    The estimate only chooses how groups are processed. Results are the same whichever way it errs.
+    A group is hot above ``max_group_rows``, and from a tenth of that if it outweighs an average
+    partition. The estimate only chooses how groups are processed. Results are the same whichever
+    way it errs.
     """
     spark = rows.sparkSession
-    limit = max_group_rows(spark)
-    if estimated_bytes(rows) <= limit * _TYPICAL_ROW_BYTES:
+    limit, partitions = max_group_rows(spark), _num_partitions(spark)
+    harmless = limit / 10
+    if estimated_bytes(rows) <= harmless * _TYPICAL_ROW_BYTES:
         return None
-    fraction = min(1.0, _SAMPLED_ROWS_PER_FULL_GROUP / limit)
+
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / harmless)
     key_hash = f"xxhash64({', '.join(['0', *keys])})"
-    sampled = rows.select(*keys).sample(fraction, SEED)
-    sizes = sampled.groupBy(F.expr(key_hash).alias("key_hash")).agg(F.count("*").alias("seen"))
-    largest = sizes.where(F.col("seen") > limit * fraction).orderBy(F.desc("seen"))
-    hot = largest.limit(MAX_HOT_GROUPS).collect()
+    sampled = rows.select(*keys).sample(fraction, SEED).select(F.expr(key_hash).alias("key_hash"))
+    sizes = sampled.rollup("key_hash").agg((F.count("*") / fraction).alias("size"))
+    large = top_rows(sizes.where(F.col("size") > harmless), [F.desc("size")], MAX_HOT_GROUPS + 1)
+    size_of = dict(large.collect())
+    threshold = min(size_of.pop(None, 0) / partitions, limit)
+    hot = {key: size for key, size in size_of.items() if size > threshold}
     if not hot:
         return None
-    hot_rows = math.ceil(sum(group.seen for group in hot) / fraction)
-    pieces = min(2 * math.ceil(hot_rows / limit), _PIECES_PER_PARTITION * _num_partitions(spark))
-    hashes = ", ".join(f"{group.key_hash}L" for group in hot)
+
+    hot_rows = math.ceil(sum(hot.values()))
+    pieces = min(2 * math.ceil(hot_rows / harmless), _PIECES_PER_PARTITION * partitions)
+    hashes = ", ".join(f"{key}L" for key in hot)
     return HotGroups(F.expr(f"{key_hash} IN ({hashes})"), hot_rows, pieces)
 
 

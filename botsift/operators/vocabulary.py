@@ -14,7 +14,7 @@ from botsift.functions.sparse import SparseRows
 from botsift.operators.documents import Documents, real_terms
 from botsift.operators.skew import top_rows
 from botsift.schemas import INTERCEPT
-from botsift.session import cached, concurrently
+from botsift.session import concurrently
 from botsift.settings import Features
 from botsift.storage import materialize
 
@@ -56,11 +56,9 @@ def fit_vocabularies(counts: DataFrame, corpora: Sequence[tuple[str, Features]])
     most_documents = F.greatest(F.lit(0), *[f"{copies}_documents" for copies in dict(corpora)])
     common = most_documents >= min(features.min_df for _, features in corpora)
     statistics = counts.groupBy("term").agg(*sums).where(common)
-    if len(corpora) == 1:
-        return [_choose(statistics, *corpora[0])]
-    with cached(statistics):
-        statistics.count()
-        return concurrently(counts.sparkSession, lambda each: _choose(statistics, *each), corpora)
+    if len(corpora) > 1:
+        statistics = materialize(statistics, "terms")
+    return concurrently(counts.sparkSession, lambda each: _choose(statistics, *each), corpora)
 
 
 def tfidf_weights(documents: Documents, vocabulary: pa.Table) -> DataFrame:

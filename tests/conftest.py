@@ -19,7 +19,7 @@ def spark():
         # Days and hours must be UTC whatever the session's zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[8]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

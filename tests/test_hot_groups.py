@@ -39,6 +39,14 @@ def test_only_large_groups_are_hot(copies):
     assert skew.find_hot_groups(copies.where("key >= 0"), ["key"]) is None
 
 
+def test_group_smaller_than_a_partition_is_hot_only_if_it_is_very_large(spark):
+    def with_group_of(size):
+        return spark.range(8_000_000).select(F.greatest("id", F.lit(size)).alias("key"))
+
+    assert skew.find_hot_groups(with_group_of(100_000), ["key"]) is None
+    assert skew.find_hot_groups(with_group_of(700_000), ["key"]) is not None
+
+
 def test_sorting_spreads_identical_rows(spark, copies):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

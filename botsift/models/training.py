@@ -71,6 +71,7 @@ class _Featurizer:
 
     @property
     def width(self) -> int:
+        """The length of a vector: the features and, for a hinge loss, its offset."""
         return self.num_features + (1 if self.sharpness else 0)
 
     def tfidf(self, entry_lists: pa.Array) -> SparseRows:
@@ -93,6 +94,8 @@ class _Featurizer:
 
 
 def _fit_kernel(data: TrainingData, plain: _Featurizer, learner: Learner) -> RadialKernel:
+    """Take gamma, the common terms and the most repeated texts from the training rows."""
+
     def describe(entry_lists: pa.Array) -> pa.Array:
         rows = plain.tfidf(entry_lists)
         fields = [rows.fingerprints(), rows.row_sums(rows.values), rows.row_sums(rows.values**2)]
@@ -142,6 +145,7 @@ class _Problem:
     partitions: int
 
     def solve(self, without_fold: int | None = None) -> Classifier:
+        """Fit on all rows, or on those outside one calibration fold."""
         folds = [fold for fold in self.fold_weights if fold != without_fold]
         rows = self.vectors.where(F.col("fold").isin(folds)).drop("fold").union(self._ballast())
         estimator = self._estimator(sum(self.fold_weights[fold] for fold in folds) or 1.0)

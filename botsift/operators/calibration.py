@@ -41,10 +41,12 @@ class _Search:
         self.best_loss = math.inf
 
     def parameters(self) -> list[float]:
+        """What ``_derivatives`` needs in order to evaluate the current point."""
         slope, offset = self.point.tolist()
         return [slope, offset, self.centre, self.width, self.bot_target, self.human_target]
 
     def advance(self, sums: Row) -> None:
+        """Move on, given the loss, gradient and Hessian at the current point."""
         if sums.loss > self.best_loss * (1 + 1e-12):
             self.point = (self.point + self.best_point) / 2
             return
@@ -55,6 +57,7 @@ class _Search:
         self.done = np.abs(step).max() < _SMALL_STEP
 
     def curve(self) -> Curve:
+        """The current point in terms of the unscaled margins."""
         slope = float(self.point[0] / self.width)
         return Curve(slope, float(self.point[1] - slope * self.centre))
 

@@ -32,19 +32,20 @@ def scored(rows: str, text: str, sources: str) -> str:
     models AS (
         SELECT source, coalesce(sum(coef) FILTER (term = '(intercept)'), 0) AS intercept
         FROM model_weights WHERE source IN (SELECT source FROM ({sources})) GROUP BY source),
+    listed AS MATERIALIZED (
+        SELECT md5(content) AS digest, {terms("content")} AS terms
+        FROM (SELECT DISTINCT {text} AS content FROM cases)),
     counted AS (
-        SELECT content, term, count(*) AS n
-        FROM (SELECT content, unnest({terms("content")}) AS term
-              FROM (SELECT DISTINCT {text} AS content FROM cases))
-        GROUP BY content, term),
+        SELECT digest, term, count(*) AS n FROM (SELECT digest, unnest(terms) AS term FROM listed)
+        GROUP BY digest, term),
     products AS (
-        SELECT content, source, sum(n * idf * coef) / nullif(sqrt(sum((n * idf) ^ 2)), 0) AS dot
+        SELECT digest, source, sum(n * idf * coef) / nullif(sqrt(sum((n * idf) ^ 2)), 0) AS dot
         FROM counted JOIN model_weights USING (term) SEMI JOIN models USING (source)
-        GROUP BY content, source)
+        GROUP BY digest, source)
     SELECT paired.*, intercept + coalesce(dot, 0) AS margin, 1 / (1 + exp(-margin)) AS p
     FROM (SELECT *, unnest((SELECT list(source) FROM models)) AS source FROM cases) paired
     JOIN models ON models.source = paired.source
-    LEFT JOIN products ON products.source = paired.source AND content = paired.{text}
+    LEFT JOIN products ON products.source = paired.source AND digest = md5(paired.{text})
     """
 
 

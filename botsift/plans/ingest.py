@@ -27,13 +27,11 @@ from botsift.sources.dialog_json import (
     with_message_columns,
 )
 from botsift.sources.files import read_files, read_folder, write_folder
-from botsift.sources.tables import ParquetFolder, SortedFolder, results_folder
+from botsift.sources.tables import ParquetFolder, SortedFolder, TableStore, results_folder
 from botsift.storage import materialize
 
 logger = logging.getLogger(__name__)
 
-Store = Database | DocumentStore
-
 TARGETS = ("objects", "sorted", "collections")
 _SIZES = ("num_rows", "num_dialogs", "text_chars")
 
@@ -173,7 +171,7 @@ def dataset_load(
     return datasets.measure_tables(stored, ["target", "table_name"]).drop("null_cells")
 
 
-def load_into_store(store: Store, data: str, out: str | None = None) -> DataFrame:
+def load_into_store(store: TableStore, data: str, out: str | None = None) -> DataFrame:
     """Write the five tables of the sound bundles to a store, and measure what it then holds."""
     records = checked_bundle_records(data, results_folder(store.spark, out))
     tables = datasets.to_tables(records)
@@ -209,7 +207,7 @@ def dataset_load_documents(
     return load_into_store(DocumentStore.at(spark, uri, database), data, out)
 
 
-def _read_store(store: Store) -> dict[str, DataFrame]:
+def _read_store(store: TableStore) -> dict[str, DataFrame]:
     tables = concurrently(store.spark, store.read, DATASET_FILES)
     return dict(zip(DATASET_FILES, tables, strict=True))
 
@@ -251,7 +249,7 @@ def snapshot_from_collections(spark: SparkSession, data: str, out: str | None =
     return _measure(written).select("table_name", *_SIZES).join(columns, "table_name")
 
 
-def snapshot_from_store(store: Store, out: str | None = None) -> DataFrame:
+def snapshot_from_store(store: TableStore, out: str | None = None) -> DataFrame:
     """Overwrite five Parquet tables under ``out`` with those of a database or document store."""
     return _measure(_write_snapshot(_read_store(store), results_folder(store.spark, out)))
 

@@ -1,6 +1,7 @@
 """Parquet tables: the inputs, plain results and ordered append-only tables."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,18 @@ def write_parquet(rows: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
+class TableStore(Protocol):
+    """A place that keeps tables by name: a folder, a database or a document store."""
+
+    spark: SparkSession
+
+    def write(self, name: str, rows: DataFrame) -> object:
+        """Store rows under a name, replacing or adding to earlier ones as the store does."""
+
+    def read(self, name: str) -> DataFrame:
+        """All rows stored under a name."""
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
     """Named Parquet tables, each replaced when it is written."""

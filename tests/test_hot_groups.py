@@ -37,6 +37,7 @@ def test_only_large_groups_are_hot(copies):
     assert copies.where(hot.contains).select("key").distinct().collect() == [(-1,)]
     assert hot.rows == pytest.approx(100_000, rel=0.3)
     assert skew.find_hot_groups(copies.where("key >= 0"), ["key"]) is None
+    assert skew.find_hot_groups(copies, []).rows == pytest.approx(300_000, rel=0.3)
 
 
 def test_group_smaller_than_a_partition_is_hot_only_if_it_is_very_large(spark):
@@ -58,6 +59,12 @@ def test_sorting_spreads_identical_rows(spark, copies):
     assert max(Counter(partitions).values()) < 75_000
 
 
+def test_top_rows_are_the_same_from_capped_partitions(copies, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_TOP_PARTITIONS", 2)
+    top = skew.top_rows(copies, [F.desc("key")], 3)
+    assert [row.key for row in top.collect()] == [299_999, 299_998, 299_997]
+
+
 def test_identical_rows_are_numbered_without_gaps(copies):
     numbered = ordering.number_rows(copies, ["key"], ["text"], "n").where("key = -1")
     assert sorted(numbered.toArrow()["n"].to_pylist()) == list(range(1, 100_001))

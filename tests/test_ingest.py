@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from botsift.plans import ingest
 from botsift.schemas import DATASET_FILES, DIALOG_TABLES
 from botsift.settings import Consensus
+from botsift.sources.collections import CollectionFolder
 from botsift.sources.database import embedded_database
 from botsift.sources.tables import ParquetFolder, SortedFolder
 from tests import file_readers as plain
@@ -208,6 +209,12 @@ def test_database_load_replaces_and_snapshots_exactly(spark, odd_files, tmp_path
         )
 
 
+def test_collections_can_be_loaded_and_snapshotted_as_a_store(spark, small_data, tmp_path):
+    store, expected = CollectionFolder(spark, str(tmp_path)), plain.bundle_sizes(small_data)
+    assert_same_rows(ingest.load_into_store(store, small_data), expected)
+    assert_same_rows(ingest.snapshot_from_store(store).drop("null_cells"), expected)
+
+
 def test_snapshot_from_objects_twice(spark, files, tmp_path):
     def records(table):
         for content in plain.files_of(files, f"objects/*/{DATASET_FILES[table]}").values():

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -178,3 +179,12 @@ def test_scope_removes_only_its_own_scratch_tables(spark, tmp_path, monkeypatch)
     with storage.scratch_scope(spark):
         assert str(tmp_path) in storage.materialize(spark.range(3), "inside").inputFiles()[0]
     assert set(tmp_path.rglob("*")) == before
+
+
+def test_cluster_gets_no_embedded_database_or_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(BotsiftError, match="spark.checkpoint.dir"):
+        storage.scratch_folder(cluster, "anything")
+    with pytest.raises(BotsiftError, match="embedded"), embedded_database(cluster):
+        pass

@@ -30,6 +30,12 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_stops(*keys: np.ndarray) -> np.ndarray:
+    """For every position, where the run of equal keys that it lies in ends."""
+    starts = run_starts(*keys)
+    return np.append(np.flatnonzero(starts), len(starts))[starts.cumsum()]
+
+
 def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices that weigh at most ``limit``, or else hold a single element."""
     offsets, start = offsets_of(weights), 0
@@ -52,3 +58,36 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array |
 def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The reverse of ``flattened``."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def as_binary(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as byte strings."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def as_matrix(values: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The reverse of ``as_binary``."""
+    return np.frombuffer(b"".join(to_numpy(values)), dtype).reshape(len(values), -1)
+
+
+def small_batches(
+    batches: Iterator[pa.RecordBatch], column: str, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a string or binary column holds about ``limit`` bytes in each."""
+    for batch in batches:
+        sizes = to_numpy(pc.binary_length(batch[column]).fill_null(0))
+        yield from (batch[few] for few in slices(sizes, limit))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``key``, so that no key lies in two of the tables."""
+    waiting = []
+    for batch in batches:
+        keys = to_numpy(batch[key])
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (waiting and waiting[-1][key][0].as_py() != keys[0]):
+            yield pa.Table.from_batches([*waiting, batch[:last_group]])
+            waiting = []
+        waiting.append(batch[last_group:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -2,22 +2,49 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.llm import language, sharding, token_counts, top_k
+from botsift.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    sharding,
+    token_counts,
+    top_k,
+)
 from botsift.llm.frames import or_empty
 from botsift.sources.tables import table_path
 
 NUM_SHARDS = 40
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
+# The default mixture. Sources that are not listed count as the web, and unlisted nodes weigh 1.
+DOMAIN_SOURCES = {
+    "books": ("src1", "src2", "src3", "src4"),
+    "news": ("src5", "src6", "src7", "src8", "src9"),
+}
+MIXTURE_WEIGHTS = {
+    ("web",): 5,
+    ("books",): 2,
+    ("news",): 3,
+    (mixing.ANY, "en"): 3,
+    ("web", mixing.ANY, "src0"): 4,
+}
+
 
 def read(spark: SparkSession, data: str, name: str) -> DataFrame:
     """One table of the corpus, with all the columns it has."""
     return spark.read.parquet(table_path(data, name))
 
 
+def mixture_levels() -> list[Column]:
+    """A document's domain, language and source."""
+    listed = [F.when(F.col("source").isin(*own), name) for name, own in DOMAIN_SOURCES.items()]
+    return [F.coalesce(*listed, F.lit("web")).alias("domain"), F.col("lang"), F.col("source")]
+
+
 def nearest_embeddings(spark: SparkSession, data: str, k: int = 5, every: int = 50) -> DataFrame:
     """For the vectors whose id is a multiple of ``every``, the ``k`` best of all other vectors.
 
@@ -58,6 +85,12 @@ def sentence_token_counts(spark: SparkSession, data: str, tokenizer: str | None
     return counted.select("doc_id", "n_tokens", "sections")
 
 
+def near_duplicate_documents(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.8 over pairs of words."""
+    how = near_duplicates.Similarity(shingle_words=2, threshold=0.8)
+    return near_duplicates.near_duplicate_groups(read(spark, data, "documents"), how)
+
+
 def document_languages(spark: SparkSession, data: str) -> DataFrame:
     """The language of every document, by a model that has not seen the quarter ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
@@ -65,3 +98,15 @@ def document_languages(spark: SparkSession, data: str) -> DataFrame:
     model = language.fit_languages(docs.where(~F.col("held_out")))
     answered = language.identify_languages(docs, model)
     return answered.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def training_mixture(spark: SparkSession, data: str) -> DataFrame:
+    """The reads that bring the corpus to the default weights at its own size, in two epochs at most."""
+    recipe = mixing.Recipe(MIXTURE_WEIGHTS, share=1.0, max_epochs=2)
+    mixed = mixing.mix(read(spark, data, "documents"), mixture_levels(), recipe)
+    return mixed.select("doc_id", *mixture_levels(), "epoch", "n_tokens")
+
+
+def benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
+    """The documents that hold four fifths of a benchmark item's five-word shingles, by item."""
+    return decontamination.find_leaks(read(spark, data, "documents"), read(spark, data, "benchmark"))

@@ -6,19 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm import (
+    chat_template,
     decontamination,
     language,
+    main_text,
     mixing,
     near_duplicates,
+    reply_trees,
     sharding,
     token_counts,
     top_k,
+    url_filter,
 )
 from botsift.llm.frames import or_empty
 from botsift.sources.tables import table_path
 
 NUM_SHARDS = 40
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+URL_RULES = (
+    url_filter.Rule(url_filter.BLOCK, "net", "/"),
+    url_filter.Rule(url_filter.ALLOW, "example.net", "/en/"),
+    url_filter.Rule(url_filter.BLOCK, "example.com", "/de/"),
+    url_filter.Rule(url_filter.ALLOW, "org", "/fr/"),
+)
 
 # The default mixture. Sources that are not listed count as the web, and unlisted nodes weigh 1.
 DOMAIN_SOURCES = {
@@ -56,6 +66,12 @@ def nearest_embeddings(spark: SparkSession, data: str, k: int = 5, every: int =
     return top_k.search(queries, vectors, k).withColumnRenamed("id", "vec_id")
 
 
+def page_texts(spark: SparkSession, data: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    extracted = main_text.extract_main_text(read(spark, data, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def shard_manifest(spark: SparkSession, data: str, num_shards: int = NUM_SHARDS) -> DataFrame:
     """Where every document goes, with a checksum by which a reader can verify its text.
 
@@ -91,6 +107,37 @@ def near_duplicate_documents(spark: SparkSession, data: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read(spark, data, "documents"), how)
 
 
+def url_verdicts(spark: SparkSession, data: str) -> DataFrame:
+    """Whether to keep each page: by the default rules, else by templates learned from spam signs."""
+    is_bad = url_filter.looks_like_spam("url", "html")
+    judged = url_filter.judge_urls(read(spark, data, "pages"), is_bad, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format rows of ``conv_id, turn, role, text``, and digest what can be read back from that.
+
+    The digests show whether every turn survived and the loss mask covers just the assistant's words.
+    """
+    template = chat_template.ChatTemplate()
+    paths = reply_trees.best_paths(reply_trees.as_chains(turns))
+    read_back = chat_template.format_paths(paths, template).select(
+        F.col("tree_id").alias("conv_id"),
+        template.read_turns(F.col("formatted")).alias("turns"),
+        template.read_trained(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def document_languages(spark: SparkSession, data: str) -> DataFrame:
     """The language of every document, by a model that has not seen the quarter ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

@@ -6,7 +6,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsift.llm.frames import let, or_empty
+from botsift.functions.parsing import with_value
+from botsift.llm.frames import or_empty
 
 _ESCAPE = "\\"
 
@@ -66,7 +67,7 @@ class ChatTemplate:
                 lambda span: F.substring(encoded, span["byte_start"] + 1, span["bytes"]).cast("string"),
             )
 
-        return self.unescape(F.array_join(let(formatted.cast("binary"), pieces), ""))
+        return self.unescape(F.array_join(with_value(formatted.cast("binary"), pieces), ""))
 
 
 def format_paths(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -15,7 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from botsift.llm.frames import let, lookup, or_empty, spread, store
+from botsift.functions.parsing import with_value
+from botsift.llm.frames import lookup, or_empty, spread, store
 from botsift.storage import materialize
 
 # Min-hashes beyond those an item may lose. A candidate needs this many hits, not just a lucky one.
@@ -79,7 +80,7 @@ def _probes(words: Column, width: int, partitions: Sequence[Row]) -> Column:
     """A document's hashes, up to the ceiling of the partitions whose items could fit into it."""
     shingles = F.size(words) - width + 1
     fitting = (F.when(shingles >= p.needed, p.ceiling) for p in partitions if p.width == width)
-    return let(
+    return with_value(
         F.array_max(F.array(*fitting)),
         lambda ceiling: F.filter(_runs(words, width, F.xxhash64), lambda value: value <= ceiling),
     )
@@ -87,7 +88,7 @@ def _probes(words: Column, width: int, partitions: Sequence[Row]) -> Column:
 
 def _exploded(docs: DataFrame, widths: Sequence[int], make: Callable, name: str) -> DataFrame:
     """A row for each value that ``make`` derives from a document's words at any of the widths."""
-    values = let(_words("text"), lambda words: F.concat(*(make(words, n) for n in widths)))
+    values = with_value(_words("text"), lambda words: F.concat(*(make(words, n) for n in widths)))
     return docs.select("doc_id", F.explode(values).alias(name))
 
 

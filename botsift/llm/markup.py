@@ -37,7 +37,9 @@ _NAMES = re.compile(r"""(?i)\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # Class names such as "has-sidebar" or "tag-social" tell about the content without being it.
 _DESCRIPTIVE = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"(?<![0-9])(?:[A-Z]?[a-z]++|[A-Z]++)(?![0-9]+[a-z])")
-_HIDDEN = re.compile(r"""(?i)\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""")
+_HIDDEN = re.compile(
+    r"""(?i)^(?:"[^"]*+"|'[^']*+'|[^"'])*?\shidden(?![\w-])|display\s*:\s*none|aria-hidden=.?true"""
+)
 
 
 class Element:

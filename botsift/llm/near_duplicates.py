@@ -238,6 +238,10 @@ def _visits_to_suspects(
 
 def _components(texts: DataFrame, sets: DataFrame, how: Similarity) -> Stored:
     members = _bucket_members(sets, how)
+    # The corpus is joined only once, to set aside the texts that either pass may need.
+    involved = store(members.select("id").distinct(), "involved")
+    texts = materialize(lookup(texts, involved, ["id"], "left_semi"), "texts")
+
     seats = _seats(members, how)
     known = connected_components(_confirmed_links(texts, _visits_to_pivots(seats), how))
     cells = _open_bucket_cells(members, known, math.ceil(how.block_shingles / _SET_OVERHEAD))

@@ -20,6 +20,9 @@ from botsift.functions.text import tokenize
 from botsift.schemas import INTERCEPT
 from botsift.settings import NgramRange
 
+BAG = "array<struct<term: string, term_count: bigint>>"
+_ENTRIES = "array<struct<column: int, term_count: bigint>>"
+
 # Working through a batch in steps bounds a task's memory, however long the texts are.
 _TOKENS_PER_STEP = 250_000
 
@@ -100,7 +103,7 @@ class Passage:
             names = pa.concat_arrays([terms, pa.array([INTERCEPT])]).take(counts.columns)
             return counts.as_lists(term=names, term_count=counts.values)
 
-        return self._apply(count, "array<struct<term: string, term_count: bigint>>")
+        return self._apply(count, BAG)
 
     def entries(self, vocabulary: pa.Array, ngram_range: NgramRange) -> Column:
         """The ``term_count`` of each known term by its ``column`` in the vocabulary, ascending."""
@@ -111,4 +114,17 @@ class Passage:
             counts = SparseRows.count(len(token_lists), rows[columns >= 0], columns[columns >= 0])
             return counts.as_lists(column=counts.columns.astype(np.int32), term_count=counts.values)
 
-        return self._apply(count, "array<struct<column: int, term_count: bigint>>")
+        return self._apply(count, _ENTRIES)
+
+
+def entries_of_bag(bag: Column, vocabulary: pa.Array) -> Column:
+    """What ``Passage.entries`` gives, from a bag that was counted earlier."""
+
+    def number_terms(bags: pa.Array) -> pa.Array:
+        terms, counts = bags.flatten().flatten()
+        rows = np.repeat(np.arange(len(bags)), list_lengths(bags))
+        cells = SparseRows(len(bags), rows, np.arange(len(rows)), counts.to_numpy())
+        known = SparseRows.merge([cells.renumbered(positions_in(vocabulary, terms))])
+        return known.as_lists(column=known.columns.astype(np.int32), term_count=known.values)
+
+    return F.arrow_udf(number_terms, _ENTRIES)(bag)

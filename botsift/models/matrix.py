@@ -1,19 +1,23 @@
 """The term matrix that all the fits of one job share."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsift.errors import UntrainableError
+from botsift.functions.numeric import total
 from botsift.models.classifier import Classifier, joint_vocabulary
 from botsift.operators.documents import Documents
 from botsift.operators.labels import class_indicators
 from botsift.operators.splits import ClassSizes, class_sizes
 from botsift.operators.vocabulary import fit_vocabularies
 from botsift.schemas import DIALOG_ORDER
+from botsift.session import concurrently
 from botsift.settings import Features
 from botsift.sources.corpus import Corpus
 from botsift.storage import materialize
@@ -56,27 +60,32 @@ def prepare_training_data(
     It gets a vocabulary and class sizes from those rows alone, so held-out rows influence nothing.
     ``examples`` has a row per label of a participant with messages, and is read several times.
     """
-    sizes = class_sizes(examples, [member for member, _ in selections])
-    if not all(size.bots and size.humans for size in sizes):
-        raise UntrainableError("training needs examples of both bots and humans")
-
     messages, keys = corpus.messages("train"), corpus.keys
-    corpora = [(f"in_{place}", features) for place, (_, features) in enumerate(selections)]
-    speakers = examples.groupBy(*keys).agg(
-        *[F.count_if(member).alias(f"in_{place}") for place, (member, _) in enumerate(selections)]
+    members = {f"in_{place}": member for place, (member, _) in enumerate(selections)}
+    counts = {"copies": F.lit(1), **class_indicators()}
+    distinct = examples.groupBy(examples.columns).agg(*(F.sum(v).alias(k) for k, v in counts.items()))
+    # A speaker has one distinct example for each class and side at most. They travel with the
+    # document, which then needs no second join.
+    speakers = distinct.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(*distinct.drop(*keys).columns))).alias("examples"),
+        *(total(F.when(member, F.col("copies"))).alias(name) for name, member in members.items()),
     )
     lengths = [length for _, features in selections for length in features.ngram_range]
-    all_lengths = (min(lengths), max(lengths))
-    documents = Documents.of_speakers(messages, keys, DIALOG_ORDER, all_lengths, speakers).written()
-    vocabularies = fit_vocabularies(documents.term_counts(), corpora)
 
+    def count_terms() -> Documents:
+        all_lengths = (min(lengths), max(lengths))
+        return Documents.of_speakers(messages, keys, DIALOG_ORDER, all_lengths, speakers).counted()
+
+    steps = [partial(class_sizes, examples, list(members.values())), count_terms]
+    sizes, documents = concurrently(examples.sparkSession, operator.call, steps)
+    if not all(size.bots and size.humans for size in sizes):
+        raise UntrainableError("training needs examples of both bots and humans")
+
+    corpora = [(name, features) for name, (_, features) in zip(members, selections, strict=True)]
+    vocabularies = fit_vocabularies(documents.term_counts(), corpora)
     terms = joint_vocabulary([each["term"].combine_chunks() for each in vocabularies])
-    distinct = examples.groupBy(examples.columns).agg(
-        F.count("*").alias("copies"),
-        *[F.sum(indicator).alias(name) for name, indicator in class_indicators().items()],
-    )
-    vectors = documents.vectors(terms).select(*keys, "entries")
-    matrix = materialize(distinct.join(vectors, list(keys)), "matrix")
+    vectors = documents.vectors(terms).select(*keys, "examples", "entries")
+    matrix = materialize(vectors.select(*keys, F.inline("examples"), "entries"), "matrix")
     fits = zip(selections, sizes, vocabularies, strict=True)
     return [
         TrainingData(matrix, terms, keys, member, size, features, vocabulary)

@@ -1,5 +1,6 @@
 """A speaker's document: everything they said in one dialog, in order and joined by spaces."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsift.functions.terms import Passage
+from botsift.functions.terms import Passage, entries_of_bag
 from botsift.functions.text import has_tokens, tokenize
 from botsift.operators.ordering import GROUP_SIZE, PLACE, place_hot_rows
 from botsift.operators.skew import SplitGroups, max_group_rows, salted_join, split_groups
@@ -15,7 +16,8 @@ from botsift.schemas import DIALOG_ORDER, INTERCEPT, SPEAKER
 from botsift.settings import WORDS_AND_PAIRS, NgramRange
 from botsift.storage import materialize
 
-_MESSAGES_PER_PASSAGE = 2_000
+# Fewer, where messages are long.
+_MESSAGES_PER_PASSAGE = 4_000
 
 
 def _joined(order: Sequence[str], where: Column | None = None) -> Column:
@@ -27,7 +29,8 @@ def _joined(order: Sequence[str], where: Column | None = None) -> Column:
 def _split(
     messages: DataFrame, keys: Sequence[str], order: Sequence[str], speakers: DataFrame | None
 ) -> SplitGroups:
-    return split_groups(messages.select(*dict.fromkeys([*keys, *order, "text"])), keys, speakers)
+    rows = messages.select(*dict.fromkeys([*keys, *order, "text"]))
+    return split_groups(rows, keys, speakers, text="text")
 
 
 def _whole_documents(groups: SplitGroups, order: Sequence[str]) -> DataFrame:
@@ -36,24 +39,30 @@ def _whole_documents(groups: SplitGroups, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _passage_of(place: Column, rows: DataFrame) -> Column:
-    return F.floor((place - 1) / min(_MESSAGES_PER_PASSAGE, max_group_rows(rows.sparkSession)))
+def _passage_of(place: Column, groups: SplitGroups) -> Column:
+    size = min(_MESSAGES_PER_PASSAGE, max_group_rows(groups.hot.sparkSession))
+    return F.floor((place - 1) / math.ceil(size / groups.sizes.row_weight))
 
 
 def concatenate(
-    messages: DataFrame, keys: Sequence[str] = SPEAKER, order: Sequence[str] = DIALOG_ORDER
+    messages: DataFrame,
+    keys: Sequence[str] = SPEAKER,
+    order: Sequence[str] = DIALOG_ORDER,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Each speaker's ``num_messages`` and their document as the single string ``text_concat``.
 
     Hot speakers are sorted and joined piece by piece, but in the end a document is one value and
     must fit Spark's 2 GB limit. Features and scores never need that value; they use ``Documents``.
+    With ``wanted``, only the speakers who occur in that table are joined at all.
     """
-    groups = _split(messages, keys, order, None)
+    speakers = None if wanted is None else wanted.select(*keys).distinct()
+    groups = _split(messages, keys, order, speakers)
     documents = _whole_documents(groups, order)
     if groups.hot is not None:
         placed = place_hot_rows(groups, order)
         passages = placed.groupBy(
-            *keys, GROUP_SIZE, _passage_of(F.col(PLACE), placed).alias("passage")
+            *keys, GROUP_SIZE, _passage_of(F.col(PLACE), groups).alias("passage")
         ).agg(_joined([PLACE]).alias("text"))
         documents = documents.union(passages.groupBy(*keys, GROUP_SIZE).agg(_joined(["passage"])))
     return documents.withColumnRenamed("text", "text_concat")
@@ -79,7 +88,8 @@ class Documents:
 
     An ordinary document is one row of ``whole``. That of a hot speaker is spread over many rows of
     ``passages``, each with the ``lead_in`` that terms across its start need. The ``keys`` identify
-    a document and end with its ``num_messages``.
+    a document and end with its ``num_messages``. Once ``counted``, both hold a ``bag`` of terms in
+    place of their text.
     """
 
     keys: tuple[str, ...]
@@ -110,8 +120,8 @@ class Documents:
         # messages before a passage then hold at least the n - 1 tokens of its lead-in.
         wordy = replace(groups, hot=groups.hot.withColumn("_wordy", has_tokens(F.col("text"))))
         placed = place_hot_rows(wordy, ["_wordy", *order])
-        own = _passage_of(F.col(PLACE), placed)
-        furthest = _passage_of(F.col(PLACE) + ngram_range[1] - 1, placed)
+        own = _passage_of(F.col(PLACE), groups)
+        furthest = _passage_of(F.col(PLACE) + ngram_range[1] - 1, groups)
         passages = (
             placed.withColumn("passage", F.explode(F.sequence(own, furthest)))
             .groupBy(*groups.keys, F.col(GROUP_SIZE).alias("num_messages"), "passage")
@@ -122,37 +132,48 @@ class Documents:
         )
         return replace(documents, passages=passages.drop("passage"))
 
-    def written(self) -> "Documents":
-        """The same documents from scratch tables, for jobs that read them more than once."""
-        passages = None if self.passages is None else materialize(self.passages, "passages")
-        return replace(self, whole=materialize(self.whole, "documents"), passages=passages)
+    def counted(self) -> "Documents":
+        """The documents tokenised once and written down, for jobs that read them repeatedly."""
+
+        def write(rows: DataFrame) -> DataFrame:
+            return materialize(rows.select(*self.keys, self._bag(rows).alias("bag")), "term-counts")
+
+        passages = None if self.passages is None else write(self.passages)
+        return replace(self, whole=write(self.whole), passages=passages)
 
     def term_counts(self) -> DataFrame:
         """A row per document and ``term`` with its ``term_count``, and one for ``INTERCEPT``."""
-        bag = Passage.of_text().bag(self.ngram_range)
-        counts = self.whole.select(*self.keys, F.inline_outer(bag))
+        counts = self.whole.select(*self.keys, F.inline_outer(self._bag(self.whole)))
         if self.passages is None:
             return counts
-        return counts.union(self._add_up_passages(_led_in_passage().bag(self.ngram_range), "term"))
+        return counts.union(self._add_up_passages(self._bag(self.passages), "term"))
 
     def vectors(self, vocabulary: pa.Array) -> DataFrame:
         """A row per document with its ``entries``, which are never more than the vocabulary's."""
-        entries = Passage.of_text().entries(vocabulary, self.ngram_range)
+        entries = self._entries(self.whole, vocabulary)
         vectors = self.whole.select(*self.keys, entries.alias("entries"))
         if self.passages is None:
             return vectors
-        partial = _led_in_passage().entries(vocabulary, self.ngram_range)
-        sums = self._add_up_passages(partial, "column")
+        sums = self._add_up_passages(self._entries(self.passages, vocabulary), "column")
         entry = F.when(F.col("column").isNotNull(), F.struct("column", "term_count"))
         return vectors.union(sums.groupBy(*self.keys).agg(F.sort_array(F.collect_list(entry))))
 
+    def _bag(self, rows: DataFrame) -> Column:
+        return F.col("bag") if "bag" in rows.columns else _passage_in(rows).bag(self.ngram_range)
+
+    def _entries(self, rows: DataFrame, vocabulary: pa.Array) -> Column:
+        if "bag" in rows.columns:
+            return entries_of_bag(F.col("bag"), vocabulary)
+        return _passage_in(rows).entries(vocabulary, self.ngram_range)
+
     def _add_up_passages(self, counts: Column, term: str) -> DataFrame:
         partial = self.passages.select(*self.keys, F.inline_outer(counts))
         return partial.groupBy(*self.keys, term).agg(F.sum("term_count").alias("term_count"))
 
 
-def _led_in_passage() -> Passage:
-    return Passage(tokenize(F.col("text")), tokenize(F.col("lead_in")))
+def _passage_in(rows: DataFrame) -> Passage:
+    lead_in = tokenize(F.col("lead_in")) if "lead_in" in rows.columns else None
+    return Passage(tokenize(F.col("text")), lead_in)
 
 
 def real_terms(counts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.settings import SEED
-from botsift.storage import estimated_bytes, materialize
+from botsift.storage import materialize
 
 GROUP_ROWS_SETTING = "spark.botsift.maxGroupRows"
 
@@ -18,7 +18,7 @@ MAX_HOT_GROUPS = 10_000
 SERIAL = "_serial"
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 50
-_TYPICAL_ROW_BYTES = 100
+_TEXT_BYTES_PER_ROW = 200
 _PIECES_PER_PARTITION = 4
 _MAX_TOP_PARTITIONS = 200
 
@@ -35,41 +35,52 @@ def _num_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """A test for being in a hot group, the estimated rows that pass it, and the tasks they need."""
+    """A test for being in a hot group, the estimated rows that pass it, and the tasks they need.
+
+    ``row_weight`` is how many short rows one row counts for, in the group with the longest texts.
+    """
 
     contains: Column
     rows: int
     pieces: int
+    row_weight: float
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """Estimate from a sample of the key columns which groups are hot, if any.
+def find_hot_groups(
+    rows: DataFrame, keys: Sequence[str], text: str | None = None
+) -> HotGroups | None:
+    """Estimate from a sample which groups are hot, if any.
 
-    A group is hot above ``max_group_rows``, and from a tenth of that if it outweighs an average
-    partition. The estimate only chooses how groups are processed. Results are the same whichever
-    way it errs.
+    A group's size is its rows, plus one for every 200 bytes in their column ``text``. It is hot
+    above ``max_group_rows``, and from a tenth of that if it outweighs an average partition. The
+    estimate only chooses how groups are processed. Results are the same whichever way it errs.
     """
     spark = rows.sparkSession
     limit, partitions = max_group_rows(spark), _num_partitions(spark)
     harmless = limit / 10
-    if estimated_bytes(rows) <= harmless * _TYPICAL_ROW_BYTES:
-        return None
 
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / harmless)
     key_hash = f"xxhash64({', '.join(['0', *keys])})"
-    sampled = rows.select(*keys).sample(fraction, SEED).select(F.expr(key_hash).alias("key_hash"))
-    sizes = sampled.rollup("key_hash").agg((F.count("*") / fraction).alias("size"))
-    large = top_rows(sizes.where(F.col("size") > harmless), [F.desc("size")], MAX_HOT_GROUPS + 1)
-    size_of = dict(large.collect())
-    threshold = min(size_of.pop(None, 0) / partitions, limit)
-    hot = {key: size for key, size in size_of.items() if size > threshold}
+    weight = f"1D + ifnull(octet_length({text}), 0) / {_TEXT_BYTES_PER_ROW}" if text else "1D"
+    # Heavier rows are likelier to be drawn, so a group of a few huge texts is not overlooked.
+    chance = f"least(1D, ({weight}) * {_SAMPLED_ROWS_PER_HOT_GROUP / harmless}D)"
+    sampled = rows.selectExpr(f"{key_hash} AS key_hash", f"{weight} AS weight", f"{chance} AS chance")
+    sampled = sampled.where(f"rand({SEED}) < chance")
+    sums = F.expr("sum(weight / chance) AS size"), F.expr("sum(1 / chance) AS num_rows")
+    sizes = sampled.rollup("key_hash").agg(*sums).where(F.col("size") > harmless)
+    large = top_rows(sizes, [F.desc("size")], MAX_HOT_GROUPS + 1).collect()
+    threshold = min(max((group.size for group in large), default=0) / partitions, limit)
+    hot = [group for group in large if group.key_hash is not None and group.size > threshold]
     if not hot:
         return None
 
-    hot_rows = math.ceil(sum(hot.values()))
-    pieces = min(2 * math.ceil(hot_rows / harmless), _PIECES_PER_PARTITION * partitions)
-    hashes = ", ".join(f"{key}L" for key in hot)
-    return HotGroups(F.expr(f"{key_hash} IN ({hashes})"), hot_rows, pieces)
+    hot_size = sum(group.size for group in hot)
+    hashes = ", ".join(f"{group.key_hash}L" for group in hot)
+    return HotGroups(
+        F.expr(f"{key_hash} IN ({hashes})"),
+        math.ceil(sum(group.num_rows for group in hot)),
+        min(2 * math.ceil(hot_size / harmless), _PIECES_PER_PARTITION * partitions),
+        max(group.size / group.num_rows for group in hot),
+    )
 
 
 @dataclass(frozen=True)
@@ -87,14 +98,16 @@ def split_groups(
     keys: Sequence[str],
     groups: DataFrame | None = None,
     num_rows: int | None = None,
+    text: str | None = None,
 ) -> SplitGroups:
     """Separate the hot groups from the others.
 
     ``groups``, with one row per key, keeps only those groups; its other columns become part of the
-    key. ``num_rows``, if known, can save the search for hot groups.
+    key. ``num_rows``, if known, can save the search for hot groups. The bytes of the column
+    ``text`` count towards a group's size.
     """
     fits_one_task = num_rows is not None and num_rows <= max_group_rows(rows.sparkSession)
-    found = None if fits_one_task else find_hot_groups(rows, keys)
+    found = None if fits_one_task else find_hot_groups(rows, keys, text)
     ordinary = rows.where(~found.contains) if found else rows
     hot = rows.where(found.contains) if found else None
     if groups is None:

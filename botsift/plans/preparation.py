@@ -35,14 +35,17 @@ def participant_text(spark: SparkSession, data: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data: str, consensus: Consensus = Consensus()) -> DataFrame:
     """A document for every label that has enough votes and agreement."""
-    texts = documents.concatenate(TableCorpus(spark, data).messages("train"))
-    return documents.labelled_documents(texts, TableCorpus(spark, data).labels(consensus))
+    corpus = TableCorpus(spark, data)
+    labels = corpus.labels(consensus)
+    texts = documents.concatenate(corpus.messages("train"), wanted=labels)
+    return documents.labelled_documents(texts, labels)
 
 
 def scoring_set(spark: SparkSession, data: str) -> DataFrame:
     """A document for every scoring request, empty if the participant never spoke."""
-    texts = documents.concatenate(TableCorpus(spark, data).messages("test"))
-    return documents.requested_documents(texts, read_table(spark, data, "score_requests"))
+    corpus = TableCorpus(spark, data)
+    texts = documents.concatenate(corpus.messages("test"), wanted=corpus.requests())
+    return documents.requested_documents(texts, corpus.requests())
 
 
 def split_plan(spark: SparkSession, data: str) -> DataFrame:
@@ -98,7 +101,7 @@ def vocabulary_approx(spark: SparkSession, data: str, features: Features = Featu
 
 def tfidf(spark: SparkSession, data: str, features: Features = Features()) -> DataFrame:
     """The unit-length TF-IDF vectors of the training documents, a row per known term."""
-    training = _training_documents(spark, data, features).written()
+    training = _training_documents(spark, data, features).counted()
     weights = tfidf_weights(training, _fit_vocabulary(training, features))
     return weights.select(*SPEAKER, "term", "weight")
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsift.operators import ordering, skew
+from botsift.operators.documents import Documents
 from botsift.session import local_frame
 from tests.support import assert_same_rows
 
@@ -48,6 +49,24 @@ def test_group_smaller_than_a_partition_is_hot_only_if_it_is_very_large(spark):
     assert skew.find_hot_groups(with_group_of(700_000), ["key"]) is not None
 
 
+def test_rows_that_compress_to_nothing_are_still_hot(spark, tmp_path):
+    spark.range(2_000_000).select(F.lit("same").alias("key")).write.parquet(f"{tmp_path}/rows")
+    hot = skew.find_hot_groups(spark.read.parquet(f"{tmp_path}/rows"), ["key"])
+    assert hot.rows == pytest.approx(2_000_000, rel=0.2)
+
+
+def test_a_speaker_with_few_but_huge_messages_is_split(spark):
+    messages = spark.range(400).selectExpr(
+        "string(greatest(id, 39)) AS dialog_id",
+        "0 AS participant_index",
+        "id AS pos",
+        "repeat('word ', if(id < 40, 100000, 2)) AS text",
+    )
+    passages = Documents.of_speakers(messages).passages
+    assert passages.select("dialog_id").distinct().collect() == [("39",)]
+    assert passages.agg(F.max(F.length("text"))).first()[0] < 2_000_000
+
+
 def test_sorting_spreads_identical_rows(spark, copies):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -41,6 +41,13 @@ class SparseRows:
         columns, values = (field.to_numpy() for field in entry_lists.flatten().flatten())
         return cls(len(entry_lists), rows, columns, values)
 
+    @classmethod
+    def stack(cls, rows: Sequence[tuple[np.ndarray, np.ndarray]]) -> "SparseRows":
+        """A matrix of one or more rows, each given as its ascending columns and their values."""
+        columns, values = zip(*rows, strict=True)
+        numbers = np.repeat(np.arange(len(rows)), list(map(len, columns)))
+        return cls(len(rows), numbers, np.concatenate(columns), np.concatenate(values))
+
     @classmethod
     def merge(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
         """Combine matrices of the same rows that have no cell in common."""
@@ -50,6 +57,26 @@ class SparseRows:
         order = np.argsort(rows << 32 | columns)
         return cls(parts[0].num_rows, rows[order], columns[order], values[order])
 
+    def slice(self, start: int, length: int) -> "SparseRows":
+        """Up to ``length`` rows from ``start`` on."""
+        cells = slice(*np.searchsorted(self.rows, [start, start + length]))
+        size = min(length, self.num_rows - start)
+        return SparseRows(size, self.rows[cells] - start, self.columns[cells], self.values[cells])
+
+    def transposed(self) -> "SparseRows":
+        """The matrix with rows and columns swapped."""
+        order, num_columns = np.argsort(self.columns, kind="stable"), self.columns.max(initial=-1) + 1
+        return SparseRows(num_columns, self.columns[order], self.rows[order], self.values[order])
+
+    def times(self, other: "SparseRows", width: int) -> np.ndarray:
+        """The dense product with a sparse matrix that has ``width`` columns."""
+        starts = np.searchsorted(other.rows, self.columns)
+        lengths = np.searchsorted(other.rows, self.columns, "right") - starts
+        met = np.arange(lengths.sum()) + np.repeat(starts - lengths.cumsum() + lengths, lengths)
+        targets = np.repeat(self.rows * width, lengths) + other.columns[met]
+        products = np.repeat(self.values, lengths) * other.values[met]
+        return np.bincount(targets, products, self.num_rows * width).reshape(self.num_rows, width)
+
     def renumbered(self, new_columns: np.ndarray) -> "SparseRows":
         """Move every column to its new number, dropping those whose new number is -1."""
         columns = new_columns[self.columns]

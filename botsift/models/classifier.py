@@ -1,5 +1,6 @@
 """A fitted text classifier, small enough to travel to every task."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -44,11 +45,20 @@ class Classifier:
             **others,
         )
 
+    @classmethod
+    def without_terms(cls) -> "Classifier":
+        """A classifier that knows nothing, and gives every text the margin 0."""
+        return cls(pa.array([], pa.string()), np.empty(0), np.empty(0), 0.0)
+
     @property
     def num_terms(self) -> int:
         """The size of the vocabulary."""
         return len(self.terms)
 
+    def vocabulary_id(self) -> str:
+        """A digest that changes whenever the model would count other terms."""
+        return hashlib.sha256(repr((self.ngram_range, self.terms.to_pylist())).encode()).hexdigest()
+
     def to_weights(self) -> pa.Table:
         """The rows that ``from_weights`` reads."""
         return pa.table(
@@ -112,6 +122,25 @@ def margins_by_name(
     return F.map_from_arrays(F.lit(list(models)), F.arrow_udf(margins, "array<double>")(entries))
 
 
+def chosen_margin(
+    models: Mapping[int, Classifier], choice: Column, entries: Column, vocabulary: pa.Array
+) -> Column:
+    """Each row's margin under the model that ``choice`` names. The models share their terms."""
+    own_columns = positions_in(next(iter(models.values())).terms, vocabulary)
+    no_terms = pa.array([], pa.string())
+    weights = {key: replace(model, terms=no_terms) for key, model in models.items()}
+
+    def margin(choices: pa.Array, entry_lists: pa.Array) -> pa.Array:
+        margins = np.zeros(len(choices))
+        for key, model in weights.items():
+            own = choices.to_numpy() == key
+            counts = SparseRows.from_entries(entry_lists.filter(own))
+            margins[own] = model.margins(counts.renumbered(own_columns))
+        return pa.array(margins)
+
+    return F.arrow_udf(margin, "double")(choice, entries)
+
+
 @dataclass(frozen=True)
 class OversizedModel:
     """A linear model with too many terms to broadcast. It stays a table and scores by joins."""
@@ -122,6 +151,10 @@ class OversizedModel:
     ngram_range: NgramRange = WORDS_AND_PAIRS
     kernel = None
 
+    def vocabulary_id(self) -> str:
+        """A digest that changes whenever the model would count other terms."""
+        return f"{self.ngram_range}/{self.weights.agg(F.bit_xor(F.xxhash64('term'))).first()[0]}"
+
     def margin_of_silence(self) -> float:
         """The margin of a text without known terms."""
         return self.intercept

@@ -2,25 +2,31 @@
 
 With ``g(x) = exp(-gamma |x|^2)`` and ``s = 2 gamma x.z``, the kernel is
 
-    exp(-gamma |x - z|^2) = g(x) g(z) (1 + s + s^2 / 2 + ...).
+    exp(-gamma |x - z|^2) = g(x) g(z) (1 + s) + g(x) g(z) (exp(s) - 1 - s).
 
-Each power of ``s`` is an inner product of products of coordinates (Cotter, Keshet and Srebro,
-2011). Different texts share few terms, so ``s`` is small and the series converges fast. The first
-power is kept for all terms, and the second for the terms that are common enough to occur together.
-Only for equal texts is the rest large, so the most repeated ones each get a feature that supplies
-it exactly.
+The first part has exact features: a constant, and one for each term. The second, the *remainder*,
+holds all products of terms, of every degree. It is itself a kernel, and is projected onto a bounded
+sample of landmark texts (Williams and Seeger, 2001). Texts that share few terms have almost none,
+so those features are sparse too.
 
-A linear classifier on these sparse features trains in time proportional to the number of documents,
-where the exact one compares all pairs of them.
+Every text goes through the same map, at any corpus size. A linear classifier on it trains in time
+proportional to the number of documents, where the exact one compares all pairs of them.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 from botsift.functions.sparse import SparseRows
 
+# Rows whose remainders are held at once, and products of cells that are formed at once.
+_ROWS_PER_STEP = 256
+_PRODUCTS_PER_STEP = 2_000_000
+
+# A landmark feature below this adds under 0.0001 to nearly every inner product.
+_NEGLIGIBLE = 0.004
+_RIDGE = 1e-6
+
 
 def scale_gamma(num_rows: int, num_terms: int, cell_sum: float, square_sum: float) -> float:
     """One over the number of terms times the variance of all matrix cells, zeros included."""
@@ -31,57 +37,52 @@ def scale_gamma(num_rows: int, num_terms: int, cell_sum: float, square_sum: floa
 
 @dataclass(frozen=True)
 class RadialKernel:
-    """The feature map for ``gamma``.
-
-    ``paired`` holds the columns of the terms whose products are features, and ``remembered`` the
-    fingerprints of the texts that have a feature of their own. Both are sorted.
-    """
+    """The feature map for ``gamma`` and the TF-IDF vectors of some ``landmarks``."""
 
     gamma: float
-    paired: np.ndarray
-    remembered: np.ndarray
+    landmarks: SparseRows
 
     @property
     def num_extra_features(self) -> int:
-        """How many features follow those of the terms: a constant, the texts and the pairs."""
-        return 1 + len(self.remembered) + len(self.paired) * (len(self.paired) + 1) // 2
+        """How many features follow those of the terms: a constant, and the landmarks."""
+        return 1 + self.landmarks.num_rows
+
+    def whitening(self) -> np.ndarray:
+        """The symmetric matrix that turns remainders with the landmarks into features."""
+        strengths, axes = np.linalg.eigh(np.vstack(list(self._remainders(self.landmarks))))
+        return (axes / np.sqrt(strengths.clip(0) + _RIDGE) @ axes.T).astype(np.float32)
 
-    def features(self, vectors: SparseRows, num_terms: int) -> SparseRows:
+    def features(self, vectors: SparseRows, num_terms: int, whitening: np.ndarray) -> SparseRows:
         """Map TF-IDF vectors to the features that a linear classifier is fitted on."""
-        return SparseRows.merge(list(self._parts(vectors, num_terms)))
+        size, damping = vectors.num_rows, self._damping(vectors)
+        projected = np.vstack(list(self._remainders(vectors)), dtype=np.float32) @ whitening
+        rows, columns = np.nonzero(np.abs(projected) > _NEGLIGIBLE)
+        return SparseRows.merge(
+            [
+                self._first_order(vectors),
+                SparseRows(size, np.arange(size), np.full(size, num_terms), damping),
+                SparseRows(size, rows, num_terms + 1 + columns, projected[rows, columns]),
+            ]
+        )
 
     def dot(self, vectors: SparseRows, coef: np.ndarray, extra_coef: np.ndarray) -> np.ndarray:
-        """The product of ``features`` with coefficients, without holding all features at once."""
-        all_coef = np.append(coef, extra_coef)
-        return sum(part.dot(all_coef) for part in self._parts(vectors, len(coef)))
-
-    def _parts(self, vectors: SparseRows, num_terms: int) -> Iterator[SparseRows]:
-        missing = np.ones(vectors.num_rows)
-        for part in self._series(vectors, num_terms):
-            missing -= part.row_sums(part.values**2)
-            yield part
-        fingerprints = vectors.fingerprints()
-        rows = np.flatnonzero(np.isin(fingerprints, self.remembered) & (missing > 0))
-        columns = num_terms + 1 + np.searchsorted(self.remembered, fingerprints[rows])
-        yield SparseRows(vectors.num_rows, rows, columns, np.sqrt(missing[rows]))
-
-    def _series(self, vectors: SparseRows, num_terms: int) -> Iterator[SparseRows]:
-        size, first_pair = vectors.num_rows, num_terms + 1 + len(self.remembered)
-        damping = np.exp(-self.gamma * vectors.row_sums(vectors.values**2))
-        scaled = np.sqrt(2 * self.gamma) * vectors.values
-        yield SparseRows(size, np.arange(size), np.full(size, num_terms), damping)
-        yield replace(vectors, values=damping[vectors.rows] * scaled)
-
-        is_paired = np.isin(vectors.columns, self.paired)
-        rows, values = vectors.rows[is_paired], scaled[is_paired]
-        slots = np.searchsorted(self.paired, vectors.columns[is_paired])
-        row_ends = np.searchsorted(rows, rows, "right")
-        # Every cell meets itself, then its right neighbour, and so on to the end of its row.
-        left = right = np.arange(len(rows))
-        factor = np.sqrt(0.5)
-        while len(left):
-            pair = slots[right] * (slots[right] + 1) // 2 + slots[left]
-            products = factor * damping[rows[left]] * values[left] * values[right]
-            yield SparseRows(size, rows[left], first_pair + pair, products)
-            has_more = right + 1 < row_ends[left]
-            left, right, factor = left[has_more], right[has_more] + 1, 1.0
+        """The product of ``features`` with coefficients whose landmark part is already whitened."""
+        beyond = [(part * extra_coef[1:]).sum(axis=1) for part in self._remainders(vectors)]
+        exact = self._first_order(vectors).dot(coef) + self._damping(vectors) * extra_coef[0]
+        return exact + np.concatenate(beyond)
+
+    def _damping(self, vectors: SparseRows) -> np.ndarray:
+        return np.exp(-self.gamma * vectors.row_sums(vectors.values**2))
+
+    def _first_order(self, vectors: SparseRows) -> SparseRows:
+        scale = np.sqrt(2 * self.gamma) * self._damping(vectors)
+        return replace(vectors, values=scale[vectors.rows] * vectors.values)
+
+    def _remainders(self, vectors: SparseRows):
+        """The remainder between each row and each landmark, for a few rows at a time."""
+        by_term, damping = self.landmarks.transposed(), self._damping(self.landmarks)
+        step = min(_ROWS_PER_STEP, 1 + _PRODUCTS_PER_STEP // (1 + len(by_term.values)))
+        for start in range(0, max(1, vectors.num_rows), step):
+            some = vectors.slice(start, step)
+            s = 2 * self.gamma * some.times(by_term, self.landmarks.num_rows)
+            yield np.outer(self._damping(some), damping) * (np.expm1(s) - s)

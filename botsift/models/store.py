@@ -3,13 +3,14 @@
 import numpy as np
 import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import IllegalArgumentException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from botsift import settings, storage
 from botsift.errors import ModelUnavailableError
 from botsift.functions.numeric import total
+from botsift.functions.sparse import SparseRows
 from botsift.functions.text import TOKEN_PATTERN
 from botsift.models.classifier import Classifier, Model, OversizedModel
 from botsift.models.kernel import RadialKernel
@@ -21,7 +22,7 @@ _MAX_MODELS_IN_MEMORY = 32
 WEIGHTS_SCHEMA = "term string, idf double, coef double"
 _SETTINGS_SCHEMA = (
     "token_pattern string, ngram_range array<int>, kernel struct<gamma: double, "
-    "paired: array<int>, remembered: array<bigint>, coef: array<double>>"
+    "rows: array<int>, columns: array<int>, values: array<double>, coef: array<double>>"
 )
 
 
@@ -30,16 +31,18 @@ def _kernel_record(model: Model) -> dict | None:
         return None
     return {
         "gamma": model.kernel.gamma,
-        "paired": model.kernel.paired.tolist(),
-        "remembered": model.kernel.remembered.tolist(),
-        "coef": model.kernel_coef.tolist(),
+        "rows": model.kernel.landmarks.rows,
+        "columns": model.kernel.landmarks.columns,
+        "values": model.kernel.landmarks.values,
+        "coef": model.kernel_coef,
     }
 
 
 def _kernel_fields(record: Row | None) -> dict:
     if record is None:
         return {}
-    kernel = RadialKernel(record.gamma, np.array(record.paired), np.array(record.remembered))
+    cells = np.int64(record.rows), np.int32(record.columns), np.float64(record.values)
+    kernel = RadialKernel(record.gamma, SparseRows(len(record.coef) - 1, *cells))
     return {"kernel": kernel, "kernel_coef": np.array(record.coef)}
 
 
@@ -66,6 +69,8 @@ def model_from_weights(
     fetched = weights.limit(most_rows + 1).toArrow()
     if fetched.num_rows == 0:
         return None
+    if any(column.null_count for column in fetched.columns):
+        raise ModelUnavailableError("the weights lack terms or numbers")
     if fetched.num_rows <= most_rows:
         return Classifier.from_weights(fetched, ngram_range=ngram_range, **kernel_fields)
     is_intercept = F.col("term") == INTERCEPT
@@ -85,19 +90,27 @@ def all_models_if_small(weights: DataFrame) -> dict[str, Classifier] | None:
     }
 
 
-def _is_reachable(spark: SparkSession, path: str) -> bool:
-    try:
-        return storage.exists(spark, path)
-    except (Py4JJavaError, IllegalArgumentException):
-        return False
-
-
-def load_model(spark: SparkSession, folder: str) -> Model:
-    """Load what ``save_model`` wrote, from those files alone."""
-    if not _is_reachable(spark, f"{folder}/settings"):
-        raise ModelUnavailableError(f"no weights or saved model can be found for {folder}")
+def _read_model(spark: SparkSession, folder: str) -> Model | None:
+    if not all(storage.exists(spark, f"{folder}/{part}") for part in ("settings", "weights")):
+        return None
     saved = spark.read.schema(_SETTINGS_SCHEMA).parquet(f"{folder}/settings").first()
-    if saved is None or saved.token_pattern != TOKEN_PATTERN:
-        raise ModelUnavailableError(f"the model in {folder} is incomplete or has other tokens")
+    if saved is None or saved.token_pattern != TOKEN_PATTERN or None in tuple(saved.kernel or ()):
+        raise ModelUnavailableError(f"the settings in {folder} are incomplete or of another kind")
     weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{folder}/weights")
     return model_from_weights(weights, tuple(saved.ngram_range), **_kernel_fields(saved.kernel))
+
+
+def load_model(spark: SparkSession, source: str, imported: DataFrame | None = None) -> Model:
+    """Load a source from a table of ``imported`` weights, or else from what ``save_model`` wrote.
+
+    Weights that are missing, empty or unreadable raise ``ModelUnavailableError``.
+    """
+    try:
+        listed = None if imported is None else imported.where(F.col("source") == source)
+        model = None if listed is None else model_from_weights(listed)
+        model = model or _read_model(spark, source)
+    except (Py4JJavaError, PySparkException) as error:
+        raise ModelUnavailableError(f"the weights of {source} cannot be read") from error
+    if model is None:
+        raise ModelUnavailableError(f"no weights can be found for {source}")
+    return model

@@ -27,28 +27,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from botsift.functions.sparse import SparseRows, positions_in
-from botsift.models.classifier import Classifier
+from botsift.models.classifier import Classifier, chosen_margin
 from botsift.models.kernel import RadialKernel, scale_gamma
 from botsift.models.matrix import TrainingData
 from botsift.operators.calibration import Curve, fit_curves
 from botsift.operators.skew import top_rows
 from botsift.operators.splits import fold_of
-from botsift.session import cached, concurrently, union_all
+from botsift.session import cached, concurrently
 from botsift.settings import Learner
+from botsift.storage import materialize
 
 # Every optimiser step is a job over all partitions, so each should hold a worthwhile amount.
 _CELLS_PER_PARTITION = 1_500_000
 
-# Kernel features can be far more numerous than the entries they come from.
+# Kernel features are dense until the negligible ones have been dropped.
 _ROWS_PER_STEP = 500
 
 # Kernel features only approximate the objective, so they need not be fitted as precisely.
 _SHARPNESS = {"linear": 300.0, "rbf": 30.0}
 _TOLERANCES = {"logreg": 5e-8, "linear": 1e-5, "rbf": 1e-2}
 
-# The classifiers of calibration folds only place a two-parameter curve, which settles early.
-_FOLD_ITERATIONS = {"linear": 100, "rbf": 15}
-
 _MAX_CONCURRENT_FITS = 8
 _HEAP_BYTES_PER_FIT = 400 * 2**20
 
@@ -63,6 +61,7 @@ class _Featurizer:
     own_columns: np.ndarray
     idf: np.ndarray
     kernel: RadialKernel | None = None
+    whitening: np.ndarray | None = None
     sharpness: float | None = None
 
     @property
@@ -80,7 +79,7 @@ class _Featurizer:
     def vectors(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, size = self.tfidf(batch["entries"]), batch.num_rows
         if self.kernel:
-            rows = self.kernel.features(rows, len(self.idf))
+            rows = self.kernel.features(rows, len(self.idf), self.whitening)
         if self.sharpness:
             offsets = self.sharpness * (1 - 2 * batch["label"].to_numpy())
             last_column = np.full(size, self.num_features)
@@ -94,7 +93,7 @@ class _Featurizer:
 
 
 def _fit_kernel(data: TrainingData, plain: _Featurizer, learner: Learner) -> RadialKernel:
-    """Take gamma, the common terms and the most repeated texts from the training rows."""
+    """Take gamma from all training rows, and as landmarks the most repeated, then random ones."""
 
     def describe(entry_lists: pa.Array) -> pa.Array:
         rows = plain.tfidf(entry_lists)
@@ -103,14 +102,14 @@ def _fit_kernel(data: TrainingData, plain: _Featurizer, learner: Learner) -> Rad
 
     description = F.arrow_udf(describe, "fingerprint bigint, cells double, squares double")
     training, copies = data.matrix.where(data.is_training), F.col("copies")
-    with cached(training.select(copies, description("entries").alias("row"))) as rows:
+    with cached(training.select(copies, "entries", description("entries").alias("row"))) as rows:
         sums = rows.agg(F.sum(copies * F.col("row.cells")), F.sum(copies * F.col("row.squares")))
         gamma = scale_gamma(data.sizes.rows, len(plain.idf), *sums.first())
-        texts = rows.groupBy("row.fingerprint").agg(F.sum(copies).alias("copies"))
-        most_repeated = top_rows(texts, [copies.desc(), "fingerprint"], learner.remembered_texts)
-        remembered = most_repeated.toArrow()["fingerprint"].to_numpy()
-    common_first = np.argsort(-data.vocabulary["doc_freq"].to_numpy(), kind="stable")
-    return RadialKernel(gamma, np.sort(common_first[: learner.paired_terms]), np.sort(remembered))
+        texts = rows.groupBy("row.fingerprint").agg(
+            F.sum(copies).alias("copies"), F.first("entries").alias("entries")
+        )
+        chosen = top_rows(texts, [copies.desc(), "fingerprint"], learner.landmarks).toArrow()
+    return RadialKernel(gamma, plain.tfidf(chosen["entries"].combine_chunks()))
 
 
 def _fit_featurizer(data: TrainingData, learner: Learner) -> _Featurizer:
@@ -118,8 +117,11 @@ def _fit_featurizer(data: TrainingData, learner: Learner) -> _Featurizer:
     plain = _Featurizer(own_columns, data.vocabulary["idf"].to_numpy())
     if learner.model_class == "logreg":
         return plain
-    kernel = _fit_kernel(data, plain, learner) if learner.kernel == "rbf" else None
-    return replace(plain, kernel=kernel, sharpness=_SHARPNESS[learner.kernel])
+    hinged = replace(plain, sharpness=_SHARPNESS[learner.kernel])
+    if learner.kernel == "linear":
+        return hinged
+    kernel = _fit_kernel(data, plain, learner)
+    return replace(hinged, kernel=kernel, whitening=kernel.whitening())
 
 
 @cache
@@ -149,14 +151,14 @@ class _Problem:
         folds = [fold for fold in self.fold_weights if fold != without_fold]
         rows = self.vectors.where(F.col("fold").isin(folds)).drop("fold").union(self._ballast())
         estimator = self._estimator(sum(self.fold_weights[fold] for fold in folds) or 1.0)
-        if without_fold is not None:
-            estimator.setMaxIter(min(self.learner.max_iter, _FOLD_ITERATIONS[self.learner.kernel]))
         with _fit_slots(rows.sparkSession.sparkContext):
             fitted = estimator.fit(rows.coalesce(self.partitions))
 
         featurizer, scale = self.featurizer, self.featurizer.sharpness or 1.0
         all_coef = fitted.coefficients.toArray()[: featurizer.num_features] / scale
         coef, kernel_coef = np.split(all_coef, [len(featurizer.idf)])
+        if featurizer.kernel:
+            kernel_coef[1:] = featurizer.whitening @ kernel_coef[1:]
         return Classifier(
             self.data.terms,
             featurizer.idf,
@@ -231,12 +233,10 @@ def fit_calibrated(data: TrainingData, learner: Learner) -> tuple[Classifier, Cu
     with _problem(data, learner) as problem:
         folds = list(problem.fold_weights)
         whole, *partial = concurrently(data.matrix.sparkSession, problem.solve, [None, *folds])
-    unseen = union_all(
-        data.with_margins(classifier, data.is_training & (_fold(data, learner) == fold))
-        for fold, classifier in zip(folds, partial, strict=True)
-    )
-    with cached(unseen.select(F.lit(0).alias("curve"), "margin", "bots", "humans")) as cases:
-        return whole, fit_curves(cases, "curve")[0]
+    unaware = dict(zip(folds, partial, strict=True))
+    margin = chosen_margin(unaware, _fold(data, learner), F.col("entries"), data.matrix_terms)
+    cases = data.matrix.where(data.is_training).select(margin.alias("margin"), "bots", "humans")
+    return whole, fit_curves(materialize(cases, "margins").withColumn("curve", F.lit(0)), "curve")[0]
 
 
 def fit_model(data: TrainingData, learner: Learner = Learner()) -> Classifier:

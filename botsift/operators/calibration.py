@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from botsift.errors import BotsiftError
 from botsift.functions.numeric import sigmoid
 from botsift.operators.metrics import log_loss_sum
+from botsift.session import local_frame
 
-MAX_CURVES = 10_000
-
+# Curves whose parameters go into one query, and which so share each pass over the rows.
+_CURVES_AT_A_TIME = 1_000
 _MAX_PASSES = 100
 _EQUAL_MARGINS = 1e-12
 _SMALL_STEP = 1e-5
@@ -88,10 +90,21 @@ def _derivatives(cases: DataFrame, by: str, searches: dict) -> list[Row]:
     return active.groupBy(by).agg(*sums).collect()
 
 
+def _solve(cases: DataFrame, by: str, summaries: list[Row]) -> dict[object, Curve]:
+    searches = {summary[by]: _Search(summary) for summary in summaries}
+    for _ in range(_MAX_PASSES):
+        unfinished = {key: search for key, search in searches.items() if not search.done}
+        if not unfinished:
+            return {key: search.curve() for key, search in searches.items()}
+        for sums in _derivatives(cases, by, unfinished):
+            unfinished[sums[by]].advance(sums)
+    raise BotsiftError(f"calibration did not converge in {_MAX_PASSES} passes")
+
+
 def fit_curves(cases: DataFrame, by: str) -> dict[object, Curve]:
     """Fit a curve for each value of ``by`` to rows of ``margin``, ``bots`` and ``humans``.
 
-    Targets are smoothed away from 0 and 1, so the best curve is always finite. All curves share
+    Targets are smoothed away from 0 and 1, so the best curve is always finite. Curves share
     each pass over ``cases``, which should be cached or written. About six passes are needed.
     """
     summaries = cases.groupBy(by).agg(
@@ -100,23 +113,17 @@ def fit_curves(cases: DataFrame, by: str) -> dict[object, Curve]:
         F.avg("margin").alias("centre"),
         (F.max("margin") - F.min("margin")).alias("width"),
     )
-    searches = {summary[by]: _Search(summary) for summary in summaries.take(MAX_CURVES + 1)}
-    if len(searches) > MAX_CURVES:
-        raise BotsiftError(f"cannot calibrate more than {MAX_CURVES} models at once")
-    for _ in range(_MAX_PASSES):
-        unfinished = {key: search for key, search in searches.items() if not search.done}
-        if not unfinished:
-            return {key: search.curve() for key, search in searches.items()}
-        for sums in _derivatives(cases, by, unfinished):
-            unfinished[sums[by]].advance(sums)
-    raise BotsiftError(f"calibration did not converge in {_MAX_PASSES} passes")
+    curves, waiting = {}, iter(summaries.collect())
+    while some := list(islice(waiting, _CURVES_AT_A_TIME)):
+        curves |= _solve(cases, by, some)
+    return curves
 
 
 def calibration_report(cases: DataFrame, by: str) -> DataFrame:
     """Each group's curve, with the log loss of its margins before and after applying it."""
-    curves = {key: [curve.slope, curve.offset] for key, curve in fit_curves(cases, by).items()}
-    curve = _lookup(by, curves) if curves else F.lit([0.0, 0.0])
-    rows = cases.withColumns({"slope": curve[0], "offset": curve[1]})
+    curves = [(key, curve.slope, curve.offset) for key, curve in fit_curves(cases, by).items()]
+    schema = f"{by} {cases.schema[by].dataType.simpleString()}, slope double, offset double"
+    rows = cases.join(local_frame(cases.sparkSession, curves, schema), by)
     margin, size = F.col("margin"), F.sum(F.col("bots") + F.col("humans"))
     calibrated = sigmoid(F.col("slope") * margin + F.col("offset"))
     return rows.groupBy(by, "slope", sigmoid(F.col("offset")).alias("base_probability")).agg(

@@ -77,8 +77,8 @@ class Features:
 class Learner:
     """Which classifier is fitted.
 
-    The last four settings apply to ``svc`` only. ``paired_terms`` and ``remembered_texts`` bound
-    the size of the radial kernel's approximation (see ``models.kernel``).
+    The last three settings apply to ``svc`` only. ``landmarks`` bounds the sample of training
+    texts on which the radial kernel is approximated (see ``models.kernel``).
     """
 
     model_class: str = "logreg"
@@ -87,8 +87,7 @@ class Learner:
     class_weight: str = "balanced"
     solver: str = "lbfgs"
     kernel: str = "rbf"
-    paired_terms: int = 128
-    remembered_texts: int = 20_000
+    landmarks: int = 1024
     calibration_folds: int = 5
 
     def __post_init__(self) -> None:
@@ -96,8 +95,8 @@ class Learner:
         _require_one_of("class_weight", self.class_weight, ("balanced", "none"))
         _require_one_of("solver", self.solver, ("lbfgs",))
         _require_one_of("kernel", self.kernel, ("rbf", "linear"))
-        if self.c <= 0:
-            raise ValueError("c must be positive")
+        if self.c <= 0 or self.landmarks < 1:
+            raise ValueError("c and landmarks must be positive")
         if self.calibration_folds < 2:
             raise ValueError("calibration needs at least two folds")
 

@@ -1,14 +1,14 @@
 """Finding a version in the registry, loading its model, and registering new ones."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from botsift.errors import ModelUnavailableError
 from botsift.models.classifier import Model
-from botsift.models.store import load_model, model_from_weights
+from botsift.models.store import load_model
 from botsift.operators import registry
 from botsift.session import local_frame
 from botsift.settings import DEFAULT_MODEL
@@ -19,11 +19,13 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ServedModel:
-    """A loaded model and the registry version it came from."""
+    """A registry version, how it was chosen, and its model or else the ``failure`` to load that."""
 
-    name: str
-    version: int
-    model: Model
+    name: str | None
+    version: int | None
+    model: Model | None
+    chosen_by: str | None = None
+    failure: str | None = None
 
 
 def _the_row(candidates: DataFrame, wanted: str) -> Row:
@@ -35,15 +37,11 @@ def _the_row(candidates: DataFrame, wanted: str) -> Row:
 
 def load_source(store: TrackingStore, source: str) -> Model:
     """Load a version's source: from the imported weights if they have it, else from its folder."""
-    if store.imported_weights is not None:
-        model = model_from_weights(store.imported_weights.where(F.col("source") == source))
-        if model is not None:
-            return model
-    return load_model(store.spark, source)
+    return load_model(store.spark, source, store.imported_weights)
 
 
-def _load(store: TrackingStore, version: Row) -> ServedModel:
-    return ServedModel(version.name, version.version, load_source(store, version.source))
+def _load(store: TrackingStore, version: Row, chosen_by: str | None = None) -> ServedModel:
+    return ServedModel(version.name, version.version, load_source(store, version.source), chosen_by)
 
 
 def load_version(store: TrackingStore, name: str, version: int) -> ServedModel:
@@ -52,13 +50,17 @@ def load_version(store: TrackingStore, name: str, version: int) -> ServedModel:
     return _load(store, _the_row(matching, f"version {version} of {name}"))
 
 
+def _aliased_version(store: TrackingStore, name: str, alias: str) -> Row:
+    pointer = store.aliases.read().where((F.col("name") == name) & (F.col("alias") == alias))
+    matching = store.versions.read().join(pointer, ["name", "version"])
+    return _the_row(matching, f"live alias {alias} of {name}")
+
+
 def load_alias(
     store: TrackingStore, name: str = DEFAULT_MODEL, alias: str = registry.CHAMPION
 ) -> ServedModel:
     """Load the version that an alias of a model names."""
-    pointer = store.aliases.read().where((F.col("name") == name) & (F.col("alias") == alias))
-    matching = store.versions.read().join(pointer, ["name", "version"])
-    return _load(store, _the_row(matching, f"live alias {alias} of {name}"))
+    return _load(store, _aliased_version(store, name, alias), alias)
 
 
 def choose_serving_version(store: TrackingStore, name: str | None = None) -> Row:
@@ -69,24 +71,42 @@ def choose_serving_version(store: TrackingStore, name: str | None = None) -> Row
     return _the_row(resolved.orderBy("priority", "name"), f"version of {name or 'any model'}")
 
 
-def load_serving(
-    store: TrackingStore, name: str | None = None, alias: str | None = None
-) -> ServedModel:
-    """Load the version that a service starts with. Its model and alias may be configured."""
-    if alias:
-        return load_alias(store, name or DEFAULT_MODEL, alias)
-    return _load(store, choose_serving_version(store, name))
+def load_serving(store: TrackingStore, name: str | None = None) -> ServedModel:
+    """Load the version that a service would start with, changing nothing in the registry."""
+    choice = choose_serving_version(store, name)
+    return _load(store, choice, choice.chosen_by)
 
 
-def load_serving_if_possible(
-    store: TrackingStore, name: str | None = None, alias: str | None = None
-) -> ServedModel | None:
-    """Like ``load_serving``, but a missing model gives a warning and None."""
+def start_serving(
+    store: TrackingStore,
+    name: str | None = None,
+    alias: str | None = None,
+    set_champion: bool = True,
+    fallback: bool = True,
+) -> ServedModel:
+    """What a service does at its start: choose a version, make it champion if need be, and load it.
+
+    The champion is stored first, so a restart serves the same version even if loading failed. With
+    ``fallback``, a failure is reported in the result instead of being raised. An ``alias`` is
+    served as it is.
+    """
+    served = ServedModel(None, None, None)
     try:
-        return load_serving(store, name, alias)
+        if alias:
+            choice = _aliased_version(store, name or DEFAULT_MODEL, alias)
+        else:
+            choice = choose_serving_version(store, name)
+            if set_champion and choice.chosen_by != registry.CHAMPION:
+                set_alias(store, choice.name, registry.CHAMPION, choice.version)
+        served = ServedModel(choice.name, choice.version, None, alias or choice.chosen_by)
+        served = _load(store, choice, served.chosen_by)
     except ModelUnavailableError as error:
-        logger.warning("answering without a model: %s", error)
-        return None
+        if not fallback:
+            raise
+        logger.warning("serving without a model: %s", error)
+        return replace(served, failure=str(error))
+    logger.info("serving version %d of %s", served.version, served.name)
+    return served
 
 
 def set_alias(store: TrackingStore, name: str, alias: str, version: int) -> None:

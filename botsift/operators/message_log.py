@@ -33,19 +33,8 @@ def first_offers(checked: DataFrame) -> DataFrame:
 
 
 def new_messages(checked: DataFrame, log: DataFrame) -> DataFrame:
-    """The rows that validated requests add to the log.
-
-    If the log records a ``request_no``, an earlier request that is delivered late replaces the row
-    of a later one. Rows without a request number never change.
-    """
-    offers = first_offers(checked)
-    if "request_no" not in log.columns:
-        return offers.join(log, "id", "left_anti")
-    stored = log.select("id", F.col("request_no").alias("stored_no"))
-    # An inner join lets a small batch be broadcast, so that the log is scanned but not shuffled.
-    known = stored.join(offers.select("id", "request_no"), "id")
-    settled = known.where(F.col("stored_no").isNull() | (F.col("stored_no") <= F.col("request_no")))
-    return offers.join(settled, "id", "left_anti")
+    """The rows that validated requests add to the log."""
+    return first_offers(checked).join(log, "id", "left_anti")
 
 
 def account_for_requests(checked: DataFrame, merged: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def daily_score_percentiles(log: DataFrame, model: Model) -> DataFrame:
 
 
 def hourly_totals(checked: DataFrame, model: Model) -> DataFrame:
-    """Per hour of arrival, sums over validated requests. On a stream these are kept as state."""
+    """Per hour of arrival, sums over validated requests, which add up across batches."""
     valid = F.col("reason").isNull()
     probability = F.when(valid, F.col(PROBABILITY))
     return (
@@ -119,11 +119,11 @@ def hourly_totals(checked: DataFrame, model: Model) -> DataFrame:
 
 
 def hourly_rates(totals: DataFrame) -> DataFrame:
-    """Turn ``hourly_totals`` into rates among the valid requests."""
+    """Add to ``hourly_totals`` the rates among the valid requests."""
     num_valid = F.col("num_requests") - F.col("num_rejected")
     return totals.withColumns(
         {
             "bot_rate": F.try_divide("num_flagged", num_valid),
             "mean_probability": F.try_divide("probability_sum", num_valid),
         }
-    ).drop("probability_sum")
+    )

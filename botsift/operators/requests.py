@@ -62,20 +62,22 @@ def rejected(checked: DataFrame) -> DataFrame:
     return invalid.select("request_no", "received_at", "body", "reason")
 
 
-def predict(messages: DataFrame, model: Model | None) -> DataFrame:
-    """Turn messages into predictions, each with an ``id`` of its own and a ``message_id``.
+def as_predictions(messages: DataFrame, scored: bool) -> DataFrame:
+    """Give messages with a probability an ``id`` of their own, and keep theirs as ``message_id``.
 
-    Without a model the probability is 0.0. As that looks like a confident "human", ``scored`` marks
-    the real ones.
+    Unless a model has ``scored`` them, the probability is 0.0. As that looks like a confident
+    "human", the column ``scored`` marks the real ones.
     """
-    if model is None:
-        scored = messages.withColumn(PROBABILITY, F.lit(0.0))
-    else:
-        scored = score_texts(messages, model)
-    return scored.withColumns(
+    return messages.withColumns(
         {
+            PROBABILITY: F.col(PROBABILITY) if scored else F.lit(0.0),
             "id": derived_uuid4(F.lit("prediction"), F.col("request_no"), F.col("id")),
             "message_id": F.col("id"),
-            "scored": F.lit(model is not None),
+            "scored": F.lit(scored),
         }
     )
+
+
+def predict(messages: DataFrame, model: Model | None) -> DataFrame:
+    """The prediction for each message's text alone, or the unscored answer without a model."""
+    return as_predictions(score_texts(messages, model) if model else messages, model is not None)

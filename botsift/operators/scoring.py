@@ -9,16 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.errors import BotsiftError
 from botsift.functions.numeric import is_flagged, sigmoid, total
 from botsift.functions.terms import Passage
-from botsift.functions.text import tokenize
 from botsift.models.classifier import Classifier, Model, joint_vocabulary, margins_by_name
 from botsift.models.store import all_models_if_small
 from botsift.operators.documents import Documents
-from botsift.operators.ordering import Ordering, in_order
-from botsift.operators.skew import salted_join, split_groups
-from botsift.schemas import DIALOG_ORDER, INTERCEPT, LOG_ORDER, PROBABILITY, SPEAKER
+from botsift.operators.skew import salted_join
+from botsift.schemas import DIALOG_ORDER, INTERCEPT, PROBABILITY, SPEAKER
 from botsift.settings import BOT_THRESHOLD, NgramRange
 
 
@@ -46,14 +43,15 @@ def weights_table(spark: SparkSession, model: Model) -> DataFrame:
     return _with_intercept_rows(model.weights)
 
 
-def _unit_dot(dot: Column, squared_length: Column) -> Column:
+def unit_dot(dot: Column, squared_length: Column) -> Column:
+    """A dot product as it is once the vector has length 1. A zero vector gives 0."""
     return F.zeroifnull(F.try_divide(dot, F.sqrt(squared_length)))
 
 
 def _margins_by_join(documents: Documents, weights: DataFrame, *by: str) -> DataFrame:
     raw = F.col("term_count") * F.col("idf")
     intercept = F.sum(F.when(_is_intercept(), F.col("coef")))
-    margin = intercept + _unit_dot(F.sum(raw * F.col("coef")), F.sum(raw * raw))
+    margin = intercept + unit_dot(F.sum(raw * F.col("coef")), F.sum(raw * raw))
     known = documents.term_counts().join(_with_intercept_rows(weights, by), "term")
     return known.groupBy(*documents.keys, *by).agg(margin.alias("margin"))
 
@@ -124,8 +122,6 @@ def score_texts(rows: DataFrame, model: Model, name: str = PROBABILITY) -> DataF
     if isinstance(model, Classifier):
         entries = Passage.of_text().entries(model.terms, model.ngram_range)
         return rows.withColumn(name, sigmoid(model.margin(entries)))
-    if rows.isStreaming:
-        raise BotsiftError("a model that is too large to broadcast cannot score a stream")
     texts = as_documents(rows.select("text").fillna("").distinct(), model.ngram_range)
     scores = with_probability(margins(texts, model), name)
     return salted_join(_with_digest(rows), scores, ["_digest"]).drop("_digest")
@@ -136,44 +132,3 @@ def score_distinct_texts(rows: DataFrame, model: Model) -> DataFrame:
     rows = rows.fillna({"text": ""})
     distinct = rows.groupBy("text").agg(F.count("*").alias("copies"))
     return salted_join(rows, score_texts(distinct, model), ["text"])
-
-
-def score_contexts(
-    messages: DataFrame,
-    model: Model,
-    keys: Sequence[str] = SPEAKER,
-    order: Sequence[str] = LOG_ORDER,
-) -> DataFrame:
-    """After each message, the probability for all that its speaker has said so far.
-
-    Rescoring every prefix would be quadratic. But a margin depends only on the document's dot
-    product with the coefficients and on its squared length, and both are running sums of what each
-    message adds. ``order`` must identify a message.
-    """
-    if model.kernel:
-        raise BotsiftError("scoring after every message needs a linear model")
-    weights = weights_table(messages.sparkSession, model)
-    reach = max(model.ngram_range[1] - 1, 1)
-
-    def accumulate(part: DataFrame, ordering: Ordering) -> DataFrame:
-        # Shuffling first moves only the text, which is smaller than its tokens.
-        tokens = part.repartition(*ordering.unit).withColumn("tokens", tokenize(F.col("text")))
-        led_in = ordering.preceding_items(tokens, "tokens", reach, "lead_in")
-        bag = Passage(F.col("tokens"), F.col("lead_in")).bag(model.ngram_range)
-        message = [*ordering.unit, *order]
-        known = led_in.select(*message, F.inline_outer(bag)).join(weights, "term")
-
-        added, idf = F.col("term_count"), F.col("idf")
-        counted = ordering.running_sums(
-            ordering.reusable(known), {"so_far": added}, within=["term"]
-        )
-        steps = counted.groupBy(message).agg(
-            F.sum(added * idf * F.col("coef")).alias("dot"),
-            F.sum(idf * idf * added * (2 * F.col("so_far") - added)).alias("square"),
-        )
-        sums = {"dot": F.col("dot"), "square": F.col("square"), "num_messages": F.lit(1)}
-        return ordering.running_sums(ordering.reusable(steps), sums)
-
-    totals = in_order(split_groups(messages.select(*keys, *order, "text"), keys), order, accumulate)
-    margin = model.intercept + _unit_dot(F.col("dot"), F.col("square"))
-    return totals.withColumn(PROBABILITY, sigmoid(margin)).drop("dot", "square")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.errors import ModelUnavailableError, UnknownExperimentError
-from botsift.models.serving import choose_serving_version, load_source, set_alias
+from botsift.models.serving import start_serving
 from botsift.operators import registry
 from botsift.session import local_frame
 from botsift.settings import EXPERIMENT
@@ -91,19 +91,13 @@ def load_serving_model(
     The one row says what was chosen. Its ``num_terms`` and ``intercept`` are null if loading
     failed.
     """
-    tracking = TrackingStore(spark, data, store)
-    choice = choose_serving_version(tracking, name)
-    champion_set = set_champion and choice.chosen_by != registry.CHAMPION
-    if champion_set:
-        set_alias(tracking, choice.name, registry.CHAMPION, choice.version)
-    try:
-        model = load_source(tracking, choice.source)
-        loaded = (model.num_terms, model.intercept)
-        logger.info("loaded %s", choice.model_uri)
-    except ModelUnavailableError as error:
-        loaded = (None, None)
-        logger.warning("could not load %s: %s", choice.model_uri, error)
-    row = (choice.name, choice.version, choice.chosen_by, choice.model_uri, champion_set, *loaded)
+    served = start_serving(TrackingStore(spark, data, store), name, set_champion=set_champion)
+    if served.version is None:
+        raise ModelUnavailableError(served.failure)
+    champion_set = set_champion and served.chosen_by != registry.CHAMPION
+    loaded = (served.model.num_terms, served.model.intercept) if served.model else (None, None)
+    uri = f"models:/{served.name}/{served.version}"
+    row = (served.name, served.version, served.chosen_by, uri, champion_set, *loaded)
     schema = (
         "name string, version bigint, chosen_by string, model_uri string, champion_set boolean, "
         "num_terms bigint, intercept double"

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from botsift.models.classifier import Model
-from botsift.models.serving import load_alias, load_serving, load_serving_if_possible
-from botsift.operators import message_log, monitoring, requests, scoring
+from botsift.models.serving import load_alias, load_serving, start_serving
+from botsift.operators import contexts, message_log, monitoring, requests, scoring
 from botsift.operators.registry import CHALLENGER, CHAMPION
 from botsift.schemas import PROBABILITY, SPEAKER
 from botsift.session import concurrently
@@ -41,9 +41,9 @@ def validate_messages(spark: SparkSession, data: str, out: str | None = None) ->
 
 def prediction_records(spark: SparkSession, data: str, store: str | None = None) -> DataFrame:
     """The gateway's answers for a table of requests, to back-fill what its stream would give."""
-    served = load_serving_if_possible(TrackingStore(spark, data, store))
+    served = start_serving(TrackingStore(spark, data, store), set_champion=False)
     valid = requests.accepted(_checked(spark, data))
-    predictions = requests.predict(valid, served.model if served else None)
+    predictions = requests.predict(valid, served.model)
     return predictions.select(*requests.PREDICTION_COLUMNS)
 
 
@@ -77,7 +77,7 @@ def score_distinct(spark: SparkSession, data: str, store: str | None = None) ->
 
 def context_scores(spark: SparkSession, data: str, store: str | None = None) -> DataFrame:
     """After every logged message, its sender's score from all they have said in the dialog."""
-    scored = scoring.score_contexts(_log(spark, data), _serving(spark, data, store))
+    scored = contexts.score_contexts(_log(spark, data), _serving(spark, data, store))
     return scored.select("id", *SPEAKER, "num_messages", PROBABILITY)
 
 

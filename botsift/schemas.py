@@ -51,3 +51,12 @@ PROBABILITY = "is_bot_probability"
 
 # The weights row that holds a model's intercept. No text can produce this term.
 INTERCEPT = "(intercept)"
+
+# The columns in which reports count the rows of those tables.
+ROW_COUNTS = {
+    "train": "train_rows",
+    "test": "test_rows",
+    "ytrain": "ytrain_rows",
+    "ytest": "ytest_rows",
+    "sample_submission": "sample_rows",
+}

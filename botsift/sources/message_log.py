@@ -17,4 +17,4 @@ def open_log(spark: SparkSession, folder: str, data: str | None = None) -> Versi
     if start is not None:
         start = start.withColumn("request_no", F.lit(None).cast("bigint"))
     schema = f"{schemas.TABLES['message_log']}, request_no bigint"
-    return VersionedTable(spark, f"{folder}/message_log", schema, ("id",), start)
+    return VersionedTable(spark, f"{folder}/message_log", schema, ("id",), start, grows=True)

@@ -45,8 +45,11 @@ class VersionedTable:
     replaces the rows that have the same keys; without, it appends. Until the first write the table
     holds ``initial``, which that write copies.
 
-    A write may carry a ``label``, such as a stream's batch id. Repeating a recent labelled write
-    does nothing, which makes a replayed batch harmless.
+    A write may carry a ``label``, such as a stream's id, a hyphen and its batch number. Repeating
+    the last write of such a series does nothing, which makes a replayed batch harmless.
+
+    A keyed table is rewritten as one folder every few dozen writes. One that ``grows`` without end
+    is rewritten only when its number of writes has doubled, so a row costs the same at any age.
     """
 
     spark: SparkSession
@@ -55,32 +58,38 @@ class VersionedTable:
     keys: tuple[str, ...] = ()
     initial: DataFrame | None = None
     extra_columns: bool = False
+    grows: bool = False
 
     def read(self, before: str | None = None, only: Collection[str] | None = None) -> DataFrame:
         """The current rows.
 
-        ``before`` leaves out the recent write with that label and all later ones; ``only`` keeps
+        ``before`` leaves out the write with that label and all later ones; ``only`` keeps
         just the writes with the given labels.
         """
         commits = self._newest_first()
         if before and (replayed := self._find(before)):
             commits = (commit for commit in commits if commit.number < replayed.number)
         if only is not None:
-            commits = (commit for commit in commits if commit.label in only)
+            commits = islice((commit for commit in commits if commit.label in only), len(only))
         return self._rows(_back_to_full(commits))
 
     def labels(self) -> set[str]:
         """The labels of all completed writes."""
         return {commit.label for commit in self._newest_first()}
 
+    def last_write_outside(self, prefix: str) -> int:
+        """The number of the newest write whose label starts otherwise, or 0."""
+        writes = (commit for commit in self._newest_first() if not commit.is_full)
+        return next((write.number for write in writes if not write.label.startswith(prefix)), 0)
+
     def write(self, rows: DataFrame, label: str = "") -> None:
         """Upsert or append ``rows``. Only they are written, apart from an occasional compaction."""
         if label and self._find(label):
             return
-        recent = _back_to_full(self._recent())
+        recent = _back_to_full(islice(self._newest_first(), _MAX_PENDING_UPSERTS + 2))
         if not recent and self.initial is not None:
             self.replace(self.initial)
-        elif self.keys and len(recent) - 1 > _MAX_PENDING_UPSERTS:
+        elif recent and self._is_due_for_compaction(recent):
             self.replace(self.read())
         self._commit(rows, "part", label)
 
@@ -88,6 +97,11 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._commit(rows, "full", "")
 
+    def _is_due_for_compaction(self, recent: list[_Commit]) -> bool:
+        if self.grows:
+            return recent[0].number > _MAX_PENDING_UPSERTS and recent[0].number.bit_count() == 1
+        return bool(self.keys) and len(recent) - 1 > _MAX_PENDING_UPSERTS
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         number = next((commit.number for commit in self._newest_first()), 0) + 1
         page = f"{self.folder}/{number // _COMMITS_PER_PAGE:08d}"
@@ -102,11 +116,12 @@ class VersionedTable:
                 number, kind, _, label = path.rpartition("/")[2].split("_", 3)
                 yield _Commit(int(number), kind == "full", label, path)
 
-    def _recent(self) -> Iterator[_Commit]:
-        return islice(self._newest_first(), _COMMITS_PER_PAGE)
-
     def _find(self, label: str) -> _Commit | None:
-        return next((commit for commit in self._recent() if commit.label == label), None)
+        series = label.rpartition("-")[0]
+        for commit in self._newest_first():
+            if commit.label and commit.label.rpartition("-")[0] == series:
+                return commit if commit.label == label else None
+        return None
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
         if not commits and self.initial is not None:

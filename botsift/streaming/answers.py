@@ -1,19 +1,23 @@
 """The scoring service as a stream: an answer for every request.
 
-Answers and rejected requests are two partitions of one file sink, ``outcome=answered`` and
-``outcome=rejected``. So a request is parsed once, and lands in one of them exactly once.
+A batch's answers and its rejected requests go into one table in one write. So a request is parsed
+once, and is either answered or rejected exactly once. A batch is scored like any table, which
+works for models of every size.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from botsift.models.serving import load_serving, load_serving_if_possible
 from botsift.operators import requests as request_rules
 from botsift.operators.scoring import score_texts
 from botsift.schemas import PROBABILITY
 from botsift.sources.tracking import TrackingStore
+from botsift.sources.versioned import VersionedTable
 from botsift.streaming.running import StreamOptions, output_folder
+from botsift.streaming.starts import Serving, registry_of
 
 TEXT_SCORES = "text_scores"
 PREDICTIONS = "predictions"
@@ -21,72 +25,83 @@ PREDICTIONS = "predictions"
 _SCHEMA = (
     "request_no bigint, received_at timestamp, body string, reason string, id string, "
     f"message_id string, dialog_id string, participant_index int, {PROBABILITY} double, "
-    "scored boolean, model_name string, version bigint, outcome string"
+    "scored boolean, model_name string, version bigint, chosen_by string"
 )
 
 
-def _start(rows: DataFrame, out: str, table: str, options: StreamOptions) -> StreamingQuery:
-    outcome = F.when(F.col("reason").isNull(), "answered").otherwise("rejected")
-    writer = rows.drop("text").withColumn("outcome", outcome).writeStream.format("parquet")
-    return options.start(writer.partitionBy("outcome").option("path", f"{out}/{table}"), out, table)
+def _table(spark: SparkSession, out: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, f"{out}/{name}", _SCHEMA, grows=True)
+
 
+def _start(
+    requests: DataFrame,
+    answer: Callable[[DataFrame], DataFrame],
+    out: str,
+    name: str,
+    options: StreamOptions,
+) -> StreamingQuery:
+    def apply(batch: DataFrame, label: str) -> None:
+        _table(requests.sparkSession, out, name).write(answer(batch).drop("text"), label)
 
-def _read(spark: SparkSession, out: str, table: str, outcome: str) -> DataFrame:
-    return spark.read.schema(_SCHEMA).parquet(f"{out}/{table}").where(F.col("outcome") == outcome)
+    return options.start_batches(requests, apply, out, name)
+
+
+def read_answered(spark: SparkSession, out: str, table: str = PREDICTIONS) -> DataFrame:
+    """The answers in ``PREDICTIONS`` or ``TEXT_SCORES``, with all that is stored about them."""
+    return request_rules.accepted(_table(spark, out, table).read())
 
 
 def read_rejected(spark: SparkSession, out: str, table: str = PREDICTIONS) -> DataFrame:
     """The quarantined requests of ``PREDICTIONS`` or ``TEXT_SCORES``, with bodies and reasons."""
-    return request_rules.rejected(_read(spark, out, table, "rejected"))
+    return request_rules.rejected(_table(spark, out, table).read())
 
 
 def start_text_scores(
     requests: DataFrame,
     tracking: TrackingStore,
     out: str,
-    name: str | None = None,
+    serving: Serving = Serving(),
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Answer every request that has a text. The model is loaded once, or the start fails."""
-    model = load_serving(tracking, name).model
-    checked = request_rules.validate(requests, request_rules.TEXT_FIELDS)
-    return _start(score_texts(checked, model), out, TEXT_SCORES, options)
+    model = serving.start(tracking, out, fallback=False).model
 
+    def answer(batch: DataFrame) -> DataFrame:
+        return score_texts(request_rules.validate(batch, request_rules.TEXT_FIELDS), model)
 
-def read_text_scores(spark: SparkSession, out: str) -> DataFrame:
-    """The answers that ``start_text_scores`` has written."""
-    return _read(spark, out, TEXT_SCORES, "answered").select("request_no", PROBABILITY)
+    return _start(requests, answer, out, TEXT_SCORES, options)
 
 
 def start_predictions(
     requests: DataFrame,
     tracking: TrackingStore,
     out: str,
-    name: str | None = None,
-    alias: str | None = None,
+    serving: Serving = Serving(),
     fallback: bool = True,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
-    """Write a prediction for every valid message, marked with the model version that made it.
+    """Write a prediction for every valid message, marked with the model version that was chosen.
 
     The version is resolved once, so restarting the stream is how a new champion takes over. If no
     model loads, every message gets the unscored answer 0.0, unless ``fallback`` is switched off.
     """
-    served = (load_serving_if_possible if fallback else load_serving)(tracking, name, alias)
-    checked = request_rules.validate(requests)
-    predictions = request_rules.predict(checked, served.model if served else None).withColumns(
-        {
-            "model_name": F.lit(served.name if served else None).cast("string"),
-            "version": F.lit(served.version if served else None).cast("bigint"),
-        }
-    )
-    return _start(predictions, out, PREDICTIONS, options)
+    served = serving.start(tracking, out, fallback)
+    marks = {
+        "model_name": F.lit(served.name).cast("string"),
+        "version": F.lit(served.version).cast("bigint"),
+        "chosen_by": F.lit(served.chosen_by).cast("string"),
+    }
+
+    def answer(batch: DataFrame) -> DataFrame:
+        return request_rules.predict(request_rules.validate(batch), served.model).withColumns(marks)
+
+    return _start(requests, answer, out, PREDICTIONS, options)
 
 
 def read_versioned_predictions(spark: SparkSession, out: str) -> DataFrame:
     """The predictions that ``start_predictions`` has written."""
-    answered = _read(spark, out, PREDICTIONS, "answered")
-    return answered.select(*request_rules.PREDICTION_COLUMNS, "model_name", "version")
+    columns = (*request_rules.PREDICTION_COLUMNS, "model_name", "version")
+    return read_answered(spark, out).select(*columns)
 
 
 def stream_text_scores(
@@ -94,14 +109,14 @@ def stream_text_scores(
     data: str,
     out: str | None = None,
     store: str | None = None,
-    name: str | None = None,
+    serving: Serving = Serving(),
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Run the text-scoring service over the incoming requests and return all its answers."""
     out, requests = output_folder(spark, out), options.read(spark, data, "incoming_messages")
-    tracking = TrackingStore(spark, data, store)
-    start_text_scores(requests, tracking, out, name, options).awaitTermination()
-    return read_text_scores(spark, out)
+    tracking = registry_of(spark, data, store, out)
+    start_text_scores(requests, tracking, out, serving, options).awaitTermination()
+    return read_answered(spark, out, TEXT_SCORES).select("request_no", PROBABILITY)
 
 
 def stream_predictions(
@@ -109,11 +124,11 @@ def stream_predictions(
     data: str,
     out: str | None = None,
     store: str | None = None,
-    name: str | None = None,
+    serving: Serving = Serving(),
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Run the gateway over the incoming requests and return all its predictions."""
     out, requests = output_folder(spark, out), options.read(spark, data, "incoming_messages")
-    tracking = TrackingStore(spark, data, store)
-    start_predictions(requests, tracking, out, name, options=options).awaitTermination()
-    return read_versioned_predictions(spark, out).select(*request_rules.PREDICTION_COLUMNS)
+    tracking = registry_of(spark, data, store, out)
+    start_predictions(requests, tracking, out, serving, options=options).awaitTermination()
+    return read_answered(spark, out).select(*request_rules.PREDICTION_COLUMNS)

@@ -4,19 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from botsift.schemas import ROW_COUNTS
 from botsift.session import concurrently, union_all
 from botsift.sources import datasets
 from botsift.sources.versioned import VersionedTable
 from botsift.streaming.running import StreamOptions, output_folder
 
-_ROW_COUNTS = {
-    "train": "train_rows",
-    "test": "test_rows",
-    "ytrain": "ytrain_rows",
-    "ytest": "ytest_rows",
-    "sample_submission": "sample_rows",
-}
-
 
 def _statuses(spark: SparkSession, out: str) -> VersionedTable:
     return VersionedTable(spark, f"{out}/bundles", "path string, status string")
@@ -36,7 +29,7 @@ def start_bundle_ingest(
     spark = files.sparkSession
 
     def apply(batch: DataFrame, label: str) -> None:
-        records = datasets.written(datasets.bundle_records(batch))
+        records = datasets.read_bundles(datasets.files_matching(batch, datasets.BUNDLE_PATHS)).records
         tables = datasets.to_tables(records, typed=False)
         concurrently(
             spark, lambda name: _table(spark, out, name).write(tables[name], label), tables
@@ -55,9 +48,9 @@ def read_ingest_report(spark: SparkSession, out: str) -> DataFrame:
     """A row per bundle with its status and its number of rows in each table."""
     rows = [
         read_ingested(spark, out, name).select("path", F.lit(1).alias(column))
-        for name, column in _ROW_COUNTS.items()
+        for name, column in ROW_COUNTS.items()
     ]
-    per_table = [F.count(column).alias(column) for column in _ROW_COUNTS.values()]
+    per_table = [F.count(column).alias(column) for column in ROW_COUNTS.values()]
     counts = union_all(rows).groupBy("path").agg(*per_table)
     return _statuses(spark, out).read().join(counts, "path", "left").fillna(0)
 

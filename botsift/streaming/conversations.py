@@ -1,58 +1,120 @@
-"""Streams that keep the message log, and each participant's score, up to date.
+"""Streams that keep the message log, and score each participant from their conversation so far.
 
-Ids must be unique for ever and late messages must count, so no watermark could bound a state store.
-The written log serves as the state instead.
+A batch leaves a digest of each speaker it heard, and the next batch with that speaker goes on from
+there. The log is read only for speakers without a usable digest: when a logged dialog is first
+continued, a message comes late or loses its id, or the model's vocabulary has changed.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from botsift.models.classifier import Model
-from botsift.models.serving import load_serving
+from botsift.functions.terms import BAG
+from botsift.models.classifier import Classifier, Model
+from botsift.models.serving import ServedModel
 from botsift.operators import requests as request_rules
-from botsift.operators.message_log import LOG_COLUMNS, new_messages
-from botsift.operators.scoring import score_documents
+from botsift.operators.contexts import digest_contexts, not_a_message, score_contexts
+from botsift.operators.message_log import LOG_COLUMNS
 from botsift.schemas import LOG_ORDER, PROBABILITY, SPEAKER
+from botsift.session import union_all
 from botsift.sources.message_log import open_log
-from botsift.sources.tracking import TrackingStore
 from botsift.sources.versioned import VersionedTable
 from botsift.storage import materialize
-from botsift.streaming.running import StreamOptions, output_folder
-
-
-def rejected_requests(spark: SparkSession, out: str) -> VersionedTable:
-    """The quarantine of these streams: invalid requests with their bodies and reasons."""
-    schema = "request_no bigint, received_at timestamp, body string, reason string"
-    return VersionedTable(spark, f"{out}/rejected_requests", schema)
-
-
-def _context_table(spark: SparkSession, out: str) -> VersionedTable:
-    schema = (
-        "dialog_id string, participant_index int, num_messages bigint, last_message_at timestamp, "
-        f"{PROBABILITY} double, num_new bigint"
-    )
-    return VersionedTable(spark, f"{out}/context_scores", schema, SPEAKER)
-
+from botsift.streaming.arrivals import Arrivals, start_logging
+from botsift.streaming.running import StreamOptions, checkpoint_folder, output_folder
+from botsift.streaming.starts import Serving, registry_of
+
+_ARRIVAL_ORDER = ("request_no", *LOG_ORDER)
+_SPEAKER_SCHEMA = "dialog_id string, participant_index int"
+
+
+@dataclass(frozen=True)
+class _Contexts:
+    """The digests of one stream, kept with its checkpoint under the times of their batches."""
+
+    log: VersionedTable
+    folder: str
+    order: tuple[str, ...]
+    model: Model
+    vocabulary: str
+
+    def _table(self, name: str, schema: str) -> VersionedTable:
+        return VersionedTable(self.log.spark, f"{self.folder}/{name}", f"{schema}, batch bigint")
+
+    @property
+    def _digests(self) -> VersionedTable:
+        return self._table("digests", f"{self.log.schema}, carried {BAG}, vocabulary string")
+
+    @property
+    def _losses(self) -> VersionedTable:
+        """The speakers from whom an earlier request, delivered late, took a message."""
+        return self._table("losses", _SPEAKER_SCHEMA)
+
+    def _usable_digests(self, speakers: DataFrame, rows: DataFrame) -> DataFrame:
+        """The digests that nothing has outdated, and that all of a speaker's new rows follow."""
+        batches = speakers.select("previous").dropna().distinct().collect()
+        stored = self._digests.read(only={f"at-{batch}" for (batch,) in batches})
+        firsts = rows.groupBy(*SPEAKER).agg(F.min(F.struct(*self.order)).alias("first"))
+        losses = self._losses.read().groupBy(*SPEAKER).agg(F.max("batch").alias("lost_at"))
+        key, batch = list(SPEAKER), F.col("batch")
+        return (
+            stored.where(F.col("vocabulary") == self.vocabulary)
+            .join(speakers.join(firsts, key, "left").join(losses, key, "left"), key)
+            .where(batch == F.greatest("previous", "seeded_at", "lost_at"))
+            .where(F.isnull("first") | (F.struct(*self.order) < F.col("first")))
+            .select(stored.drop("vocabulary", "batch").columns)
+        )
 
-def _log_batch(batch: DataFrame, label: str, log: VersionedTable, out: str) -> DataFrame:
-    """Quarantine a batch's invalid requests, log its unseen messages, and return those."""
-    checked = materialize(request_rules.validate(batch), "requests")
-    rejected_requests(log.spark, out).write(request_rules.rejected(checked), label)
-    added = materialize(new_messages(checked, log.read(before=label)), "added")
-    log.write(added, label)
-    return added
+    def extend(self, arrivals: Arrivals, probes: DataFrame | None = None) -> tuple[DataFrame, ...]:
+        """Take in a batch, with ``probes`` that only ask for a score, and store new digests.
+
+        Returns the speakers affected, rows that make up their whole contexts, and their digests.
+        """
+        key, speakers = list(SPEAKER), arrivals.speakers
+        now, asked = speakers.first().now, [] if probes is None else [probes]
+        affected = speakers.select(*key, F.coalesce("previous", "seeded_at").alias("batch"))
+        if not arrivals.contested.isEmpty():
+            lost = self.log.read(before=arrivals.label).join(arrivals.contested, "id")
+            lost = materialize(lost.select(*key, F.lit(now).alias("batch")), "losses")
+            self._losses.write(lost, arrivals.label)
+            affected = affected.union(lost)
+
+        new_rows = union_all([arrivals.added, *asked])
+        earlier = materialize(self._usable_digests(speakers, new_rows), "digests")
+        unknown = materialize(affected.dropna().join(earlier, key, "left_anti"), "speakers")
+        parts = [earlier, arrivals.added.join(unknown, key, "left_anti"), *asked]
+        if not unknown.isEmpty():
+            parts.append(self.log.read().join(unknown, key, "left_semi"))
+        rows = materialize(union_all(parts), "contexts")
+
+        digests = digest_contexts(rows, self.model, order=self.order)
+        marks = {"vocabulary": F.lit(self.vocabulary), "batch": F.lit(now)}
+        digests = materialize(digests.withColumns(marks), "digests")
+        self._digests.write(digests, f"at-{now}")
+        return affected.select(*key).distinct(), rows, digests
+
+
+def _contexts(
+    log: VersionedTable, model: Model, out: str, name: str, order: tuple[str, ...]
+) -> _Contexts:
+    return _Contexts(log, checkpoint_folder(out, name), order, model, model.vocabulary_id())
 
 
 def start_message_log(
     requests: DataFrame, log: VersionedTable, out: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Store each valid message once, as the first request with its id gave it."""
+    return start_logging(requests, log, out, "message_log", options)
 
-    def apply(batch: DataFrame, label: str) -> None:
-        _log_batch(batch, label, log, out)
 
-    return options.start_batches(requests, apply, out, "message_log")
+def _context_table(spark: SparkSession, out: str) -> VersionedTable:
+    schema = (
+        f"{_SPEAKER_SCHEMA}, num_messages bigint, last_message_at timestamp, "
+        f"{PROBABILITY} double, request_no bigint"
+    )
+    return VersionedTable(spark, f"{out}/context_scores", schema, SPEAKER, grows=True)
 
 
 def start_context_scores(
@@ -63,25 +125,58 @@ def start_context_scores(
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Log the messages, and rescore from their whole context the speakers that a batch touches."""
-    scores = _context_table(log.spark, out)
-
-    def apply(batch: DataFrame, label: str) -> None:
-        added = _log_batch(batch, label, log, out)
-        displaced = log.read(before=label).join(added, "id", "left_semi")
-        touched = added.unionByName(displaced).select(*SPEAKER).distinct()
-        contexts = materialize(log.read().join(touched, list(SPEAKER), "left_semi"), "contexts")
-        activity = contexts.groupBy(*SPEAKER).agg(
-            F.max("created_at").alias("last_message_at"), F.count("request_no").alias("num_new")
-        )
-        current = score_documents(contexts, model, order=LOG_ORDER).join(activity, list(SPEAKER))
-        scores.write(touched.join(current, list(SPEAKER), "left"), label)
+    contexts = _contexts(log, model, out, "context_scores", LOG_ORDER)
+
+    def rescore(arrivals: Arrivals) -> None:
+        speakers, _, digests = contexts.extend(arrivals)
+        scores = score_contexts(digests, model, order=("created_at", "request_no"))
+        current = speakers.join(scores, list(SPEAKER), "left")
+        current = current.withColumnRenamed("created_at", "last_message_at")
+        _context_table(log.spark, out).write(current, arrivals.label)
 
-    return options.start_batches(requests, apply, out, "context_scores")
+    return start_logging(requests, log, out, "context_scores", options, rescore)
 
 
 def read_context_scores(spark: SparkSession, out: str) -> DataFrame:
-    """The current score of every participant with a message that came by the stream."""
-    return _context_table(spark, out).read().where(F.col("num_new") > 0).drop("num_new")
+    """The current score of every participant with a message that came as a request."""
+    return _context_table(spark, out).read().where(F.isnotnull("request_no")).drop("request_no")
+
+
+def gateway_answers(spark: SparkSession, out: str) -> VersionedTable:
+    """The predictions that ``start_dialog_gateway`` writes."""
+    schema = (
+        f"request_no bigint, id string, message_id string, {_SPEAKER_SCHEMA}, stored boolean, "
+        f"num_messages bigint, {PROBABILITY} double, scored boolean"
+    )
+    return VersionedTable(spark, f"{out}/dialog_predictions", schema, grows=True)
+
+
+def start_dialog_gateway(
+    requests: DataFrame,
+    log: VersionedTable,
+    served: ServedModel,
+    out: str,
+    options: StreamOptions = StreamOptions(),
+) -> StreamingQuery:
+    """Log the messages, and answer each valid request from its sender's context as it then stood.
+
+    A retry is answered but adds nothing. Without a model, contexts are only counted.
+    """
+    model = served.model or Classifier.without_terms()
+    contexts = _contexts(log, model, out, "dialog_gateway", _ARRIVAL_ORDER)
+
+    def answer(arrivals: Arrivals) -> None:
+        retries = arrivals.accepted.join(arrivals.added, "request_no", "left_anti")
+        probes = retries.select(*SPEAKER, "id", "request_no", not_a_message().alias("carried"))
+        _, rows, _ = contexts.extend(arrivals, probes)
+        scores = score_contexts(rows, model, order=_ARRIVAL_ORDER)
+        scores = scores.withColumn("stored", F.isnotnull("created_at")).drop("created_at")
+        own = union_all([arrivals.added.withColumn("stored", F.lit(True)), retries])
+        scores = scores.join(own.fillna(False, "stored"), ["request_no", "stored"], "left_semi")
+        predictions = request_rules.as_predictions(scores, served.model is not None)
+        gateway_answers(log.spark, out).write(predictions, arrivals.label)
+
+    return start_logging(requests, log, out, "dialog_gateway", options, answer)
 
 
 def stream_message_log(
@@ -99,11 +194,30 @@ def stream_context_score(
     data: str,
     out: str | None = None,
     store: str | None = None,
+    serving: Serving = Serving(),
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Follow the incoming requests and return each live participant's current score."""
     out, requests = output_folder(spark, out), options.read(spark, data, "incoming_messages")
-    model = load_serving(TrackingStore(spark, data, store)).model
+    model = serving.start(registry_of(spark, data, store, out), out, fallback=False).model
     log = open_log(spark, out, data)
     start_context_scores(requests, log, model, out, options).awaitTermination()
     return read_context_scores(spark, out)
+
+
+def stream_dialog_gateway(
+    spark: SparkSession,
+    data: str,
+    out: str | None = None,
+    store: str | None = None,
+    serving: Serving = Serving(),
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Validate, store and answer the incoming requests, each from the conversation so far.
+
+    Requests should be delivered in the order of their numbers, since an answer is never revised.
+    """
+    out, requests = output_folder(spark, out), options.read(spark, data, "incoming_messages")
+    served = serving.start(registry_of(spark, data, store, out), out, fallback=True)
+    start_dialog_gateway(requests, open_log(spark, out, data), served, out, options).awaitTermination()
+    return gateway_answers(spark, out).read().drop("id")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from botsift import schemas, storage
 from botsift.sources.files import relative_to
@@ -16,6 +16,11 @@ def output_folder(spark: SparkSession, out: str | None) -> str:
     return out or storage.scratch_folder(spark, "stream")
 
 
+def checkpoint_folder(out: str, name: str) -> str:
+    """Where a stream keeps its progress and its state."""
+    return f"{out}/checkpoints/{name}"
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """The pace of a stream.
@@ -43,25 +48,20 @@ class StreamOptions:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return spark.readStream.schema(schema).options(**limit)
 
-    def start(self, writer: DataStreamWriter, out: str, name: str) -> StreamingQuery:
-        """Start a query, or resume it from its checkpoint under ``out``."""
-        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{out}/checkpoints/{name}"
-        return writer.trigger(**pace).option("checkpointLocation", checkpoint).start()
-
     def start_batches(
         self, changes: DataFrame, apply: Callable[[DataFrame, str], None], out: str, name: str
     ) -> StreamingQuery:
         """Call ``apply`` with each batch of new or changed rows, and a label for its writes.
 
-        A batch that is replayed after a stop has the same label, so versioned tables skip the
-        writes that had already succeeded.
+        The query resumes from its checkpoint under ``out``. A batch that is replayed after a stop
+        has the same label, so versioned tables skip the writes that had already succeeded.
         """
 
         def apply_labelled(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with storage.scratch_scope(batch.sparkSession):
-                apply(batch, f"{query_id}-{batch_id}")
+                apply(batch, f"{name}-{query_id}-{batch_id}")
 
         writer = changes.writeStream.outputMode("update").foreachBatch(apply_labelled)
-        return self.start(writer, out, name)
+        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.trigger(**pace).start(checkpointLocation=checkpoint_folder(out, name))

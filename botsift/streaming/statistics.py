@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from botsift.models.classifier import Model
-from botsift.models.serving import load_serving
 from botsift.operators import analysis, monitoring
 from botsift.operators import runs as run_rules
 from botsift.operators.messages import of_dataset
 from botsift.operators.requests import validate
 from botsift.sources.tables import read_table
-from botsift.sources.tracking import TrackingStore
 from botsift.sources.versioned import VersionedTable
 from botsift.storage import materialize
 from botsift.streaming.running import StreamOptions, output_folder
+from botsift.streaming.starts import Serving, registry_of
 
 _CONTEST = ["experiment_id", "model_class"]
 
@@ -22,7 +21,7 @@ def hours_table(spark: SparkSession, out: str) -> VersionedTable:
     """A row per hour of traffic."""
     schema = (
         "hour_start timestamp, num_requests bigint, num_rejected bigint, num_flagged bigint, "
-        "bot_rate double, mean_probability double"
+        "bot_rate double, mean_probability double, probability_sum double"
     )
     return VersionedTable(spark, f"{out}/hours", schema, ("hour_start",))
 
@@ -30,15 +29,16 @@ def hours_table(spark: SparkSession, out: str) -> VersionedTable:
 def start_hourly_bot_rate(
     requests: DataFrame, model: Model, out: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Keep ``hours_table`` current. The state is one row per hour, so no hour need ever close."""
+    """Add each batch's sums to ``hours_table``. That is a row per hour, so no hour need close."""
     hours = hours_table(requests.sparkSession, out)
 
-    def apply(changed: DataFrame, label: str) -> None:
-        # Reading the batch commits its state, even where a replay has nothing left to write.
-        hours.write(materialize(changed, "hours"), label)
+    def apply(batch: DataFrame, label: str) -> None:
+        added = materialize(monitoring.hourly_totals(validate(batch), model), "hours")
+        earlier = hours.read(before=label).join(added, "hour_start", "left_semi")
+        totals = added.union(earlier.select(added.columns)).groupBy("hour_start").sum()
+        hours.write(monitoring.hourly_rates(totals.toDF(*added.columns)), label)
 
-    rates = monitoring.hourly_rates(monitoring.hourly_totals(validate(requests), model))
-    return options.start_batches(rates, apply, out, "hours")
+    return options.start_batches(requests, apply, out, "hours")
 
 
 def _dialogs_table(spark: SparkSession, out: str) -> VersionedTable:
@@ -124,13 +124,14 @@ def stream_hourly_bot_rate(
     data: str,
     out: str | None = None,
     store: str | None = None,
+    serving: Serving = Serving(),
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Follow the incoming requests and return each hour's rejections and share of likely bots."""
     out, requests = output_folder(spark, out), options.read(spark, data, "incoming_messages")
-    model = load_serving(TrackingStore(spark, data, store)).model
+    model = serving.start(registry_of(spark, data, store, out), out, fallback=False).model
     start_hourly_bot_rate(requests, model, out, options).awaitTermination()
-    return hours_table(spark, out).read()
+    return hours_table(spark, out).read().drop("probability_sum")
 
 
 def stream_dialog_stats(

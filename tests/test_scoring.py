@@ -1,17 +1,21 @@
 """Scoring texts, documents and conversations. All chat texts and weights here are made up."""
 
 import random
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from botsift import settings
 from botsift.errors import ModelUnavailableError
+from botsift.functions.sparse import SparseRows
 from botsift.models.classifier import Classifier
+from botsift.models.kernel import RadialKernel
 from botsift.models.store import WEIGHTS_SCHEMA, load_model, model_from_weights, save_model
-from botsift.operators import monitoring, scoring
+from botsift.operators import contexts, monitoring, scoring
 from botsift.plans import evaluation, evaluation_sql
 from botsift.schemas import LOG_ORDER, PROBABILITY
-from botsift.session import local_frame
+from botsift.session import local_frame, union_all
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, probability_of
 
 WEIGHTS = {
@@ -78,13 +82,43 @@ def test_contexts_equal_rescoring_from_the_start(spark, model, log, any_group_si
     def so_far(end):
         return " ".join(row[1] for row in log[: end + 1] if row[3] == log[end][3])
 
-    scored = scoring.score_contexts(frame(spark, "message_log", log[::-1]), model)
+    scored = contexts.score_contexts(frame(spark, "message_log", log[::-1]), model)
     assert_same_rows(
         scored.select("id", PROBABILITY),
         [(row[0], expected(so_far(n))) for n, row in enumerate(log)],
     )
 
 
+@pytest.fixture
+def kernel_model(spark):
+    linear = model_of(spark, WEIGHTS)
+    landmarks = SparseRows(2, np.array([0, 0, 1]), np.array([0, 1, 3]), np.array([0.6, 0.8, 1.0]))
+    return replace(linear, kernel=RadialKernel(0.9, landmarks), kernel_coef=np.array([0.2, 3, -2]))
+
+
+def test_kernel_contexts_equal_rescoring_each_prefix(spark, kernel_model, log, any_group_size):
+    prefixes = [
+        (row[0], " ".join(earlier[1] for earlier in log[: end + 1] if earlier[3] == row[3]))
+        for end, row in enumerate(log)
+    ]
+    texts = local_frame(spark, prefixes, "id string, text string")
+    scored = contexts.score_contexts(frame(spark, "message_log", log[::-1]), kernel_model)
+    rescored = scoring.score_texts(texts, kernel_model)
+    assert_same_rows(scored.select("id", PROBABILITY), rescored.drop("text"))
+
+
+@pytest.mark.parametrize("kind", ["linear", "kernel"])
+def test_a_digest_stands_for_the_messages_it_was_made_of(spark, kernel_model, log, kind):
+    model = kernel_model if kind == "kernel" else replace(kernel_model, kernel=None)
+    parts = log[:20], log[20:22], log[22:]
+    first, second, rest = (frame(spark, "message_log", part) for part in parts)
+    digests = contexts.digest_contexts(first, model)
+    digests = contexts.digest_contexts(union_all([digests, second]), model)
+    from_the_start = contexts.score_contexts(frame(spark, "message_log", log), model)
+    continued = contexts.score_contexts(union_all([digests, rest]), model)
+    assert_same_rows(continued, from_the_start.where("id >= 'm021'"))
+
+
 def test_saved_model_scores_the_same(spark, model, tmp_path):
     save_model(spark, model, f"{tmp_path}/model")
     rows = local_frame(spark, [("мир hello hello",)], "text string")

@@ -5,13 +5,18 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from botsift.errors import ModelUnavailableError
 from botsift.plans import analysis_sql, traffic_sql
 from botsift.schemas import DATASET_FILES, TABLES
-from botsift.sources.versioned import VersionedTable
-from botsift.streaming import answers, bundles, conversations, final_results_sql, statistics
+from botsift.streaming import (
+    answers,
+    arrivals,
+    bundles,
+    conversations,
+    final_results_sql,
+    statistics,
+)
 from botsift.streaming.running import StreamOptions
 from tests import file_readers as plain
 from tests.support import (
@@ -23,6 +28,7 @@ from tests.support import (
     rows_of,
     run_sql,
     sample_table,
+    stop_after_writing,
     uuid_of,
 )
 
@@ -52,20 +58,6 @@ def shuffled_thirds(data: str, source: str):
     return [table.take(third) for third in np.array_split(order, 3)]
 
 
-def stop_after_writing(monkeypatch, table: str, run) -> None:
-    """Fail a run just after a write, before the stream can record the batch as done."""
-    write = VersionedTable.write
-
-    def write_then_fail(self, *arguments):
-        write(self, *arguments)
-        if self.folder.endswith(f"/{table}"):
-            raise OSError("power cut")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(VersionedTable, "write", write_then_fail)
-        run()
-
-
 @pytest.mark.parametrize("stream", STREAMS)
 def test_disorder_and_restarts_change_nothing(spark, small_data, tmp_path, monkeypatch, stream):
     source, statement, table = STREAMS[stream]
@@ -121,7 +113,7 @@ def test_invalid_requests_are_quarantined(spark, small_data, tmp_path):
     answers.stream_predictions(spark, small_data, str(tmp_path))
     assert_same_rows(answers.read_rejected(spark, str(tmp_path)), expected)
     conversations.stream_message_log(spark, small_data, str(tmp_path))
-    assert_same_rows(conversations.rejected_requests(spark, str(tmp_path)).read(), expected)
+    assert_same_rows(arrivals.rejected_requests(spark, str(tmp_path)).read(), expected)
 
 
 def test_corpus_summary_is_refreshed(spark, small_data, tmp_path):

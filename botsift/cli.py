@@ -6,10 +6,11 @@ Every job function is a command. Its parameters, and the fields of its settings,
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import time
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,7 @@ _JOB_MODULES = (
 )
 _JOBS_WITHOUT_DATA_FOLDER = (
     analysis.analyze,
+    ingest.dataset_roundtrip,
     ingest.snapshot_from_sql,
     ingest.snapshot_from_documents,
 )
@@ -87,6 +89,8 @@ def _how_to_parse(annotation) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if annotation == tuple[int, int]:
         return {"type": _number_range, "metavar": "LOW-HIGH"}
+    if origin is Mapping:
+        return {"type": json.loads, "metavar": "JSON"}
     if origin in (tuple, Sequence):
         return {**_how_to_parse(parts[0]), "nargs": "+"}
     return {"type": annotation}

@@ -15,6 +15,9 @@ from botsift.settings import Consensus
 VOTE_COLUMNS = ("num_estimates", "n_votes", "votes_count")
 AGREEMENT_COLUMNS = ("consent", "agreement", "consensus", "majority_share")
 
+# In a table of labels from several files, which of those names each row's own file had.
+LABEL_COLUMNS = "label_columns"
+
 
 def _first_field(names: Sequence[str], absent: object) -> Column:
     fields = F.col("fields")
@@ -43,13 +46,28 @@ def labels_from_records(records: DataFrame, consensus: Consensus = Consensus())
     ).drop("fields")
 
 
-def labels_from_table(table: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
-    """Give a label table with any of the known vote and agreement columns the standard ones."""
-    wanted = (*SPEAKER, "is_bot", *VOTE_COLUMNS, *AGREEMENT_COLUMNS)
-    names = [name for name in wanted if name in table.columns]
-    values = F.array(*[F.col(name).cast("string") for name in names])
-    records = table.select(F.map_from_arrays(F.lit(names), values).alias("fields"))
-    return labels_from_records(records, consensus)
+def label_columns(fields: Column) -> Column:
+    """The ``LABEL_COLUMNS`` of a label record."""
+    known = F.lit([*VOTE_COLUMNS, *AGREEMENT_COLUMNS])
+    return F.array_join(F.array_intersect(known, F.map_keys(fields)), ",")
+
+
+def labels_from_table(
+    table: DataFrame, consensus: Consensus = Consensus(), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Give a label table with any of the known vote and agreement columns the standard ones.
+
+    If the table has ``LABEL_COLUMNS``, each row is judged by the columns of its own file. The
+    columns ``keep`` stay as they are.
+    """
+    always = (*SPEAKER, "is_bot")
+    names = [name for name in (*always, *VOTE_COLUMNS, *AGREEMENT_COLUMNS) if name in table.columns]
+    pairs = (part for name in names for part in (F.lit(name), F.col(name).cast("string")))
+    fields = F.create_map(*pairs).cast("map<string,string>")
+    if LABEL_COLUMNS in table.columns:
+        own = F.col(LABEL_COLUMNS)
+        fields = F.map_filter(fields, lambda name, _: name.isin(*always) | (F.find_in_set(name, own) > 0))
+    return labels_from_records(table.select(*keep, fields.alias("fields")), consensus)
 
 
 def has_consensus(consensus: Consensus) -> Column:

@@ -35,9 +35,9 @@ def normalize(messages: DataFrame, null_text: str = "") -> DataFrame:
     return with_speakers(messages).withColumns(defaults)
 
 
-def in_client_order(messages: DataFrame) -> DataFrame:
-    """Number each dialog's turns as its client did. A missing participant counts as 0."""
+def in_client_order(messages: DataFrame, origin: str = "dataset") -> DataFrame:
+    """Number the turns of each origin's dialogs as the client did. A missing participant is 0."""
     participant = F.coalesce(F.col("participant_index").cast("string"), F.lit("0"))
     turns = normalize(messages.withColumn("participant_index", participant))
     order = ["message", "pos", "participant_index", "text"]
-    return number_rows(turns, ["dataset", "dialog_id"], order, "turn")
+    return number_rows(turns, [origin, "dialog_id"], order, "turn")

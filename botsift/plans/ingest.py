@@ -1,6 +1,5 @@
 """Getting datasets in: inspecting raw files, loading bundles into stores and taking snapshots."""
 
-import itertools
 import logging
 import operator
 from collections import ChainMap
@@ -10,10 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botsift.errors import BotsiftError
+from botsift.functions.numeric import total
 from botsift.functions.parsing import as_integer, as_number, as_text
 from botsift.operators.labels import has_consensus, labels_from_records
-from botsift.schemas import DATASET_FILES, DIALOG_TABLES, SPEAKER
-from botsift.session import concurrently, local_frame
+from botsift.schemas import DATASET_FILES, DIALOG_TABLES, ROW_COUNTS, SPEAKER
+from botsift.session import concurrently, union_all
 from botsift.settings import Consensus
 from botsift.sources import datasets
 from botsift.sources.archives import member_report, unpack
@@ -26,13 +27,14 @@ from botsift.sources.dialog_json import (
     read_dialog_files,
     with_message_columns,
 )
-from botsift.sources.files import read_files, read_folder, write_folder
+from botsift.sources.files import read_files, read_folder, read_named, write_folder
 from botsift.sources.tables import ParquetFolder, SortedFolder, TableStore, results_folder
 from botsift.storage import materialize
 
 logger = logging.getLogger(__name__)
 
 TARGETS = ("objects", "sorted", "collections")
+STORES = (*TARGETS, "sql")
 _SIZES = ("num_rows", "num_dialogs", "text_chars")
 
 
@@ -40,7 +42,7 @@ def _bundles(spark: SparkSession, data: str) -> DataFrame:
     return datasets.files_matching(read_files(spark, data, "bundles"), datasets.BUNDLE_PATHS)
 
 
-def _loose_files(spark: SparkSession, data: str, name: str) -> DataFrame:
+def _loose_files(spark: SparkSession, data: str, name: str = "[^/]*") -> DataFrame:
     return datasets.files_matching(read_files(spark, data, "objects"), rf"^objects/[^/]*/{name}\z")
 
 
@@ -61,15 +63,13 @@ def archive_scan(spark: SparkSession, data: str) -> DataFrame:
 
 def bundle_status(spark: SparkSession, data: str) -> DataFrame:
     """Whether each bundle would be loaded, and if not, why. Nothing is written."""
-    return datasets.notes(datasets.bundle_records(_bundles(spark, data), tables=()))
+    return datasets.notes(datasets.read_bundles(_bundles(spark, data), tables=()).records)
 
 
 def dialog_json_scan(spark: SparkSession, data: str) -> DataFrame:
     """A row per message of every readable dialog file in the bundles, sound or not."""
     names = [DATASET_FILES[table] for table in DIALOG_TABLES]
-    unpacked = unpack(_bundles(spark, data), names)
-    members = unpacked.select("path", F.explode("members").alias("member", "content"))
-    messages = members.select(
+    messages = unpack(_bundles(spark, data), names).select(
         "path",
         F.substring_index("member", ".", 1).alias("dataset"),
         F.inline(messages_of_document(as_text(F.col("content")))),
@@ -77,12 +77,15 @@ def dialog_json_scan(spark: SparkSession, data: str) -> DataFrame:
     return with_message_columns(messages)
 
 
-def json_auto_scan(spark: SparkSession, data: str, out: str | None = None) -> DataFrame:
+def json_auto_scan(
+    spark: SparkSession, data: str | None, out: str | None = None, paths: Sequence[str] = ()
+) -> DataFrame:
     """A row per message of the loose dialog files, whichever layout each has.
 
-    Files that fit neither are listed in ``unreadable_files`` under ``out``.
+    ``paths`` name other files than those in ``data``. Files that fit neither layout are listed in
+    ``unreadable_files`` under ``out``.
     """
-    files = _loose_files(spark, data, r"[^/]*\.json")
+    files = read_named(spark, paths)[0] if paths else _loose_files(spark, data, r"[^/]*\.json")
     rows = materialize(read_dialog_files(files), "dialogs")
     unreadable = rows.where(F.col("layout").isNull()).select("path")
     results_folder(spark, out).write("unreadable_files", unreadable)
@@ -115,40 +118,60 @@ def checked_bundle_records(
     data: str, results: ParquetFolder, tables: tuple[str, ...] = tuple(DATASET_FILES)
 ) -> DataFrame:
     """Unpack the bundles once, listing the unsound ones with a reason in ``rejected_bundles``."""
-    records = datasets.written(datasets.bundle_records(_bundles(results.spark, data), tables))
+    records = datasets.read_bundles(_bundles(results.spark, data), tables).records
     _report_rejections(records, results, "rejected_bundles")
     return records
 
 
-def _load_objects(data: str, results: ParquetFolder) -> dict[tuple[str, str], DataFrame]:
-    write_folder(
-        datasets.bundle_members(_bundles(results.spark, data)), f"{results.folder}/objects"
-    )
-    stored = datasets.object_records(read_folder(results.spark, results.folder, "objects"))
-    tables = datasets.to_tables(datasets.written(stored))
-    return {("objects", name): rows for name, rows in tables.items()}
+def _chosen(target: str, choices: Sequence[str]) -> Sequence[str]:
+    if target not in (*choices, "all"):
+        raise ValueError(f"target must be 'all' or one of {choices}, not {target!r}")
+    return choices if target == "all" else (target,)
 
 
-def _load_table(target: str, name: str, rows: DataFrame, results: ParquetFolder) -> DataFrame:
-    folder = f"{results.folder}/{target}"
-    if target == "sorted":
-        ordered = SortedFolder(results.spark, folder)
-        ordered.write(name, rows)
-        return ordered.read(name)
-    collections = CollectionFolder(results.spark, folder)
-    collections.write(name, rows)
-    return collections.read(name, rows.schema)
+def _load_objects(members: DataFrame, results: ParquetFolder) -> dict[tuple[str, str], DataFrame]:
+    place = F.concat_ws("/", datasets.folder_name(F.col("path")), "member").alias("path")
+    write_folder(members.select(place, "content"), f"{results.folder}/objects")
+    stored = datasets.object_records(read_folder(results.spark, results.folder, "objects"))
+    named = stored.withColumn("path", datasets.name_of_folder(F.split("path", "/")[1]))
+    tables = datasets.to_tables(datasets.written(named), typed=False)
+    return {("objects", name): rows for name, rows in tables.items()}
 
 
 def _load_tables(
-    data: str, results: ParquetFolder, targets: Sequence[str]
+    records: DataFrame, stores: Mapping[str, TableStore]
 ) -> dict[tuple[str, str], DataFrame]:
-    tables = datasets.to_tables(checked_bundle_records(data, results))
-    places = list(itertools.product(targets, tables))
-    loaded = concurrently(
-        results.spark, lambda place: _load_table(*place, tables[place[1]], results), places
-    )
-    return dict(zip(places, loaded, strict=True))
+    tables = datasets.to_tables(records, typed=False) if stores else {}
+
+    def load(place: tuple[str, str]) -> DataFrame:
+        store, name = stores[place[0]], place[1]
+        store.write(name, tables[name])
+        # Documents do not record their fields' types.
+        is_schemaless = isinstance(store, CollectionFolder)
+        return store.read(name, tables[name].schema) if is_schemaless else store.read(name)
+
+    places = [(target, name) for name in tables for target in stores]
+    return dict(zip(places, concurrently(records.sparkSession, load, places), strict=True))
+
+
+def _load(
+    members: DataFrame,
+    records: DataFrame,
+    targets: Sequence[str],
+    results: ParquetFolder,
+    database: Database | None = None,
+) -> Mapping[tuple[str, str], DataFrame]:
+    """Load the targets side by side, and return the tables that each of them then holds."""
+    spark = results.spark
+    stores = {
+        "sorted": SortedFolder(spark, f"{results.folder}/sorted"),
+        "collections": CollectionFolder(spark, f"{results.folder}/collections"),
+        "sql": database,
+    }
+    loads = [partial(_load_tables, records, {each: stores[each] for each in stores if each in targets})]
+    if "objects" in targets:
+        loads.append(partial(_load_objects, members, results))
+    return ChainMap(*concurrently(spark, operator.call, loads))
 
 
 def dataset_load(
@@ -157,26 +180,68 @@ def dataset_load(
     """Load the sound bundles into one or all targets under ``out``, and measure what they hold.
 
     ``objects`` gets the members unchanged, in a folder per bundle; ``sorted`` appends to ordered
-    Parquet tables; ``collections`` replaces document collections. Unsound bundles are listed in
-    ``rejected_bundles``. A failed write fails the job.
+    Parquet tables; ``collections`` replaces document collections. Fields are stored as the text they
+    came as. Unsound bundles are listed in ``rejected_bundles``. A failed write fails the job.
     """
-    if target not in (*TARGETS, "all"):
-        raise ValueError(f"target must be 'all' or one of {TARGETS}, not {target!r}")
-    results = results_folder(spark, out)
-    wanted = TARGETS if target == "all" else (target,)
-    loads = [partial(_load_tables, data, results, [each for each in wanted if each != "objects"])]
-    if "objects" in wanted:
-        loads.append(partial(_load_objects, data, results))
-    stored = ChainMap(*concurrently(spark, operator.call, loads))
+    targets, results = _chosen(target, TARGETS), results_folder(spark, out)
+    bundles = datasets.read_bundles(_bundles(spark, data))
+    _report_rejections(bundles.records, results, "rejected_bundles")
+    name = F.regexp_extract("path", r"(?s)^bundles/(.*)\.zip\z", 1)
+    stored = _load(bundles.members.withColumn("path", name), bundles.records, targets, results)
     return datasets.measure_tables(stored, ["target", "table_name"]).drop("null_cells")
 
 
+def _measure_datasets(snapshot: ParquetFolder) -> DataFrame:
+    corpus = SnapshotCorpus(snapshot)
+    rows = [corpus.examples().select("path", F.lit(1).alias("usable_labels"))]
+    for name, count in ROW_COUNTS.items():
+        chars = F.length("text") if name in DIALOG_TABLES else F.lit(0)
+        table = corpus.table(name, "text")
+        rows.append(table.select("path", F.lit(1).alias(count), chars.alias("text_chars")))
+    measures = (*ROW_COUNTS.values(), "text_chars", "usable_labels")
+    return union_all(rows).groupBy("path").agg(*(total(name).alias(name) for name in measures))
+
+
+def dataset_roundtrip(
+    spark: SparkSession,
+    paths: Sequence[str],
+    out: str,
+    target: str = "all",
+    url: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load datasets named by path into one or all four stores, then snapshot and measure each store.
+
+    Every match of ``paths`` is a zip, or a folder with the five files at its root. The stores are
+    those of ``dataset_load``, and 'sql': the database at the JDBC ``url``, whose ``options`` hold
+    its user and password. ``out`` receives ``rejected_inputs`` and ``snapshots/<store>``. The result
+    has the rows, characters and usable labels of every dataset in every snapshot.
+    """
+    targets, results = _chosen(target, STORES), ParquetFolder(spark, out)
+    if "sql" in targets and not url:
+        raise BotsiftError("the store 'sql' needs the url of a database")
+    zips, loose = read_named(spark, paths)
+    bundles, member = datasets.read_bundles(zips), F.substring_index("path", "/", -1)
+    records = union_all([bundles.records, datasets.written(datasets.object_records(loose))])
+    _report_rejections(records, results, "rejected_inputs")
+
+    loose = loose.where(member.isin(*DATASET_FILES.values()))
+    members = bundles.members.union(loose.select(datasets.dataset_of(F.col("path")), member, "content"))
+    stored = _load(members, records, targets, results, Database(spark, url, options=options or {}))
+
+    def snapshot(store: str) -> DataFrame:
+        folder = ParquetFolder(spark, f"{out}/snapshots/{store}")
+        _write_snapshot({name: stored[store, name] for name in DATASET_FILES}, folder)
+        return _measure_datasets(folder).select(F.lit(store).alias("store"), "*")
+
+    return union_all(concurrently(spark, snapshot, targets))
+
+
 def load_into_store(store: TableStore, data: str, out: str | None = None) -> DataFrame:
     """Write the five tables of the sound bundles to a store, and measure what it then holds."""
     records = checked_bundle_records(data, results_folder(store.spark, out))
-    tables = datasets.to_tables(records)
-    concurrently(store.spark, lambda name: store.write(name, tables[name]), tables)
-    return _measure(_read_store(store)).select("table_name", *_SIZES)
+    tables = {name: rows for (_, name), rows in _load_tables(records, {"": store}).items()}
+    return _measure(tables).select("table_name", *_SIZES)
 
 
 def dataset_load_sql(
@@ -185,19 +250,18 @@ def dataset_load_sql(
     url: str,
     out: str | None = None,
     connections: int = 8,
+    options: Mapping[str, str] | None = None,
     append: bool = False,
     table_options: str = "",
 ) -> DataFrame:
     """Replace the five tables of the database at a JDBC URL with those of the sound bundles.
 
-    With ``append``, rows are added in key order instead, and missing tables are created with
-    ``table_options``, such as 'ENGINE = MergeTree ORDER BY ({order})'.
+    ``options`` hold the user, password and other connection settings. With ``append``, rows are
+    added in key order instead, and missing tables are created with ``table_options``, such as
+    'ENGINE = MergeTree ORDER BY ({order})'.
     """
-    if append:
-        return load_into_store(
-            SortedDatabase(spark, url, connections, {}, table_options), data, out
-        )
-    return load_into_store(Database(spark, url, connections), data, out)
+    kind = partial(SortedDatabase, table_options=table_options) if append else Database
+    return load_into_store(kind(spark, url, connections, options or {}), data, out)
 
 
 def dataset_load_documents(
@@ -228,9 +292,9 @@ def snapshot_from_objects(spark: SparkSession, data: str, out: str | None = None
     Dialog files that cannot be read are listed in ``unreadable_files``.
     """
     results = results_folder(spark, out)
-    records = datasets.written(datasets.object_records(read_files(spark, data, "objects")))
+    records = datasets.written(datasets.object_records(_loose_files(spark, data)))
     _report_rejections(records, results, "unreadable_files")
-    written = _write_snapshot(datasets.to_tables(records), results)
+    written = _write_snapshot(datasets.to_tables(records, typed=True), results)
     return _measure(written).select("table_name", *_SIZES)
 
 
@@ -243,10 +307,14 @@ def snapshot_from_collections(spark: SparkSession, data: str, out: str | None =
     exports = read_files(spark, data, "collections")
     records = datasets.written(datasets.export_records(exports))
     _report_rejections(records, results, "unreadable_lines")
-    written = _write_snapshot(datasets.to_tables(records, keep_path=False), results)
-    names = [(name, ",".join(datasets.field_names(rows))) for name, rows in written.items()]
-    columns = local_frame(spark, names, "table_name string, column_names string")
-    return _measure(written).select("table_name", *_SIZES).join(columns, "table_name")
+    written = _write_snapshot(datasets.to_tables(records, typed=True), results)
+    names = union_all(
+        datasets.field_names(rows).withColumn("table_name", F.lit(name))
+        for name, rows in written.items()
+    )
+    listed = F.array_join(F.sort_array(F.collect_list("name")), ",").alias("column_names")
+    sizes = _measure(written).select("table_name", *_SIZES)
+    return sizes.join(names.groupBy("table_name").agg(listed), "table_name", "left").fillna("")
 
 
 def snapshot_from_store(store: TableStore, out: str | None = None) -> DataFrame:
@@ -254,9 +322,21 @@ def snapshot_from_store(store: TableStore, out: str | None = None) -> DataFrame:
     return _measure(_write_snapshot(_read_store(store), results_folder(store.spark, out)))
 
 
-def snapshot_from_sql(spark: SparkSession, url: str, out: str, connections: int = 8) -> DataFrame:
-    """Overwrite five Parquet tables under ``out`` with those of the database at a JDBC URL."""
-    return snapshot_from_store(Database(spark, url, connections), out)
+def snapshot_from_sql(
+    spark: SparkSession,
+    url: str,
+    out: str,
+    connections: int = 8,
+    options: Mapping[str, str] | None = None,
+    predicates: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Overwrite five Parquet tables under ``out`` with those of the database at a JDBC URL.
+
+    ``options`` hold the user, password and other connection settings. A table is read in even
+    ranges of an integer column, unless ``predicates`` list the conditions that divide it.
+    """
+    database = Database(spark, url, connections, options or {}, predicates or {})
+    return snapshot_from_store(database, out)
 
 
 def snapshot_from_documents(spark: SparkSession, uri: str, database: str, out: str) -> DataFrame:

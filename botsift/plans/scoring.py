@@ -1,6 +1,7 @@
 """Scoring stored dialogs and requests with registered models."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from botsift.models.serving import load_alias, load_version, register_model
 from botsift.models.store import save_model
 from botsift.operators import messages, scoring
 from botsift.operators.registry import CHAMPION
+from botsift.plans.ingest import json_auto_scan
 from botsift.schemas import DATASET_SPEAKER, PROBABILITY
 from botsift.settings import BOT_THRESHOLD, DEFAULT_MODEL
 from botsift.sources.corpus import TableCorpus
@@ -47,6 +49,26 @@ def dialog_replay(
     return scoring.score_texts(turns.select(*columns), model)
 
 
+def dialog_file_replay(
+    spark: SparkSession,
+    data: str | None,
+    paths: Sequence[str] = (),
+    out: str | None = None,
+    store: str | None = None,
+    name: str = DEFAULT_MODEL,
+    alias: str = CHAMPION,
+) -> DataFrame:
+    """Dialog files turn by turn, each message scored on its own, without loading them into tables.
+
+    ``paths`` name the files, which are otherwise the loose ones in ``data``. Those that are neither
+    nested dialogs nor JSON Lines are listed in ``unreadable_files`` under ``out``.
+    """
+    model = load_alias(TrackingStore(spark, data, store), name, alias).model
+    turns = messages.in_client_order(json_auto_scan(spark, data, out, paths), origin="path")
+    columns = ("path", "dialog_id", "turn", "participant_index", "text")
+    return scoring.score_texts(turns.select(*columns), model)
+
+
 def champion_submission(
     spark: SparkSession,
     data: str,

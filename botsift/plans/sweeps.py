@@ -16,7 +16,7 @@ from botsift.operators.labels import has_consensus
 from botsift.operators.metrics import METRICS
 from botsift.operators.splits import stratified_splits, subset_sizes
 from botsift.plans.ingest import open_corpus
-from botsift.plans.registry import load_serving_model, promote_models
+from botsift.plans.registry import promote_models
 from botsift.plans.training import evaluate_sides
 from botsift.session import concurrently, local_frame
 from botsift.settings import EXPERIMENT, Cell, Consensus, Features, Grid
@@ -92,12 +92,20 @@ def log_planned_runs(
 class _Sweep:
     """The cells of one named sweep, and what a tracking store already knows about them."""
 
-    def __init__(self, tracking: TrackingStore, experiment: str, name: str, cells: Sequence[Cell]):
+    def __init__(
+        self,
+        corpus: Corpus,
+        tracking: TrackingStore,
+        cells: Sequence[Cell],
+        experiment: str,
+        name: str,
+    ):
         self.tracking, self.experiment, self.name, self.cells = tracking, experiment, name, cells
+        self.corpus, self._input = corpus, corpus.fingerprint()
         self._logging = threading.Lock()
 
     def _key(self, cell: Cell) -> str:
-        identity = (self.experiment, self.name, sorted(cell.as_params().items()))
+        identity = (self.experiment, self.name, self._input, sorted(cell.as_params().items()))
         return hashlib.sha256(repr(identity).encode()).hexdigest()
 
     def _finished_runs(self) -> DataFrame:
@@ -113,7 +121,7 @@ class _Sweep:
         with self._logging:
             self.tracking.log([run])
 
-    def fit_pending(self, corpus: Corpus) -> None:
+    def fit_pending(self) -> None:
         """Fit, evaluate, save and log the cells without a run. They share one term matrix."""
         done = {key for (key,) in self._finished_runs().select(F.col("tags")[_KEY_TAG]).collect()}
         pending = [cell for cell in self.cells if self._key(cell) not in done]
@@ -124,11 +132,11 @@ class _Sweep:
             return
         split_of = {each: f"split_{place}" for place, each in enumerate(_label_settings(pending))}
         subsets = {split: has_consensus(setting) for setting, split in split_of.items()}
-        examples = materialize(corpus.examples(_loosest(self.cells)), "examples")
-        examples = stratified_splits(examples, subsets, corpus.keys)
-        examples = materialize(examples.select(*corpus.keys, "is_bot", *subsets), "splits")
+        examples = materialize(self.corpus.examples(_loosest(self.cells)), "examples")
+        examples = stratified_splits(examples, subsets, self.corpus.keys)
+        examples = materialize(examples.select(*self.corpus.keys, "is_bot", *subsets), "splits")
         selections = [(F.col(split) == "train", pending[0].features) for split in subsets]
-        prepared = prepare_training_data(corpus, examples, selections)
+        prepared = prepare_training_data(self.corpus, examples, selections)
         training_of = dict(zip(split_of, prepared, strict=True))
 
         def run_cell(cell: Cell) -> None:
@@ -163,10 +171,10 @@ def run_sweep(
     """Fit, log and register the cells, and report on them.
 
     Each cell is logged as soon as it ends. Running a sweep of the same ``name`` on the same store
-    again does only what is left; a new name starts afresh.
+    again does only what is left. A new name, or changed messages or labels, start it afresh.
     """
-    sweep = _Sweep(tracking, experiment, name, cells)
-    sweep.fit_pending(corpus)
+    sweep = _Sweep(corpus, tracking, cells, experiment, name)
+    sweep.fit_pending()
     sweep.register()
     return sweep.report()
 
@@ -183,7 +191,7 @@ def sweep_run(
 ) -> DataFrame:
     """For each selected cell of the grid: filter labels, split, fit, evaluate, log and register.
 
-    Running it again with the same ``store`` and ``name`` resumes it. ``source`` may also be
+    Running it again with the same ``store``, ``name`` and input resumes it. ``source`` may also be
     'bundles' or 'snapshot'.
     """
     tracking = TrackingStore(spark, data, store)
@@ -206,7 +214,6 @@ def sweep_promote_serve(
     tracking = TrackingStore(spark, folder=f"{out}/store")
     run_sweep(TableCorpus(spark, data), tracking, grid.selected(), EXPERIMENT, "cycle")
     promote_models(spark, None, tracking.folder)
-    load_serving_model(spark, None, tracking.folder)
     requests = options.read(spark, data, "incoming_messages")
     start_predictions(requests, tracking, out, options=options).awaitTermination()
     return read_versioned_predictions(spark, out)

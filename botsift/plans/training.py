@@ -1,6 +1,7 @@
 """Training single classifiers, and the job that goes from labels to a submission."""
 
 import operator
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,25 +10,29 @@ from pyspark.sql import functions as F
 from botsift.functions.numeric import EPSILON, sigmoid
 from botsift.models.classifier import Classifier
 from botsift.models.matrix import TrainingData, prepare_training_data
-from botsift.models.serving import register_model
+from botsift.models.serving import load_alias, register_model, set_alias
 from botsift.models.store import save_model
 from botsift.models.training import fit_calibrated, fit_classifier, fit_model
+from botsift.operators.contexts import score_contexts
 from botsift.operators.metrics import METRICS, classification_report
-from botsift.operators.scoring import score_requests, with_probability
+from botsift.operators.registry import CHAMPION
+from botsift.operators.scoring import score_documents, score_requests, score_texts, with_probability
 from botsift.operators.skew import salted_join
-from botsift.operators.splits import fold_of, stratified_splits
-from botsift.plans.ingest import open_corpus
-from botsift.schemas import PROBABILITY
+from botsift.operators.splits import class_sizes, fold_of, stratified_splits
+from botsift.plans.ingest import open_corpus, snapshot_from_objects
+from botsift.schemas import LOG_ORDER, PROBABILITY, SPEAKER
 from botsift.session import concurrently, local_frame, union_all
 from botsift.settings import EXPERIMENT, SEED, Consensus, Features, Learner, NgramRange
-from botsift.sources.corpus import Corpus, TableCorpus
+from botsift.sources.corpus import Corpus, SnapshotCorpus, TableCorpus
 from botsift.sources.csv_files import write_submission
-from botsift.sources.tables import ParquetFolder
+from botsift.sources.tables import ParquetFolder, read_table, results_folder
 from botsift.sources.tracking import Run, TrackingStore
 from botsift.storage import materialize
 
 SINGLE_FIT_MODEL = "model"
 
+_SCORED_TEXTS = ("message", "context", "fitted")
+
 
 def _examples(corpus: Corpus, consensus: Consensus = Consensus()) -> DataFrame:
     return materialize(corpus.examples(consensus).select(*corpus.keys, "is_bot"), "examples")
@@ -41,6 +46,10 @@ def _on_train_side() -> Column:
     return F.col("split") == "train"
 
 
+def _never_certain(probability: Column) -> Column:
+    return F.greatest(F.least(probability, F.lit(1 - EPSILON)), F.lit(EPSILON))
+
+
 def _per_example(examples: DataFrame, margins: DataFrame) -> DataFrame:
     return salted_join(examples, margins.select(*examples.columns, "margin"), examples.columns)
 
@@ -102,9 +111,40 @@ def svc_calibrate(
     examples, training = _held_out(spark, data, features)
     classifier, curve = fit_calibrated(training, learner)
     probability = sigmoid(curve.slope * F.col("margin") + curve.offset)
-    never_certain = F.greatest(F.least(probability, F.lit(1 - EPSILON)), F.lit(EPSILON))
     margins = _per_example(examples, training.with_margins(classifier))
-    return margins.withColumn(PROBABILITY, never_certain)
+    return margins.withColumn(PROBABILITY, _never_certain(probability))
+
+
+def svc_champion_serve(
+    spark: SparkSession,
+    data: str,
+    store: str | None = None,
+    learner: Learner = Learner("svc"),
+    features: Features = Features(),
+) -> DataFrame:
+    """Make the model of ``svc_calibrate`` champion, load it back and score the message log with it.
+
+    Each message is scored alone and in its sender's context. A sender's last message also has the
+    ``fitted_probability`` of that whole context under the model as it was before saving.
+    """
+    tracking, name = TrackingStore(spark, data, store), f"model-{learner.model_class}"
+    fitted = fit_model(_held_out(spark, data, features)[1], learner)
+    folder = f"{tracking.folder}/models/{uuid.uuid4().hex}"
+    save_model(spark, fitted, folder)
+    set_alias(tracking, name, CHAMPION, register_model(tracking, name, folder))
+    served = load_alias(tracking, name, CHAMPION)
+
+    log, probability = read_table(spark, data, "message_log"), _never_certain(F.col(PROBABILITY))
+    place = [*SPEAKER, "num_messages"]
+    alone = score_texts(log, served.model).select("id", probability.alias("message_probability"))
+    so_far = score_contexts(log, served.model).withColumn("context_probability", probability)
+    whole = score_documents(log, fitted, order=LOG_ORDER).withColumn("fitted_probability", probability)
+    return (
+        so_far.join(whole, place, "left")
+        .join(alone, "id")
+        .withColumn("version", F.lit(served.version).cast("bigint"))
+        .select("id", "version", "num_messages", *(f"{of}_probability" for of in _SCORED_TEXTS))
+    )
 
 
 def logreg_cross_validate(
@@ -231,3 +271,33 @@ def fit_predict_tables(
 ) -> DataFrame:
     """From the flat tables to a submission, in the steps of ``fit_predict``."""
     return fit_predict(spark, data, store, consensus, learner, features, experiment, "tables")
+
+
+def snapshot_fit_predict(
+    spark: SparkSession,
+    data: str | None,
+    snapshot: str | None = None,
+    store: str | None = None,
+    consensus: Consensus = Consensus(),
+    learner: Learner = Learner(),
+    features: Features = Features(),
+    experiment: str = EXPERIMENT,
+) -> DataFrame:
+    """From the five tables in ``snapshot`` to a submission, in the steps of ``fit_predict``.
+
+    With ``data``, its loose files are snapshotted there first. Each score comes with its ``batch``,
+    and with the number of training rows and of the bots among them.
+    """
+    tables = results_folder(spark, snapshot)
+    if data:
+        snapshot_from_objects(spark, data, tables.folder)
+    settings = (consensus, learner, features, experiment)
+    scores = fit_predict(spark, tables.folder, store, *settings, source="snapshot")
+    (sizes,) = class_sizes(SnapshotCorpus(tables).examples(consensus), [F.lit(True)])
+    return scores.select(
+        F.substring_index("path", "/", -1).alias("batch"),
+        "id",
+        F.lit(sizes.rows).cast("bigint").alias("num_rows"),
+        F.lit(sizes.bots).cast("bigint").alias("num_bots"),
+        "is_bot",
+    )

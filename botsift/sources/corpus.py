@@ -1,5 +1,6 @@
 """What training and scoring read, whether from flat tables, a snapshot or bundles."""
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -15,8 +16,9 @@ from botsift.operators.labels import (
 )
 from botsift.operators.messages import normalize, of_dataset
 from botsift.schemas import SPEAKER
+from botsift.session import union_all
 from botsift.settings import Consensus
-from botsift.sources.datasets import of_table
+from botsift.sources.datasets import dataset_of, of_table
 from botsift.sources.dialog_json import with_message_columns
 from botsift.sources.tables import ParquetFolder, read_table
 
@@ -48,6 +50,13 @@ class Corpus(ABC):
         """The usable labels of participants who spoke: the training set without its texts."""
         return of_speakers(self.labels(consensus), self.messages("train"), self.keys)
 
+    def fingerprint(self) -> str:
+        """A digest of all that training could read, whatever the files and their order."""
+        anything = Consensus(min_votes=-(2**31), min_agreement=-math.inf)
+        tables = self.messages("train"), self.labels(anything)
+        hashes = union_all(rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in tables)
+        return str(hashes.agg(F.sum(F.col("hash").cast("decimal(38)"))).first()[0])
+
 
 @dataclass(frozen=True)
 class TableCorpus(Corpus):
@@ -68,21 +77,34 @@ class TableCorpus(Corpus):
 
 @dataclass(frozen=True)
 class SnapshotCorpus(Corpus):
-    """The five tables of a snapshot. Messages without a ``pos`` follow their own numbering."""
+    """The five tables of a snapshot. The same dialog id in two of its datasets is two dialogs.
+
+    Messages without a ``pos`` follow their own numbering.
+    """
 
     snapshot: ParquetFolder
+    origin = ("path",)
+
+    def table(self, name: str, *needed: str) -> DataFrame:
+        """A table with the dataset as its ``path``, and nulls for the needed columns it lacks."""
+        rows = self.snapshot.read(name)
+        lacking = {each.lower() for each in ("path", *needed)} - {each.lower() for each in rows.columns}
+        rows = rows.select("*", *(F.lit(None).cast("string").alias(each) for each in lacking))
+        return rows.withColumn("path", F.coalesce(dataset_of(F.col("path")), F.lit("")))
 
     def messages(self, dataset: str) -> DataFrame:
-        rows = self.snapshot.read(dataset)
+        rows = self.table(dataset, *SPEAKER, "text", "message")
         pos = as_integer(F.col("pos" if "pos" in rows.columns else "message"), "bigint")
-        return normalize(rows.select(*SPEAKER, "text", pos.alias("pos")))
+        return normalize(rows.select(*self.keys, "text", pos.alias("pos")))
 
     def labels(self, consensus: Consensus = Consensus()) -> DataFrame:
-        return usable_labels(labels_from_table(self.snapshot.read("ytrain"), consensus), consensus)
+        labels = labels_from_table(self.table("ytrain"), consensus, self.origin)
+        return usable_labels(labels, consensus)
 
     def requests(self) -> DataFrame:
         participant = as_integer(F.col("participant_index")).alias("participant_index")
-        return self.snapshot.read("ytest").select(F.col("ID").alias("id"), "dialog_id", participant)
+        rows = self.table("ytest", "ID", *SPEAKER)
+        return rows.select("path", F.col("ID").alias("id"), "dialog_id", participant)
 
 
 @dataclass(frozen=True)

@@ -1,39 +1,41 @@
 """Tables in a SQL database, written and read in parallel over JDBC."""
 
+import math
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import IntegralType
 
 from botsift.errors import BotsiftError
-from botsift.sources.tables import SORT_COLUMNS
+from botsift.sources.tables import SORT_COLUMNS, sort_keys
 from botsift.storage import is_local
 
 URL_SETTING = "spark.botsift.jdbc.url"
 ROWS_PER_BATCH = 10_000
 _LOAD_ATTEMPTS = 3
 
-# An evenly spread number added to every row, so that reads can be split whatever the keys are.
-SLOT = "load_slot"
-_NUM_SLOTS = 4096
+# A range of keys with too many rows is counted again in this many parts.
+_STEPS = 16
 
 
 @dataclass(frozen=True)
 class Database:
     """A database at a JDBC URL, used over at most ``connections`` connections per table.
 
-    ``options`` go to Spark's JDBC source, for example ``user`` and ``password``.
+    ``options`` go to Spark's JDBC source, for example ``user`` and ``password``. ``predicates`` may
+    give, by table, SQL conditions that divide its rows among the connections.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    predicates: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Drop the table, recreate it with the types of ``rows`` and insert them.
@@ -44,57 +46,71 @@ class Database:
         expected = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
             self._insert(name, rows, "overwrite")
-            if self._one_row("COUNT(*) AS num_rows", name)[0] == expected:
+            if self._aggregate(name, ["COUNT(*)"])[0] == expected:
                 return
         raise BotsiftError(f"table {name} does not hold the {expected} rows that were loaded")
 
     def read(self, name: str) -> DataFrame:
-        """A whole table, read in ranges of the integer column that spans the most values."""
-        reader = self._reader(_identifier(name))
-        table = reader.load()
-        integers = [each.name for each in table.schema if isinstance(each.dataType, IntegralType)]
-        spans = self._spans(name, [SLOT] if SLOT in integers else integers)
-        if spans:
-            column, low, high = max(spans, key=lambda span: span[2] - span[1])
-            table = reader.load(partitionColumn=column, lowerBound=low, upperBound=high)
-        return table.drop(SLOT)
-
-    def _reader(self, table: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(
-            **self.options,
-            url=self.url,
-            dbtable=table,
-            numPartitions=self.connections,
-            fetchsize=ROWS_PER_BATCH,
-        )
-
-    def _one_row(self, aggregates: str, name: str) -> Row:
-        return self._reader(
-            f"(SELECT {aggregates} FROM {_identifier(name)}) summary"
-        ).load().first()
-
-    def _spans(self, name: str, columns: list[str]) -> list[tuple[str, int, int]]:
-        if not columns:
-            return []
-        extremes = ", ".join(
-            f"{function}({_identifier(column)}) AS {function}_{place}"
-            for place, column in enumerate(columns)
-            for function in ("MIN", "MAX")
-        )
-        found = self._one_row(extremes, name)
-        spans = zip(columns, found[0::2], found[1::2], strict=True)
-        return [(column, low, high) for column, low, high in spans if low is not None]
-
-    def _insert(self, name: str, rows: DataFrame, mode: str, table_options: str = "") -> None:
-        slotted = rows.withColumn(SLOT, F.floor(F.rand() * _NUM_SLOTS).cast("int"))
-        slotted.write.format("jdbc").mode(mode).options(
-            **self.options,
+        """A whole table, read by its ``predicates`` or else in even ranges of an integer column."""
+        return self._scan(_identifier(name), list(self.predicates.get(name) or self._ranges(name)))
+
+    def _scan(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": str(ROWS_PER_BATCH), **self.options}
+        return self.spark.read.jdbc(self.url, table, predicates=predicates or None, properties=properties)
+
+    def _aggregate(self, name: str, aggregates: Sequence[str]) -> Row:
+        listed = ", ".join(f"{each} AS value_{place}" for place, each in enumerate(aggregates))
+        return self._scan(f"(SELECT {listed} FROM {_identifier(name)}) summary").first()
+
+    def _ranges(self, name: str) -> list[str]:
+        """Conditions that cut the table into even parts, by the integer column that does so best."""
+        schema = self._scan(_identifier(name)).schema
+        columns = [_identifier(c.name) for c in schema if isinstance(c.dataType, IntegralType)]
+        facts = [f"{function}({column})" for column in columns for function in ("MIN", "MAX", "COUNT")]
+        num_rows, *found = self._aggregate(name, ["COUNT(*)", *facts])
+        spans = zip(columns, found[0::3], found[1::3], found[2::3], strict=True)
+        best, largest = [], math.inf
+        for column, low, high, count in sorted((s for s in spans if s[3]), key=lambda s: s[1] - s[2]):
+            below = self._quantiles(name, column, {low: 0, high + 1: count})
+            sizes = [b - a for a, b in pairwise([count - num_rows, *below.values(), count])]
+            if below and max(sizes) < largest:
+                inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(below)]
+                first = f"{column} < {min(below)} OR {column} IS NULL"
+                best, largest = [first, *inner, f"{column} >= {max(below)}"], max(sizes)
+            if largest <= 1.5 * num_rows / self.connections:
+                break
+        return best
+
+    def _quantiles(self, name: str, column: str, below: dict[int, int]) -> dict[int, int]:
+        """Ascending cuts between equal shares of a column, each with the number of rows below it.
+
+        ``below`` starts with the column's two ends. The database counts, so no key leaves it.
+        """
+        count = max(below.values())
+        shares = [count * part / self.connections for part in range(1, self.connections)]
+        while finer := {
+            start + (end - start) * step // _STEPS
+            for start, end in pairwise(sorted(below))
+            if below[end] - below[start] > count / self.connections / 8
+            and any(below[start] < share < below[end] for share in shares)
+            for step in range(_STEPS)
+        } - below.keys():
+            counts = [f"COUNT(CASE WHEN {column} < {cut} THEN 1 END)" for cut in finer]
+            below |= zip(finer, map(int, self._aggregate(name, counts)), strict=True)
+        cuts = {min((abs(rows - share), cut) for cut, rows in below.items())[1] for share in shares}
+        return {cut: below[cut] for cut in sorted(cuts) if 0 < below[cut] < count}
+
+    def _create_options(self, rows: DataFrame) -> str:
+        return ""
+
+    def _insert(self, name: str, rows: DataFrame, mode: str) -> None:
+        rows.write.format("jdbc").mode(mode).options(
             url=self.url,
             dbtable=_identifier(name),
             numPartitions=self.connections,
             batchsize=ROWS_PER_BATCH,
-            createTableOptions=table_options,
-        ).save()
+            createTableOptions=self._create_options(rows),
+        ).options(**self.options).save()
 
 
 @dataclass(frozen=True)
@@ -108,10 +124,32 @@ class SortedDatabase(Database):
     table_options: str = ""
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Create the table if it is missing, then insert the rows in key order, at least once."""
-        order = [column for column in SORT_COLUMNS if column in rows.columns]
-        clause = self.table_options.replace("{order}", ", ".join(map(_identifier, order)))
-        self._insert(name, rows.sortWithinPartitions(*order) if order else rows, "append", clause)
+        """Create the table if it is missing, then add the rows exactly once.
+
+        Tasks fill a staging table, whose rows are counted, and one statement moves them over.
+        """
+        staging = f"{name}_{uuid.uuid4().hex[:12]}"
+        keys, columns = sort_keys(rows), ", ".join(map(_identifier, rows.columns))
+        for table in (name, staging):
+            self._insert(table, rows.limit(0), "append")
+        try:
+            super().write(staging, rows.sortWithinPartitions(keys) if keys else rows)
+            source = f"SELECT {columns} FROM {_identifier(staging)}"
+            self._execute(f"INSERT INTO {_identifier(name)} ({columns}) {source}")
+        finally:
+            self._execute(f"DROP TABLE {_identifier(staging)}")
+
+    def _create_options(self, rows: DataFrame) -> str:
+        order = [_identifier(column) for column in SORT_COLUMNS if column in rows.columns]
+        return self.table_options.replace("{order}", ", ".join(order))
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
 
 
 def _identifier(name: str) -> str:

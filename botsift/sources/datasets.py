@@ -1,23 +1,24 @@
 """The five tables of a dataset, read from bundles, loose files or collection exports.
 
 Each route gives *records*: rows with the ``path`` they came from, their ``table_name``, and a map
-of their ``fields`` as text. Flattened messages also have ``dialog_id`` and ``pos``. A row without a
-table name is instead a note on its file, with a ``status``. Records are made by one pass without
-knowing the columns; ``to_tables`` then finds the columns and their types.
+of their ``fields`` as text. Flattened messages also have ``dialog_id`` and ``pos``, and CSV records
+their ``record_no``. A row without a table name is instead a note on its file, with a ``status``.
+Records are made by one pass without knowing the columns; ``to_tables`` then finds those.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from botsift.errors import BotsiftError
 from botsift.functions.numeric import total
 from botsift.functions.parsing import as_text, evaluated_once, json_object
+from botsift.operators.labels import AGREEMENT_COLUMNS, LABEL_COLUMNS, VOTE_COLUMNS, label_columns
 from botsift.schemas import CSV_TABLES, DATASET_FILES, DIALOG_TABLES
 from botsift.session import local_frame, union_all
-from botsift.sources.archives import unpack
-from botsift.sources.csv_files import read_csv_files, records_of
+from botsift.sources import archives
+from botsift.sources.csv_files import read_csv_files
 from botsift.sources.dialog_json import messages_of_document, read_dialog_files
 from botsift.sources.files import lines_of
 from botsift.sources.tables import quoted
@@ -25,10 +26,18 @@ from botsift.storage import materialize
 
 BUNDLE_PATHS = r"^bundles/[^/]*\.zip\z"
 LOADED = "loaded"
-MAX_COLUMNS = 5_000
 
-# Fields that stay text even when all their values look like numbers.
-_TEXT_FIELDS = ("dialog_id", "ID", "text")
+# A table has columns for this many fields, which databases can hold. Rarer ones go into one column
+# of JSON objects.
+FIELD_COLUMNS = 900
+OTHER_FIELDS = "other_fields"
+
+# A bundle's possible statuses, worst first.
+_STATUSES = ["unreadable", "incomplete", "bad_json", LOADED]
+
+# Fields that stay text even when all their values look like numbers, and all that jobs rely on.
+_TEXT_FIELDS = ("dialog_id", "ID", "text", "participant_index")
+_KNOWN_FIELDS = (*_TEXT_FIELDS, "message", "is_bot", *VOTE_COLUMNS, *AGREEMENT_COLUMNS)
 
 
 def files_matching(files: DataFrame, pattern: str) -> DataFrame:
@@ -36,73 +45,63 @@ def files_matching(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(F.col("path").rlike(pattern))
 
 
-def _checked_bundles(files: DataFrame) -> DataFrame:
-    names = list(DATASET_FILES.values())
-    members = F.col("members")
-    unpacked = unpack(files_matching(files, BUNDLE_PATHS), names)
-    dialogs = F.struct(
-        *[
-            messages_of_document(as_text(members[DATASET_FILES[table]])).alias(table)
-            for table in DIALOG_TABLES
-        ]
-    )
-    status = (
-        F.when(members.isNull() | F.exists(F.map_values(members), F.isnull), "unreadable")
-        .when(F.size(members) < len(names), "incomplete")
-        .when(F.col("dialogs.train").isNull() | F.col("dialogs.test").isNull(), "bad_json")
-        .otherwise(LOADED)
-    )
-    return unpacked.withColumn("dialogs", evaluated_once(dialogs)).withColumn("status", status)
+def dataset_of(path: Column) -> Column:
+    """The dataset that a record's path belongs to: its bundle, or the folder of its file."""
+    return F.regexp_replace(path, rf"/({'|'.join(DATASET_FILES)})\.(csv|jsonl?)\z", "")
+
+
+@dataclass(frozen=True)
+class Bundles:
+    """The unchanged ``members`` of the sound bundles, and their ``records`` with a note on each.
+
+    A note's status is 'unreadable', 'incomplete', 'bad_json' or 'loaded'.
+    """
 
+    members: DataFrame
+    records: DataFrame
 
-def _record(table: str | None, fields: Column, message: Column | None = None) -> Column:
-    def of_message(name: str, data_type: str) -> Column:
-        return (F.lit(None) if message is None else message[name]).cast(data_type).alias(name)
 
-    return F.struct(
-        F.lit(table).cast("string").alias("table_name"),
-        of_message("dialog_id", "string"),
-        of_message("pos", "bigint"),
-        fields.cast("map<string,string>").alias("fields"),
+def _parse_members(members: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The records of the wanted tables, and a note on each dialog file that is no such file."""
+    table = F.substring_index("member", ".", 1)
+    wanted, messages = table.isin(*tables), F.col("messages")
+    documents = members.where(table.isin(*DIALOG_TABLES)).withColumn(
+        "messages", evaluated_once(messages_of_document(as_text(F.col("content"))))
     )
+    documents = documents.where(messages.isNull() | (wanted & (F.size(messages) > 0)))
+    documents = documents.withColumn("table_name", F.when(messages.isNotNull(), table))
+    sheets = members.where(wanted & table.isin(*CSV_TABLES)).withColumn("table_name", table)
+    dialogs = documents.select("path", "table_name", F.inline_outer(messages))
+    return union_all([dialogs, read_csv_files(sheets.select("path", "table_name", "content"))])
 
 
-def bundle_records(files: DataFrame, tables: Sequence[str] = tuple(DATASET_FILES)) -> DataFrame:
-    """The records of the sound ``bundles/*.zip``, and a note on every bundle.
+def read_bundles(zips: DataFrame, tables: Sequence[str] = tuple(DATASET_FILES)) -> Bundles:
+    """Unzip bundles once, parse each member once and on its own, and set the unsound ones aside."""
+    unpacked = archives.unpack(zips, list(DATASET_FILES.values()))
+    members = materialize(unpacked.hint("rebalance", "path", "member"), "members")
+    parsed = written(_parse_members(members, tables))
 
-    A note's status is 'unreadable', 'incomplete', 'bad_json' or 'loaded'; only loaded bundles give
-    records. Nothing is shuffled, so ``files`` may be a stream.
-    """
+    flaws = {archives.OK: LOADED, archives.MISSING: "incomplete"}
+    findings = members.select("path", "status").replace(flaws, subset="status")
+    findings = findings.union(notes(parsed).select("path", F.lit("bad_json")))
+    worst = F.min_by("status", F.array_position(F.lit(_STATUSES), F.col("status")))
+    statuses = materialize(findings.groupBy("path").agg(worst.alias("status")), "statuses")
+    unsound = statuses.where(F.col("status") != LOADED)
+    records = parsed.where(F.isnotnull("table_name")).join(unsound, "path", "left_anti")
+    sound_members = members.drop("status").join(unsound, "path", "left_anti")
+    return Bundles(sound_members, union_all([records, statuses]))
 
-    def records_of_table(table: str) -> Column:
-        if table in DIALOG_TABLES:
-            return F.transform(
-                f"dialogs.{table}", lambda each: _record(table, each["fields"], each)
-            )
-        return F.transform(table, lambda fields: _record(table, fields))
-
-    bundles = _checked_bundles(files).withColumns(
-        {
-            table: records_of(F.col("members")[DATASET_FILES[table]])
-            for table in CSV_TABLES
-            if table in tables
-        }
-    )
-    note = F.array(_record(None, F.lit(None)))
-    everything = F.concat(note, *map(records_of_table, tables))
-    rows = F.when(F.col("status") == LOADED, everything).otherwise(note)
-    return bundles.select("path", "status", F.inline(rows))
 
+def folder_name(name: Column) -> Column:
+    """A dataset's name as one folder. A name that Hadoop would hide or reject is spelt in hex."""
+    is_plain = name.rlike(r"^[^._%:/][^:/]*\z")
+    return F.when(is_plain, name).otherwise(F.concat(F.lit("%"), F.hex(name)))
 
-def bundle_members(files: DataFrame) -> DataFrame:
-    """The unchanged members of the sound bundles, as the files ``<bundle>/<member>``."""
-    sound = _checked_bundles(files).where(F.col("status") == LOADED)
-    members = sound.select("path", F.explode("members").alias("member", "content"))
-    name = F.regexp_extract("path", r"(?s)^bundles/(.*)\.zip\z", 1)
-    # A name that Hadoop would hide or reject as a folder is spelt in hex.
-    is_plain = name.rlike(r"^[^._%:][^:]*\z")
-    folder = F.when(is_plain, name).otherwise(F.concat(F.lit("%"), F.hex(name)))
-    return members.select(F.concat_ws("/", folder, "member").alias("path"), "content")
+
+def name_of_folder(folder: Column) -> Column:
+    """The reverse of ``folder_name``."""
+    spelt_out = F.unhex(F.substr(folder, F.lit(2))).cast("string")
+    return F.when(folder.startswith("%"), spelt_out).otherwise(folder)
 
 
 def _table_of_file() -> Column:
@@ -110,15 +109,15 @@ def _table_of_file() -> Column:
 
 
 def object_records(files: DataFrame) -> DataFrame:
-    """The records of the loose ``objects/<batch>/`` files, and a note on each unreadable one."""
+    """The records of the loose files that are named like tables, with a note on unreadable ones."""
 
     def loose(tables: Sequence[str], extension: str) -> DataFrame:
-        return files_matching(files, rf"^objects/[^/]*/({'|'.join(tables)})\.{extension}\z")
+        return files_matching(files, rf"/({'|'.join(tables)})\.{extension}\z")
 
     unreadable, has_fields = F.col("layout").isNull(), F.col("fields").isNotNull()
     dialogs = read_dialog_files(loose(DIALOG_TABLES, "json")).where(has_fields | unreadable)
     dialogs = dialogs.withColumn("status", F.when(unreadable, "unreadable")).drop("layout")
-    records = union_all([dialogs, read_csv_files(loose(CSV_TABLES, "csv")).drop("record_no")])
+    records = union_all([dialogs, read_csv_files(loose(CSV_TABLES, "csv"))])
     return records.withColumn("table_name", F.when(has_fields, _table_of_file()))
 
 
@@ -155,7 +154,7 @@ def of_table(records: DataFrame, table: str) -> DataFrame:
 def notes(records: DataFrame) -> DataFrame:
     """The notes among the records."""
     rows = records.where(F.col("table_name").isNull())
-    return rows.drop("table_name", "dialog_id", "pos", "fields")
+    return rows.drop("table_name", "dialog_id", "pos", "record_no", "fields")
 
 
 def rejections(records: DataFrame) -> DataFrame:
@@ -164,7 +163,7 @@ def rejections(records: DataFrame) -> DataFrame:
 
 
 def _discover_fields(records: DataFrame) -> list[Row]:
-    """Each table's field names, with the narrowest type that gives back every value as written."""
+    """Each table's fields, known and frequent ones first, with a type that changes no value."""
     value = F.col("value")
     whole = value.rlike(r"^(0|-?[1-9][0-9]{0,14})\z")
     fraction = F.when(value.rlike(r"^-?[0-9]+\.[0-9]+\z"), value.try_cast("double"))
@@ -177,25 +176,22 @@ def _discover_fields(records: DataFrame) -> list[Row]:
         .otherwise("string")
     )
     cells = records.select("table_name", F.explode("fields").alias("name", "value"))
-    seen = cells.select("table_name", "name", kind.alias("kind")).distinct()
-    found = seen.orderBy("table_name", "name").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise BotsiftError(f"the records have more than {MAX_COLUMNS} different fields")
-    return found
-
-
-def _common_type(kinds: set[str | None]) -> str:
-    kinds = kinds - {None}
-    if kinds == {"bigint", "double"}:
-        return "double"
-    return kinds.pop() if len(kinds) == 1 else "string"
+    kinds = cells.groupBy("table_name", "name", kind.alias("kind")).count()
+    common = F.when(F.count("kind") == 1, F.max("kind")).otherwise("string").alias("kind")
+    fields = kinds.groupBy("table_name", "name").agg(common, F.sum("count").alias("count"))
+    first = Window.partitionBy("table_name").orderBy(
+        ~F.col("name").isin(*_KNOWN_FIELDS), F.desc("count"), "name"
+    )
+    # One more than fits, which tells whether there are other fields.
+    ranked = fields.withColumn("rank", F.row_number().over(first))
+    return ranked.where(F.col("rank") <= FIELD_COLUMNS + 1).collect()
 
 
-def _widen(records: DataFrame, own_columns: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    taken = {name.lower() for name in own_columns}
-    columns = []
+def _widen(records: DataFrame, own: Mapping[str, Column], types: Mapping[str, str]) -> DataFrame:
+    taken = {*own, OTHER_FIELDS}
+    columns = [value.alias(name) for name, value in own.items()]
     for name in sorted(types, key=lambda name: (name not in _TEXT_FIELDS, name.swapcase())):
-        if name == "dialog_id" and name in own_columns:
+        if name == "dialog_id" and name in own:
             continue
         # Spark ignores case in column names, so a clashing field gets a trailing underscore.
         column = name or "_"
@@ -204,36 +200,41 @@ def _widen(records: DataFrame, own_columns: Sequence[str], types: Mapping[str, s
         taken.add(column.lower())
         value = F.col("fields")[name].cast(types[name])
         columns.append(value.alias(column, metadata={"field": name}))
-    if not taken:
-        # Parquet cannot store a table without columns.
-        columns.append(F.lit(None).cast("string").alias("_empty"))
-    return records.select(*own_columns, *columns)
+    return records.select(columns)
 
 
-def to_tables(
-    records: DataFrame, keep_path: bool = True, typed: bool = True
-) -> dict[str, DataFrame]:
-    """The five flat tables, with a column for every field that any of their records has.
+def to_tables(records: DataFrame, typed: bool) -> dict[str, DataFrame]:
+    """The five flat tables, with every field that any of their records has.
 
-    Nothing is cleaned: a column is numeric only if that loses nothing, and never unless ``typed``.
-    ``records`` is read once here and once per table, so it should be ``written``.
+    Nothing is cleaned. A ``typed`` column is numeric if that loses nothing. Tables that later loads
+    will add to must not be typed, as those may bring any value. Labels also say which vote and
+    agreement columns their file had. ``records`` is read repeatedly, so it should be ``written``.
     """
-    kinds: dict[str, dict[str, set]] = {table: {} for table in DATASET_FILES}
-    for field in _discover_fields(records):
-        kinds[field.table_name].setdefault(field.name, set()).add(field.kind if typed else None)
-    tables = {}
-    for table, fields in kinds.items():
-        own = ["path"] if keep_path else []
-        if table in DIALOG_TABLES and "pos" in records.columns:
-            own += ["dialog_id", "pos"]
-        types = {name: _common_type(found) for name, found in fields.items()}
+    found, tables = _discover_fields(records), {}
+    for table in DATASET_FILES:
+        fields = [field for field in found if field.table_name == table]
+        types = {f.name: f.kind if typed else "string" for f in fields if f.rank <= FIELD_COLUMNS}
+        places = ("dialog_id", "pos") if table in DIALOG_TABLES else ("record_no",)
+        own = {name: F.col(name) for name in ("path", *places) if name in records.columns}
+        if table == "ytrain":
+            own[LABEL_COLUMNS] = label_columns(F.col("fields"))
+        if len(fields) > len(types):
+            own[OTHER_FIELDS] = _other_fields(list(types))
         tables[table] = _widen(of_table(records, table), own, types)
     return tables
 
 
-def field_names(table: DataFrame) -> list[str]:
-    """The source fields that a table from ``to_tables`` holds, in code point order."""
-    return sorted(column.metadata["field"] for column in table.schema if "field" in column.metadata)
+def _other_fields(with_columns: list[str]) -> Column:
+    return F.to_json(F.map_filter("fields", lambda name, _: ~name.isin(with_columns)))
+
+
+def field_names(table: DataFrame) -> DataFrame:
+    """The distinct ``name`` of every source field that a table from ``to_tables`` holds."""
+    own = [(column.metadata["field"],) for column in table.schema if "field" in column.metadata]
+    names = local_frame(table.sparkSession, own, "name string")
+    if OTHER_FIELDS not in table.columns:
+        return names
+    return names.union(table.select(F.explode(F.json_object_keys(OTHER_FIELDS))).distinct())
 
 
 def measure_tables(tables: Mapping[tuple[str, ...], DataFrame], by: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
@@ -10,20 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift import storage
+from botsift.errors import BotsiftError
 from botsift.functions.parsing import is_filled
+from botsift.session import local_frame
 from botsift.sources.tables import read_optional_table
 
 _BYTES_PER_TASK = 32 * 2**20
 
 
-def read_folder(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
-    """The files below a folder, or only those ``within`` one subfolder, with relative paths."""
-    files = spark.read.format("binaryFile").load(f"{folder}/{within}", recursiveFileLookup=True)
+def _read_below(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     # Spark starts a task for every few dozen files, however small they are.
     needed = storage.estimated_bytes(files) // _BYTES_PER_TASK
     return relative_to(folder, files).coalesce(max(needed, spark.sparkContext.defaultParallelism))
 
 
+def read_folder(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
+    """The files below a folder, or only those ``within`` one subfolder, with relative paths."""
+    return _read_below(spark, folder, [f"{folder}/{within}"])
+
+
+def read_named(spark: SparkSession, patterns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The files that paths or glob patterns name, and those at the root of the folders they name.
+
+    Both have ``path`` and ``content``. Paths start below the folder that holds all the patterns. A
+    named file that Spark does not show has no content. A pattern without a match is an error.
+    """
+    found, parents = {}, []
+    for pattern in patterns:
+        if not (matches := storage.files_and_folders(spark, pattern)):
+            raise BotsiftError(f"there is no file or folder {pattern}")
+        found |= matches
+        parents += [posixpath.dirname(path) + "/" for path in matches]
+    root = posixpath.commonprefix(parents).rpartition("/")[0]
+
+    def read(folders: bool) -> tuple[DataFrame, DataFrame]:
+        paths = [path for path, is_folder in found.items() if is_folder == folders]
+        names = local_frame(spark, [(path[len(root) + 1 :],) for path in paths], "name string")
+        if not paths:
+            return local_frame(spark, [], "path string, content binary"), names
+        return _read_below(spark, f"{root}/", list(map(storage.literally, paths))), names
+
+    (files, names), (below, folders) = read(folders=False), read(folders=True)
+    unseen = names.join(files, F.col("name") == F.col("path"), "left_anti")
+    at_root = below.join(folders, F.col("name") == F.regexp_replace("path", r"/[^/]*\z", ""))
+    named = files.select("path", "content").union(unseen.select("name", F.lit(b"")))
+    return named, at_root.select("path", "content")
+
+
 def relative_to(folder: str, files: DataFrame) -> DataFrame:
     """Rows of Spark's binary file source, with their paths made relative to a folder."""
     root = storage.qualified(files.sparkSession, folder).rstrip("/")

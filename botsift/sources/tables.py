@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from botsift import schemas, storage
@@ -12,6 +12,12 @@ from botsift.operators.skew import sorted_evenly
 SORT_COLUMNS = ("dialog_id", "message", "ID")
 
 
+def sort_keys(rows: DataFrame) -> list[Column]:
+    """Those of ``SORT_COLUMNS`` that the rows have. Messages sort as numbers even if they are text."""
+    names = [name for name in SORT_COLUMNS if name in rows.columns]
+    return [F.col(name).try_cast("double") if name == "message" else F.col(name) for name in names]
+
+
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a folder. It may be one file or a folder of files."""
     return f"{folder}/{name}.parquet"
@@ -91,8 +97,9 @@ class SortedFolder:
         path = table_path(self.folder, name)
         if storage.matching_paths(self.spark, f"{path}/part-00000*"):
             rows = _with_types_of(rows, self.read(name))
-        order = [column for column in SORT_COLUMNS if column in rows.columns]
-        (sorted_evenly(rows, order) if order else rows).write.mode("append").parquet(path)
+        if keys := {f"_key_{place}": key for place, key in enumerate(sort_keys(rows))}:
+            rows = sorted_evenly(rows.withColumns(keys), list(keys)).drop(*keys)
+        rows.write.mode("append").parquet(path)
 
     def read(self, name: str) -> DataFrame:
         """Read every load of a table."""

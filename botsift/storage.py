@@ -46,6 +46,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _glob(spark, pattern))
 
 
+def files_and_folders(spark: SparkSession, pattern: str) -> dict[str, bool]:
+    """Whether each path that is, or else matches, a glob pattern is a folder."""
+    matches = _glob(spark, literally(pattern)) or _glob(spark, pattern)
+    return {status.getPath().toString(): status.isDirectory() for status in matches}
+
+
+def literally(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark.sparkContext, path)

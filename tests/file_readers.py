@@ -5,7 +5,7 @@ import io
 import json
 import re
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
 from fnmatch import fnmatch
 
 from botsift.schemas import CSV_TABLES, DATASET_FILES, DIALOG_TABLES
@@ -101,6 +101,15 @@ def sound_bundles(data: str) -> dict[str, dict[str, list[dict]]]:
     return {path: tables for path, (status, tables) in opened.items() if status == "loaded"}
 
 
+def loose_batches(data: str) -> dict[str, dict[str, list[dict]]]:
+    batches = defaultdict(lambda: {table: [] for table in DATASET_FILES})
+    for table, name in DATASET_FILES.items():
+        for path, content in files_of(data, f"objects/*/{name}").items():
+            records = any_layout(content)[1] if table in DIALOG_TABLES else csv_records(content)
+            batches[path.rpartition("/")[0]][table] = records or []
+    return batches
+
+
 def sizes(records: list[dict]) -> tuple[int, int, int]:
     dialogs = {record.get("dialog_id") for record in records} - {None}
     return len(records), len(dialogs), sum(len(text(each.get("text")) or "") for each in records)
@@ -126,3 +135,21 @@ def agreed_labels(records: list[dict]):
         if (votes or 0) >= 1 and (share or 0) >= 0.8:
             numbers = [integer(record.get(name)) for name in ("participant_index", "is_bot")]
             yield record["dialog_id"], *numbers, votes, share
+
+
+def documents(messages: list[dict]) -> dict[tuple, str]:
+    texts = defaultdict(list)
+    for dialog, _, _, participant, said in map(message_columns, messages):
+        if integer(participant) is not None:
+            texts[dialog, int(participant)].append(said or "")
+    return {speaker: " ".join(said) for speaker, said in texts.items()}
+
+
+def training_rows(tables: dict[str, list[dict]]) -> list[tuple[str, int]]:
+    """The document and class of each usable label of one dataset."""
+    spoken = documents(tables["train"])
+    return [
+        (spoken[dialog, participant], is_bot)
+        for dialog, participant, is_bot, _, _ in agreed_labels(tables["ytrain"])
+        if is_bot in (0, 1) and (dialog, participant) in spoken
+    ]

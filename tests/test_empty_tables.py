@@ -10,6 +10,7 @@ from tests.support import deliver, sample_table
 MODEL_TABLES = ("model_versions", "model_aliases", "model_weights")
 NEED_MORE_THAN_A_FOLDER = (
     "analyze",
+    "dataset-roundtrip",
     "dataset-load-sql",
     "dataset-load-documents",
     "snapshot-from-sql",

@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from botsift.errors import BotsiftError
 from botsift.plans import ingest
 from botsift.schemas import DATASET_FILES, DIALOG_TABLES
 from botsift.settings import Consensus
+from botsift.sources import datasets
 from botsift.sources.collections import CollectionFolder
 from botsift.sources.database import embedded_database
 from botsift.sources.tables import ParquetFolder, SortedFolder
@@ -64,12 +66,14 @@ ODD_FILES = {
 }
 
 
+def folder_of(folder, files):
+    rows = [(path, at(0), c if isinstance(c, bytes) else c.encode()) for path, c in files.items()]
+    return deliver(folder, dataset_files=rows)
+
+
 @pytest.fixture(scope="module")
 def odd_files(tmp_path_factory):
-    rows = [
-        (path, at(0), c if isinstance(c, bytes) else c.encode()) for path, c in ODD_FILES.items()
-    ]
-    return deliver(tmp_path_factory.mktemp("files"), dataset_files=rows)
+    return folder_of(tmp_path_factory.mktemp("files"), ODD_FILES)
 
 
 @pytest.fixture(params=["data", "odd_files"])
@@ -183,7 +187,7 @@ def test_sorted_target_appends_and_keeps_every_field(spark, odd_files, tmp_path)
     second = train.where("pos = 1").first().asDict()
     assert second | {"path": None} == {
         **{"path": None, "dialog_id": "007", "pos": 1, "text": "42", "Text_": "clash"},
-        **{"message": 2.0, "participant_index": "01", "a.b": 1.5, "edited": None},
+        **{"message": "2", "participant_index": "01", "a.b": "1.5", "edited": None},
     }
 
 
@@ -246,3 +250,77 @@ def test_mixed_types_lose_no_values(spark, odd_files, tmp_path):
     assert_same_rows(
         ParquetFolder(spark, str(tmp_path)).read("train").select("n"), [("1",), ("01",)]
     )
+
+
+def test_csv_records_end_only_in_line_feeds_outside_quotes(spark, tmp_path):
+    long_cell = 'a "",\n' * 100_000
+    ids = {
+        "a\rb": "a\rb",
+        '" "': " ",
+        '"""x"" $1\\"\r': '"x" $1\\',
+        '5" disk': '5" disk',
+        f'"{long_cell}"': long_cell.replace('""', '"'),
+        ",second": None,
+        '"never\nclosed\n': "never\nclosed",
+    }
+    data = folder_of(tmp_path, {"objects/a/ytest.csv": "\n \r\nID,ID,\n" + "\n".join(ids)})
+    assert_same_rows(ingest.csv_scan(spark, data).select("record_no", "id"), enumerate(ids.values(), 1))
+
+
+def test_a_later_load_may_bring_values_of_another_kind(spark, tmp_path):
+    for value in ("0", "n/a"):
+        message = dict.fromkeys(("message", "participant_index", "extra"), value)
+        bundle = zipped(MEMBERS | {"train.json": json.dumps({"d": [message]})})
+        data = folder_of(tmp_path / value[0], {"bundles/one.zip": bundle})
+        ingest.dataset_load(spark, data, f"{tmp_path}/out", "sorted")
+    train = SortedFolder(spark, f"{tmp_path}/out/sorted").read("train")
+    assert_same_rows(train.select(*message), [("0",) * 3, ("n/a",) * 3])
+
+
+def test_very_wide_documents_lose_no_field(spark, tmp_path):
+    documents = [
+        {"text": "hi", **{f"f{number}": value for number in range(1_700)}} for value in (1, 0.5, "x")
+    ]
+    lines = "\n".join(map(json.dumps, documents))
+    data = folder_of(tmp_path, {"collections/a/train.jsonl": lines})
+    report = ingest.snapshot_from_collections(spark, data, f"{tmp_path}/out")
+    assert report.where("table_name = 'train'").first().column_names == ",".join(sorted(documents[0]))
+    for row in ParquetFolder(spark, f"{tmp_path}/out").read("train").collect():
+        fields = row.asDict() | json.loads(row[datasets.OTHER_FIELDS])
+        assert row.text == "hi" and {fields[f"f{n}"] for n in range(1_700)} == {row.f0}
+
+
+def dataset_sizes(tables):
+    chars = sum(plain.sizes(tables[name])[2] for name in DIALOG_TABLES)
+    return *(len(tables[name]) for name in DATASET_FILES), chars, len(plain.training_rows(tables))
+
+
+def test_datasets_named_by_path_agree_in_all_four_stores(spark, files, tmp_path):
+    for path, content in plain.files_of(files, "*").items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    paths = [f"{tmp_path}/bundles/*.zip", f"{tmp_path}/objects/*"]
+    with embedded_database(spark) as database:
+        options = {"user": "loader"}
+        sizes = ingest.dataset_roundtrip(spark, paths, f"{tmp_path}/out", "all", database.url, options)
+        assert spark.read.jdbc(database.url, 'loader."train"').count() > 0
+
+    sound = plain.sound_bundles(files)
+    expected = [
+        (store, path, *dataset_sizes(tables))
+        for store in ingest.STORES
+        for path, tables in (sound | plain.loose_batches(files)).items()
+    ]
+    assert_same_rows(sizes, expected)
+    rejected = ParquetFolder(spark, f"{tmp_path}/out").read("rejected_inputs")
+    unsound = plain.files_of(files, "bundles/*.zip").keys() - sound.keys()
+    assert {row.path for row in rejected.collect()} >= unsound
+
+
+def test_a_single_zip_may_have_any_name_but_must_exist(spark, tmp_path):
+    path, out = tmp_path / "delivery [2].bin", f"{tmp_path}/out"
+    with pytest.raises(BotsiftError, match="no file"):
+        ingest.dataset_roundtrip(spark, [str(path)], out, "sorted")
+    path.write_bytes(zipped(MEMBERS))
+    expected = ("sorted", path.name, *dataset_sizes(plain.bundle(path.read_bytes())[1]))
+    assert_same_rows(ingest.dataset_roundtrip(spark, [str(path)], out, "sorted"), [expected])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from botsift.plans import analysis, evaluation, ingest, scoring, tracking, traffic
+from botsift.plans import analysis, evaluation, ingest, preparation, scoring, tracking, traffic
 
 PYTHON_STEP = "(?:ArrowEvalPython|BatchEvalPython|MapInArrow)"
 
@@ -45,6 +45,17 @@ def test_row_by_row_jobs_parse_once_and_do_not_shuffle(plan_of, job):
     assert plan.count("from_json(") == 1
 
 
+def test_csv_files_are_read_without_python_or_a_shuffle(plan_of):
+    plan = plan_of(ingest.csv_scan)
+    assert (steps(plan, "Exchange"), steps(plan, PYTHON_STEP)) == (0, 0)
+
+
+@pytest.mark.parametrize("job", [preparation.training_set, preparation.scoring_set])
+def test_unwanted_speakers_are_dropped_before_texts_are_joined(plan_of, job):
+    details = plan_of(job).partition("\n\n")[2]
+    assert details.index("Join") < details.index("collect_list")
+
+
 def test_leaderboard_is_cut_before_its_shuffle(plan_of):
     assert "row_number(), 20, Partial" in plan_of(tracking.run_leaderboard)
 

@@ -120,6 +120,33 @@ def test_load_with_doubled_rows_is_repeated(spark, messages, monkeypatch):
         assert_same_rows(database.read("m"), messages)
 
 
+def test_append_with_doubled_rows_adds_them_once_and_no_column(spark, messages, monkeypatch):
+    rows, insert, doubled = messages.withColumn("load_slot", F.lit(7)), Database._insert, []
+
+    def insert_twice_at_first(database, name, part, mode):
+        if mode == "overwrite" and not doubled:
+            doubled.append(part := part.union(part))
+        insert(database, name, part, mode)
+
+    monkeypatch.setattr(Database, "_insert", insert_twice_at_first)
+    with embedded_database(spark) as database:
+        SortedDatabase(spark, database.url).write("m", rows)
+        assert_same_rows(spark.read.jdbc(database.url, '"m"'), rows)
+        own_tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own"
+        assert doubled and spark.read.jdbc(database.url, own_tables).collect() == [("m",)]
+
+
+def test_skewed_foreign_table_is_read_in_even_parts(spark):
+    rows = spark.range(4_000).selectExpr("if(id < 3900, id, id * id * 999) AS n", "id % 2 AS odd")
+    with embedded_database(spark) as database:
+        rows.write.jdbc(database.url, '"foreign"')
+        assert_same_rows(database.read("foreign"), rows)
+        sizes = database.read("foreign").groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) == 8 and max(row["count"] for row in sizes) < 600
+        by_hand = Database(spark, database.url, predicates={"foreign": ['"odd" = 0', '"odd" = 1']})
+        assert by_hand.read("foreign").rdd.getNumPartitions() == 2
+
+
 def test_submission_is_ordered_standard_csv(spark, tmp_path, any_group_size):
     scores = [(each, n / 7) for n, each in enumerate(AWKWARD + ["same"] * 30)]
     write_submission(
@@ -171,6 +198,23 @@ def test_labelled_write_happens_once_even_across_pages(spark, tmp_path, monkeypa
     assert_same_rows(table.read(before="two"), [("one", 1)])
 
 
+def test_replay_is_recognised_after_any_number_of_other_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_COMMITS_PER_PAGE", 2)
+    table, labels = VersionedTable(spark, str(tmp_path), PAIRS), ["a-0", "b-0", "b-1", "", "b-2"]
+    for label in (*labels, "a-0"):
+        table.write(local_frame(spark, [(label, 1)], PAIRS), label)
+    assert_same_rows(table.read(), [(label, 1) for label in labels])
+
+
+def test_growing_table_is_rewritten_ever_more_rarely(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MAX_PENDING_UPSERTS", 2)
+    table = VersionedTable(spark, str(tmp_path), PAIRS, grows=True)
+    for value in range(18):
+        table.write(local_frame(spark, [("a", value)], PAIRS))
+    assert_same_rows(table.read(), [("a", value) for value in range(18)])
+    assert [int(path.name[:10]) for path in sorted(tmp_path.glob("*/*_full_*"))] == [5, 9, 17]
+
+
 def test_scope_removes_only_its_own_scratch_tables(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "_shared_folder", lambda _: str(tmp_path))
     Path(tmp_path, "not ours").touch()

@@ -8,10 +8,11 @@ import pytest
 
 from botsift.errors import UntrainableError
 from botsift.functions.sparse import SparseRows
+from botsift.models import kernel as kernels
 from botsift.models import training as fitting
 from botsift.models.kernel import RadialKernel, scale_gamma
-from botsift.models.serving import load_version
-from botsift.operators.scoring import score_requests
+from botsift.models.serving import load_alias, load_version
+from botsift.operators.scoring import score_requests, score_texts
 from botsift.plans import preparation_sql, training
 from botsift.schemas import SPEAKER
 from botsift.settings import Learner
@@ -20,7 +21,7 @@ from botsift.sources.csv_files import read_submission
 from botsift.sources.tracking import TrackingStore
 from tests import exact_models as exact
 from tests import file_readers as plain
-from tests.support import assert_same_rows, deliver, run_sql
+from tests.support import assert_same_rows, deliver, run_sql, sample_table
 
 
 @pytest.fixture(scope="module")
@@ -140,26 +141,63 @@ def test_radial_kernel_learns_what_a_linear_one_cannot(spark, tmp_path):
     assert val_auc("rbf") > 0.99 and val_auc("linear") < 0.7
 
 
-@pytest.mark.parametrize("num_paired", [5, 40])
-def test_kernel_features_give_the_start_of_the_kernel_series(num_paired):
+@pytest.mark.parametrize("num_landmarks", [5, 30])
+def test_kernel_features_are_exact_with_every_landmark(num_landmarks, monkeypatch):
+    monkeypatch.setattr(kernels, "_NEGLIGIBLE", 0)
+    monkeypatch.setattr(kernels, "_ROWS_PER_STEP", 7)
     generator, gamma = np.random.default_rng(5), 0.7
-    x = generator.random((30, 40)) * (generator.random((30, 40)) < 0.2) / 4
+    x = generator.random((30, 40)) * (generator.random((30, 40)) < 0.2) / 2
     x[3], x[20] = 0, x[0]
     vectors = SparseRows(len(x), *np.nonzero(x), x[np.nonzero(x)])
-    paired = np.sort(generator.permutation(40)[:num_paired])
-    kernel = RadialKernel(gamma, paired, np.unique(vectors.fingerprints()[:10]))
-    mapped = kernel.features(vectors, 40)
+    kernel = RadialKernel(gamma, vectors.slice(0, num_landmarks))
+    mapped = kernel.features(vectors, 40, kernel.whitening())
     features = np.zeros((30, 40 + kernel.num_extra_features))
     features[mapped.rows, mapped.columns] = mapped.values
 
-    s, paired_s = (2 * gamma * part @ part.T for part in (x, x[:, kernel.paired]))
-    share_of_series = (1 + s + paired_s**2 / 2) / np.exp(s)
-    expected = exact.radial_kernel(x, x, gamma) * share_of_series
-    remembered = [*range(10), 20]
-    expected[remembered, remembered] = expected[0, 20] = expected[20, 0] = 1
-    np.testing.assert_allclose(features @ features.T, expected)
+    shortfall = exact.radial_kernel(x, x, gamma) - features @ features.T
+    np.testing.assert_allclose(shortfall[:num_landmarks], 0, atol=1e-5)
+    assert np.linalg.eigvalsh(shortfall).min() > -1e-5
     coef = generator.normal(size=features.shape[1])
-    np.testing.assert_allclose(kernel.dot(vectors, coef[:40], coef[40:]), features @ coef)
+    whitened = np.append(coef[40], kernel.whitening() @ coef[41:])
+    np.testing.assert_allclose(kernel.dot(vectors, coef[:40], whitened), features @ coef, atol=1e-4)
+
+
+def test_kernel_ranks_well_when_few_texts_are_landmarks(spark, data, training_set):
+    rows = with_texts(training.svc_train(spark, data, Learner("svc", landmarks=16)), training_set)
+    train, val = rows[rows.split == "train"], rows[rows.split == "val"]
+    vectorize = exact.Vectorizer.fit(train.text_concat)
+    x = vectorize(train.text_concat)
+    gamma = 1 / (x.shape[1] * x.var())
+    multipliers, _ = exact.support_vectors(exact.radial_kernel(x, x, gamma), train.is_bot.to_numpy())
+    exact_margins = exact.radial_kernel(vectorize(val.text_concat), x, gamma) @ multipliers
+    assert exact.roc_auc(val.margin, val.is_bot) > exact.roc_auc(exact_margins, val.is_bot) - 0.03
+
+
+def test_calibration_folds_may_run_as_long_as_the_whole_fit(spark, small_data, monkeypatch):
+    limits, fit = [], fitting.LogisticRegression.fit
+
+    def recorded_fit(estimator, rows):
+        limits.append(estimator.getMaxIter())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(fitting.LogisticRegression, "fit", recorded_fit)
+    training.svc_calibrate(spark, small_data, Learner("svc", max_iter=321))
+    assert limits == [321] * 6
+
+
+def test_kernel_champion_scores_contexts_as_it_scores_their_text(spark, small_data, tmp_path):
+    rows = training.svc_champion_serve(spark, small_data, str(tmp_path)).toPandas().set_index("id")
+    served = load_alias(TrackingStore(spark, folder=str(tmp_path)), "model-svc")
+    assert set(rows.version) == {served.version} and served.model.kernel
+
+    log = sample_table(small_data, "message_log").to_pandas().sort_values(["created_at", "id"])
+    log["text"] = log.groupby(list(SPEAKER)).text.transform(lambda said: (said + " ").cumsum())
+    rescored = score_texts(spark.createDataFrame(log[["id", "text"]]), served.model).drop("text")
+    assert_same_rows(rescored, rows.context_probability.items())
+    firsts, lasts = rows[rows.num_messages == 1], rows.dropna()
+    assert set(lasts.index) == set(log.groupby(list(SPEAKER)).id.last())
+    np.testing.assert_allclose(firsts.message_probability, firsts.context_probability)
+    np.testing.assert_allclose(lasts.fitted_probability, lasts.context_probability)
 
 
 @pytest.mark.parametrize(("texts", "labels"), [(["hi hi"] * 2, [1, 1]), (["one", "two"], [0, 1])])
@@ -215,26 +253,25 @@ def test_tables_to_submission(spark, small_data, tmp_path):
     assert_same_rows(again.select("id", "is_bot_probability"), scores, 0)
 
 
-def documents_of(messages):
-    texts = defaultdict(list)
-    for dialog, _, _, participant, text in map(plain.message_columns, messages):
-        if plain.integer(participant) is not None:
-            texts[dialog, int(participant)].append(text or "")
-    return {speaker: " ".join(said) for speaker, said in texts.items()}
-
-
-def test_bundles_to_submission(spark, data):
+def exact_scores(datasets):
+    """The training labels of some datasets, and each request's dataset, id and probability."""
     labelled, requests = [], []
-    for path, tables in plain.sound_bundles(data).items():
-        train, test = documents_of(tables["train"]), documents_of(tables["test"])
-        for dialog, participant, is_bot, _, _ in plain.agreed_labels(tables["ytrain"]):
-            if is_bot in (0, 1) and (dialog, participant) in train:
-                labelled.append((train[dialog, participant], is_bot))
+    for name, tables in datasets.items():
+        labelled += plain.training_rows(tables)
+        test = plain.documents(tables["test"])
         for record in tables["ytest"]:
             speaker = record["dialog_id"], plain.integer(record["participant_index"])
-            requests.append((path, record["ID"], test.get(speaker, "")))
-    paths, ids, texts = zip(*requests, strict=True)
-    expected = exact.logistic_probabilities(*zip(*labelled, strict=True), texts)
-    assert_same_rows(
-        training.fit_predict(spark, data), zip(paths, ids, expected, strict=True), 1e-3
-    )
+            requests.append((name, record["ID"], test.get(speaker, "")))
+    (names, ids, texts), (known, labels) = zip(*requests, strict=True), zip(*labelled, strict=True)
+    return labels, zip(names, ids, exact.logistic_probabilities(known, labels, texts), strict=True)
+
+
+def test_bundles_to_submission(spark, data):
+    _, expected = exact_scores(plain.sound_bundles(data))
+    assert_same_rows(training.fit_predict(spark, data), expected, 1e-3)
+
+
+def test_snapshot_to_submission_judges_labels_by_their_own_file(spark, data):
+    labels, scores = exact_scores(plain.loose_batches(data))
+    expected = [(path.split("/")[1], each, len(labels), sum(labels), p) for path, each, p in scores]
+    assert_same_rows(training.snapshot_fit_predict(spark, data), expected, 1e-3)

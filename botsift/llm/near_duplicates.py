@@ -29,7 +29,7 @@ from botsift.storage import materialize
 _BYTES_AT_A_TIME = 1 << 19
 _PAIRS_AT_A_TIME = 1 << 13
 # A set meets a pivot in the first pass if they share this many bands. Strangers seldom share two.
-_FREQUENT_PIVOT = 3
+_FREQUENT = 3
 # What a set counts for in a block besides its shingles, so that tiny sets fill blocks too.
 _SET_OVERHEAD = 200
 
@@ -179,57 +179,71 @@ def _bucket_members(sets: DataFrame, how: Similarity) -> DataFrame:
     return materialize(members, "members")
 
 
-def _seats(members: DataFrame, how: Similarity) -> DataFrame:
-    """For each set and pivot of its buckets: the ``bands`` they share, and the set's ``block``."""
-    pivot = F.max_by("id", F.struct("copies", F.bitwise_not("id"))).alias("pivot")
-    pivots = store(members.groupBy("bucket").agg(pivot), "pivots")
-    votes = lookup(members, pivots, ["bucket"], skewed=True).groupBy("id", "pivot", "size")
-    votes = materialize(votes.agg(F.count("*").alias("bands")), "votes")
+def _with_blocks(rows: DataFrame, how: Similarity) -> DataFrame:
+    """Add a ``block`` of bounded size, which only sets with the same ``anchor`` share."""
+    rows = materialize(rows, "anchors")
     blocks = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / how.block_shingles)
-    crowded = votes.groupBy("pivot").agg(blocks.alias("blocks")).where(F.col("blocks") > 1)
-    seated = lookup(votes, store(crowded, "crowded"), ["pivot"], "left", skewed=True)
-    part = F.pmod(F.xxhash64("id", "pivot"), F.coalesce("blocks", F.lit(1)))
-    return seated.select("id", "pivot", "bands", F.xxhash64("pivot", part).alias("block"))
-
+    crowded = rows.groupBy("anchor").agg(blocks.alias("blocks")).where(F.col("blocks") > 1)
+    rows = lookup(rows, store(crowded, "crowded"), ["anchor"], "left", skewed=True)
+    part = F.pmod(F.xxhash64("id", "anchor"), F.coalesce("blocks", F.lit(1)))
+    return rows.withColumn("block", F.xxhash64("anchor", part))
 
-def _visits_to_pivots(seats: DataFrame) -> DataFrame:
-    followers = seats.where((F.col("bands") >= _FREQUENT_PIVOT) & (F.col("id") != F.col("pivot")))
-    both = F.explode(F.array("id", "pivot")).alias("id")
-    return followers.select(F.col("block").alias("cell"), both).withColumn("component", F.col("id"))
 
+def _visits_to_pivots(members: DataFrame, how: Similarity) -> DataFrame:
+    """Each set in a cell of each of its frequent pivots, and each pivot in all of its cells."""
+    pivot = F.max_by("id", F.struct("copies", F.bitwise_not("id"))).alias("anchor")
+    pivots = store(members.groupBy("bucket").agg(pivot), "pivots")
+    followers = lookup(members, pivots, ["bucket"], skewed=True).where("id != anchor")
+    frequent = followers.groupBy("id", "anchor", "size").count().where(F.col("count") >= _FREQUENT)
+    both = F.explode(F.array("id", "anchor")).alias("id")
+    visits = _with_blocks(frequent, how).select(F.col("block").alias("cell"), both)
+    return visits.withColumn("component", F.col("id"))
 
-def _open_bucket_cells(members: DataFrame, known: Stored, block_rows: int) -> DataFrame:
-    """Cut the buckets with several components into cells in which all unconnected pairs meet.
 
-    The strays of a bucket fill its first blocks and meet every other block. The blocks of its main
-    component need not meet each other.
-    """
-    placed = lookup(members.select("bucket", "id"), known, ["id"], "left")
+def _open_members(members: DataFrame, known: Stored, block_rows: int) -> DataFrame:
+    """The members of buckets with several components, of which the largest is the ``main`` one."""
+    placed = lookup(members.drop("copies"), known, ["id"], "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "id")), "placed")
     counted = placed.groupBy("bucket", "component").count()
     buckets = counted.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"),
+        F.max_by("component", F.struct("count", F.bitwise_not("component"))).alias("main"),
         F.ceil(F.max("count") / block_rows).alias("main_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("stray_blocks"),
     )
-    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
-    rows = lookup(placed, store(buckets.where(strays > 0), "open"), ["bucket"], skewed=True)
+    return lookup(placed, store(buckets.where("stray_blocks > 0"), "open"), ["bucket"], skewed=True)
+
+
+def _bucket_cells(members: DataFrame) -> DataFrame:
+    """Cut open buckets into cells in which all unconnected pairs meet.
 
+    The strays of a bucket fill its first blocks and meet every other block. The blocks of its main
+    component need not meet each other.
+    """
+    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
     in_main, draw = F.col("component") == F.col("main"), F.xxhash64("id")
     own = F.when(in_main, strays + F.pmod(draw, mains)).otherwise(F.pmod(draw, strays))
     met = F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + mains) - 1)
-    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.array_remove(met, own)))
+    rows = members.withColumn("own", own).withColumn("other", F.explode(F.array_remove(met, own)))
     cell = F.xxhash64("bucket", *_either_way("own", "other"))
     return rows.select(cell.alias("cell"), "id", "component")
 
 
-def _visits_to_suspects(
-    cells: DataFrame, sets: DataFrame, seats: DataFrame, how: Similarity
-) -> DataFrame:
+def _homes(members: DataFrame, how: Similarity) -> DataFrame:
+    """Each set's ``home`` block, beside the component that is main in most of its open buckets.
+
+    That component's own sets and its strays have separate blocks, so the many visit only the few.
+    """
+    votes = members.groupBy("id", "component", "size", "main").count()
+    main = F.max_by("main", F.struct("count", "main"))
+    anchor = F.xxhash64(main, main == F.col("component")).alias("anchor")
+    homes = _with_blocks(votes.groupBy("id", "component", "size").agg(anchor), how)
+    return homes.select("id", F.col("block").alias("home"))
+
+
+def _visits_to_suspects(members: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
     """The sets that may have a link left, each in a cell with the home block of its suspects."""
-    home = F.max_by("block", F.struct("bands", "pivot")).alias("home")
-    described = cells.join(seats.groupBy("id").agg(home), "id").join(sets.drop("copies"), "id")
-    suspects = _by_cell(described).mapInArrow(
+    described = _bucket_cells(members).join(_homes(members, how), "id").join(sets, "id")
+    suspects = _by_cell(described.drop("copies")).mapInArrow(
         lambda rows: _screen(rows, how), "id long, component long, home long, other long"
     )
     cell = F.xxhash64(*_either_way("home", "other"))
@@ -242,10 +256,9 @@ def _components(texts: DataFrame, sets: DataFrame, how: Similarity) -> Stored:
     involved = store(members.select("id").distinct(), "involved")
     texts = materialize(lookup(texts, involved, ["id"], "left_semi"), "texts")
 
-    seats = _seats(members, how)
-    known = connected_components(_confirmed_links(texts, _visits_to_pivots(seats), how))
-    cells = _open_bucket_cells(members, known, math.ceil(how.block_shingles / _SET_OVERHEAD))
-    links = _confirmed_links(texts, _visits_to_suspects(cells, sets, seats, how), how)
+    known = connected_components(_confirmed_links(texts, _visits_to_pivots(members, how), how))
+    still_open = _open_members(members, known, math.ceil(how.block_shingles / _SET_OVERHEAD))
+    links = _confirmed_links(texts, _visits_to_suspects(still_open, sets, how), how)
     return connected_components(known.rows.union(links))
 
 

@@ -42,7 +42,7 @@ def quantized(vector: Column, scale: int) -> Column:
 
 def _posting_lists(rows: pa.Table, wanted: pa.Array | None = None) -> dict:
     """For each term, or each wanted one, the positions of the rows with it and their weights."""
-    lengths, entries = flattened(rows["entries"])
+    lengths, entries = flattened(rows["entries"].combine_chunks())
     postings = pa.Table.from_struct_array(entries).append_column("row", [owners_of(lengths)])
     if wanted is not None:
         postings = postings.filter(pc.is_in(postings["key"], wanted))

@@ -124,11 +124,17 @@ def _merged_names(branches: DataFrame, tree: TemplateTree) -> DataFrame:
     variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), labelled) + 1 / anchor["labelled"])
     difference = F.try_divide(bad, labelled) - anchor["bad"] / anchor["labelled"]
     is_similar = is_known & (F.abs(difference) <= tree.max_z * F.sqrt(variance))
-    name = F.when(is_rare & F.col("varies"), "*").when(
-        is_similar, F.format_string("{like %s}", anchor["segment"])
+
+    rows = lookup(branches, store(parents, "parents"), ["host", "template"], skewed=True)
+    is_variable = is_rare & ~is_known & F.col("varies")
+    variables = rows.where(is_variable).select("host", "template", "segment", F.lit("*"))
+    merged = rows.where(is_similar & (F.col("segment") != anchor["segment"])).select(
+        "host",
+        "template",
+        F.explode(F.array("segment", anchor["segment"])).alias("segment"),
+        F.format_string("{like %s}", anchor["segment"]).alias("name"),
     )
-    named = lookup(branches, store(parents, "parents"), ["host", "template"], skewed=True)
-    return named.select("host", "template", "segment", name.alias("name")).dropna(subset="name")
+    return merged.distinct().union(variables)
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:

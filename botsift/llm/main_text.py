@@ -84,10 +84,12 @@ def _hills(column: list[Line | None], window: int) -> list[_Hill]:
     return hills
 
 
-def _are_alike(one: _Hill, other: _Hill) -> bool:
-    """Whether two hills lie in sibling elements of a kind, as the parts of one article do."""
-    (left, left_names), (right, right_names) = one.box, other.box
-    return (left.parent, left.tag, left_names) == (right.parent, right.tag, right_names)
+def _continues(hill: _Hill, main: _Hill) -> bool:
+    """Whether a hill lies in a sibling of the main one's box that is named alike, or as weighty."""
+    (box, bare_names), (main_box, main_bare_names) = hill.box, main.box
+    if (box.parent, box.tag, bare_names) != (main_box.parent, main_box.tag, main_bare_names):
+        return False
+    return box.names == main_box.names or 2 * hill.chars >= main.chars
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
@@ -104,7 +106,7 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     titled |= {hill for hill, title in title_of.items() if title.stop - title.start == 1}
     main = max(hills, key=lambda hill: hill.chars * (_TITLE_WEIGHT if hill in titled else 1))
     surge = max(blocks.surge_chars, blocks.surge_share * main.peak)
-    parts = [h for h in hills if h.box == main.box or (h.peak >= surge and _are_alike(h, main))]
+    parts = [h for h in hills if h.box == main.box or (h.peak >= surge and _continues(h, main))]
     start = title_of.get(parts[0], parts[0]).start
     return "\n".join(line.text for line in column[start : parts[-1].stop] if line)
 

@@ -10,6 +10,7 @@ _BLOCKS = _LAYOUT | frozenset(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre summary table th tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Elements, and words in a class, id or role, that mark something other than the article.
@@ -45,7 +46,7 @@ _HIDDEN = re.compile(
 class Element:
     """An element of a page, with what its ancestors and its content say about it."""
 
-    def __init__(self, tag: str, parent: "Element | None" = None, names: frozenset = frozenset()):
+    def __init__(self, tag: str, parent: "Element | None" = None, names: str = ""):
         self.tag, self.parent, self.names = tag, parent, names
         self.is_block = parent is None or tag in _BLOCKS or "-" in tag
         self.block = self if self.is_block else parent.block
@@ -66,15 +67,14 @@ class Line:
         self.block, self.text, self.links, self.unlinked = block, "", 0, 0
 
 
-def _names(attributes: str) -> frozenset:
-    values = _DESCRIPTIVE.sub("", " ".join(_NAMES.findall(attributes)))
-    return frozenset(map(str.lower, _NAME_WORD.findall(values)))
-
-
 def _is_clutter(element: Element, attributes: str) -> bool:
-    signs = element.names & _CLUTTER_WORDS | {element.tag} & _CLUTTER_TAGS
+    # Within preformatted text, class names such as "comment" only colour source code.
+    names = "" if element.block.tag == "pre" else _DESCRIPTIVE.sub("", element.names)
+    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    signs = words & _CLUTTER_WORDS | {element.tag} & _CLUTTER_TAGS
     if signs == {"header"}:
-        return not (element.article or element.names & _ARTICLE_WORDS or element.layout.tag == "main")
+        heads_text = element.tag in _HEADINGS or element.layout.tag == "main"
+        return not (heads_text or element.article or words & _ARTICLE_WORDS)
     is_comment = element.tag == "article" and element.parent.article
     return bool(signs or is_comment or _HIDDEN.search(attributes))
 
@@ -110,7 +110,7 @@ class _Reader:
             self.current.block.has_blocks = True
         if tag in _VOID or tag in ("html", "head", "body") or attributes[-2:] in ("/", " /", '"/'):
             return
-        element = Element(tag, self.current, _names(attributes) if attributes else frozenset())
+        element = Element(tag, self.current, " ".join(_NAMES.findall(attributes)))
         element.is_clutter = _is_clutter(element, attributes)
         element.muted |= element.is_clutter and not element.is_block
         if tag == "a" and "href" in attributes.lower():

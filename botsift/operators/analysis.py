@@ -25,6 +25,9 @@ PUNCTUATION = (",", ".")
 # A dialog is long when it has more labelled messages than this.
 LONG_DIALOG = 5
 
+# A variance that is computed from sums and comes out below this is rounding noise.
+_NO_VARIANCE = 1e-14
+
 _SUMS = ("num_messages", "num_chars", "num_punctuated")
 
 
@@ -118,6 +121,45 @@ def summarize(stats: DataFrame, more_than: int = LONG_DIALOG) -> DataFrame:
     return long_dialogs(stats, more_than).agg(*_summary_measures())
 
 
+def summary_sums(stats: DataFrame, sign: int = 1) -> DataFrame:
+    """Each long dialog's part in the sums behind ``summarize``, or with ``sign`` -1 its negative.
+
+    They are decimals, so that taking a dialog out again leaves no rounding error behind.
+    """
+    bot, punct = F.col("has_bot"), F.when(F.isnotnull("has_bot"), F.col("mean_punct"))
+    parts = {
+        "dialogs": F.lit(1),
+        "humans": (bot == 0).cast("int"),
+        **{name: F.col(name) for name in ("num_chars", "mean_chars", "num_messages")},
+        **{"n": F.isnotnull(bot).cast("int"), "x": punct, "y": bot},
+        **{"xx": punct * punct, "xy": punct * bot, "yy": F.pow(bot, 2)},
+    }
+    exact = (F.zeroifnull(sign * part).cast("decimal(38, 18)").alias(n) for n, part in parts.items())
+    return long_dialogs(stats).select(*exact)
+
+
+def summary_from_sums(sums: DataFrame) -> DataFrame:
+    """What ``summarize`` gives, from one row with the totals of ``summary_sums``."""
+
+    def mean(name: str, count: str = "dialogs") -> Column:
+        return F.try_divide(F.col(name).cast("double"), F.col(count).cast("double"))
+
+    def covariance(one: str, other: str) -> Column:
+        return mean(one + other, "n") - mean(one, "n") * mean(other, "n")
+
+    spreads = covariance("x", "x"), covariance("y", "y")
+    scale = F.when(F.least(*spreads) > _NO_VARIANCE, F.sqrt(spreads[0] * spreads[1]))
+    return sums.select(
+        F.col("dialogs").cast("bigint").alias("num_dialogs"),
+        F.col("y").cast("bigint").alias("num_bot_dialogs"),
+        F.col("humans").cast("bigint").alias("num_human_dialogs"),
+        mean("num_chars").alias("avg_dialog_length"),
+        mean("mean_chars").alias("avg_text_length"),
+        mean("num_messages").alias("avg_num_messages"),
+        (covariance("x", "y") / scale).alias("punctuation_is_bot_corr"),
+    )
+
+
 def _summarize_groups(stats: DataFrame, groups: DataFrame) -> DataFrame:
     # A row of nulls per group adds nothing to any measure, but keeps empty groups in the result.
     padded = stats.unionByName(groups, allowMissingColumns=True)

@@ -17,9 +17,9 @@ from botsift import storage
 from botsift.operators import requests as request_rules
 from botsift.operators.message_log import first_offers
 from botsift.schemas import SPEAKER
-from botsift.session import union_all
 from botsift.sources.versioned import VersionedTable
 from botsift.streaming.running import StreamOptions, checkpoint_folder
+from botsift.streaming.state import batch_time, previous_batch, split_batch, with_state
 
 _SEEDS = "id string, dialog_id string, participant_index int, request_no bigint"
 _LOWEST_NUMBER = -(2**63)
@@ -63,9 +63,7 @@ def _remember(accepted: DataFrame, seeds: DataFrame, follow_speakers: bool) -> D
     """The state of each id, and perhaps each speaker, that a batch touches."""
     is_seed, number = F.col("is_seed"), F.col("request_no")
     rows = accepted.select(*seeds.columns, F.lit(False).alias("is_seed"))
-    rows = rows.union(seeds.withColumn("is_seed", F.lit(True)))
-    # In a stream this is the time of the batch, which a replay of that batch repeats.
-    rows = rows.withColumn("now", F.unix_millis(F.current_timestamp()))
+    rows = rows.union(seeds.withColumn("is_seed", F.lit(True))).withColumn("now", batch_time())
 
     def key(*own: str) -> Column:
         return F.struct(*(F.when(F.lit(n in own), F.col(n)).alias(n) for n in ("id", *SPEAKER)))
@@ -85,9 +83,7 @@ def _remember(accepted: DataFrame, seeds: DataFrame, follow_speakers: bool) -> D
 
 
 def _log_batch(batch: DataFrame, label: str, log: VersionedTable, out: str) -> Arrivals:
-    batch = storage.materialize(batch, "requests")
-    checked = batch.where(F.isnotnull("request")).select("request.*")
-    state = batch.where(F.isnull("request")).select("state.*")
+    checked, state = split_batch(batch)
     rejected_requests(log.spark, out).write(request_rules.rejected(checked), label)
 
     unlogged = state.where(F.isnull("logged_no") | (F.col("first_no") < F.col("logged_no")))
@@ -118,12 +114,10 @@ def start_logging(
     """Quarantine invalid requests, log unseen messages, and ``then`` hand on each batch."""
     checked = request_rules.validate(requests)
     state = _remember(request_rules.accepted(checked), _seeds(log, out, name), then is not None)
-    # The requests go past the state store, which so holds no texts.
-    both = [checked.select(F.struct("*").alias("request")), state.select(F.struct("*").alias("state"))]
 
     def apply(batch: DataFrame, label: str) -> None:
         arrivals = _log_batch(batch, label, log, out)
         if then is not None and not arrivals.accepted.isEmpty():
             then(arrivals)
 
-    return options.start_batches(union_all(both), apply, out, name)
+    return options.start_batches(with_state(checked, state), apply, out, name)

@@ -25,6 +25,7 @@ from botsift.storage import materialize
 from botsift.streaming.arrivals import Arrivals, start_logging
 from botsift.streaming.running import StreamOptions, checkpoint_folder, output_folder
 from botsift.streaming.starts import Serving, registry_of
+from botsift.streaming.state import write_in_batch, written_in
 
 _ARRIVAL_ORDER = ("request_no", *LOG_ORDER)
 _SPEAKER_SCHEMA = "dialog_id string, participant_index int"
@@ -54,8 +55,7 @@ class _Contexts:
 
     def _usable_digests(self, speakers: DataFrame, rows: DataFrame) -> DataFrame:
         """The digests that nothing has outdated, and that all of a speaker's new rows follow."""
-        batches = speakers.select("previous").dropna().distinct().collect()
-        stored = self._digests.read(only={f"at-{batch}" for (batch,) in batches})
+        stored = written_in(self._digests, speakers.select("previous"))
         firsts = rows.groupBy(*SPEAKER).agg(F.min(F.struct(*self.order)).alias("first"))
         losses = self._losses.read().groupBy(*SPEAKER).agg(F.max("batch").alias("lost_at"))
         key, batch = list(SPEAKER), F.col("batch")
@@ -90,9 +90,7 @@ class _Contexts:
         rows = materialize(union_all(parts), "contexts")
 
         digests = digest_contexts(rows, self.model, order=self.order)
-        marks = {"vocabulary": F.lit(self.vocabulary), "batch": F.lit(now)}
-        digests = materialize(digests.withColumns(marks), "digests")
-        self._digests.write(digests, f"at-{now}")
+        write_in_batch(self._digests, digests.withColumn("vocabulary", F.lit(self.vocabulary)), now)
         return affected.select(*key).distinct(), rows, digests
 
 

@@ -1,18 +1,29 @@
 """Streams that keep reports up to date, writing only the rows that a batch changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from botsift.functions.numeric import total
 from botsift.models.classifier import Model
 from botsift.operators import analysis, monitoring
 from botsift.operators import runs as run_rules
 from botsift.operators.messages import of_dataset
 from botsift.operators.requests import validate
+from botsift.session import union_all
 from botsift.sources.tables import read_table
 from botsift.sources.versioned import VersionedTable
 from botsift.storage import materialize
 from botsift.streaming.running import StreamOptions, output_folder
 from botsift.streaming.starts import Serving, registry_of
+from botsift.streaming.state import (
+    batch_time,
+    previous_batch,
+    split_batch,
+    with_state,
+    write_in_batch,
+    written_in,
+)
 
 _CONTEST = ["experiment_id", "model_class"]
 
@@ -44,9 +55,9 @@ def start_hourly_bot_rate(
 def _dialogs_table(spark: SparkSession, out: str) -> VersionedTable:
     schema = (
         "dialog_id string, num_messages bigint, num_chars bigint, "
-        "num_punctuated bigint, has_bot int"
+        "num_punctuated bigint, has_bot int, batch bigint"
     )
-    return VersionedTable(spark, f"{out}/dialog_totals", schema, ("dialog_id",))
+    return VersionedTable(spark, f"{out}/dialog_totals", schema, ("dialog_id",), grows=True)
 
 
 def read_dialog_stats(spark: SparkSession, out: str) -> DataFrame:
@@ -67,18 +78,35 @@ def summary_table(spark: SparkSession, out: str) -> VersionedTable:
 def start_dialog_stats(
     messages: DataFrame, labels: DataFrame, out: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Add each batch's sums to those of its dialogs, then refresh the corpus summary."""
-    spark = labels.sparkSession
-    dialogs = _dialogs_table(spark, out)
+    """Add each batch's sums to those of its dialogs, and apply the change to the corpus summary.
 
-    def apply(batch: DataFrame, label: str) -> None:
-        own_labels = labels.join(batch.select("dialog_id").distinct(), "dialog_id", "left_semi")
-        added = materialize(analysis.dialog_totals(batch, own_labels), "totals")
-        earlier = dialogs.read(before=label).join(added, "dialog_id", "left_semi")
-        dialogs.write(analysis.add_up_totals(earlier.unionByName(added)), label)
-        summary_table(spark, out).replace(analysis.summarize(read_dialog_stats(spark, out)))
+    The state store knows which batch last wrote each dialog, so only those writes are read back.
+    """
+    spark, dialogs = labels.sparkSession, _dialogs_table(labels.sparkSession, out)
+    no_sums = analysis.summary_sums(analysis.stats_from_totals(dialogs.read(only=())))
+    sums = VersionedTable(spark, f"{out}/summary_sums", f"{no_sums.schema.toDDL()}, key int", ("key",))
 
-    return options.start_batches(messages, apply, out, "dialog_stats")
+    def apply(batch: DataFrame, label: str) -> None:
+        arrived, touched = split_batch(batch)
+        if touched.isEmpty():
+            return
+        now, touched = touched.first().now, touched.select("dialog_id", previous_batch().alias("batch"))
+        earlier = written_in(dialogs, touched.select("batch")).join(touched, touched.columns, "semi")
+        earlier = materialize(earlier.drop("batch"), "totals")
+        added = analysis.dialog_totals(arrived, labels.join(touched, "dialog_id", "left_semi"))
+        current = materialize(analysis.add_up_totals(earlier.unionByName(added)), "totals")
+        write_in_batch(dialogs, current, now)
+
+        changes = ((earlier, -1), (current, 1))
+        parts = [analysis.summary_sums(analysis.stats_from_totals(t), sign) for t, sign in changes]
+        everything = union_all([sums.read(before=label), *parts])
+        totals = everything.agg(*(total(name).alias(name) for name in no_sums.columns))
+        sums.write(totals.withColumn("key", F.lit(0)), label)
+        summary_table(spark, out).replace(analysis.summary_from_sums(sums.read()))
+
+    timed = messages.select("dialog_id", batch_time().alias("now")).groupBy("dialog_id")
+    state = timed.agg(F.max("now").alias("now"), F.collect_set("now").alias("batches"))
+    return options.start_batches(with_state(messages, state), apply, out, "dialog_stats")
 
 
 def best_runs_table(spark: SparkSession, out: str) -> VersionedTable:

@@ -117,7 +117,10 @@ def test_invalid_requests_are_quarantined(spark, small_data, tmp_path):
 
 
 def test_corpus_summary_is_refreshed(spark, small_data, tmp_path):
-    statistics.stream_dialog_stats(spark, small_data, str(tmp_path))
+    data = folder_without(small_data, "dialog_messages", tmp_path / "data")
+    for third in shuffled_thirds(small_data, "dialog_messages"):
+        deliver(data, dialog_messages=third)
+    statistics.stream_dialog_stats(spark, data, str(tmp_path), FILE_BY_FILE)
     summary = statistics.summary_table(spark, str(tmp_path)).read()
     assert_matches_sql(summary, small_data, analysis_sql.CORPUS_SUMMARY)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsift.llm.batches import run_starts, to_numpy
-from botsift.llm.frames import or_empty, unpack_row, whole_row, word_count
+from botsift.llm.frames import lookup, or_empty, store, unpack_row, whole_row, word_count
 from botsift.storage import materialize
 
 ROW_OVERHEAD_BYTES = 16
@@ -75,13 +75,17 @@ def _place_parts(
         )
         return materialize(placed, "placed-groups")
 
-    stays_whole = F.col("group_bytes") <= fair[0]
+    # The parts of a group that fits a shard are packed as one item. Any other part is its own.
+    sums = (F.sum(measure).alias(f"group_{measure}") for measure in _MEASURES)
+    groups = parts.groupBy("group").agg(F.count("*").alias("parts"), *sums)
+    united = store(groups.where((F.col("parts") > 1) & (F.col("group_bytes") <= fair[0])), "united")
+    item = F.xxhash64("group", F.when(F.isnull("parts"), F.col("part")))
+    items = lookup(parts, united, ["group"], "left").withColumn("item", item)
     shares = [
-        F.when(stays_whole, F.col(f"group_{measure}")).otherwise(F.col(measure)) / share
+        F.coalesce(f"group_{measure}", measure) / share
         for measure, share in zip(_MEASURES, fair.tolist(), strict=True)
     ]
     is_heavy = F.greatest(*shares) >= _HEAVY_SHARE
-    items = parts.withColumn("item", F.xxhash64("group", F.when(~stays_whole, F.col("part"))))
 
     room = np.ones((num_shards, len(_MEASURES)))
     heavy = packed(items.where(is_heavy), F.lit(_HEAVY_LANE), room)
@@ -134,8 +138,6 @@ def assign_shards(
         F.lit(1).alias("rows"),
     )
     parts = keyed.groupBy("group", "part").agg(*(F.sum(name).alias(name) for name in _MEASURES))
-    in_group = Window.partitionBy("group")
-    parts = parts.withColumns({f"group_{name}": F.sum(name).over(in_group) for name in _MEASURES})
     places = _place_parts(materialize(parts, "groups"), num_shards, np.array(priorities), lane_parts)
 
     place = F.row_number().over(Window.partitionBy("group", "part").orderBy("row.doc_id"))

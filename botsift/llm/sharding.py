@@ -32,12 +32,17 @@ _SMALLEST_LANE_PER_SHARD = 50
 
 
 def pack(demands: np.ndarray, capacity: np.ndarray, priorities: np.ndarray) -> np.ndarray:
-    """The bin of each demand vector: largest first, by the greatest weighted dot product."""
+    """The bin of each demand vector: largest first, by the greatest weighted dot product.
+
+    Only the measures of highest priority count as overdrawn. So a bin that one group has overfilled
+    with rows still gets its bytes.
+    """
     residual, pulls = capacity.copy(), demands * priorities
+    floor = np.where(priorities == priorities.max(), -np.inf, 0)
     bins = np.empty(len(demands), np.int32)
     for item in np.argsort(-(demands * pulls).sum(axis=1), kind="stable"):
         bins[item] = best = (residual @ pulls[item]).argmax()
-        residual[best] -= demands[item]
+        residual[best] = np.maximum(residual[best] - demands[item], floor)
     return bins
 
 
@@ -110,7 +115,7 @@ def assign_shards(
     *,
     group: Column | str = "text",
     tokens: Column | None = None,
-    priorities: tuple[float, float, float] = (16.0, 1.0, 1.0),
+    priorities: tuple[float, float, float] = (64.0, 1.0, 1.0),
     lane_parts: int = 200_000,
 ) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot`` to rows with a ``doc_id`` and a ``text``.
@@ -122,8 +127,8 @@ def assign_shards(
     ``lane_parts`` groups at most.
 
     A null or empty text has no bytes and no tokens, and null is a group like any other. Ties are
-    settled by the hash of the group, then by id. Repeated rows each get a slot. With few groups some
-    shards stay empty. Input columns with the added names are replaced.
+    settled by the hash of the group, then by id. Repeated rows each get a slot. With few groups
+    some shards stay empty. Input columns with the added names are replaced.
     """
     if num_shards < 1:
         raise ValueError("num_shards must be at least 1")
@@ -138,7 +143,8 @@ def assign_shards(
         F.lit(1).alias("rows"),
     )
     parts = keyed.groupBy("group", "part").agg(*(F.sum(name).alias(name) for name in _MEASURES))
-    places = _place_parts(materialize(parts, "groups"), num_shards, np.array(priorities), lane_parts)
+    parts = materialize(parts, "groups")
+    places = _place_parts(parts, num_shards, np.array(priorities), lane_parts)
 
     place = F.row_number().over(Window.partitionBy("group", "part").orderBy("row.doc_id"))
     return unpack_row(

@@ -63,9 +63,8 @@ class ChatTemplate:
 
         def pieces(encoded: Column) -> Column:
             return F.transform(
-                loss_spans,
-                lambda span: F.substring(encoded, span["byte_start"] + 1, span["bytes"]).cast("string"),
-            )
+                loss_spans, lambda span: F.substring(encoded, span["byte_start"] + 1, span["bytes"])
+            ).cast("array<string>")
 
         return self.unescape(F.array_join(with_value(formatted.cast("binary"), pieces), ""))
 

@@ -41,7 +41,7 @@ def _item_shingles(items: DataFrame, width: int, threshold: float) -> DataFrame:
     """A row per distinct item and shingle, with the item's ``size`` and how many are ``needed``."""
     words = F.col("words")
     runs = F.when(F.size(words) < width, F.array(words)).otherwise(_runs(words, width, F.array))
-    sets = items.select("item", "words").distinct().select("item", F.array_distinct(runs).alias("set"))
+    sets = items.select("item", "words").distinct().withColumn("set", F.array_distinct(runs))
     shingles = sets.select("item", F.size("set").alias("size"), F.explode("set").alias("words"))
     return shingles.select(
         "item",

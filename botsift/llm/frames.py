@@ -27,7 +27,8 @@ class Stored:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to be sent to every executor."""
-        return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, "33554432"))
+        limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20))
+        return self.size <= int(limit)
 
 
 def _value_bytes(field: StructField) -> Column:
@@ -70,7 +71,8 @@ def cores(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for its scan to occupy every core."""
     tasks = cores(rows.sparkSession)
-    return rows.repartition(tasks) if estimated_bytes(rows) < tasks * _SMALLEST_SPLIT_BYTES else rows
+    is_small = estimated_bytes(rows) < tasks * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(tasks) if is_small else rows
 
 
 def whole_row() -> Column:

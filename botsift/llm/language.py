@@ -160,9 +160,10 @@ def fit_languages(
         .withColumn("length", F.length("letters"))
     )
     schema = "lang string, draw double, length int, features array<int>, counts array<float>"
-    vectors = materialize(sample.mapInArrow(lambda rows: _vectorize(rows, bits), schema), "examples")
+    vectors = materialize(sample.mapInArrow(lambda rows: _vectorize(rows, bits), schema), "sample")
 
-    seen = vectors.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()
+    occurrences = vectors.select(F.explode("features").alias("feature"))
+    seen = occurrences.groupBy("feature").count().toArrow()
     frequency = np.zeros(1 << bits, np.float32)
     frequency[to_numpy(seen["feature"])] = to_numpy(seen["count"])
     # Every example has the n-gram " ", so the greatest frequency is the number of examples.
@@ -176,7 +177,9 @@ def fit_languages(
     return LanguageModel([], np.zeros((len(idf), 0), np.float32), idf, [])
 
 
-def _nearest(letters: str | None, model: LanguageModel, closeness: float) -> tuple[str, float, bool]:
+def _nearest(
+    letters: str | None, model: LanguageModel, closeness: float
+) -> tuple[str, float, bool]:
     if letters is None or not model.languages:
         return UNDETERMINED, 0.0, letters is None
     features, weights = _count_ngrams(letters, len(model.idf).bit_length() - 1)

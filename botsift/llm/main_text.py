@@ -22,7 +22,7 @@ _TITLE_WEIGHT = 4
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """Windows have ``lines`` lines. They surge at ``surge_chars`` and ``surge_share`` of the peak."""
+    """A window of ``lines`` lines surges at ``surge_chars`` and ``surge_share`` of the peak."""
 
     lines: int = 3
     surge_chars: int = 200

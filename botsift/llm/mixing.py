@@ -100,7 +100,7 @@ def leaf_budgets(leaves: DataFrame, depth: int, recipe: Recipe) -> DataFrame:
 
 
 def _with_draw(rows: DataFrame, plan: Stored, seed: int) -> DataFrame:
-    """Add the leaf's plan, and the row's ``draw``: its position in the leaf's last, partial epoch."""
+    """Add the leaf's plan, and the row's ``draw``: its position in the last, partial epoch."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epochs", "doc_id"), 2)
     return lookup(rows, plan, ["path"], skewed=True).withColumn("draw", draw)
 
@@ -128,13 +128,13 @@ def mix(
     """The chosen rows, once for each ``epoch`` (from 0) in which they are read, with ``n_tokens``.
 
     ``levels`` give a row's path from the root to its leaf, and its ``doc_id`` gives its place in
-    each epoch. ``tokens`` defaults to the words of ``text``. The row at the end of a prefix is taken
-    whole if at least half of it fits, so a leaf meets its budget to within half a document.
+    each epoch. ``tokens`` defaults to the words of ``text``. The row at the end of a prefix is
+    taken whole if at least half of it fits, so a leaf meets its budget to within half a document.
 
     Null is a value like any other in a path. A null or empty text has no tokens and is drawn like
-    the others, but a leaf without tokens gives no rows. Rows of a leaf with equal ids, repeated rows
-    and null ids included, tie and are taken or left together. No rows give no rows. Input columns
-    with the added names are replaced.
+    the others, but a leaf without tokens gives no rows. Rows of a leaf with equal ids, repeated
+    rows and null ids included, tie and are taken or left together. No rows give no rows. Input
+    columns with the added names are replaced.
     """
     if not levels:
         raise ValueError("the tree needs at least one level")

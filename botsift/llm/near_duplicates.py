@@ -39,8 +39,8 @@ class Similarity:
     """When two documents are near copies, and how they are searched for.
 
     They are linked if the Jaccard similarity of their ``shingle_words``-word shingles reaches
-    ``threshold``. Banding and screening each overlook a pair right at the threshold with a chance of
-    about ``miss_chance`` at most, and one above it far more rarely. More ``registers`` buy longer
+    ``threshold``. Banding and screening each overlook a pair right at the threshold with a chance
+    of about ``miss_chance``, and one above it far more rarely. More ``registers`` buy longer
     bands, and so fewer chance meetings. A task holds two blocks of about ``block_shingles``.
     """
 
@@ -70,7 +70,9 @@ class Similarity:
         """Whether a ratio reaches the threshold. Division rounds correctly, so 4 of 5 is 0.8."""
         return shared / total >= self.threshold
 
-    def is_plausible(self, sketches: np.ndarray, sizes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    def is_plausible(
+        self, sketches: np.ndarray, sizes: np.ndarray, pairs: np.ndarray
+    ) -> np.ndarray:
         """Whether the sizes and sketches of each pair of rows leave room for a link."""
         sizes = sizes[pairs]
         share = sizes[0] / sizes.sum(axis=0)
@@ -277,9 +279,9 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> Da
     sketched = spread(texts).mapInArrow(lambda rows: _sketch_texts(rows, how), schema)
     sketched = materialize(sketched, "sketches")
 
-    has_id = F.col("id").isNotNull()
-    equal_sets = sketched.where(has_id & (F.col("size") > 0)).groupBy("fingerprint", "size", "sketch")
-    sets = materialize(equal_sets.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "sets")
+    linkable = sketched.where(F.isnotnull("id") & (F.col("size") > 0))
+    equal = linkable.groupBy("fingerprint", "size", "sketch")
+    sets = materialize(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "sets")
     components = _components(texts, sets.drop("fingerprint"), how)
 
     copied = store(sets.where(F.col("copies") > 1).select("fingerprint", "id"), "copied")
@@ -296,7 +298,7 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns, and one for each id."""
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns, one for each id."""
     by_id = near_duplicate_groups(docs, how).where(F.isnotnull("doc_id")).groupBy("doc_id")
     verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     special = store(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")

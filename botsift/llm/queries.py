@@ -90,7 +90,9 @@ def shard_manifest(spark: SparkSession, data: str, num_shards: int = NUM_SHARDS)
     )
 
 
-def sentence_token_counts(spark: SparkSession, data: str, tokenizer: str | None = None) -> DataFrame:
+def sentence_token_counts(
+    spark: SparkSession, data: str, tokenizer: str | None = None
+) -> DataFrame:
     """The tokens of every document and of each of its sentences.
 
     ``tokenizer`` defaults to the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names.
@@ -108,7 +110,7 @@ def near_duplicate_documents(spark: SparkSession, data: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data: str) -> DataFrame:
-    """Whether to keep each page: by the default rules, else by templates learned from spam signs."""
+    """Whether to keep each page: by the default rules, else by templates of likely spam."""
     is_bad = url_filter.looks_like_spam("url", "html")
     judged = url_filter.judge_urls(read(spark, data, "pages"), is_bad, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
@@ -117,7 +119,7 @@ def url_verdicts(spark: SparkSession, data: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text``, and digest what can be read back from that.
 
-    The digests show whether every turn survived and the loss mask covers just the assistant's words.
+    The digests show that every turn survived and the loss mask covers just the assistant's words.
     """
     template = chat_template.ChatTemplate()
     paths = reply_trees.best_paths(reply_trees.as_chains(turns))
@@ -127,7 +129,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         template.read_trained(F.col("formatted"), F.col("loss_spans")).alias("trained"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -148,7 +152,7 @@ def document_languages(spark: SparkSession, data: str) -> DataFrame:
 
 
 def training_mixture(spark: SparkSession, data: str) -> DataFrame:
-    """The reads that bring the corpus to the default weights at its own size, in two epochs at most."""
+    """The reads that give the corpus the default weights at its own size, within two epochs."""
     recipe = mixing.Recipe(MIXTURE_WEIGHTS, share=1.0, max_epochs=2)
     mixed = mixing.mix(read(spark, data, "documents"), mixture_levels(), recipe)
     return mixed.select("doc_id", *mixture_levels(), "epoch", "n_tokens")
@@ -156,4 +160,5 @@ def training_mixture(spark: SparkSession, data: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
     """The documents that hold four fifths of a benchmark item's five-word shingles, by item."""
-    return decontamination.find_leaks(read(spark, data, "documents"), read(spark, data, "benchmark"))
+    docs = read(spark, data, "documents")
+    return decontamination.find_leaks(docs, read(spark, data, "benchmark"))

@@ -59,7 +59,8 @@ numbered AS (
 ),
 shingles AS (
     SELECT DISTINCT is_item, id,
-        string_agg(word, ' ') OVER (PARTITION BY is_item, id ORDER BY place ROWS 4 PRECEDING) AS shingle
+        string_agg(word, ' ') OVER (PARTITION BY is_item, id ORDER BY place ROWS 4 PRECEDING)
+            AS shingle
     FROM numbered QUALIFY place >= 5
 ),
 items AS (SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item)

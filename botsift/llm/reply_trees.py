@@ -29,7 +29,8 @@ def as_chains(turns: DataFrame) -> DataFrame:
     )
     numbered = number_rows(rows, ["tree_id"], ["unnumbered", "turn", "role", "text"], "message_id")
     parent = F.nullifzero(F.col("message_id") - 1).alias("parent_id")
-    return numbered.select("tree_id", "message_id", parent, "role", "text", F.lit(0.0).alias("score"))
+    chains = numbered.select("tree_id", "message_id", parent, "role", "text")
+    return chains.withColumn("score", F.lit(0.0))
 
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:
@@ -68,12 +69,12 @@ def _finished(levels: list[DataFrame]) -> DataFrame:
 
 
 def _unfold(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Add to each leaf a row for each of its ancestors, whose distance is a sum of powers of two."""
-    steps, path = leaves, [name for name in leaves.columns if name not in ("message_id", "position")]
+    """Add a row for each ancestor of each leaf, whose distance is a sum of powers of two."""
+    steps, path = leaves, leaves.drop("message_id", "position").columns
     for power, level in reversed(list(enumerate(levels[:-1]))):
         jumps = level.where(F.isnotnull("up")).select("tree_id", "message_id", "up")
-        here = F.struct("message_id", "position")
-        above = F.struct(F.col("up").alias("message_id"), (here["position"] - 2**power).alias("position"))
+        here, higher = F.struct("message_id", "position"), F.col("position") - 2**power
+        above = F.struct(F.col("up").alias("message_id"), higher.alias("position"))
         steps = steps.join(jumps, ["tree_id", "message_id"], "left")
         steps = steps.select(*path, F.inline(F.array(here, above))).where(F.col("position") >= 0)
     return steps

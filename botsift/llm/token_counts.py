@@ -147,7 +147,7 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens``, ``separator_tokens`` and ``sections`` to every row.
 
-    ``sections`` is an array of strings, such as ``sentences("text")`` or ``array("title", "body")``.
+    ``sections`` is an array of strings, like ``sentences("text")`` or ``array("title", "body")``.
     Joined by ``separator`` they are the document. Each comes back, in order, as its ``start`` and
     ``end`` in code points, its ``tokens``, and the number of tokens ``crossing`` its boundaries.
     ``tokenizer_path`` is a local ``.tiktoken`` rank file or ``.json`` tokenizer.

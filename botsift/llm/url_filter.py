@@ -155,7 +155,8 @@ def _purities(generalised: DataFrame, tree: TemplateTree) -> DataFrame:
     """``host, template, purity, rejected`` for every template."""
 
     def smoothed(prior: Column | float) -> Column:
-        return F.try_divide(F.col("bad") + tree.smoothing * prior, F.col("labelled") + tree.smoothing)
+        expected = F.col("bad") + tree.smoothing * prior
+        return F.try_divide(expected, F.col("labelled") + tree.smoothing)
 
     templates = materialize(_summed(generalised, "host", "template"), "template-counts")
     overall = templates.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()[0] or 0.0
@@ -167,7 +168,10 @@ def _purities(generalised: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, is_bad: Column, rules: Sequence[Rule] = (), tree: TemplateTree = TemplateTree()
+    pages: DataFrame,
+    is_bad: Column,
+    rules: Sequence[Rule] = (),
+    tree: TemplateTree = TemplateTree(),
 ) -> DataFrame:
     """Add ``host, path, rule, verdict, template, purity`` to every row with a ``url``.
 

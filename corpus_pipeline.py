@@ -17,7 +17,7 @@ RECIPE = mixing.Recipe(MIXTURE_WEIGHTS, share=0.8, max_epochs=1)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter or are far from every language the corpus is labelled with."""
+    """Drop the texts that have no letter or are far from every language in the corpus."""
     model = language.fit_languages(docs)
     answered = language.identify_languages(docs.select(whole_row(), "text"), model)
     return unpack_row(answered.where(~F.col("rejected")))

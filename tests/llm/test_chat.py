@@ -35,7 +35,7 @@ def brute_force(messages, branches):
 def test_best_paths_match_brute_force(spark, any_group_size):
     draw = random.Random(5)
     messages = [
-        (tree, i, draw.randint(max(-1, i - reach), i - 1), "user", f"{tree}/{i}", draw.randint(0, 2))
+        (tree, i, draw.randint(max(-1, i - reach), i - 1), "user", f"{tree}{i}", draw.randint(0, 2))
         for tree, reach in enumerate((1, 2, 4, 40))
         for i in range(13 + 8 * tree)
     ]
@@ -66,7 +66,9 @@ def test_cycles_nulls_repeats_and_clashing_columns(spark):
     ]
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "<|say|>", "<|end|>")])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("<|start|>", "<|say|>", "<|end|>")]
+)
 def test_no_text_can_forge_a_turn_and_all_read_back(spark, template):
     draw = random.Random(6)
     markers = [template.opening, template.divider, template.closing]
@@ -75,7 +77,9 @@ def test_no_text_can_forge_a_turn_and_all_read_back(spark, template):
     def tricky():
         return "".join(draw.choices(pieces, k=draw.randint(0, 8)))
 
-    chats = [[(draw.choice(["assistant", tricky()]), tricky()) for _ in range(4)] for _ in range(80)]
+    chats = [
+        [(draw.choice(["assistant", tricky()]), tricky()) for _ in range(4)] for _ in range(80)
+    ]
     turns = [(i, 1, 0.0, at, *turn) for i, chat in enumerate(chats) for at, turn in enumerate(chat)]
     schema = "tree_id long, branch int, path_score double, position long, role string, text string"
     text, spans = F.col("formatted"), F.col("loss_spans")
@@ -104,7 +108,9 @@ def test_digests_of_odd_and_very_long_conversations(spark):
         2: [(1, "assistant", "é😀"), (1, "user", "tied"), (None, "assistant", "\\" * 300_000)],
         3: [(turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(1_500)],
     }
-    rows = local_frame(spark, [(i, *turn) for i, chat in chats.items() for turn in chat[::-1]], TURNS)
+    rows = local_frame(
+        spark, [(i, *turn) for i, chat in chats.items() for turn in chat[::-1]], TURNS
+    )
 
     def digests(chat):
         said = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in chat)

@@ -33,7 +33,9 @@ def brute_force(docs, items):
 def test_leaks_on_both_sides_of_the_threshold_match_brute_force(spark, any_plan):
     draw = random.Random(8)
     opening = "which of the following is the".split()
-    texts = [opening * (size > 20) + words(size, size) for size in (3, 4, 5, 9, 14, 24, 40, 70, 150)]
+    texts = [
+        opening * (size > 20) + words(size, size) for size in (3, 4, 5, 9, 14, 24, 40, 70, 150)
+    ]
     items = [(item_id, " ".join(text)) for item_id, text in enumerate(texts)]
     items += [items[4], (50, items[4][1].upper()), (None, items[5][1]), (51, None), (52, "the of")]
     docs = []
@@ -54,8 +56,12 @@ def test_leaks_on_both_sides_of_the_threshold_match_brute_force(spark, any_plan)
 
 def test_clean_rows_stay_with_all_their_columns(spark):
     item = prose(20, 1)
-    rows = [(1, f"before {item} after"), (2, prose(30, 2)), (2, prose(30, 2)), (3, None), (None, "")]
-    docs = local_frame(spark, rows, DOCUMENTS).select(F.lit(1).alias("hash"), F.lit(2).alias("item"), "*")
+    rows = [
+        (1, f"before {item} after"), (2, prose(30, 2)), (2, prose(30, 2)), (3, None), (None, "")
+    ]
+    docs = local_frame(spark, rows, DOCUMENTS).select(
+        F.lit(1).alias("hash"), F.lit(2).alias("item"), "*"
+    )
     benchmark = local_frame(spark, [(7, item, 1)], f"{ITEMS}, doc_id long")
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns

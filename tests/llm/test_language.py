@@ -61,7 +61,8 @@ def test_counting_in_pieces_gives_the_same_vector(monkeypatch):
 
 def test_equal_languages_tie_towards_the_first_name(spark):
     rows = local_frame(spark, [("b", "same words"), ("a", "same words")], LABELLED)
-    assert {row.lang_pred for row in identify_languages(rows, fit_languages(rows)).collect()} == {"a"}
+    answered = identify_languages(rows, fit_languages(rows))
+    assert {row.lang_pred for row in answered.collect()} == {"a"}
 
 
 def test_without_examples_nothing_is_known_or_rejected(spark):

@@ -48,7 +48,7 @@ LAYOUTS = {
         f"<div><h2>More</h2><p>{SECOND}</p><p>End.</p></div><div><p>{ASIDE}</p></div>"
     ),
     "divs as paragraphs": f"{MENU}<div>{ARTICLE.replace('p>', 'div>')}</div><div>{ASIDE}</div>",
-    "all in one form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div><footer>{ASIDE}</footer></form>",
+    "in one form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div><footer>{ASIDE}</footer></form>",
     "no end tags": f"<nav>{MENU}</nav><div>{ARTICLE.replace('</p>', '')}<footer>{ASIDE}",
 }
 

@@ -51,7 +51,9 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, any_plan):
     expected = []
     for source, budget in (("hot", 4_000), ("rare", 2_000), (None, 1_000)):
         own = [(doc_id, size) for doc_id, name, size in rows if name == source]
-        reads = [(n, draws[doc_id][n] % 2**64, doc_id, size) for n in range(3) for doc_id, size in own]
+        reads = [
+            (n, draws[doc_id][n] % 2**64, doc_id, size) for n in range(3) for doc_id, size in own
+        ]
         for epoch, _, doc_id, size in sorted(reads):
             if size / 2 > budget:
                 break

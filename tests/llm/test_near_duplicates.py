@@ -106,9 +106,13 @@ def test_no_link_is_lost_or_invented_in_small_blocks(spark, hard_corpus, any_pla
 
 def test_odd_texts_with_five_word_shingles(spark, hard_corpus):
     long_text = prose(150_000, 9)
-    odd = [None, None, "", " \t\n", "One", "one\x0b", "É", "é", "a b", "A\r\nB", "b a", "a\xa0b", "\0"]
+    odd = [
+        None, None, "", " \t\n", "One", "one\x0b", "É", "é", "a b", "A\r\nB", "b a", "a\xa0b", "\0"
+    ]
     docs = hard_corpus + list(enumerate([*odd, long_text, f"{long_text} more"], 1_000))
-    assert_same_rows(near_duplicate_groups(local_frame(spark, docs, DOCUMENTS)), brute_force(docs, 5))
+    assert_same_rows(
+        near_duplicate_groups(local_frame(spark, docs, DOCUMENTS)), brute_force(docs, 5)
+    )
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -34,7 +34,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data):
     docs = docs.union(local_frame(spark, planted, docs.schema.toDDL()))
     clashing = ("row", "rejected", "score", "kept", "epoch", "n_tokens", "path", "shard")
     docs = docs.withColumns({name: F.lit(name) for name in clashing})
-    columns, ids, removed = docs.columns, [row.doc_id for row in docs.select("doc_id").collect()], {}
+    columns, removed = docs.columns, {}
+    ids = [row.doc_id for row in docs.select("doc_id").collect()]
 
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -45,7 +46,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data):
     assert {10_001, 10_002, 10_003} <= removed["language_id"] and len(removed["language_id"]) < 15
     assert 10_004 in removed["near_dedup"] and len(removed["near_dedup"]) < 150
     assert 10_005 in removed["decontamination"] and len(removed["decontamination"]) < 40
-    assert not {-1, None} & (removed["language_id"] | removed["near_dedup"] | removed["decontamination"])
+    assert not {-1, None} & (
+        removed["language_id"] | removed["near_dedup"] | removed["decontamination"]
+    )
     assert 0.1 < len(removed["mixing"]) / len(sample) < 0.3
     assert not removed["sharding"] and len(set(ids)) == len(ids)
     assert docs.select("shard").distinct().count() == queries.NUM_SHARDS

@@ -49,7 +49,9 @@ def test_unusable_and_repeated_rows_and_clashing_columns(spark):
     rows = local_frame(spark, good + unusable + good, "id int, weights map<int,double>")
     rows = rows.withColumns({name: F.lit("x") for name in ("score", "rank", "block", "entries")})
     found = top_k.search(rows, rows, 10, exclude_self=False)
-    assert_same_rows(found, [(*row[:3], float(row[3])) for row in brute_force(good, good, 10, False)])
+    assert_same_rows(
+        found, [(*row[:3], float(row[3])) for row in brute_force(good, good, 10, False)]
+    )
 
 
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
@@ -75,4 +77,6 @@ def test_no_queries_or_no_candidates_give_no_rows(spark):
 
 
 def test_nearest_embeddings_match_their_statement(spark, data):
-    assert_matches_sql(queries.nearest_embeddings(spark, data), data, queries_sql.NEAREST_EMBEDDINGS)
+    assert_matches_sql(
+        queries.nearest_embeddings(spark, data), data, queries_sql.NEAREST_EMBEDDINGS
+    )

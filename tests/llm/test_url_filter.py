@@ -31,7 +31,9 @@ def test_rules_on_odd_and_repeated_addresses_without_labels(spark):
     pages = local_frame(spark, [row[:1] for row in ADDRESSES * 2], "url string")
     pages = pages.withColumns({"HOST": F.lit(1), "shape": F.lit(2)})
     judged = judge_urls(pages, F.lit(None), queries.URL_RULES)
-    assert judged.columns == ["url", "shape", "host", "path", "rule", "verdict", "template", "purity"]
+    assert judged.columns == [
+        "url", "shape", "host", "path", "rule", "verdict", "template", "purity"
+    ]
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), ADDRESSES * 2)
     assert judge_urls(pages.limit(0), F.lit(True)).collect() == []
 
@@ -59,7 +61,9 @@ def test_templates_generalise_merge_and_reject(spark, any_plan):
     assert {url: (judged[url].template, judged[url].verdict) for url in expected} == expected
 
     host_share = (26 + 4 * 47 / 104) / (54 + 4)
-    assert judged["http://a.io/search/999"].purity == pytest.approx((24 + 4 * host_share) / (24 + 4))
+    assert judged["http://a.io/search/999"].purity == pytest.approx(
+        (24 + 4 * host_share) / (24 + 4)
+    )
 
 
 def test_weak_labels(spark):
@@ -69,13 +73,16 @@ def test_weak_labels(spark):
         ("http://alphabets.io/", "<script>{[(1+2)]}</script><p>Plain words.</p>"),
         (None, ""),
     ]
-    rows = local_frame(spark, pages, "url string, html string").select(looks_like_spam("url", "html"))
+    rows = local_frame(spark, pages, "url string, html string").select(
+        looks_like_spam("url", "html")
+    )
     assert [label for (label,) in rows.collect()] == [True, True, False, None]
 
 
 def test_sample_pages_are_judged_by_rules_and_by_templates(spark, data):
     rows = queries.url_verdicts(spark, data).collect()
-    assert len({row.page_id for row in rows}) == len(rows) == queries.read(spark, data, "pages").count()
+    pages = queries.read(spark, data, "pages")
+    assert len({row.page_id for row in rows}) == len(rows) == pages.count()
     assert {row.verdict for row in rows if row.rule is None} == {"allow", "block"}
     assert {(row.rule, row.verdict) for row in rows if row.rule} == {
         (rule.name, rule.verdict) for rule in queries.URL_RULES

@@ -65,7 +65,8 @@ class SparseRows:
 
     def transposed(self) -> "SparseRows":
         """The matrix with rows and columns swapped."""
-        order, num_columns = np.argsort(self.columns, kind="stable"), self.columns.max(initial=-1) + 1
+        order = np.argsort(self.columns, kind="stable")
+        num_columns = self.columns.max(initial=-1) + 1
         return SparseRows(num_columns, self.columns[order], self.rows[order], self.values[order])
 
     def times(self, other: "SparseRows", width: int) -> np.ndarray:

@@ -62,8 +62,8 @@ def prepare_training_data(
     """
     messages, keys = corpus.messages("train"), corpus.keys
     members = {f"in_{place}": member for place, (member, _) in enumerate(selections)}
-    counts = {"copies": F.lit(1), **class_indicators()}
-    distinct = examples.groupBy(examples.columns).agg(*(F.sum(v).alias(k) for k, v in counts.items()))
+    by_class = [F.sum(indicator).alias(name) for name, indicator in class_indicators().items()]
+    distinct = examples.groupBy(examples.columns).agg(F.count("*").alias("copies"), *by_class)
     # A speaker has one distinct example for each class and side at most. They travel with the
     # document, which then needs no second join.
     speakers = distinct.groupBy(*keys).agg(

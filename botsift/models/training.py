@@ -236,7 +236,8 @@ def fit_calibrated(data: TrainingData, learner: Learner) -> tuple[Classifier, Cu
     unaware = dict(zip(folds, partial, strict=True))
     margin = chosen_margin(unaware, _fold(data, learner), F.col("entries"), data.matrix_terms)
     cases = data.matrix.where(data.is_training).select(margin.alias("margin"), "bots", "humans")
-    return whole, fit_curves(materialize(cases, "margins").withColumn("curve", F.lit(0)), "curve")[0]
+    cases = materialize(cases, "margins").withColumn("curve", F.lit(0))
+    return whole, fit_curves(cases, "curve")[0]
 
 
 def fit_model(data: TrainingData, learner: Learner = Learner()) -> Classifier:

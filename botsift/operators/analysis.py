@@ -134,8 +134,8 @@ def summary_sums(stats: DataFrame, sign: int = 1) -> DataFrame:
         **{"n": F.isnotnull(bot).cast("int"), "x": punct, "y": bot},
         **{"xx": punct * punct, "xy": punct * bot, "yy": F.pow(bot, 2)},
     }
-    exact = (F.zeroifnull(sign * part).cast("decimal(38, 18)").alias(n) for n, part in parts.items())
-    return long_dialogs(stats).select(*exact)
+    exact = [F.zeroifnull(sign * part).cast("decimal(38, 18)") for part in parts.values()]
+    return long_dialogs(stats).select(exact).toDF(*parts)
 
 
 def summary_from_sums(sums: DataFrame) -> DataFrame:

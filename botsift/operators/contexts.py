@@ -73,9 +73,9 @@ def _score_prefixes(batches: Iterator[pa.RecordBatch], model: Classifier):
     for batch in batches:
         names, added = batch["bag"].flatten().flatten()
         cuts = np.cumsum(list_lengths(batch["bag"]))[:-1]
-        bags = zip(*(np.split(each, cuts) for each in (positions_in(terms, names), added.to_numpy())))
+        by_row = (np.split(each, cuts) for each in (positions_in(terms, names), added.to_numpy()))
         sizes, margins, waiting, cells = [], [], [], 0
-        for first, (columns, numbers) in zip(batch["first"].to_pylist(), bags, strict=True):
+        for first, columns, numbers in zip(batch["first"].to_pylist(), *by_row, strict=True):
             if first:
                 counts[present], present = 0, present[-1:]
             np.add.at(counts, columns[columns >= 0], numbers[columns >= 0])
@@ -90,7 +90,7 @@ def _score_prefixes(batches: Iterator[pa.RecordBatch], model: Classifier):
 
 
 def _kernel_margins(bags: DataFrame, ordering: Ordering, model: Classifier) -> DataFrame:
-    """A kernel margin needs all term counts, so a block opens with those of the blocks before it."""
+    """A kernel margin needs all term counts, so a block opens with those of earlier blocks."""
     message = [*ordering.unit, *ordering.order]
     rows = ordering.reusable(bags.select(*message, F.lit(True).alias("own"), "bag"))
     if ordering.in_blocks:

@@ -65,8 +65,8 @@ def labels_from_table(
     pairs = (part for name in names for part in (F.lit(name), F.col(name).cast("string")))
     fields = F.create_map(*pairs).cast("map<string,string>")
     if LABEL_COLUMNS in table.columns:
-        own = F.col(LABEL_COLUMNS)
-        fields = F.map_filter(fields, lambda name, _: name.isin(*always) | (F.find_in_set(name, own) > 0))
+        own = F.split(F.concat_ws(",", F.lit(list(always)), LABEL_COLUMNS), ",")
+        fields = F.map_filter(fields, lambda name, _: F.array_contains(own, name))
     return labels_from_records(table.select(*keep, fields.alias("fields")), consensus)
 
 

@@ -59,13 +59,18 @@ class Ordering:
             .drop("_carry")
         )
 
-    def sums_of_earlier_blocks(self, rows: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
+    def sums_of_earlier_blocks(
+        self, rows: DataFrame, name: str, within: Sequence[str]
+    ) -> DataFrame:
         """For each block and value of ``within``, the sum of a column over the blocks before it."""
         totals = rows.groupBy(*self.unit, *within).agg(F.sum(name).alias(name))
-        onwards, last = self._across_blocks(*within), F.max(BLOCK).over(Window.partitionBy(*self.keys))
-        columns = {name: F.sum(name).over(onwards), "_until": F.ifnull(F.lead(BLOCK).over(onwards), last)}
-        running = totals.withColumns(columns).where(F.col("_until") > F.col(BLOCK))
-        return running.withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + 1, "_until"))).drop("_until")
+        onwards = self._across_blocks(*within)
+        last = F.max(BLOCK).over(Window.partitionBy(*self.keys))
+        # A sum holds for the following blocks, up to the next one that adds to it.
+        until = F.ifnull(F.lead(BLOCK).over(onwards), last)
+        running = totals.withColumns({name: F.sum(name).over(onwards), "_until": until})
+        later = F.explode(F.sequence(F.col(BLOCK) + 1, "_until"))
+        return running.where(F.col("_until") > F.col(BLOCK)).withColumn(BLOCK, later).drop("_until")
 
     def preceding_items(self, rows: DataFrame, items: str, count: int, name: str) -> DataFrame:
         """Add the last ``count`` strings that earlier rows hold in the array column ``items``."""

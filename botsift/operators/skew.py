@@ -63,7 +63,9 @@ def find_hot_groups(
     weight = f"1D + ifnull(octet_length({text}), 0) / {_TEXT_BYTES_PER_ROW}" if text else "1D"
     # Heavier rows are likelier to be drawn, so a group of a few huge texts is not overlooked.
     chance = f"least(1D, ({weight}) * {_SAMPLED_ROWS_PER_HOT_GROUP / harmless}D)"
-    sampled = rows.selectExpr(f"{key_hash} AS key_hash", f"{weight} AS weight", f"{chance} AS chance")
+    sampled = rows.selectExpr(
+        f"{key_hash} AS key_hash", f"{weight} AS weight", f"{chance} AS chance"
+    )
     sampled = sampled.where(f"rand({SEED}) < chance")
     sums = F.expr("sum(weight / chance) AS size"), F.expr("sum(1 / chance) AS num_rows")
     sizes = sampled.rollup("key_hash").agg(*sums).where(F.col("size") > harmless)

@@ -168,7 +168,8 @@ def _load(
         "collections": CollectionFolder(spark, f"{results.folder}/collections"),
         "sql": database,
     }
-    loads = [partial(_load_tables, records, {each: stores[each] for each in stores if each in targets})]
+    wanted = {target: store for target, store in stores.items() if target in targets}
+    loads = [partial(_load_tables, records, wanted)]
     if "objects" in targets:
         loads.append(partial(_load_objects, members, results))
     return ChainMap(*concurrently(spark, operator.call, loads))
@@ -180,8 +181,8 @@ def dataset_load(
     """Load the sound bundles into one or all targets under ``out``, and measure what they hold.
 
     ``objects`` gets the members unchanged, in a folder per bundle; ``sorted`` appends to ordered
-    Parquet tables; ``collections`` replaces document collections. Fields are stored as the text they
-    came as. Unsound bundles are listed in ``rejected_bundles``. A failed write fails the job.
+    Parquet tables; ``collections`` replaces document collections. Fields are stored as the text
+    they came as. Unsound bundles are listed in ``rejected_bundles``. A failed write fails the job.
     """
     targets, results = _chosen(target, TARGETS), results_folder(spark, out)
     bundles = datasets.read_bundles(_bundles(spark, data))
@@ -210,12 +211,12 @@ def dataset_roundtrip(
     url: str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Load datasets named by path into one or all four stores, then snapshot and measure each store.
+    """Load datasets named by path into one or all four stores, then snapshot and measure those.
 
     Every match of ``paths`` is a zip, or a folder with the five files at its root. The stores are
     those of ``dataset_load``, and 'sql': the database at the JDBC ``url``, whose ``options`` hold
-    its user and password. ``out`` receives ``rejected_inputs`` and ``snapshots/<store>``. The result
-    has the rows, characters and usable labels of every dataset in every snapshot.
+    its user and password. ``out`` receives ``rejected_inputs`` and ``snapshots/<store>``. The
+    result has the rows, characters and usable labels of every dataset in every snapshot.
     """
     targets, results = _chosen(target, STORES), ParquetFolder(spark, out)
     if "sql" in targets and not url:
@@ -226,8 +227,9 @@ def dataset_roundtrip(
     _report_rejections(records, results, "rejected_inputs")
 
     loose = loose.where(member.isin(*DATASET_FILES.values()))
-    members = bundles.members.union(loose.select(datasets.dataset_of(F.col("path")), member, "content"))
-    stored = _load(members, records, targets, results, Database(spark, url, options=options or {}))
+    members = loose.select(datasets.dataset_of(F.col("path")), member, "content")
+    database = Database(spark, url, options=options or {})
+    stored = _load(bundles.members.union(members), records, targets, results, database)
 
     def snapshot(store: str) -> DataFrame:
         folder = ParquetFolder(spark, f"{out}/snapshots/{store}")

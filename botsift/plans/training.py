@@ -138,9 +138,9 @@ def svc_champion_serve(
     place = [*SPEAKER, "num_messages"]
     alone = score_texts(log, served.model).select("id", probability.alias("message_probability"))
     so_far = score_contexts(log, served.model).withColumn("context_probability", probability)
-    whole = score_documents(log, fitted, order=LOG_ORDER).withColumn("fitted_probability", probability)
+    whole = score_documents(log, fitted, order=LOG_ORDER)
     return (
-        so_far.join(whole, place, "left")
+        so_far.join(whole.withColumn("fitted_probability", probability), place, "left")
         .join(alone, "id")
         .withColumn("version", F.lit(served.version).cast("bigint"))
         .select("id", "version", "num_messages", *(f"{of}_probability" for of in _SCORED_TEXTS))

@@ -88,7 +88,7 @@ class SnapshotCorpus(Corpus):
     def table(self, name: str, *needed: str) -> DataFrame:
         """A table with the dataset as its ``path``, and nulls for the needed columns it lacks."""
         rows = self.snapshot.read(name)
-        lacking = {each.lower() for each in ("path", *needed)} - {each.lower() for each in rows.columns}
+        lacking = set(map(str.lower, ("path", *needed))) - set(map(str.lower, rows.columns))
         rows = rows.select("*", *(F.lit(None).cast("string").alias(each) for each in lacking))
         return rows.withColumn("path", F.coalesce(dataset_of(F.col("path")), F.lit("")))
 

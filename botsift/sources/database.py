@@ -56,26 +56,35 @@ class Database:
 
     def _scan(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": str(ROWS_PER_BATCH), **self.options}
-        return self.spark.read.jdbc(self.url, table, predicates=predicates or None, properties=properties)
+        return self.spark.read.jdbc(
+            self.url, table, predicates=predicates or None, properties=properties
+        )
 
     def _aggregate(self, name: str, aggregates: Sequence[str]) -> Row:
         listed = ", ".join(f"{each} AS value_{place}" for place, each in enumerate(aggregates))
         return self._scan(f"(SELECT {listed} FROM {_identifier(name)}) summary").first()
 
-    def _ranges(self, name: str) -> list[str]:
-        """Conditions that cut the table into even parts, by the integer column that does so best."""
+    def _integer_columns(self, name: str) -> tuple[int, list[tuple[str, int, int, int]]]:
+        """A table's rows; each integer column with its least, greatest and count, widest first."""
         schema = self._scan(_identifier(name)).schema
         columns = [_identifier(c.name) for c in schema if isinstance(c.dataType, IntegralType)]
-        facts = [f"{function}({column})" for column in columns for function in ("MIN", "MAX", "COUNT")]
+        facts = [f"{fact}({column})" for column in columns for fact in ("MIN", "MAX", "COUNT")]
         num_rows, *found = self._aggregate(name, ["COUNT(*)", *facts])
-        spans = zip(columns, found[0::3], found[1::3], found[2::3], strict=True)
+        spans = zip(columns, found[0::3], found[1::3], map(int, found[2::3]), strict=True)
+        filled = [span for span in spans if span[3]]
+        return int(num_rows), sorted(filled, key=lambda span: span[1] - span[2])
+
+    def _ranges(self, name: str) -> list[str]:
+        """Conditions that cut the table into even parts, by the integer column that suits best."""
+        num_rows, spans = self._integer_columns(name)
         best, largest = [], math.inf
-        for column, low, high, count in sorted((s for s in spans if s[3]), key=lambda s: s[1] - s[2]):
+        for column, low, high, count in spans:
             below = self._quantiles(name, column, {low: 0, high + 1: count})
+            # Rows without a value go with the first part.
             sizes = [b - a for a, b in pairwise([count - num_rows, *below.values(), count])]
             if below and max(sizes) < largest:
-                inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(below)]
                 first = f"{column} < {min(below)} OR {column} IS NULL"
+                inner = [f"{column} >= {a} AND {column} < {b}" for a, b in pairwise(below)]
                 best, largest = [first, *inner, f"{column} >= {max(below)}"], max(sizes)
             if largest <= 1.5 * num_rows / self.connections:
                 break

@@ -13,7 +13,7 @@ SORT_COLUMNS = ("dialog_id", "message", "ID")
 
 
 def sort_keys(rows: DataFrame) -> list[Column]:
-    """Those of ``SORT_COLUMNS`` that the rows have. Messages sort as numbers even if they are text."""
+    """Those of ``SORT_COLUMNS`` that the rows have. Messages sort as numbers, even as text."""
     names = [name for name in SORT_COLUMNS if name in rows.columns]
     return [F.col(name).try_cast("double") if name == "message" else F.col(name) for name in names]
 

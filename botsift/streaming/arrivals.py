@@ -77,7 +77,8 @@ def _remember(accepted: DataFrame, seeds: DataFrame, follow_speakers: bool) -> D
     ]
     if follow_speakers:
         facts.append(F.max(F.when(is_seed, F.col("now"))).alias("seeded_at"))
-        facts.append(F.collect_set(F.when(~is_seed & F.isnull("id"), F.col("now"))).alias("batches"))
+        heard = F.when(~is_seed & F.isnull("id"), F.col("now"))
+        facts.append(F.collect_set(heard).alias("batches"))
     keyed = rows.select(F.inline(F.array(*keys)), number, is_seed, "now")
     return keyed.groupBy("id", *SPEAKER).agg(*facts)
 
@@ -95,9 +96,8 @@ def _log_batch(batch: DataFrame, label: str, log: VersionedTable, out: str) -> A
 
     speakers = state.where(F.isnull("id"))
     if "batches" in state.columns:
-        previous = F.array_max(F.array_remove("batches", F.col("now"))).alias("previous")
         speakers = speakers.where(F.array_contains("batches", F.col("now")))
-        speakers = speakers.select(*SPEAKER, "now", previous, "seeded_at")
+        speakers = speakers.select(*SPEAKER, "now", previous_batch().alias("previous"), "seeded_at")
     contested = added.where("is_contested").select("id")
     accepted = request_rules.accepted(checked)
     return Arrivals(label, accepted, added.drop("is_contested"), contested, speakers)

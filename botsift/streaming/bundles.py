@@ -29,7 +29,8 @@ def start_bundle_ingest(
     spark = files.sparkSession
 
     def apply(batch: DataFrame, label: str) -> None:
-        records = datasets.read_bundles(datasets.files_matching(batch, datasets.BUNDLE_PATHS)).records
+        zips = datasets.files_matching(batch, datasets.BUNDLE_PATHS)
+        records = datasets.read_bundles(zips).records
         tables = datasets.to_tables(records, typed=False)
         concurrently(
             spark, lambda name: _table(spark, out, name).write(tables[name], label), tables

@@ -217,5 +217,6 @@ def stream_dialog_gateway(
     """
     out, requests = output_folder(spark, out), options.read(spark, data, "incoming_messages")
     served = serving.start(registry_of(spark, data, store, out), out, fallback=True)
-    start_dialog_gateway(requests, open_log(spark, out, data), served, out, options).awaitTermination()
+    log = open_log(spark, out, data)
+    start_dialog_gateway(requests, log, served, out, options).awaitTermination()
     return gateway_answers(spark, out).read().drop("id")

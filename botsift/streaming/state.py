@@ -1,6 +1,6 @@
 """Finding what a stream wrote about a key earlier, without scanning all that it ever wrote.
 
-A streaming aggregation keeps, for each key, the times of the ``batches`` that touched it. Each batch
+A streaming aggregation keeps, for each key, the times of the ``batches`` that touched it. A batch
 writes its keys' new values under its own time, so the last of those times says where to look.
 """
 

@@ -84,15 +84,17 @@ def start_dialog_stats(
     """
     spark, dialogs = labels.sparkSession, _dialogs_table(labels.sparkSession, out)
     no_sums = analysis.summary_sums(analysis.stats_from_totals(dialogs.read(only=())))
-    sums = VersionedTable(spark, f"{out}/summary_sums", f"{no_sums.schema.toDDL()}, key int", ("key",))
+    schema = f"{no_sums.schema.toDDL()}, key int"
+    sums = VersionedTable(spark, f"{out}/summary_sums", schema, ("key",))
 
     def apply(batch: DataFrame, label: str) -> None:
         arrived, touched = split_batch(batch)
         if touched.isEmpty():
             return
-        now, touched = touched.first().now, touched.select("dialog_id", previous_batch().alias("batch"))
-        earlier = written_in(dialogs, touched.select("batch")).join(touched, touched.columns, "semi")
-        earlier = materialize(earlier.drop("batch"), "totals")
+        now = touched.first().now
+        touched = touched.select("dialog_id", previous_batch().alias("batch"))
+        written = written_in(dialogs, touched.select("batch"))
+        earlier = materialize(written.join(touched, touched.columns).drop("batch"), "totals")
         added = analysis.dialog_totals(arrived, labels.join(touched, "dialog_id", "left_semi"))
         current = materialize(analysis.add_up_totals(earlier.unionByName(added)), "totals")
         write_in_batch(dialogs, current, now)

@@ -264,7 +264,9 @@ def test_csv_records_end_only_in_line_feeds_outside_quotes(spark, tmp_path):
         '"never\nclosed\n': "never\nclosed",
     }
     data = folder_of(tmp_path, {"objects/a/ytest.csv": "\n \r\nID,ID,\n" + "\n".join(ids)})
-    assert_same_rows(ingest.csv_scan(spark, data).select("record_no", "id"), enumerate(ids.values(), 1))
+    assert_same_rows(
+        ingest.csv_scan(spark, data).select("record_no", "id"), enumerate(ids.values(), 1)
+    )
 
 
 def test_a_later_load_may_bring_values_of_another_kind(spark, tmp_path):
@@ -279,12 +281,13 @@ def test_a_later_load_may_bring_values_of_another_kind(spark, tmp_path):
 
 def test_very_wide_documents_lose_no_field(spark, tmp_path):
     documents = [
-        {"text": "hi", **{f"f{number}": value for number in range(1_700)}} for value in (1, 0.5, "x")
+        {"text": "hi", **{f"f{n}": value for n in range(1_700)}} for value in (1, 0.5, "x")
     ]
     lines = "\n".join(map(json.dumps, documents))
     data = folder_of(tmp_path, {"collections/a/train.jsonl": lines})
     report = ingest.snapshot_from_collections(spark, data, f"{tmp_path}/out")
-    assert report.where("table_name = 'train'").first().column_names == ",".join(sorted(documents[0]))
+    names = report.where("table_name = 'train'").first().column_names
+    assert names == ",".join(sorted(documents[0]))
     for row in ParquetFolder(spark, f"{tmp_path}/out").read("train").collect():
         fields = row.asDict() | json.loads(row[datasets.OTHER_FIELDS])
         assert row.text == "hi" and {fields[f"f{n}"] for n in range(1_700)} == {row.f0}
@@ -302,7 +305,9 @@ def test_datasets_named_by_path_agree_in_all_four_stores(spark, files, tmp_path)
     paths = [f"{tmp_path}/bundles/*.zip", f"{tmp_path}/objects/*"]
     with embedded_database(spark) as database:
         options = {"user": "loader"}
-        sizes = ingest.dataset_roundtrip(spark, paths, f"{tmp_path}/out", "all", database.url, options)
+        sizes = ingest.dataset_roundtrip(
+            spark, paths, f"{tmp_path}/out", "all", database.url, options
+        )
         assert spark.read.jdbc(database.url, 'loader."train"').count() > 0
 
     sound = plain.sound_bundles(files)

@@ -60,7 +60,8 @@ def test_broken_weights_stop_only_the_text_service(spark, tmp_path, damage):
     register_model(TrackingStore(spark, folder=store), "model", f"{tmp_path}/broken")
 
     for gateway in (answers.stream_predictions, traffic.prediction_records):
-        assert gateway(spark, data, store=store).select(PROBABILITY, "scored").collect() == [(0, False)]
+        answered = gateway(spark, data, store=store)
+        assert answered.select(PROBABILITY, "scored").collect() == [(0, False)]
     assert registry.load_serving_model(spark, data, store).first()[-2:] == (None, None)
     with pytest.raises(ModelUnavailableError, match="weights"):
         answers.stream_text_scores(spark, data, store=store)
@@ -71,14 +72,18 @@ def test_the_first_start_fixes_the_version_until_a_new_champion_is_named(spark,
     deliver(data, incoming_messages=[request(1)])
     answers.stream_predictions(spark, data, out)
     tracking = TrackingStore(spark, data, f"{out}/store")
-    deliver(data, model_versions=VERSIONS[1:], model_weights=WEIGHT_ROWS, incoming_messages=[request(2)])
+    deliver(
+        data, model_versions=VERSIONS[1:], model_weights=WEIGHT_ROWS, incoming_messages=[request(2)]
+    )
     answers.stream_predictions(spark, data, out)
     set_alias(tracking, "model", "champion", 2)
     deliver(data, incoming_messages=[request(3)])
     answers.stream_predictions(spark, data, out)
 
     first, second = (probability_of("hello there", WEIGHTS[version]) for version in (1, 2))
-    answered = answers.read_answered(spark, out).select("request_no", "version", "scored", PROBABILITY)
+    answered = answers.read_answered(spark, out).select(
+        "request_no", "version", "scored", PROBABILITY
+    )
     assert_same_rows(answered, [(1, 1, False, 0.0), (2, 1, True, first), (3, 2, True, second)])
     starts = starts_table(spark, out).read().orderBy("started_at").collect()
     assert [(row.chosen_by, bool(row.failure)) for row in starts] == [
@@ -90,17 +95,21 @@ def test_the_first_start_fixes_the_version_until_a_new_champion_is_named(spark,
 
 def test_setting_the_champion_can_be_switched_off(spark, tmp_path):
     tracking = TrackingStore(spark, deliver(tmp_path, model_versions=VERSIONS))
-    assert Serving(set_champion=False).start(tracking, f"{tmp_path}/out", fallback=True).version == 2
-    assert tracking.aliases.read().isEmpty()
+    served = Serving(set_champion=False).start(tracking, f"{tmp_path}/out", fallback=True)
+    assert served.version == 2 and tracking.aliases.read().isEmpty()
 
 
 def test_streams_score_with_a_model_too_large_to_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(settings, "MAX_BROADCAST_TERMS", 1)
     data = service(tmp_path, incoming_messages=[request(1), (2, at(2), "{")])
     expected = [(probability_of("hello there", WEIGHTS[1]),)]
-    for stream in (answers.stream_text_scores, answers.stream_predictions, conversations.stream_context_score):
+    for stream in (
+        answers.stream_text_scores, answers.stream_predictions, conversations.stream_context_score
+    ):
         assert_same_rows(stream(spark, data).select(PROBABILITY), expected)
-    assert_same_rows(statistics.stream_hourly_bot_rate(spark, data).select("mean_probability"), expected)
+    assert_same_rows(
+        statistics.stream_hourly_bot_rate(spark, data).select("mean_probability"), expected
+    )
 
 
 def test_dialog_gateway_across_retries_a_stop_and_a_new_model(spark, tmp_path, monkeypatch):
@@ -108,7 +117,9 @@ def test_dialog_gateway_across_retries_a_stop_and_a_new_model(spark, tmp_path, m
     data, out = service(tmp_path, message_log=history), f"{tmp_path}/out"
 
     def run(*requests):
-        return conversations.stream_dialog_gateway(spark, deliver(data, incoming_messages=requests), out)
+        return conversations.stream_dialog_gateway(
+            spark, deliver(data, incoming_messages=requests), out
+        )
 
     run(request(1, text="hello again there"), request(2, 90, participant=1), (3, at(0), "[]"))
     late_and_retried = (4, at(-9), body(4, "Hello!")), request(5, 1, text="changed")
@@ -135,7 +146,9 @@ def test_dialog_gateway_across_retries_a_stop_and_a_new_model(spark, tmp_path, m
 def test_dialog_gateway_stores_and_counts_without_a_model(spark, tmp_path):
     data = deliver(tmp_path, incoming_messages=[request(1), request(2)])
     answered = conversations.stream_dialog_gateway(spark, data)
-    assert_same_rows([row[4:] for row in answered.collect()], [(True, n, 0.0, False) for n in (1, 2)])
+    assert_same_rows(
+        [row[4:] for row in answered.collect()], [(True, n, 0.0, False) for n in (1, 2)]
+    )
 
 
 def test_a_stream_respects_what_a_back_fill_added_meanwhile(spark, tmp_path):

@@ -165,7 +165,9 @@ EXPECTED = {
         ("single", "model", 3, 1),
         *[(run_id, "model-svc", None, 0) for run_id in ("new", "running", "deleted")],
     ],
-    statistics.stream_hourly_bot_rate: [(at(0), 1, 1, 0, None, None), (at(60), 4, 0, 3, 0.75, 0.575)],
+    statistics.stream_hourly_bot_rate: [
+        (at(0), 1, 1, 0, None, None), (at(60), 4, 0, 3, 0.75, 0.575)
+    ],
     statistics.stream_best_runs: [("7", "svc", 1, "new", 0.4), ("7", "svc", 2, "old", 0.4)],
 }
 
@@ -177,7 +179,9 @@ def test_report(spark, tiny, job):
 
 def test_calibration_table(spark, tiny):
     rows = evaluation.calibration_table(spark, tiny).collect()
-    assert all(row.score_bin == pytest.approx(10 * row.mean_probability - 0.5, abs=0.501) for row in rows)
+    assert all(
+        row.score_bin == pytest.approx(10 * row.mean_probability - 0.5, abs=0.501) for row in rows
+    )
     assert_same_rows(
         [(row.source, *row[2:]) for row in rows],
         [

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -14,7 +14,8 @@ from botsift.operators.metrics import log_loss_sum
 from botsift.session import local_frame
 
 # Curves whose parameters go into one query, and which so share each pass over the rows.
-_CURVES_AT_A_TIME = 1_000
+_CURVES_AT_A_TIME = 200
+_BINS = 2_048
 _MAX_PASSES = 100
 _EQUAL_MARGINS = 1e-12
 _SMALL_STEP = 1e-5
@@ -28,6 +29,12 @@ class Curve:
     offset: float
 
 
+def _terms(loss, error, curvature, x) -> dict:
+    """What each row adds to the loss, its gradient and its Hessian, as columns or as arrays."""
+    gradient = {"g0": error, "g1": error * x}
+    return {"loss": loss, **gradient, "h0": curvature, "h1": curvature * x, "h2": curvature * x * x}
+
+
 class _Search:
     """Newton's method for one curve, halving any step that makes the loss worse."""
 
@@ -58,6 +65,21 @@ class _Search:
         self.point = self.point - step
         self.done = np.abs(step).max() < _SMALL_STEP
 
+    def start_from(self, bins: list[Row]) -> None:
+        """Go to the best curve for a histogram of the margins, which is nearly the best of all."""
+        margins, bots, humans = np.array([(each.margin, each.bots, each.humans) for each in bins]).T
+        x, size = (margins - self.centre) / self.width, bots + humans
+        target = bots * self.bot_target + humans * self.human_target
+        for _ in range(_MAX_PASSES):
+            z = self.point[0] * x + self.point[1]
+            softplus = np.logaddexp(0, z)
+            error, curvature = size * np.exp(z - softplus) - target, size * np.exp(z - 2 * softplus)
+            terms = _terms(size * softplus - target * z, error, curvature, x)
+            self.advance(Row(**{name: term.sum() for name, term in terms.items()}))
+            if self.done:
+                break
+        self.best_loss, self.done = math.inf, False
+
     def curve(self) -> Curve:
         """The current point in terms of the unscaled margins."""
         slope = float(self.point[0] / self.width)
@@ -78,20 +100,25 @@ def _derivatives(cases: DataFrame, by: str, searches: dict) -> list[Row]:
     target = F.col("bots") * bot_target + F.col("humans") * human_target
     softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
     error, curvature = size * sigmoid(z) - target, size * sigmoid(z) * sigmoid(-z)
-    terms = {
-        "loss": size * softplus - target * z,
-        "g0": error,
-        "g1": error * x,
-        "h0": curvature,
-        "h1": curvature * x,
-        "h2": curvature * x * x,
-    }
+    terms = _terms(size * softplus - target * z, error, curvature, x)
     sums = [F.sum(term).alias(name) for name, term in terms.items()]
     return active.groupBy(by).agg(*sums).collect()
 
 
+def _histograms(cases: DataFrame, by: str, searches: dict) -> list[Row]:
+    width = _lookup(by, {key: search.width / _BINS for key, search in searches.items()})
+    size, bots, humans = F.col("bots") + F.col("humans"), F.sum("bots"), F.sum("humans")
+    margin = F.try_divide(F.sum(size * F.col("margin")), bots + humans)
+    bins = cases.where(width.isNotNull()).groupBy(by, F.rint(F.col("margin") / width).alias("bin"))
+    bins = bins.agg(margin.alias("margin"), bots.alias("bots"), humans.alias("humans"))
+    return bins.dropna().collect()
+
+
 def _solve(cases: DataFrame, by: str, summaries: list[Row]) -> dict[object, Curve]:
     searches = {summary[by]: _Search(summary) for summary in summaries}
+    for key, bins in groupby(sorted(_histograms(cases, by, searches)), lambda each: each[by]):
+        if not searches[key].done:
+            searches[key].start_from(list(bins))
     for _ in range(_MAX_PASSES):
         unfinished = {key: search for key, search in searches.items() if not search.done}
         if not unfinished:
@@ -105,7 +132,7 @@ def fit_curves(cases: DataFrame, by: str) -> dict[object, Curve]:
     """Fit a curve for each value of ``by`` to rows of ``margin``, ``bots`` and ``humans``.
 
     Targets are smoothed away from 0 and 1, so the best curve is always finite. Curves share
-    each pass over ``cases``, which should be cached or written. About six passes are needed.
+    each pass over ``cases``, which should be cached or written. About three passes are needed.
     """
     summaries = cases.groupBy(by).agg(
         F.sum("bots").alias("bots"),

@@ -30,12 +30,14 @@ def _split(
     messages: DataFrame, keys: Sequence[str], order: Sequence[str], speakers: DataFrame | None
 ) -> SplitGroups:
     rows = messages.select(*dict.fromkeys([*keys, *order, "text"]))
-    return split_groups(rows, keys, speakers, text="text")
+    # Collecting texts before the shuffle would save nothing, and cost a sort in every scan task.
+    return split_groups(rows, keys, speakers, text="text", gather=True)
 
 
-def _whole_documents(groups: SplitGroups, order: Sequence[str]) -> DataFrame:
-    return groups.ordinary.groupBy(*groups.keys).agg(
-        F.count("*").alias("num_messages"), _joined(order).alias("text")
+def _whole_documents(groups: SplitGroups, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    attached = [F.first(name).alias(name) for name in groups.keys if name not in keys]
+    return groups.ordinary.groupBy(*keys).agg(
+        *attached, F.count("*").alias("num_messages"), _joined(order).alias("text")
     )
 
 
@@ -58,7 +60,7 @@ def concatenate(
     """
     speakers = None if wanted is None else wanted.select(*keys).distinct()
     groups = _split(messages, keys, order, speakers)
-    documents = _whole_documents(groups, order)
+    documents = _whole_documents(groups, keys, order)
     if groups.hot is not None:
         placed = place_hot_rows(groups, order)
         passages = placed.groupBy(
@@ -111,7 +113,7 @@ class Documents:
         ``speakers``, with one row per key, keeps only those speakers and adds its other columns.
         """
         groups = _split(messages, keys, order, speakers)
-        whole = _whole_documents(groups, order)
+        whole = _whole_documents(groups, keys, order)
         documents = cls((*groups.keys, "num_messages"), ngram_range, whole)
         if groups.hot is None:
             return documents

@@ -101,17 +101,20 @@ def split_groups(
     groups: DataFrame | None = None,
     num_rows: int | None = None,
     text: str | None = None,
+    gather: bool = False,
 ) -> SplitGroups:
     """Separate the hot groups from the others.
 
     ``groups``, with one row per key, keeps only those groups; its other columns become part of the
     key. ``num_rows``, if known, can save the search for hot groups. The bytes of the column
-    ``text`` count towards a group's size.
+    ``text`` count towards a group's size. ``gather`` brings each ordinary group to one task first.
     """
     fits_one_task = num_rows is not None and num_rows <= max_group_rows(rows.sparkSession)
     found = None if fits_one_task else find_hot_groups(rows, keys, text)
     ordinary = rows.where(~found.contains) if found else rows
     hot = rows.where(found.contains) if found else None
+    if gather:
+        ordinary = ordinary.repartition(*keys)
     if groups is None:
         return SplitGroups(tuple(keys), ordinary, hot, found)
     if found:

@@ -3,6 +3,7 @@
 import operator
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -251,10 +252,13 @@ def fit_predict(
 
     def refit_and_submit() -> DataFrame:
         model = fit_model(everything, learner)
-        save_model(spark, model, run.model_folder)
-        return _submit(corpus, model, run, artifacts)
+        submit = partial(_submit, corpus, model, run, artifacts)
+        save = partial(save_model, spark, model, run.model_folder)
+        return concurrently(spark, operator.call, [submit, save])[0]
 
-    run.metrics, scores = concurrently(spark, operator.call, [evaluate, refit_and_submit])
+    tables = [table.create for table in (tracking.runs, tracking.metrics, tracking.versions)]
+    steps = [evaluate, refit_and_submit, *tables]
+    run.metrics, scores, *_ = concurrently(spark, operator.call, steps)
     tracking.log([run])
     register_model(tracking, SINGLE_FIT_MODEL, run.model_folder, run.run_id)
     return scores

@@ -82,14 +82,19 @@ class VersionedTable:
         writes = (commit for commit in self._newest_first() if not commit.is_full)
         return next((write.number for write in writes if not write.label.startswith(prefix)), 0)
 
+    def create(self) -> None:
+        """Copy the initial rows now, unless that has been done, and not with the first write."""
+        if self.initial is not None and next(self._newest_first(), None) is None:
+            self.replace(self.initial)
+
     def write(self, rows: DataFrame, label: str = "") -> None:
         """Upsert or append ``rows``. Only they are written, apart from an occasional compaction."""
         if label and self._find(label):
             return
         recent = _back_to_full(islice(self._newest_first(), _MAX_PENDING_UPSERTS + 2))
-        if not recent and self.initial is not None:
-            self.replace(self.initial)
-        elif recent and self._is_due_for_compaction(recent):
+        if not recent:
+            self.create()
+        elif self._is_due_for_compaction(recent):
             self.replace(self.read())
         self._commit(rows, "part", label)
 

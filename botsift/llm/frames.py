@@ -14,6 +14,8 @@ BROADCAST_BYTES_SETTING = "spark.botsift.maxBroadcastBytes"
 
 _HASH_TABLE_BYTES_PER_ROW = 48
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if is_small else rows
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """``spread`` texts that Python workers will read, and have them sent in small batches.
+
+    Spark's default batch of 64 MB is held several times over, outside the heap. So a session that
+    has not chosen a size gets a smaller one.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES_SETTING, None) is None:
+        conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return spread(rows)
+
+
 def whole_row() -> Column:
     """All columns as the one column ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsift.llm.batches import as_lists, flattened, offsets_of, to_numpy
-from botsift.llm.frames import cores, lookup, spread, store, unpack_row, whole_row
+from botsift.llm.frames import cores, for_python, lookup, store, unpack_row, whole_row
 from botsift.storage import materialize
 
 UNDETERMINED = "und"
@@ -216,5 +216,5 @@ def identify_languages(
 
     # Marked so that a filter on the answer does not make Spark compute it a second time.
     answer = classify.asNondeterministic()(_letters(F.col("text")))
-    answered = spread(docs).select(whole_row(), answer.alias("answer"))
+    answered = for_python(docs).select(whole_row(), answer.alias("answer"))
     return unpack_row(answered, **{name: F.col("answer")[name] for name, _ in fields})

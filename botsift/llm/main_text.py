@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsift.llm.frames import or_empty, spread, unpack_row, whole_row
+from botsift.llm.frames import for_python, or_empty, unpack_row, whole_row
 from botsift.llm.markup import Element, Line, text_lines
 
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
@@ -126,5 +126,5 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
     # Marked so that a filter on the text does not make Spark extract it a second time.
     text = extract.asNondeterministic()(or_empty("html")).alias("text")
-    extracted = spread(pages).select(whole_row(), text)
+    extracted = for_python(pages).select(whole_row(), text)
     return unpack_row(extracted, text=F.col("text"), n_chars=F.length("text").cast("long"))

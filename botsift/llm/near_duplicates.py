@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from botsift.llm import batches, set_sketch
 from botsift.llm.batches import to_numpy
 from botsift.llm.components import LINKS, connected_components
-from botsift.llm.frames import Stored, lookup, spread, store
+from botsift.llm.frames import Stored, for_python, lookup, store
 from botsift.storage import materialize
 
 _BYTES_AT_A_TIME = 1 << 19
@@ -276,7 +276,7 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity()) -> Da
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     schema = "id long, size long, fingerprint binary, sketch binary"
-    sketched = spread(texts).mapInArrow(lambda rows: _sketch_texts(rows, how), schema)
+    sketched = for_python(texts).mapInArrow(lambda rows: _sketch_texts(rows, how), schema)
     sketched = materialize(sketched, "sketches")
 
     linkable = sketched.where(F.isnotnull("id") & (F.col("size") > 0))

@@ -25,7 +25,7 @@ from botsift.llm.batches import (
     slices,
     to_numpy,
 )
-from botsift.llm.frames import or_empty, spread, unpack_row, whole_row
+from botsift.llm.frames import for_python, or_empty, unpack_row, whole_row
 
 CROSSING_RULES = ("largest", "first", "last", "proportional")
 
@@ -178,6 +178,8 @@ def count_tokens(
 
     pieces = F.coalesce(F.transform(sections, lambda piece: or_empty(piece)), F.array())
     # Marked so that a filter on the counts does not make Spark encode everything a second time.
-    counted = spread(docs).select(whole_row(), count.asNondeterministic()(pieces).alias("counts"))
+    counted = for_python(docs).select(
+        whole_row(), count.asNondeterministic()(pieces).alias("counts")
+    )
     names = counted.schema["counts"].dataType.names
     return unpack_row(counted, **{name: F.col("counts")[name] for name in names})

@@ -84,7 +84,7 @@ def _remember(accepted: DataFrame, seeds: DataFrame, follow_speakers: bool) -> D
 
 
 def _log_batch(batch: DataFrame, label: str, log: VersionedTable, out: str) -> Arrivals:
-    checked, state = split_batch(batch)
+    checked, state = split_batch(log.spark, batch)
     rejected_requests(log.spark, out).write(request_rules.rejected(checked), label)
 
     unlogged = state.where(F.isnull("logged_no") | (F.col("first_no") < F.col("logged_no")))

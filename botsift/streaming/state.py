@@ -4,12 +4,12 @@ A streaming aggregation keeps, for each key, the times of the ``batches`` that t
 writes its keys' new values under its own time, so the last of those times says where to look.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.session import union_all
 from botsift.sources.versioned import VersionedTable
-from botsift.storage import materialize
+from botsift.storage import scratch_folder
 
 
 def batch_time() -> Column:
@@ -28,9 +28,15 @@ def with_state(rows: DataFrame, state: DataFrame) -> DataFrame:
     return union_all([rows.select(whole.alias("row")), state.select(whole.alias("state"))])
 
 
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A batch of ``with_state`` as its rows, and the state of the keys that they touch."""
-    batch, is_row = materialize(batch, "batch"), F.isnotnull("row")
+def split_batch(spark: SparkSession, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch of ``with_state`` as its rows, and the state of the keys that they touch.
+
+    Both are read through ``spark``, because a stateful stream's own session plans nothing
+    adaptively, and would run every later shuffle of a small batch at full width.
+    """
+    path = scratch_folder(spark, "batch")
+    batch.coalesce(spark.sparkContext.defaultParallelism).write.parquet(path)
+    batch, is_row = spark.read.schema(batch.schema).parquet(path), F.isnotnull("row")
     return batch.where(is_row).select("row.*"), batch.where(~is_row).select("state.*")
 
 

@@ -88,7 +88,7 @@ def start_dialog_stats(
     sums = VersionedTable(spark, f"{out}/summary_sums", schema, ("key",))
 
     def apply(batch: DataFrame, label: str) -> None:
-        arrived, touched = split_batch(batch)
+        arrived, touched = split_batch(spark, batch)
         if touched.isEmpty():
             return
         now = touched.first().now

@@ -122,7 +122,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     The digests show that every turn survived and the loss mask covers just the assistant's words.
     """
     template = chat_template.ChatTemplate()
-    paths = reply_trees.best_paths(reply_trees.as_chains(turns))
+    paths = reply_trees.conversation_paths(turns)
     read_back = chat_template.format_paths(paths, template).select(
         F.col("tree_id").alias("conv_id"),
         template.read_turns(F.col("formatted")).alias("turns"),

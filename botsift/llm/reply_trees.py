@@ -2,43 +2,31 @@
 
 Going up, every message joins its ancestor 1, 2, 4, ... steps away, and so learns its depth and the
 score of its path. Leaves are ranked by that score. Going through the same joins backwards unfolds
-each chosen leaf into its path. A depth of d takes 2 log d joins of ids and numbers, and the texts
-are fetched once at the end. Everything runs in Spark SQL.
+each chosen leaf into its path. A depth of d takes 2 log d joins of ids and numbers. The texts are
+shuffled once, at the end, straight to the task that formats them. Everything runs in Spark SQL.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsift.llm.frames import or_empty
-from botsift.operators.ordering import number_rows
-from botsift.operators.skew import salted_join
+from botsift.operators.ordering import Ordering, in_order
+from botsift.operators.skew import SplitGroups, salted_join, split_groups
 from botsift.session import union_all
 from botsift.storage import materialize
 
-
-def as_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id, turn, role, text`` as trees in which each replies to the one before.
-
-    Null turns come last. Equal turns are ordered by role, then text, and repeated rows all stay.
-    """
-    rows = turns.select(
-        F.col("conv_id").alias("tree_id"),
-        F.isnull("turn").alias("unnumbered"),
-        "turn",
-        *(or_empty(name).alias(name) for name in ("role", "text")),
-    )
-    numbered = number_rows(rows, ["tree_id"], ["unnumbered", "turn", "role", "text"], "message_id")
-    parent = F.nullifzero(F.col("message_id") - 1).alias("parent_id")
-    chains = numbered.select("tree_id", "message_id", parent, "role", "text")
-    return chains.withColumn("score", F.lit(0.0))
+_MESSAGE = ["tree_id", "message_id"]
+_STEP = ["tree_id", "branch", "path_score", "position", "message_id"]
+_LAST_TURN = 2**63 - 1
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.struct(score.alias("score"), "parent_id", "role", "text")
-    identified = messages.where(F.isnotnull("tree_id") & F.isnotnull("message_id"))
-    best = identified.groupBy("tree_id", "message_id").agg(F.max(content).alias("content"))
-    return best.select("tree_id", "message_id", "content.*")
+def _greatest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the row whose other columns are greatest, compared from left to right."""
+    greatest = F.max(F.struct(*rows.drop(*keys).columns)).alias("greatest")
+    return rows.groupBy(*keys).agg(greatest).select(*keys, "greatest.*")
 
 
 def _climb(messages: DataFrame) -> list[DataFrame]:
@@ -72,14 +60,47 @@ def _unfold(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Add a row for each ancestor of each leaf, whose distance is a sum of powers of two."""
     steps, path = leaves, leaves.drop("message_id", "position").columns
     for power, level in reversed(list(enumerate(levels[:-1]))):
-        jumps = level.where(F.isnotnull("up")).select("tree_id", "message_id", "up")
+        jumps = level.where(F.isnotnull("up")).select(*_MESSAGE, "up")
         here, higher = F.struct("message_id", "position"), F.col("position") - 2**power
         above = F.struct(F.col("up").alias("message_id"), higher.alias("position"))
-        steps = steps.join(jumps, ["tree_id", "message_id"], "left")
+        steps = steps.join(jumps, _MESSAGE, "left")
         steps = steps.select(*path, F.inline(F.array(here, above))).where(F.col("position") >= 0)
     return steps
 
 
+def _best_steps(links: DataFrame, branches: int) -> DataFrame:
+    """The messages on the best paths, from rows of ``tree_id, message_id, score, parent_id``."""
+    links = materialize(_greatest_rows(links, _MESSAGE), "links")
+    levels = _climb(links)
+    answered = links.select("tree_id", "parent_id").distinct().toDF(*_MESSAGE)
+    leaves = _finished(levels).join(answered, _MESSAGE, "left_anti")
+
+    mean = F.col("total") / F.col("depth")
+    best_first = Window.partitionBy("tree_id").orderBy(mean.desc(), F.desc("depth"), "message_id")
+    chosen = leaves.withColumn("branch", F.row_number().over(best_first))
+    chosen = chosen.where(F.col("branch") <= branches).select(
+        *_MESSAGE, "branch", mean.alias("path_score"), (F.col("depth") - 1).alias("position")
+    )
+    return _unfold(chosen, levels)
+
+
+def _with_contents(steps: DataFrame, trees: SplitGroups) -> DataFrame:
+    """Join each step to the rows of its message, and leave the result partitioned by tree.
+
+    A plain join would partition by message, and formatting would then shuffle the texts again. Of a
+    hot tree only the messages on a chosen path are gathered, after a join that spreads it evenly.
+    """
+    contents = trees.ordinary
+    if trees.hot is not None:
+        steps = materialize(steps, "steps")
+        contents = contents.unionByName(trees.hot.join(steps, _MESSAGE, "left_semi"))
+    places = steps.select(*_MESSAGE, F.struct("branch", "path_score", "position").alias("place"))
+    together = union_all([contents, places]).repartition("tree_id")
+    visits = F.collect_list("place").over(Window.partitionBy(*_MESSAGE))
+    visited = together.withColumn("visits", visits).where(F.isnull("place"))
+    return visited.select(*contents.columns, F.inline("visits"))
+
+
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """A row for each turn on the ``branches`` best paths of every tree.
 
@@ -92,16 +113,40 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     tree or message id, and messages that lead into a cycle, lie on no path. Of rows that share an
     id, the one with the highest score counts. No rows give no rows.
     """
-    messages = materialize(_distinct_messages(messages), "messages")
-    levels, key = _climb(messages), ["tree_id", "message_id"]
-    answered = messages.select("tree_id", "parent_id").distinct().toDF(*key)
-    leaves = _finished(levels).join(answered, key, "left_anti")
-
-    mean = F.col("total") / F.col("depth")
-    best_first = Window.partitionBy("tree_id").orderBy(mean.desc(), F.desc("depth"), "message_id")
-    chosen = leaves.withColumn("branch", F.row_number().over(best_first))
-    chosen = chosen.where(F.col("branch") <= branches).select(
-        *key, "branch", mean.alias("path_score"), (F.col("depth") - 1).alias("position")
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    rows = messages.select(*_MESSAGE, score.alias("score"), "parent_id", "role", "text")
+    rows = rows.dropna(subset=_MESSAGE)
+    steps = _best_steps(rows.drop("role", "text"), branches)
+    trees = split_groups(rows, ["tree_id"], text="text")
+    if trees.hot is not None:
+        trees = replace(trees, hot=_greatest_rows(trees.hot, _MESSAGE))
+    return _greatest_rows(_with_contents(steps, trees), _STEP).select(*_STEP, "role", "text")
+
+
+def _reply_to_previous(turns: DataFrame, ordering: Ordering) -> DataFrame:
+    """One link for each turn number, to the number before it."""
+    named = turns.withColumn("own", F.array(F.col("message_id").cast("string")))
+    parent = F.get("previous", 0).cast("long").alias("parent_id")
+    links = ordering.preceding_items(named, "own", 1, "previous")
+    links = links.select(*_MESSAGE, F.lit(0.0).alias("score"), parent)
+    return links.where(~F.col("parent_id").eqNullSafe(F.col("message_id")))
+
+
+def conversation_paths(turns: DataFrame) -> DataFrame:
+    """``best_paths`` for rows of ``conv_id, turn, role, text``, each a reply to the turn before.
+
+    Rows with the same turn are one message of the tree, but all stay, ordered by role and then
+    text. Null turns come last, and a null role or text is empty. Rows without a conversation are
+    left out, other columns are ignored, and no rows give no rows.
+    """
+    rows = turns.where(F.isnotnull("conv_id")).select(
+        F.col("conv_id").alias("tree_id"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("message_id"),
+        *(or_empty(name).alias(name) for name in ("role", "text")),
     )
-    turns = _unfold(chosen, levels).join(messages, key)
-    return turns.select("tree_id", "branch", "path_score", "position", "message_id", "role", "text")
+    numbers = split_groups(rows.select(*_MESSAGE), ["tree_id"])
+    steps = _best_steps(in_order(numbers, ["message_id"], _reply_to_previous), branches=1)
+    said = _with_contents(steps, split_groups(rows, ["tree_id"], text="text"))
+    along = Window.partitionBy("tree_id", "branch").orderBy("position", "role", "text")
+    position = F.row_number().over(along).cast("long") - 1
+    return said.withColumn("position", position).select(*_STEP, "role", "text")

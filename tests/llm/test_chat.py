@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from botsift.llm.chat_template import ChatTemplate, format_paths
 from botsift.llm.queries import conversation_digests
-from botsift.llm.reply_trees import best_paths
+from botsift.llm.reply_trees import best_paths, conversation_paths
 from botsift.session import local_frame
 from tests.support import assert_same_rows
 
@@ -43,7 +43,7 @@ def test_best_paths_match_brute_force(spark, any_group_size):
     assert_same_rows(found, brute_force(messages, 3))
 
 
-def test_cycles_nulls_repeats_and_clashing_columns(spark):
+def test_cycles_nulls_repeats_and_clashing_columns(spark, any_group_size):
     messages = [
         (1, 1, None, "user", "question", None),
         (1, 2, 1, "assistant", "worse", math.nan),
@@ -121,3 +121,19 @@ def test_digests_of_odd_and_very_long_conversations(spark):
     expected = [(i, *digests(chat)) for i, chat in chats.items()]
     assert_same_rows(conversation_digests(rows).drop("formatted_chars"), expected)
     assert conversation_digests(rows.limit(0)).collect() == []
+
+
+def test_tied_turns_of_a_hot_conversation_all_stay_in_order(spark, hot_groups):
+    chat = [(-4, "a"), (0, "b"), (0, "b"), (0, "b"), (0, "c"), (9, "d"), (None, "e"), (None, "f")]
+    rows = [(1, turn, "user", text) for turn, text in chat[::-1]] + [(None, 0, "user", "nowhere")]
+    paths = conversation_paths(local_frame(spark, rows, TURNS).withColumn("place", F.lit(1)))
+    assert_same_rows(paths.select("position", "text"), list(enumerate("abbbcdef")))
+
+
+def test_formatting_needs_no_shuffle_after_the_one_that_fetches_the_texts(spark):
+    messages = local_frame(spark, [(1, 1, None, "user", "hello", 1.0)], MESSAGES)
+    turns = local_frame(spark, [(1, 0, "user", "hello")], TURNS)
+    for paths in (best_paths(messages), conversation_paths(turns)):
+        plan = format_paths(paths)._jdf.queryExecution().executedPlan().toString()
+        above_the_texts = plan[: plan.index("LocalTableScan")]
+        assert above_the_texts.count("Exchange") == 1

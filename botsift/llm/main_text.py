@@ -16,8 +16,11 @@ from botsift.llm.frames import for_python, or_empty, unpack_row, whole_row
 from botsift.llm.markup import Element, Line, text_lines
 
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-# How many times its length the text under the page's title counts in choosing the main hill.
+# How many times its length a text counts in choosing the main hill: under the page's title, in a
+# box that is named as the content, and in such a box that also holds the title.
 _TITLE_WEIGHT = 4
+_CONTENT_WEIGHT = 2
+_TITLED_CONTENT_WEIGHT = 25
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,7 @@ class _Hill:
     chars: int
     box: tuple
     has_title: bool
+    weight: int
 
 
 def _is_menu(line: Line) -> bool:
@@ -56,6 +60,12 @@ def _box(block: Element) -> tuple:
     return block.layout, None
 
 
+def _weight(block: Element) -> int:
+    if block.in_titled_content:
+        return _TITLED_CONTENT_WEIGHT
+    return _CONTENT_WEIGHT if block.in_content else 1
+
+
 def _column(lines: list[Line], window: int) -> list[Line | None]:
     """The lines, with a blank for each that is clutter and a window of blanks between boxes."""
     column, box = [], None
@@ -80,7 +90,8 @@ def _hills(column: list[Line | None], window: int) -> list[_Hill]:
             start, stop = filled[0], filled[-1] + 1
             peak, chars = max(sums[start:stop]), passed[stop] - passed[start]
             has_title = any(column[at].block.tag == "h1" for at in filled)
-            hills.append(_Hill(start, stop, peak, chars, _box(column[start].block), has_title))
+            first = column[start].block
+            hills.append(_Hill(start, stop, peak, chars, _box(first), has_title, _weight(first)))
     return hills
 
 
@@ -92,6 +103,19 @@ def _continues(hill: _Hill, main: _Hill) -> bool:
     return box.names == main_box.names or 2 * hill.chars >= main.chars
 
 
+def _parts(hills: list[_Hill], main: _Hill, surge: float) -> list[_Hill]:
+    """The hills of the main one's box, and the surges that continue it.
+
+    If the article surges in several boxes of one name, the low hills in such boxes are its too.
+    """
+    others = [hill for hill in hills if hill.box != main.box and _continues(hill, main)]
+    joined = {hill for hill in others if hill.peak >= surge}
+    namesakes = {hill for hill in others if hill.box[0].names == main.box[0].names != ""}
+    if joined & namesakes:
+        joined |= namesakes
+    return [hill for hill in hills if hill.box == main.box or hill in joined]
+
+
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The lines from the article's first surge to its last dive."""
     column = _column(text_lines(html), blocks.lines)
@@ -104,9 +128,8 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     }
     titled = {hill for hill in hills if hill.has_title}
     titled |= {hill for hill, title in title_of.items() if title.stop - title.start == 1}
-    main = max(hills, key=lambda hill: hill.chars * (_TITLE_WEIGHT if hill in titled else 1))
-    surge = max(blocks.surge_chars, blocks.surge_share * main.peak)
-    parts = [h for h in hills if h.box == main.box or (h.peak >= surge and _continues(h, main))]
+    main = max(hills, key=lambda h: h.chars * h.weight * (_TITLE_WEIGHT if h in titled else 1))
+    parts = _parts(hills, main, max(blocks.surge_chars, blocks.surge_share * main.peak))
     start = title_of.get(parts[0], parts[0]).start
     return "\n".join(line.text for line in column[start : parts[-1].stop] if line)
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 
 # Elements that arrange a page, other elements that start a line, and those without content.
@@ -19,13 +20,23 @@ _CLUTTER_TAGS = frozenset(
     "select svg template video".split()
 )
 _CLUTTER_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply respond share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle alert aside complementary consent contentinfo copyright dialog disclaimer "
+    "discussion disqus foot gdpr header masthead modal navbar navigation notice notification "
+    "pagination paywall popup promo recommended related replies reply respond share sharing signup "
+    "social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
+# These are clutter even when run together with another word, as in "commentlist" or "topnav".
+_CLUTTER_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar|^menu|menu$|nav$"
+)
+# What a box of clutter says in its first line.
+_CLUTTER_LABEL = re.compile(
+    r"(?i)[\W\d]*+(?:(?:reader |user )?(?:comments?|replies)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|(?P<advert>advert(?:isement)?s?|sponsored))[\W\d]*+"
+)
+# Tags and names of an article, and of any box for a page's own content.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -43,6 +54,10 @@ _HIDDEN = re.compile(
 )
 
 
+def _words_of(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE.sub("", names)))) if names else set()
+
+
 class Element:
     """An element of a page, with what its ancestors and its content say about it."""
 
@@ -53,11 +68,16 @@ class Element:
         self.article = self if tag == "article" else parent and parent.article
         goes_on = tag == "section" and parent.layout.has_lines
         self.layout = self if parent is None or (tag in _LAYOUT and not goes_on) else parent.layout
+        # Within preformatted text, class names such as "comment" only colour source code.
+        self.words = _words_of("" if self.block.tag == "pre" else names)
+        self.is_content = tag in _CONTENT_WORDS or not self.words.isdisjoint(_CONTENT_WORDS)
+        self.in_content = self.is_content or bool(parent and parent.in_content)
         self.in_link = bool(parent and parent.in_link)
         self.muted = bool(parent and parent.muted)
-        self.is_clutter = self.has_blocks = self.has_lines = False
-        self.holds_title, self.holds_landmark = tag in ("h1", "main"), False
-        self.chars = 0
+        self.is_clutter = self.has_blocks = self.has_lines = self.holds_landmark = False
+        self.holds_title = tag in ("h1", "main")
+        self.holds_article = self.in_titled_content = False
+        self.chars = self.first_line = 0
 
 
 class Line:
@@ -68,13 +88,11 @@ class Line:
 
 
 def _is_clutter(element: Element, attributes: str) -> bool:
-    # Within preformatted text, class names such as "comment" only colour source code.
-    names = "" if element.block.tag == "pre" else _DESCRIPTIVE.sub("", element.names)
-    words = set(map(str.lower, _NAME_WORD.findall(names)))
-    signs = words & _CLUTTER_WORDS | {element.tag} & _CLUTTER_TAGS
+    signs = element.words & _CLUTTER_WORDS | {element.tag} & _CLUTTER_TAGS
+    signs.update(filter(_CLUTTER_STEMS.search, element.words))
     if signs == {"header"}:
         heads_text = element.tag in _HEADINGS or element.layout.tag == "main"
-        return not (heads_text or element.article or words & _ARTICLE_WORDS)
+        return not (heads_text or element.article or element.words & _ARTICLE_WORDS)
     is_comment = element.tag == "article" and element.parent.article
     return bool(signs or is_comment or _HIDDEN.search(attributes))
 
@@ -111,7 +129,7 @@ class _Reader:
         if tag in _VOID or tag in ("html", "head", "body") or attributes[-2:] in ("/", " /", '"/'):
             return
         element = Element(tag, self.current, " ".join(_NAMES.findall(attributes)))
-        element.is_clutter = _is_clutter(element, attributes)
+        element.is_clutter, element.first_line = _is_clutter(element, attributes), len(self.lines)
         element.muted |= element.is_clutter and not element.is_block
         if tag == "a" and "href" in attributes.lower():
             element.in_link = True
@@ -131,20 +149,40 @@ class _Reader:
                 break
 
 
-def _settle_clutter(elements: list[Element]) -> None:
-    """Clear the elements that only wrap the page, and mark everything inside the others."""
+def _labelled_boxes(lines: list[Line], page: Element) -> Iterator[Element]:
+    """The boxes that open with a line such as "3 comments". An advert is never most of a page."""
+    for number, line in enumerate(lines):
+        if label := _CLUTTER_LABEL.fullmatch(line.text):
+            box = line.block
+            while box.parent and box.first_line == number and box.tag not in _LAYOUT:
+                box = box.parent
+            is_too_large = label["advert"] and 2 * box.chars > page.chars
+            if box.parent and box.first_line == number and not is_too_large:
+                yield box
+
+
+def _settle_clutter(elements: list[Element], lines: list[Line]) -> None:
+    """Clear the elements that only wrap the article, and mark everything inside the others."""
     page, *inner = elements
     for element in reversed(inner):
+        element.holds_article |= element.holds_title and element.tag in ("article", "main")
         parent = element.parent
         parent.chars += element.chars
         parent.holds_title |= element.holds_title
+        parent.holds_article |= element.holds_article
         parent.holds_landmark |= element.holds_landmark or element.tag in ("nav", "footer")
+    for box in _labelled_boxes(lines, page):
+        box.is_clutter |= not (box.holds_title or box.is_content)
+    titles = sum(element.tag == "h1" and bool(element.article) for element in inner)
     for element in inner:
         share = element.chars / max(1, page.chars)
         wraps = (element.holds_title and share > 0.6) or (element.holds_landmark and share > 0.95)
+        wraps |= element.holds_article and titles <= 1
         may_wrap = element.tag == "form" or element.tag not in _CLUTTER_TAGS
         element.is_clutter &= not (wraps and may_wrap)
         element.is_clutter |= element.parent.is_clutter
+        is_titled_content = element.is_content and element.holds_title
+        element.in_titled_content = is_titled_content or element.parent.in_titled_content
 
 
 def text_lines(html: str) -> list[Line]:
@@ -160,5 +198,5 @@ def text_lines(html: str) -> list[Line]:
             reader.start(tag.lower(), attributes)
     reader.text(html[position:])
     reader.end_line()
-    _settle_clutter(reader.elements)
+    _settle_clutter(reader.elements, reader.lines)
     return reader.lines

@@ -50,6 +50,30 @@ LAYOUTS = {
     "divs as paragraphs": f"{MENU}<div>{ARTICLE.replace('p>', 'div>')}</div><div>{ASIDE}</div>",
     "in one form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div><footer>{ASIDE}</footer></form>",
     "no end tags": f"<nav>{MENU}</nav><div>{ARTICLE.replace('</p>', '')}<footer>{ASIDE}",
+    "names run together": (
+        f"<div>{ARTICLE}<ol class=commentlist><li>{LONG_COMMENT}</ol>"
+        f"<p id=sitefooter>{ASIDE}<p class=cookiebar>{ASIDE}</div>"
+    ),
+    "comments under a heading": (
+        f"<div>{ARTICLE}</div><div><h3>2 Comments</h3><p>{LONG_COMMENT}<p>{ASIDE}</div>"
+    ),
+    "labelled boxes in the article": (
+        f"<article><h1>Title</h1><div><small>Advertisement</small><p>{ASIDE}</div>{BODY}"
+        f"<section><h2>Reader comments (1)</h2><p>{LONG_COMMENT}</section></article>"
+    ),
+    "article named like clutter": (
+        f'<div class="content-sidebar-wrap"><article class="comments-open">{ARTICLE}</article>'
+        f'</div><div id="comments"><p>{LONG_COMMENT}</p></div>'
+    ),
+    "a box for each paragraph": (
+        f"<div>{ASIDE}</div><div><h1>Title</h1>"
+        + re.sub("<(p|h2)>.*?</(p|h2)>", r'<div class="b">\g<0></div>', BODY)
+        + f"<div><p>{ASIDE}</p></div></div>"
+    ),
+    "rows of a grid": "".join(
+        f'<div class="row">{part}</div>' for part in (f"<p>{ASIDE}", ARTICLE, f"<p>{ASIDE}")
+    ),
+    "a label above the article": f"<div><div>Advertisement</div>{ARTICLE}</div>",
 }
 
 
@@ -59,6 +83,28 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(f"{head}{LAYOUTS[layout]}</body></html>") == WANTED
 
 
+@pytest.mark.parametrize(
+    ("article", "text"),
+    [
+        ("<article><h1>Title</h1><p>Yes.</p></article>", "Title\nYes."),
+        ('<div role="main"><h1>Title</h1><div><p>Not quite.</p></div></div>', "Title\nNot quite."),
+        (f'<div class="post-content"><p>{SECOND}</p></div>', SECOND),
+    ],
+)
+def test_a_short_article_that_markup_names_beats_a_longer_box(article, text):
+    assert main_text(f"<div><div><p>{FIRST}</p></div></div>{article}") == text
+
+
+def test_a_notice_under_the_name_of_the_site_does_not_beat_the_article():
+    top = f"<div><h1>Site</h1></div><div><p>{ASIDE}</p></div>"
+    assert main_text(f'<div id="main">{top}<div>{BODY}</div></div>') == WANTED.partition("\n")[2]
+
+
+def test_a_teaser_does_not_beat_the_article():
+    teasers = f"<div><article><h2>Next</h2><p>{ASIDE}</p></article></div>"
+    assert main_text(f"{teasers}<div>{ARTICLE}</div>") == WANTED
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -79,7 +125,11 @@ def test_markup_references_and_white_space(html, text):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<", "<a ", '<a b="', "<div>x", "<b>x</i>", "<!--", "<script ", "<div><p>x</div>"]
+    "piece",
+    [
+        "<", "<a ", '<a b="', "<div>x", "<b>x</i>", "<!--", "<script ", "<div><p>x</div>",
+        "<ul>comments",
+    ],
 )
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()

@@ -37,9 +37,12 @@ def attach_labels(messages: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def speaker_totals(
-    messages: DataFrame, labels: DataFrame, keys: Sequence[str] = SPEAKER
+    messages: DataFrame, labels: DataFrame, keys: Sequence[str] = SPEAKER, copies: Column | int = 1
 ) -> DataFrame:
-    """One row per participant found on either side, with sums over their messages and labels."""
+    """One row per participant found on either side, with sums over their messages and labels.
+
+    Each row of ``labels`` stands for ``copies`` equal labels.
+    """
     text = F.col("text")
     punctuated = reduce(operator.or_, [text.contains(mark) for mark in PUNCTUATION])
     said = with_speakers(messages).select(
@@ -49,8 +52,9 @@ def speaker_totals(
         F.length(text).alias("num_chars"),
         punctuated.cast("int").alias("num_punctuated"),
     )
-    labelled = labels.select(*keys, "is_bot", F.lit(1).alias("num_labels"))
-    both = said.unionByName(labelled.withColumns(class_indicators()), allowMissingColumns=True)
+    labelled = labels.select(*keys, "is_bot", F.lit(copies).alias("num_labels"))
+    by_class = {name: each * F.col("num_labels") for name, each in class_indicators().items()}
+    both = said.unionByName(labelled.withColumns(by_class), allowMissingColumns=True)
     summed = ("num_rows", *_SUMS, "num_labels", "bots", "humans")
     return (
         both.dropna(subset=list(keys))
@@ -64,10 +68,13 @@ def speaker_totals(
 
 
 def dialog_totals(
-    messages: DataFrame, labels: DataFrame, dialog: Sequence[str] = ("dialog_id",)
+    messages: DataFrame,
+    labels: DataFrame,
+    dialog: Sequence[str] = ("dialog_id",),
+    copies: Column | int = 1,
 ) -> DataFrame:
     """The sums behind ``dialog_stats``. Those of separate batches can be added up."""
-    speakers = speaker_totals(messages, labels, (*dialog, "participant_index"))
+    speakers = speaker_totals(messages, labels, (*dialog, "participant_index"), copies)
     paired = speakers.where((F.col("num_rows") > 0) & (F.col("num_labels") > 0))
     pairs = paired.withColumns({name: F.col(name) * F.col("num_labels") for name in _SUMS})
     return add_up_totals(pairs, dialog)

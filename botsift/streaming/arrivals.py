@@ -5,7 +5,6 @@ heard. Ids must be unique for ever and late messages must count, so nothing in i
 that reached the log in another way are fed to it once, as *seeds*.
 """
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,15 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from botsift import storage
 from botsift.operators import requests as request_rules
 from botsift.operators.message_log import first_offers
 from botsift.schemas import SPEAKER
 from botsift.sources.versioned import VersionedTable
 from botsift.streaming.running import StreamOptions, checkpoint_folder
-from botsift.streaming.state import batch_time, previous_batch, split_batch, with_state
+from botsift.streaming.state import batch_time, previous_batch, seed_stream, split_batch, with_state
 
-_SEEDS = "id string, dialog_id string, participant_index int, request_no bigint"
 _LOWEST_NUMBER = -(2**63)
 
 
@@ -50,13 +47,9 @@ def rejected_requests(spark: SparkSession, out: str) -> VersionedTable:
 
 def _seeds(log: VersionedTable, out: str, name: str) -> DataFrame:
     """The log's ids as a stream, listed anew only if another writer has added to it."""
-    spark, folder = log.spark, f"{checkpoint_folder(out, name)}/seeds"
+    ids = log.read().select("id", *SPEAKER, "request_no")
     version = log.last_write_outside(f"{name}-")
-    if not storage.matching_paths(spark, f"{folder}/{version}-*/_SEEDED"):
-        path = f"{folder}/{version}-{uuid.uuid4().hex}"
-        log.read().select("id", *SPEAKER, "request_no").write.parquet(path)
-        storage.touch(spark, f"{path}/_SEEDED")
-    return spark.readStream.schema(_SEEDS).parquet(f"{folder}/*")
+    return seed_stream(ids, checkpoint_folder(out, name), version).drop("edition")
 
 
 def _remember(accepted: DataFrame, seeds: DataFrame, follow_speakers: bool) -> DataFrame:

@@ -4,12 +4,14 @@ A streaming aggregation keeps, for each key, the times of the ``batches`` that t
 writes its keys' new values under its own time, so the last of those times says where to look.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.session import union_all
 from botsift.sources.versioned import VersionedTable
-from botsift.storage import scratch_folder
+from botsift.storage import matching_paths, scratch_folder, touch
 
 
 def batch_time() -> Column:
@@ -22,6 +24,21 @@ def previous_batch() -> Column:
     return F.array_max(F.array_remove("batches", F.col("now")))
 
 
+def seed_stream(rows: DataFrame, checkpoint: str, version: object) -> DataFrame:
+    """A table as a stream that feeds it to a state store, so that no batch need scan it.
+
+    A start feeds it again, as the next ``edition``, only if its ``version`` has changed.
+    """
+    spark, folder = rows.sparkSession, f"{checkpoint}/seeds"
+    latest = len(matching_paths(spark, f"{folder}/*/_SEEDED"))
+    rows = rows.withColumn("edition", F.lit(latest + 1))
+    if not matching_paths(spark, f"{folder}/{latest}_{version}_*/_SEEDED"):
+        path = f"{folder}/{latest + 1}_{version}_{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        touch(spark, f"{path}/_SEEDED")
+    return spark.readStream.schema(rows.schema).parquet(f"{folder}/*")
+
+
 def with_state(rows: DataFrame, state: DataFrame) -> DataFrame:
     """One stream of some rows and of an aggregation over them. The rows bypass the state store."""
     whole = F.struct("*")

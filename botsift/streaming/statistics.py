@@ -10,15 +10,17 @@ from botsift.operators import analysis, monitoring
 from botsift.operators import runs as run_rules
 from botsift.operators.messages import of_dataset
 from botsift.operators.requests import validate
+from botsift.schemas import SPEAKER
 from botsift.session import union_all
 from botsift.sources.tables import read_table
 from botsift.sources.versioned import VersionedTable
 from botsift.storage import materialize
-from botsift.streaming.running import StreamOptions, output_folder
+from botsift.streaming.running import StreamOptions, checkpoint_folder, output_folder
 from botsift.streaming.starts import Serving, registry_of
 from botsift.streaming.state import (
     batch_time,
     previous_batch,
+    seed_stream,
     split_batch,
     with_state,
     write_in_batch,
@@ -75,12 +77,28 @@ def summary_table(spark: SparkSession, out: str) -> VersionedTable:
     return VersionedTable(spark, f"{out}/corpus_summary", schema)
 
 
+def _remember_dialogs(messages: DataFrame, labels: DataFrame, checkpoint: str) -> DataFrame:
+    """For each dialog its counted ``labels``, and the ``batches`` that brought it messages."""
+    labels = labels.select(*SPEAKER, "is_bot").dropna(subset=list(SPEAKER))
+    digest = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))
+    counted = F.collect_list(F.struct("participant_index", "is_bot", "count")).alias("labels")
+    by_dialog = labels.groupBy(labels.columns).count().groupBy("dialog_id").agg(counted)
+    seeds = seed_stream(by_dialog, checkpoint, labels.agg(digest).first()[0])
+    rows = union_all([messages.select("dialog_id"), seeds]).withColumn("now", batch_time())
+    return rows.groupBy("dialog_id").agg(
+        F.max("now").alias("now"),
+        F.collect_set(F.when(F.isnull("edition"), F.col("now"))).alias("batches"),
+        F.max_by("labels", "edition").alias("labels"),
+    )
+
+
 def start_dialog_stats(
     messages: DataFrame, labels: DataFrame, out: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Add each batch's sums to those of its dialogs, and apply the change to the corpus summary.
 
-    The state store knows which batch last wrote each dialog, so only those writes are read back.
+    The state store knows each dialog's labels and which batch last wrote it, so a batch reads only
+    those writes. Labels that are new or changed at a restart apply to the messages from then on.
     """
     spark, dialogs = labels.sparkSession, _dialogs_table(labels.sparkSession, out)
     no_sums = analysis.summary_sums(analysis.stats_from_totals(dialogs.read(only=())))
@@ -89,13 +107,14 @@ def start_dialog_stats(
 
     def apply(batch: DataFrame, label: str) -> None:
         arrived, touched = split_batch(spark, batch)
+        touched = touched.where(F.array_contains("batches", F.col("now")))
         if touched.isEmpty():
             return
-        now = touched.first().now
+        now, own_labels = touched.first().now, touched.select("dialog_id", F.inline("labels"))
         touched = touched.select("dialog_id", previous_batch().alias("batch"))
         written = written_in(dialogs, touched.select("batch"))
         earlier = materialize(written.join(touched, touched.columns).drop("batch"), "totals")
-        added = analysis.dialog_totals(arrived, labels.join(touched, "dialog_id", "left_semi"))
+        added = analysis.dialog_totals(arrived, own_labels, copies=F.col("count"))
         current = materialize(analysis.add_up_totals(earlier.unionByName(added)), "totals")
         write_in_batch(dialogs, current, now)
 
@@ -106,8 +125,7 @@ def start_dialog_stats(
         sums.write(totals.withColumn("key", F.lit(0)), label)
         summary_table(spark, out).replace(analysis.summary_from_sums(sums.read()))
 
-    timed = messages.select("dialog_id", batch_time().alias("now")).groupBy("dialog_id")
-    state = timed.agg(F.max("now").alias("now"), F.collect_set("now").alias("batches"))
+    state = _remember_dialogs(messages, labels, checkpoint_folder(out, "dialog_stats"))
     return options.start_batches(with_state(messages, state), apply, out, "dialog_stats")
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from botsift.errors import ModelUnavailableError
 from botsift.plans import analysis_sql, traffic_sql
@@ -125,6 +126,30 @@ def test_corpus_summary_is_refreshed(spark, small_data, tmp_path):
     assert_matches_sql(summary, small_data, analysis_sql.CORPUS_SUMMARY)
 
 
+def test_batches_read_no_labels_and_a_restart_takes_up_changed_ones(spark, tmp_path, monkeypatch):
+    writes_from_labels, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, path, **options):
+        if any("/train_labels" in file for file in writer._df.inputFiles()):
+            writes_from_labels.append(path)
+        write(writer, path, **options)
+
+    def totals():
+        stats = statistics.stream_dialog_stats(spark, data, f"{tmp_path}/out", FILE_BY_FILE)
+        return stats.select("num_messages", "has_bot")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    # A made-up dialog, in which at first only one participant has a label, and that twice.
+    exchange = [("d", "train", 0, 0, "0", "hi"), ("d", "train", 1, 1, "1", "hello")]
+    data = deliver(tmp_path, dialog_messages=exchange, train_labels=[("d", 0, 0, 1, 1.0)] * 2)
+    deliver(data, dialog_messages=exchange)
+    assert_same_rows(totals(), [(4, 0)])
+    assert_same_rows(totals(), [(4, 0)])
+    assert len(writes_from_labels) == 1
+    deliver(data, dialog_messages=exchange, train_labels=[("d", 1, 1, 1, 1.0)])
+    assert_same_rows(totals(), [(7, 1)])
+
+
 def test_without_a_model_only_the_gateway_keeps_answering(spark, tmp_path):
     # A made-up request and its retry.
     data = deliver(tmp_path, incoming_messages=[(1, at(0), body(1)), (2, at(1), body(1))])

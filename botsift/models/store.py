@@ -62,16 +62,17 @@ def model_from_weights(
 ) -> Model | None:
     """Load the weight rows of one model, or None if there are none.
 
-    A model within ``MAX_BROADCAST_TERMS`` is held in memory. A larger one stays distributed.
+    A model within ``MAX_BROADCAST_TERMS`` is held in memory. A larger one stays distributed,
+    unless it has a kernel, which needs all terms at hand just as it did when it was fitted.
     """
     most_rows = settings.MAX_BROADCAST_TERMS + 1
     weights = weights.select("term", "idf", "coef")
-    fetched = weights.limit(most_rows + 1).toArrow()
+    fetched = (weights if kernel_fields else weights.limit(most_rows + 1)).toArrow()
     if fetched.num_rows == 0:
         return None
     if any(column.null_count for column in fetched.columns):
         raise ModelUnavailableError("the weights lack terms or numbers")
-    if fetched.num_rows <= most_rows:
+    if kernel_fields or fetched.num_rows <= most_rows:
         return Classifier.from_weights(fetched, ngram_range=ngram_range, **kernel_fields)
     is_intercept = F.col("term") == INTERCEPT
     summary = weights.agg(F.count_if(~is_intercept), total(F.when(is_intercept, F.col("coef"))))

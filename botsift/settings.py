@@ -12,7 +12,7 @@ MODEL_CLASSES = ("logreg", "svc")
 NgramRange = tuple[int, int]
 WORDS_AND_PAIRS: NgramRange = (1, 2)
 
-# The most terms that a vocabulary or model may have to be copied to every executor.
+# The most terms that a stored linear model may have to be copied to every executor.
 MAX_BROADCAST_TERMS = 2_000_000
 
 
@@ -46,7 +46,7 @@ class Consensus:
 
 @dataclass(frozen=True)
 class Features:
-    """Which terms become TF-IDF features."""
+    """Which terms become TF-IDF features. Every task of a fit holds all ``max_features`` terms."""
 
     max_features: int = 40_000
     min_df: int = 2
@@ -55,8 +55,8 @@ class Features:
     def __post_init__(self) -> None:
         if not 1 <= self.ngram_range[0] <= self.ngram_range[1]:
             raise ValueError(f"ngram_range must rise from 1 or more, not {self.ngram_range}")
-        if not 1 <= self.max_features <= MAX_BROADCAST_TERMS:
-            raise ValueError(f"max_features must lie between 1 and {MAX_BROADCAST_TERMS}")
+        if self.max_features < 1:
+            raise ValueError(f"max_features must be at least 1, not {self.max_features}")
 
     @property
     def ngram_label(self) -> str:

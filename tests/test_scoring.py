@@ -135,6 +135,18 @@ def test_model_may_lack_an_intercept_or_terms(spark, weights):
     assert_same_rows(scored, [(text, probability_of(text, weights)) for text in TEXTS])
 
 
+def test_a_saved_kernel_model_of_any_size_keeps_its_kernel(spark, tmp_path, monkeypatch):
+    landmark = SparseRows(1, np.array([0]), np.array([0]), np.array([1.0]))
+    kernel = {"kernel": RadialKernel(0.5, landmark), "kernel_coef": np.array([0.2, 3.0])}
+    model = replace(model_of(spark, WEIGHTS), **kernel)
+    save_model(spark, model, f"{tmp_path}/model")
+    monkeypatch.setattr(settings, "MAX_BROADCAST_TERMS", 2)
+    assert settings.Features(max_features=model.num_terms).max_features == 5
+    loaded = load_model(spark, f"{tmp_path}/model")
+    rows = local_frame(spark, [(text,) for text in TEXTS], "text string")
+    assert_same_rows(scoring.score_texts(rows, loaded), scoring.score_texts(rows, model), 0)
+
+
 def test_one_half_counts_as_a_bot_and_ties_go_to_the_lower_index(spark):
     rows = [(f"m{index}", "", "d", index, at(0)) for index in (3, -1, 2)]
     verdicts = monitoring.verdicts(

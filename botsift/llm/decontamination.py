@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from botsift.functions.parsing import with_value
 from botsift.llm.frames import lookup, or_empty, spread, store
+from botsift.llm.sieve import sparse_lookup
 from botsift.storage import materialize
 
 # Min-hashes beyond those an item may lose. A candidate needs this many hits, not just a lucky one.
@@ -125,15 +126,15 @@ def find_leaks(
     widths = sorted({partition.width for partition in partitions}) or [shingle_words]
 
     probes = _exploded(spread(docs), widths, lambda words, n: _probes(words, n, partitions), "hash")
-    hit = lookup(probes, sketches, ["hash"], skewed=True).groupBy("doc_id", "item", "hits")
+    hit = sparse_lookup(probes, sketches, ["hash"], skewed=True).groupBy("doc_id", "item", "hits")
     hit = hit.agg(F.count_distinct("hash").alias("found")).where(F.col("found") >= F.col("hits"))
     candidates = store(hit.select("doc_id", "item"), "candidates")
 
-    suspects = lookup(docs, candidates, ["doc_id"], "left_semi")
+    suspects = sparse_lookup(docs, candidates, ["doc_id"], "left_semi")
     present = _exploded(suspects, widths, lambda words, n: _runs(words, n, _phrase), "shingle")
     sought = shingles.join(candidates.rows.select("item").distinct(), "item")
     sought = store(sought.select("item", "shingle", "size", "needed"), "sought")
-    present = lookup(present, sought, ["shingle"], "left_semi", skewed=True).distinct()
+    present = sparse_lookup(present, sought, ["shingle"], "left_semi", skewed=True).distinct()
     wanted = lookup(candidates.rows, sought, ["item"], skewed=True)
     shared = wanted.join(present, ["doc_id", "shingle"]).groupBy("doc_id", "item", "size", "needed")
     leaks = materialize(shared.count().where(F.col("count") >= F.col("needed")), "leaks")
@@ -151,4 +152,4 @@ def find_leaks(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
     leaking = store(find_leaks(docs, benchmark, **settings).select("doc_id").distinct(), "leaking")
-    return lookup(docs, leaking, ["doc_id"], "left_anti").to(docs.schema)
+    return sparse_lookup(docs, leaking, ["doc_id"], "left_anti").to(docs.schema)

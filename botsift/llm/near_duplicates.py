@@ -24,6 +24,7 @@ from botsift.llm import batches, set_sketch
 from botsift.llm.batches import to_numpy
 from botsift.llm.components import LINKS, connected_components
 from botsift.llm.frames import Stored, for_python, lookup, store
+from botsift.llm.sieve import sparse_lookup
 from botsift.storage import materialize
 
 _BYTES_AT_A_TIME = 1 << 19
@@ -177,7 +178,7 @@ def _bucket_members(sets: DataFrame, how: Similarity) -> DataFrame:
     bands = bands.select(bucket.alias("bucket"), "id", "size", "copies")
 
     shared = bands.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = lookup(bands, store(shared, "buckets"), ["bucket"], "left_semi", skewed=True)
+    members = sparse_lookup(bands, store(shared, "buckets"), ["bucket"], "left_semi", skewed=True)
     return materialize(members, "members")
 
 
@@ -256,7 +257,7 @@ def _components(texts: DataFrame, sets: DataFrame, how: Similarity) -> Stored:
     members = _bucket_members(sets, how)
     # The corpus is joined only once, to set aside the texts that either pass may need.
     involved = store(members.select("id").distinct(), "involved")
-    texts = materialize(lookup(texts, involved, ["id"], "left_semi"), "texts")
+    texts = materialize(sparse_lookup(texts, involved, ["id"], "left_semi"), "texts")
 
     known = connected_components(_confirmed_links(texts, _visits_to_pivots(members, how), how))
     still_open = _open_members(members, known, math.ceil(how.block_shingles / _SET_OVERHEAD))
@@ -302,7 +303,7 @@ def drop_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> Dat
     by_id = near_duplicate_groups(docs, how).where(F.isnotnull("doc_id")).groupBy("doc_id")
     verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     special = store(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")
-    result = lookup(docs, special, ["doc_id"], "left_anti")
+    result = sparse_lookup(docs, special, ["doc_id"], "left_anti")
     if not (repeated := special.rows.where("kept")).isEmpty():
         result = result.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return result.to(docs.schema)

@@ -54,7 +54,7 @@ def test_leaks_on_both_sides_of_the_threshold_match_brute_force(spark, any_plan)
     assert_same_rows(found, expected)
 
 
-def test_clean_rows_stay_with_all_their_columns(spark):
+def test_clean_rows_stay_with_all_their_columns(spark, any_plan):
     item = prose(20, 1)
     rows = [
         (1, f"before {item} after"), (2, prose(30, 2)), (2, prose(30, 2)), (3, None), (None, "")

@@ -115,7 +115,7 @@ def test_odd_texts_with_five_word_shingles(spark, hard_corpus):
     )
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, any_plan):
     text = prose(200, 1)
     rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (7, None), (8, None), (None, text)]
     extra = [F.lit(name).alias(name) for name in ("kept", "rows", "id", "a.b")]

@@ -27,6 +27,8 @@ _FEATURE_BITS = 16
 # All centroids together have at most this many numbers, 64 MB. Many languages share fewer features.
 _MODEL_NUMBERS = 1 << 24
 _KMEANS_STEPS = 8
+# So many more texts are drawn, so that chance does not leave even a small sample short.
+_SPARES = 50
 # A cluster with less of its language than this is taken for noise.
 _SMALLEST_CLUSTER = 0.05
 
@@ -137,22 +139,23 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn languages from the columns ``text`` and ``lang``.
 
-    Each language is fitted on a repeatable sample of at most ``examples_per_language`` whole
-    texts. Rows with a null language or without a letter teach nothing, and copies count once.
-    Without any usable row the model knows no language.
+    Each language is fitted on a repeatable sample of ``examples_per_language`` whole texts, or on
+    all if it has fewer. Rows with a null language or without a letter teach nothing, and copies
+    count once. Without any usable row the model knows no language.
     """
-    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = store(labelled.groupBy("lang").count(), "language-sizes")
+    is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    labelled = labelled.select("lang", "text").where(is_usable)
+    distinct_texts = F.count_distinct(F.xxhash64("text")).alias("count")
+    sizes = store(labelled.groupBy("lang").agg(distinct_texts), "language-sizes")
     room = _MODEL_NUMBERS // max(1, sizes.count * centroids_per_language)
     bits = min(_FEATURE_BITS, max(1, room.bit_length() - 1))
 
     # A filter on the hash thins the texts out before any of them is shuffled.
     drawn = lookup(labelled, sizes, ["lang"]).withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    likely = drawn.where(F.col("draw") * F.col("count") <= 1.5 * examples_per_language)
+    likely = drawn.where(F.col("draw") * F.col("count") <= 1.5 * examples_per_language + _SPARES)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     sample = (
-        likely.where(F.col("text").rlike(r"\p{L}"))
-        .distinct()
+        likely.distinct()
         .withColumn("place", place)
         .where(F.col("place") <= examples_per_language)
         .repartition(cores(labelled.sparkSession))

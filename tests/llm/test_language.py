@@ -1,5 +1,7 @@
 """Language identification, on made-up languages that differ in their letters."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,20 @@ def model(spark):
     return fit_languages(local_frame(spark, rows + rows[:5] + mislabelled + useless, LABELLED))
 
 
+@pytest.fixture
+def examples(monkeypatch):
+    """How many examples each language has been fitted on."""
+    counts, assemble = Counter(), language._assemble
+
+    def counting(clusters, idf):
+        for cluster in clusters:
+            counts[cluster.lang] += cluster.members
+        return assemble(clusters, idf)
+
+    monkeypatch.setattr(language, "_assemble", counting)
+    return counts
+
+
 def test_languages_have_several_unit_centroids(model):
     assert set(model.languages) == {"north", "south"}
     assert model.languages.count("south") > 1
@@ -52,6 +68,18 @@ def test_known_foreign_and_odd_texts(spark, model):
     assert foreign.rejected and foreign.lang_pred in model.languages
 
 
+def test_copies_and_useless_rows_cost_a_language_no_examples(spark, examples):
+    rows = [("north", prose(30, seed, NORTH)) for seed in range(400)]
+    rows += [("south", prose(30, seed, SOUTH)) for seed in range(30)]
+    docs = local_frame(spark, rows, LABELLED)
+    filler = F.array(F.lit(rows[-1][1]), F.lit(None), F.lit(""), F.col("id").cast("string"))
+    crowd = spark.range(200_000).select(F.lit("south"), filler[(F.col("id") % 4).cast("int")])
+    model = fit_languages(docs.union(crowd), examples_per_language=50)
+    assert examples == {"north": 50, "south": 30}
+    answered = identify_languages(docs, model).collect()
+    assert all(row.lang_pred == row.lang and not row.rejected for row in answered)
+
+
 def test_counting_in_pieces_gives_the_same_vector(monkeypatch):
     text = prose(500, 1)
     whole = language._count_ngrams(text, 16)

@@ -4,6 +4,9 @@ A text is a unit-length TF-IDF vector of its hashed character n-grams. Each lang
 centroids, found by spherical k-means, and a text gets the language of the centroid with the
 greatest cosine. Short texts are far from every centroid, so a text is rejected by comparing its
 cosine with the one that is usual for that language at that length.
+
+Texts that share many passages with others, as near copies do, are *repeated*. However many they
+are, they neither crowd the ordinary texts out of a language's examples nor say what is usual.
 """
 
 from collections.abc import Iterator
@@ -14,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsift.llm.batches import as_lists, flattened, offsets_of, to_numpy
-from botsift.llm.frames import cores, for_python, lookup, store, unpack_row, whole_row
+from botsift.llm.batches import as_lists, flattened, offsets_of, run_starts, to_numpy
+from botsift.llm.frames import Stored, cores, for_python, lookup, store, unpack_row, whole_row
 from botsift.storage import materialize
 
 UNDETERMINED = "und"
@@ -29,8 +32,11 @@ _MODEL_NUMBERS = 1 << 24
 _KMEANS_STEPS = 8
 # So many more texts are drawn, so that chance does not leave even a small sample short.
 _SPARES = 50
-# A cluster with less of its language than this is taken for noise.
-_SMALLEST_CLUSTER = 0.05
+_WIDE_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_SKETCH_SIZE = 32
+# A passage in so many examples is common, and a text with such a share of those is repeated.
+_COMMON_EXAMPLES = 10
+_REPEATED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -72,6 +78,29 @@ def _count_ngrams(text: str, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return features.astype(np.int32), 1 + np.log(counts.astype(np.float32))
 
 
+def _sketch(text: str) -> np.ndarray:
+    """The least hashes of a whole text's passages of 16 characters. Near copies share most."""
+    least = np.zeros(0, np.uint64)
+    for start in range(0, max(1, len(text) - 15), _CHARS_AT_A_TIME):
+        piece = text[start : start + _CHARS_AT_A_TIME + 15].ljust(16)
+        hashes = np.frombuffer(piece.encode("utf-32-le"), np.uint32) * _WIDE_GOLDEN_RATIO
+        for width in (1, 2, 4, 8):
+            first = hashes[:-width]
+            hashes = ((first ^ first >> np.uint64(32)) + hashes[width:]) * _WIDE_GOLDEN_RATIO
+        hashes = np.sort(np.concatenate([least, hashes]))
+        least = hashes[run_starts(hashes)][:_SKETCH_SIZE]
+    return least.astype(np.int64)
+
+
+def _common_passages(sketches: np.ndarray) -> set[int]:
+    passages, counts = np.unique(np.concatenate(sketches), return_counts=True)
+    return set(passages[counts >= _COMMON_EXAMPLES].tolist())
+
+
+def _is_repeated(sketch: np.ndarray, common: set[int]) -> bool:
+    return len(common.intersection(sketch.tolist())) >= _REPEATED_SHARE * len(sketch)
+
+
 def _vectorize(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counted = [_count_ngrams(text.as_py(), bits) for text in batch["letters"]]
@@ -79,7 +108,8 @@ def _vectorize(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Reco
         vectors = batch.drop_columns("letters")
         for name, parts in zip(("features", "counts"), zip(*counted, strict=True), strict=True):
             vectors = vectors.append_column(name, as_lists(sizes, np.concatenate(parts)))
-        yield vectors
+        sketches = [_sketch(text.as_py()) for text in batch["letters"]]
+        yield vectors.append_column("sketch", pa.array(sketches, pa.list_(pa.int64())))
 
 
 def _cluster_language(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
@@ -90,7 +120,13 @@ def _cluster_language(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.
     weights = to_numpy(flattened(examples["counts"])[1]) * idf[features]
     weights /= np.repeat(np.sqrt(np.add.reduceat(weights**2, starts)), sizes)
 
-    nearest = np.arange(len(sizes)) % clusters
+    sketches = to_numpy(examples["sketch"])
+    common = _common_passages(sketches)
+    ordinary = np.array([not _is_repeated(sketch, common) for sketch in sketches])
+    ordinary |= not ordinary.any()
+
+    # Repeated texts start in one cluster, which leaves the others to the ordinary ones.
+    nearest = np.where(ordinary, ordinary.cumsum() % clusters, 0)
     for _ in range(_KMEANS_STEPS):
         _, assigned, members = np.unique(nearest, return_inverse=True, return_counts=True)
         inside = (np.repeat(assigned == cluster, sizes) for cluster in range(len(members)))
@@ -104,7 +140,8 @@ def _cluster_language(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.
         if np.array_equal(nearest, assigned):
             break
 
-    lengths, closeness = to_numpy(examples["length"]), cosines.max(axis=1).clip(0)
+    lengths = to_numpy(examples["length"])[ordinary]
+    closeness = cosines[ordinary].max(axis=1).clip(0)
     octaves = np.log2(lengths).astype(int)
     bands = [octaves == octave for octave in np.unique(octaves)]
     shared = {
@@ -112,8 +149,11 @@ def _cluster_language(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.
         "lengths": [float(np.median(lengths[band])) for band in bands],
         "cosines": [float(np.median(closeness[band])) for band in bands],
     }
-    rows = zip(members.tolist(), map(np.ndarray.tobytes, sums), strict=True)
-    return pa.Table.from_pylist([{**shared, "members": n, "total": total} for n, total in rows])
+    votes = np.bincount(assigned[ordinary], minlength=len(members)).clip(1)
+    rows = zip(members.tolist(), votes.tolist(), map(np.ndarray.tobytes, sums), strict=True)
+    return pa.Table.from_pylist(
+        [{**shared, "members": n, "votes": vote, "total": total} for n, vote, total in rows]
+    )
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -121,19 +161,83 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _assemble(clusters: list, idf: np.ndarray) -> LanguageModel:
-    """Keep each language's largest cluster, and the others unless they are tiny or mislabelled."""
+    """Keep each language's largest cluster, and the others unless they are mislabelled.
+
+    That is judged by the mean of each language, in which a cluster has a vote per ordinary member.
+    """
     clusters = sorted(clusters, key=lambda cluster: (cluster.lang, -cluster.members))
     names = np.array([cluster.lang for cluster in clusters], dtype=object)
     _, firsts, language = np.unique(names, return_index=True, return_inverse=True)
     sums = np.stack([np.frombuffer(cluster.total, np.float32) for cluster in clusters])
-    members = np.array([cluster.members for cluster in clusters])
-    resembles_own = (sums @ _unit(np.add.reduceat(sums, firsts)).T).argmax(axis=1) == language
-    is_large = members >= _SMALLEST_CLUSTER * np.add.reduceat(members, firsts)[language]
-    kept = np.union1d(firsts, np.flatnonzero(resembles_own & is_large))
+    shares = np.float32([[cluster.votes / cluster.members] for cluster in clusters])
+    means = _unit(np.add.reduceat(sums * shares, firsts))
+    resembles_own = (sums @ means.T).argmax(axis=1) == language
+    kept = np.union1d(firsts, np.flatnonzero(resembles_own))
     usual = [(clusters[i].lengths, clusters[i].cosines) for i in kept]
     return LanguageModel(list(names[kept]), _unit(sums[kept]).T.copy(), idf, usual)
 
 
+def _count_texts(texts: DataFrame) -> Stored:
+    distinct_texts = F.count_distinct(F.xxhash64("text")).alias("count")
+    return store(texts.groupBy("lang", "repeated").agg(distinct_texts), "language-sizes")
+
+
+def _draw_examples(texts: DataFrame, sizes: Stored, wanted: int, bits: int) -> DataFrame:
+    """The vectors of ``wanted`` texts of each language, ordinary and ``repeated`` ones in turn."""
+    # A filter on the hash thins the texts out before any of them is shuffled.
+    drawn = lookup(texts, sizes, ["lang", "repeated"])
+    drawn = drawn.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    likely = drawn.where(F.col("draw") * F.col("count") <= 1.5 * wanted + _SPARES)
+    by_draw = Window.partitionBy("lang").orderBy("draw", "text")
+    repeats = F.count_if("repeated").over(by_draw)
+    turn = F.when(F.col("repeated"), repeats).otherwise(F.row_number().over(by_draw) - repeats)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "repeated"))
+    sample = (
+        likely.distinct()
+        .withColumn("turn", turn)
+        .withColumn("place", place)
+        .where(F.col("place") <= wanted)
+        .repartition(cores(texts.sparkSession))
+        .select("lang", "repeated", "draw", _letters(F.col("text")).alias("letters"))
+        .withColumn("length", F.length("letters"))
+    )
+    schema = (
+        "lang string, repeated boolean, draw double, length int, "
+        "features array<int>, counts array<float>, sketch array<long>"
+    )
+    return materialize(sample.mapInArrow(lambda rows: _vectorize(rows, bits), schema), "sample")
+
+
+def _find_crowds(vectors: DataFrame, wanted: int) -> dict[str, list[int]]:
+    """The common passages of each full sample in which most of the unmarked texts are repeated."""
+
+    def find(examples: pa.Table) -> pa.Table:
+        sketches = to_numpy(examples["sketch"])[~to_numpy(examples["repeated"])]
+        common = _common_passages(sketches) if len(sketches) else set()
+        repeats = sum(_is_repeated(sketch, common) for sketch in sketches)
+        is_crowded = len(examples) == wanted and 2 * repeats > len(sketches)
+        passages = pa.array([list(common) if is_crowded else None], pa.list_(pa.int64()))
+        return pa.table({"lang": examples["lang"][:1], "passages": passages})
+
+    by_language = vectors.select("lang", "repeated", "sketch").groupBy("lang")
+    found = by_language.applyInArrow(find, "lang string, passages array<long>")
+    return dict(found.dropna().collect())
+
+
+def _mark_repeated(texts: DataFrame, common: dict[str, set[int]]) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    @F.arrow_udf("boolean")
+    def is_repeated(languages: pa.Array, letters: pa.Array) -> pa.Array:
+        rows = zip(languages.to_pylist(), letters, strict=True)
+        marks = [_is_repeated(_sketch(text.as_py()), shared.value[lang]) for lang, text in rows]
+        return pa.array(marks, pa.bool_())
+
+    # Marked so that a join on the answer does not make Spark compute it a second time.
+    repeated = is_repeated.asNondeterministic()("lang", _letters(F.col("text")))
+    return for_python(texts).withColumn("repeated", repeated)
+
+
 def fit_languages(
     labelled: DataFrame, *, examples_per_language: int = 2_000, centroids_per_language: int = 4
 ) -> LanguageModel:
@@ -141,29 +245,23 @@ def fit_languages(
 
     Each language is fitted on a repeatable sample of ``examples_per_language`` whole texts, or on
     all if it has fewer. Rows with a null language or without a letter teach nothing, and copies
-    count once. Without any usable row the model knows no language.
+    count once. If near copies fill most of a sample, it is drawn again with half of its places
+    kept for the other texts. Without any usable row the model knows no language.
     """
     is_usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    labelled = labelled.select("lang", "text").where(is_usable)
-    distinct_texts = F.count_distinct(F.xxhash64("text")).alias("count")
-    sizes = store(labelled.groupBy("lang").agg(distinct_texts), "language-sizes")
+    labelled = labelled.select("lang", "text", F.lit(False).alias("repeated")).where(is_usable)
+    sizes = _count_texts(labelled)
     room = _MODEL_NUMBERS // max(1, sizes.count * centroids_per_language)
     bits = min(_FEATURE_BITS, max(1, room.bit_length() - 1))
 
-    # A filter on the hash thins the texts out before any of them is shuffled.
-    drawn = lookup(labelled, sizes, ["lang"]).withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    likely = drawn.where(F.col("draw") * F.col("count") <= 1.5 * examples_per_language + _SPARES)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    sample = (
-        likely.distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= examples_per_language)
-        .repartition(cores(labelled.sparkSession))
-        .select("lang", "draw", _letters(F.col("text")).alias("letters"))
-        .withColumn("length", F.length("letters"))
-    )
-    schema = "lang string, draw double, length int, features array<int>, counts array<float>"
-    vectors = materialize(sample.mapInArrow(lambda rows: _vectorize(rows, bits), schema), "sample")
+    vectors, common = _draw_examples(labelled, sizes, examples_per_language, bits), {}
+    # Each pass marks about half or more of the texts that a crowded language has unmarked.
+    while crowds := _find_crowds(vectors, examples_per_language):
+        common = {lang: {*common.get(lang, ()), *passages} for lang, passages in crowds.items()}
+        is_crowded = F.col("lang").isin(list(crowds))
+        marked = _mark_repeated(labelled.where(is_crowded), common)
+        redrawn = _draw_examples(marked, _count_texts(marked), examples_per_language, bits)
+        vectors = vectors.where(~is_crowded).union(redrawn)
 
     occurrences = vectors.select(F.explode("features").alias("feature"))
     seen = occurrences.groupBy("feature").count().toArrow()
@@ -173,7 +271,8 @@ def fit_languages(
     idf = np.log((1 + frequency.max()) / (1 + frequency)) + 1
     clusters = vectors.repartition(max(1, 4 * sizes.count), "lang").groupBy("lang").applyInArrow(
         lambda examples: _cluster_language(examples, idf, centroids_per_language),
-        "lang string, lengths array<double>, cosines array<double>, members long, total binary",
+        "lang string, lengths array<double>, cosines array<double>, "
+        "members long, votes long, total binary",
     )
     if found := clusters.collect():
         return _assemble(found, idf)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from botsift.llm import language, queries
 from botsift.llm.language import fit_languages, identify_languages
 from botsift.session import local_frame
-from tests.llm.support import prose
+from tests.llm.support import prose, words
 from tests.support import sample_table
 
 LABELLED = "lang string, text string"
@@ -80,6 +80,28 @@ def test_copies_and_useless_rows_cost_a_language_no_examples(spark, examples):
     assert all(row.lang_pred == row.lang and not row.rejected for row in answered)
 
 
+@pytest.mark.parametrize(
+    ("copies_per_text", "sample", "copied_from"), [(24, 2_000, "es"), (400, 100, "de")]
+)
+def test_near_copies_do_not_push_out_ordinary_texts(
+    spark, data, examples, copies_per_text, sample, copied_from
+):
+    docs = sample_table(data, "documents").to_pylist()
+    rows = [(doc["lang"], doc["text"]) for doc in docs if len((doc["text"] or "").split()) >= 60]
+    spanish = [row for row in rows if row[0] == "es"]
+    original = next(text for lang, text in rows if lang == copied_from).split()[:60]
+    # Made-up near copies, each with one word replaced.
+    copies = [
+        ("es", " ".join([*original[: at % 60], word, *original[at % 60 + 1 :]]))
+        for at, word in enumerate(words(copies_per_text * len(spanish), 1))
+    ]
+    model = fit_languages(local_frame(spark, rows + copies, LABELLED), examples_per_language=sample)
+    answered = identify_languages(local_frame(spark, spanish, LABELLED), model).collect()
+    outcomes = Counter((row.lang_pred, row.rejected) for row in answered)
+    assert outcomes == {("es", False): len(spanish)}
+    assert examples["es"] == min(sample, len(set(spanish + copies)))
+
+
 def test_counting_in_pieces_gives_the_same_vector(monkeypatch):
     text = prose(500, 1)
     whole = language._count_ngrams(text, 16)
@@ -87,6 +109,13 @@ def test_counting_in_pieces_gives_the_same_vector(monkeypatch):
     assert all(map(np.array_equal, language._count_ngrams(text, 16), whole))
 
 
+def test_sketching_in_pieces_gives_the_same_sketch(monkeypatch):
+    text = prose(500, 1)
+    whole = language._sketch(text)
+    monkeypatch.setattr(language, "_CHARS_AT_A_TIME", 97)
+    assert np.array_equal(language._sketch(text), whole)
+
+
 def test_equal_languages_tie_towards_the_first_name(spark):
     rows = local_frame(spark, [("b", "same words"), ("a", "same words")], LABELLED)
     answered = identify_languages(rows, fit_languages(rows))

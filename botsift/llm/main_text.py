@@ -3,10 +3,11 @@
 Without its markup a page is a column of lines, blank where clutter, menus and the borders between
 layout boxes were. Text lengths summed over a sliding window of those lines form hills. The article
 begins with the hill in which the sum surges and ends where it dives to zero for the last time.
+Lower hills before and after are part of it where the markup puts them in the same titled content.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -116,6 +117,49 @@ def _parts(hills: list[_Hill], main: _Hill, surge: float) -> list[_Hill]:
     return [hill for hill in hills if hill.box == main.box or hill in joined]
 
 
+def _titled_content(box: Element) -> Element | None:
+    """The innermost box around this one that is named as the content and holds the title."""
+    while box and not (box.is_content and box.holds_title):
+        box = box.parent
+    return box
+
+
+def _is_within(box: Element, inside: set[Element]) -> bool:
+    """Whether a box lies in one of ``inside``, which then gains those between, to save walks."""
+    path = []
+    while box and box not in inside:
+        path.append(box)
+        box = box.parent
+    if box:
+        inside.update(path)
+    return bool(box)
+
+
+def _widen(hills: list[_Hill], parts: list[_Hill], main: _Hill) -> list[_Hill]:
+    """Add the adjacent hills, however low, of the same titled content box or run of sections.
+
+    An ``article`` element is whole by itself, so it neither gains a neighbour nor is one.
+    """
+    main_box = main.box[0]
+    content = _titled_content(main_box)
+    inside = {content} if content else set()
+    in_series = main_box.tag == "section" or (main_box.parent and main_box.parent.in_titled_content)
+
+    def belongs(hill: _Hill) -> bool:
+        if main_box.article or hill.box[0].article:
+            return False
+        return (in_series and _continues(hill, main)) or _is_within(hill.box[0], inside)
+
+    before = list(takewhile(belongs, reversed(hills[: hills.index(parts[0])])))
+    after = takewhile(belongs, hills[hills.index(parts[-1]) + 1 :])
+    # In a box that may wrap the whole page, a title boxed alone may be the name of the site.
+    if content and content.may_wrap_page and main_box.tag != "section":
+        titles = (hill for hill in before if hill.has_title and hill.stop - hill.start == 1)
+        if any(title.box[0] is not content for title in titles):
+            before = []
+    return [*reversed(before), *parts, *after]
+
+
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The lines from the article's first surge to its last dive."""
     column = _column(text_lines(html), blocks.lines)
@@ -130,6 +174,7 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     titled |= {hill for hill, title in title_of.items() if title.stop - title.start == 1}
     main = max(hills, key=lambda h: h.chars * h.weight * (_TITLE_WEIGHT if h in titled else 1))
     parts = _parts(hills, main, max(blocks.surge_chars, blocks.surge_share * main.peak))
+    parts = _widen(hills, parts, main)
     start = title_of.get(parts[0], parts[0]).start
     return "\n".join(line.text for line in column[start : parts[-1].stop] if line)
 

@@ -79,6 +79,11 @@ class Element:
         self.holds_article = self.in_titled_content = False
         self.chars = self.first_line = 0
 
+    @property
+    def may_wrap_page(self) -> bool:
+        """Whether it is neither a ``main`` element nor named as an article."""
+        return self.tag not in _CONTENT_WORDS and self.words.isdisjoint(_ARTICLE_WORDS)
+
 
 class Line:
     """The text of a block, how many links it has, and how many characters lie outside them."""

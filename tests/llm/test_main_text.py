@@ -100,6 +100,39 @@ def test_a_notice_under_the_name_of_the_site_does_not_beat_the_article():
     assert main_text(f'<div id="main">{top}<div>{BODY}</div></div>') == WANTED.partition("\n")[2]
 
 
+@pytest.mark.parametrize(
+    ("page", "part"),
+    [
+        ("<main>{}</main>", "<section>{}</section>"),
+        ("<main>{}</main>", "<div><div>{}</div></div>"),
+        ("<main>{}</main>", '<div class="content">{}</div>'),
+        ('<div class="post">{}</div>', "<div>{}</div><aside>Buy now</aside>"),
+        ('<div id="content">{}</div>', "<div>{}</div>"),
+        ("<div>{}</div>", "<section>{}</section>"),
+    ],
+)
+@pytest.mark.parametrize("longest", range(3))
+def test_short_opening_and_closing_parts_stay(page, part, longest):
+    texts = [prose(150 if at == longest else 20, at) for at in range(3)]
+    headings = ["<h1>Title</h1>", "<h2>More</h2>", "<h2>End</h2>"]
+    parts = [part.format(f"{h}<p>{text}</p>") for h, text in zip(headings, texts, strict=True)]
+    notice, teaser = f"<div><p>{ASIDE}</p></div>", f"<article><p>{ASIDE}</p></article>"
+    html = notice + page.format("".join(parts) + teaser) + notice
+    assert main_text(html) == "Title\n{}\nMore\n{}\nEnd\n{}".format(*texts)
+
+
+def test_a_short_opening_under_a_boxed_title_stays():
+    html = f"<main><div><h1>Title</h1></div><div><p>{ASIDE}</p></div><div>{BODY}</div></main>"
+    assert main_text(html) == WANTED.replace("Title", f"Title\n{ASIDE}")
+
+
+@pytest.mark.parametrize(
+    "article", [f"<h1>Title</h1><article>{BODY}</article>", f'<div class="post">{ARTICLE}</div>']
+)
+def test_an_article_that_markup_bounds_takes_in_no_neighbour(article):
+    assert main_text(f"<main>{article}<div><p>{ASIDE}</p></div></main>") == WANTED
+
+
 def test_a_teaser_does_not_beat_the_article():
     teasers = f"<div><article><h2>Next</h2><p>{ASIDE}</p></article></div>"
     assert main_text(f"{teasers}<div>{ARTICLE}</div>") == WANTED
@@ -128,7 +161,7 @@ def test_markup_references_and_white_space(html, text):
     "piece",
     [
         "<", "<a ", '<a b="', "<div>x", "<b>x</i>", "<!--", "<script ", "<div><p>x</div>",
-        "<ul>comments",
+        "<ul>comments", "<main>x",
     ],
 )
 def test_hostile_markup_takes_linear_time(piece):

@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +139,19 @@ def test_approximate_vocabulary_finds_a_frequent_term_whose_second_document_was_
     counts = spark.createDataFrame(spark.sparkContext.parallelize(tasks, 2).flatMap(list), schema)
     chosen = rows_of(vocabulary.approximate_vocabulary(counts, "copies", counters=3))
     assert ("echo", 1_001, 2) in chosen
+
+
+@pytest.mark.parametrize("own_limit", [None, 100_000])
+def test_long_documents_reach_python_in_small_batches(spark, own_limit):
+    def batch_bytes(bags: pa.Array) -> pa.Array:
+        return pa.array([bags.nbytes] * len(bags))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    text = F.lit(" ".join(f"word{number}" for number in range(300)))
+    said = session.range(600).select("id", F.lit(0).alias("pos"), text.alias("text"))
+    bags = Documents.of_speakers(said, ["id"], ["pos"]).counted().whole
+    sizes = [size for (size,) in bags.select(F.arrow_udf(batch_bytes, "bigint")("bag")).collect()]
+    assert len(sizes) == 600 and max(sizes) < 1.2 * (own_limit or 2 << 20)

@@ -52,7 +52,8 @@ def split_batch(spark: SparkSession, batch: DataFrame) -> tuple[DataFrame, DataF
     adaptively, and would run every later shuffle of a small batch at full width.
     """
     path = scratch_folder(spark, "batch")
-    batch.coalesce(spark.sparkContext.defaultParallelism).write.parquet(path)
+    # The rows' partitions precede the state's, so coalescing would give one task all the input.
+    batch.write.parquet(path)
     batch, is_row = spark.read.schema(batch.schema).parquet(path), F.isnotnull("row")
     return batch.where(is_row).select("row.*"), batch.where(~is_row).select("state.*")
 

@@ -19,6 +19,7 @@ from botsift.streaming import (
     statistics,
 )
 from botsift.streaming.running import StreamOptions
+from botsift.streaming.state import split_batch, with_state
 from tests import file_readers as plain
 from tests.support import (
     assert_matches_sql,
@@ -180,3 +181,11 @@ def test_running_stream_creates_its_log_and_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert_same_rows(log.read().select("id", "request_no"), [(uuid_of(1), 1), (uuid_of(2), 2)])
+
+
+def test_rows_of_a_batch_stay_spread_beside_many_state_partitions(spark):
+    batch = with_state(spark.range(0, 400, 1, 4), spark.range(0, 64, 1, 64))
+    rows, state = split_batch(spark, batch)
+    by_task = Counter(name for (name,) in rows.selectExpr("input_file_name()").collect())
+    assert list(by_task.values()) == [100] * 4
+    assert state.count() == 64

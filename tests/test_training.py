@@ -277,3 +277,13 @@ def test_snapshot_to_submission_judges_labels_by_their_own_file(spark, data):
     labels, scores = exact_scores(plain.loose_batches(data))
     expected = [(path.split("/")[1], each, len(labels), sum(labels), p) for path, each, p in scores]
     assert_same_rows(training.snapshot_fit_predict(spark, data), expected, 1e-3)
+
+
+def test_landmarks_are_indexed_once_for_all_batches(monkeypatch):
+    indexed, transposed = [], SparseRows.transposed
+    monkeypatch.setattr(SparseRows, "transposed", lambda x: indexed.append(x) or transposed(x))
+    vectors = SparseRows(4, np.arange(4), np.arange(4), np.ones(4))
+    kernel = RadialKernel(0.5, vectors.slice(0, 2))
+    margins = [kernel.dot(vectors.slice(n, 1), np.zeros(4), np.array([0, 1, 2])) for n in range(4)]
+    np.testing.assert_allclose(np.concatenate(margins), np.array([1, 2, 0, 0]) * (1 - 2 / np.e))
+    assert len(indexed) == 1

@@ -17,7 +17,7 @@ from botsift.functions.sparse import SparseRows, list_lengths, positions_in
 from botsift.functions.terms import BAG, Passage
 from botsift.functions.text import last_items, tokenize
 from botsift.models.classifier import Classifier, Model
-from botsift.operators.ordering import Ordering, in_order
+from botsift.operators.ordering import BLOCK, OrderedParts, Ordering, ordered_parts
 from botsift.operators.scoring import unit_dot, weights_table
 from botsift.operators.skew import split_groups
 from botsift.schemas import INTERCEPT, LOG_ORDER, PROBABILITY, SPEAKER
@@ -49,10 +49,31 @@ def _with_bags(part: DataFrame, ordering: Ordering, model: Model) -> DataFrame:
     return led_in.withColumns(columns).drop("text", "tokens", "lead_in", "carried")
 
 
+def _bags(
+    messages: DataFrame, model: Model, keys: Sequence[str], order: Sequence[str]
+) -> OrderedParts:
+    parts = ordered_parts(split_groups(messages, keys, text="text"), order)
+    return [(_with_bags(part, ordering, model), ordering) for part, ordering in parts]
+
+
+def count_contexts(
+    messages: DataFrame,
+    model: Model,
+    keys: Sequence[str] = SPEAKER,
+    order: Sequence[str] = LOG_ORDER,
+) -> OrderedParts:
+    """The messages sorted, tokenised and written down once, to be both scored and digested."""
+    parts = _bags(messages, model, keys, order)
+    return [(materialize(bags, "bags"), ordering) for bags, ordering in parts]
+
+
 def _linear_margins(bags: DataFrame, ordering: Ordering, model: Model) -> DataFrame:
     """A linear margin needs only a dot product and a squared length, and both are running sums."""
     message, added, idf = [*ordering.unit, *ordering.order], F.col("term_count"), F.col("idf")
     weights = weights_table(bags.sparkSession, model)
+    if isinstance(model, Classifier) and not ordering.in_blocks:
+        # One shuffle of whole bags serves all three steps below, which would each need their own.
+        bags = bags.repartition(*ordering.unit)
     known = ordering.reusable(bags.select(*message, F.inline_outer("bag")).join(weights, "term"))
     counted = ordering.running_sums(known, {"so_far": added}, within=["term"])
     steps = counted.groupBy(message).agg(
@@ -108,7 +129,7 @@ def _kernel_margins(bags: DataFrame, ordering: Ordering, model: Classifier) -> D
 
 
 def score_contexts(
-    messages: DataFrame,
+    messages: DataFrame | OrderedParts,
     model: Model,
     keys: Sequence[str] = SPEAKER,
     order: Sequence[str] = LOG_ORDER,
@@ -117,20 +138,18 @@ def score_contexts(
 
     No prefix is tokenised again, so the work grows with the messages and not with their square.
     ``order`` must identify a message. A speaker's first row may be a digest.
+    The messages may come from ``count_contexts``.
     """
-
-    def score(part: DataFrame, ordering: Ordering) -> DataFrame:
-        margins = _kernel_margins if model.kernel else _linear_margins
-        return margins(_with_bags(part, ordering, model), ordering, model)
-
-    content = [name for name in ("text", "carried") if name in messages.columns]
-    groups = split_groups(messages.select(*keys, *order, *content), keys, text="text")
-    scored = in_order(groups, order, score)
+    if isinstance(messages, DataFrame):
+        content = [name for name in ("text", "carried") if name in messages.columns]
+        messages = _bags(messages.select(*keys, *order, *content), model, keys, order)
+    margins = _kernel_margins if model.kernel else _linear_margins
+    scored = union_all(margins(bags, ordering, model).drop(BLOCK) for bags, ordering in messages)
     return scored.withColumn(PROBABILITY, sigmoid(F.col("margin"))).drop("margin")
 
 
 def digest_contexts(
-    messages: DataFrame,
+    messages: DataFrame | OrderedParts,
     model: Model,
     keys: Sequence[str] = SPEAKER,
     order: Sequence[str] = LOG_ORDER,
@@ -138,11 +157,12 @@ def digest_contexts(
     """One digest for each speaker, of their messages and any earlier digest.
 
     It holds only terms that the model knows. Further columns keep their greatest value.
+    The messages may come from ``count_contexts``.
     """
-    others = [name for name in messages.columns if name not in (*keys, *order, "text", "carried")]
-    groups = split_groups(messages, keys, text="text")
-    bags = in_order(groups, order, lambda part, ordering: _with_bags(part, ordering, model))
-    bags = materialize(bags, "bags")
+    if isinstance(messages, DataFrame):
+        messages = count_contexts(messages, model, keys, order)
+    bags = union_all(part.drop(BLOCK) for part, _ in messages)
+    others = [name for name in bags.columns if name not in (*keys, *order, "bag", "tail")]
     last = bags.groupBy(*keys).agg(
         F.max(F.struct(*order, "tail")).alias("last"), *(F.max(name).alias(name) for name in others)
     )
@@ -150,7 +170,7 @@ def digest_contexts(
     in_tail = last.select(*keys, F.inline(Passage(F.col("last.tail")).bag(model.ngram_range)))
     taken_back = in_tail.withColumn("term_count", -F.col("term_count"))
     terms = bags.select(*keys, F.inline("bag")).union(taken_back)
-    known = terms.join(weights_table(messages.sparkSession, model), "term", "left_semi")
+    known = terms.join(weights_table(bags.sparkSession, model), "term", "left_semi")
     counts = known.groupBy(*keys, "term").agg(F.sum("term_count").alias("term_count"))
     carried = F.collect_list(F.struct("term", "term_count")).alias("carried")
     return last.join(counts.groupBy(*keys).agg(carried), list(keys)).select(

@@ -15,8 +15,14 @@ from botsift.functions.terms import BAG
 from botsift.models.classifier import Classifier, Model
 from botsift.models.serving import ServedModel
 from botsift.operators import requests as request_rules
-from botsift.operators.contexts import digest_contexts, not_a_message, score_contexts
+from botsift.operators.contexts import (
+    count_contexts,
+    digest_contexts,
+    not_a_message,
+    score_contexts,
+)
 from botsift.operators.message_log import LOG_COLUMNS
+from botsift.operators.ordering import OrderedParts
 from botsift.schemas import LOG_ORDER, PROBABILITY, SPEAKER
 from botsift.session import union_all
 from botsift.sources.message_log import open_log
@@ -67,10 +73,12 @@ class _Contexts:
             .select(stored.drop("vocabulary", "batch").columns)
         )
 
-    def extend(self, arrivals: Arrivals, probes: DataFrame | None = None) -> tuple[DataFrame, ...]:
+    def extend(
+        self, arrivals: Arrivals, probes: DataFrame | None = None
+    ) -> tuple[DataFrame, OrderedParts, DataFrame]:
         """Take in a batch, with ``probes`` that only ask for a score, and store new digests.
 
-        Returns the speakers affected, rows that make up their whole contexts, and their digests.
+        Returns the speakers affected, the counted terms of their contexts, and their digests.
         """
         key, speakers = list(SPEAKER), arrivals.speakers
         now, asked = speakers.first().now, [] if probes is None else [probes]
@@ -89,9 +97,10 @@ class _Contexts:
             parts.append(self.log.read().join(unknown, key, "left_semi"))
         rows = materialize(union_all(parts), "contexts")
 
-        digests = digest_contexts(rows, self.model, order=self.order)
+        counted = count_contexts(rows, self.model, order=self.order)
+        digests = digest_contexts(counted, self.model, order=self.order)
         write_in_batch(self._digests, digests.withColumn("vocabulary", F.lit(self.vocabulary)), now)
-        return affected.select(*key).distinct(), rows, digests
+        return affected.select(*key).distinct(), counted, digests
 
 
 def _contexts(
@@ -166,8 +175,8 @@ def start_dialog_gateway(
     def answer(arrivals: Arrivals) -> None:
         retries = arrivals.accepted.join(arrivals.added, "request_no", "left_anti")
         probes = retries.select(*SPEAKER, "id", "request_no", not_a_message().alias("carried"))
-        _, rows, _ = contexts.extend(arrivals, probes)
-        scores = score_contexts(rows, model, order=_ARRIVAL_ORDER)
+        _, counted, _ = contexts.extend(arrivals, probes)
+        scores = score_contexts(counted, model, order=_ARRIVAL_ORDER)
         scores = scores.withColumn("stored", F.isnotnull("created_at")).drop("created_at")
         own = union_all([arrivals.added.withColumn("stored", F.lit(True)), retries])
         scores = scores.join(own.fillna(False, "stored"), ["request_no", "stored"], "left_semi")

@@ -1,21 +1,26 @@
 """Fitted models against exact solutions, and the jobs built on them."""
 
 import random
+import threading
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from botsift.errors import UntrainableError
 from botsift.functions.sparse import SparseRows
 from botsift.models import kernel as kernels
 from botsift.models import training as fitting
 from botsift.models.kernel import RadialKernel, scale_gamma
+from botsift.models.matrix import prepare_training_data
 from botsift.models.serving import load_alias, load_version
 from botsift.operators.scoring import score_requests, score_texts
 from botsift.plans import preparation_sql, training
 from botsift.schemas import SPEAKER
-from botsift.settings import Learner
+from botsift.session import concurrently
+from botsift.settings import Features, Learner
 from botsift.sources.corpus import TableCorpus
 from botsift.sources.csv_files import read_submission
 from botsift.sources.tracking import TrackingStore
@@ -287,3 +292,63 @@ def test_landmarks_are_indexed_once_for_all_batches(monkeypatch):
     margins = [kernel.dot(vectors.slice(n, 1), np.zeros(4), np.array([0, 1, 2])) for n in range(4)]
     np.testing.assert_allclose(np.concatenate(margins), np.array([1, 2, 0, 0]) * (1 - 2 / np.e))
     assert len(indexed) == 1
+
+
+def test_kernel_works_only_on_pairs_that_share_a_term(monkeypatch):
+    pairs, expm1 = [], np.expm1
+    monkeypatch.setattr(np, "expm1", lambda s: pairs.append(s.size) or expm1(s))
+    vectors = SparseRows(50, np.arange(50), np.arange(50), np.ones(50))
+    margins = RadialKernel(0.5, vectors.slice(0, 9)).dot(vectors, np.zeros(50), np.arange(10))
+    np.testing.assert_allclose(margins, np.pad(np.arange(1, 10), (0, 41)) * (1 - 2 / np.e))
+    assert sum(pairs) == 9
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+@pytest.mark.parametrize(("start", "length"), [(0, 5), (2, 2), (4, 1), (1, 0)])
+def test_packed_counts_come_back_unchanged(kind, start, length):
+    counts = SparseRows(5, np.int64([1, 1, 3]), np.int32([0, 2**30, 7]), np.int64([2**40, 1, 3]))
+    read = SparseRows.from_entries(counts.as_bytes().cast(kind).slice(start, length))
+    np.testing.assert_equal(vars(read), vars(counts.slice(start, length)))
+
+
+def test_matrix_holds_each_document_as_one_value(spark, tmp_path, any_group_size):
+    # Made-up messages: a talkative speaker, a brief one and one without words.
+    said = [("d0", "aa bb")] * 8 + [("d1", "bb bb aa"), ("d2", "?")]
+    messages = [(dialog, "train", n, n, "0", text) for n, (dialog, text) in enumerate(said)]
+    labels = [(f"d{n}", 0, n & 1, 1, 1.0) for n in range(3)]
+    corpus = TableCorpus(spark, deliver(tmp_path, dialog_messages=messages, train_labels=labels))
+    (data,) = prepare_training_data(corpus, corpus.examples(), [(F.lit(True), Features())])
+    assert dict(data.matrix.dtypes)["entries"] == "binary"
+    entries = data.matrix.orderBy("dialog_id").toArrow()["entries"].combine_chunks()
+    counts = SparseRows.from_entries(entries)
+    terms = data.matrix_terms.take(counts.columns).to_pylist()
+    assert counts.offsets.tolist() == [0, 3, 6, 6] and terms == ["aa", "bb", "bb aa"] * 2
+    assert counts.values.tolist() == [8, 8, 7, 1, 2, 1]
+
+
+def test_fits_take_turns_when_their_features_overflow_memory(spark, small_data, monkeypatch):
+    running, crowds, fit = [], [], fitting.LogisticRegression.fit
+
+    def recorded_fit(estimator, rows):
+        running.append(estimator)
+        crowds.append(len(running))
+        fitted = fit(estimator, rows)
+        running.remove(estimator)
+        return fitted
+
+    monkeypatch.setattr(fitting.LogisticRegression, "fit", recorded_fit)
+    monkeypatch.setattr(fitting, "cache_capacity", lambda _: 1_000, raising=False)
+    training.svc_calibrate(spark, small_data)
+    assert crowds == [1] * 6
+
+
+def test_small_fits_run_side_by_side_after_a_large_one_failed(spark):
+    slots, meeting = fitting._fit_slots(spark.sparkContext), threading.Barrier(2, timeout=30)
+    with pytest.raises(OSError), slots.taken(2**50):
+        raise OSError
+
+    def meet(size):
+        with slots.taken(size):
+            return meeting.wait()
+
+    assert sorted(concurrently(spark, meet, [1_000, 1_000])) == [0, 1]
